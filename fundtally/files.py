@@ -39,6 +39,12 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def remove_on_exit(spark: SparkSession, scratch: str) -> None:
+    """Have a scratch folder that this run has just made removed when the application ends."""
+    file_system, path = _resolve(spark, scratch)
+    file_system.deleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

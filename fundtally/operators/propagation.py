@@ -17,7 +17,7 @@ EDGES_PER_BUNDLE = 1_000
 class Bundles:
     """Directed edges, packed into lists of about :data:`EDGES_PER_BUNDLE` that share their ``node``.
 
-    The bundles stay partitioned on the executors, so a step shuffles one value per bundle and the
+    The bundles stay partitioned and sorted on the executors, so a step shuffles one value per bundle and the
     partly summed messages, but never the edges. A hub has many bundles, which spread over many tasks.
     """
 
@@ -48,7 +48,7 @@ def bundled(edges: DataFrame) -> Iterator[Bundles]:
     bundle = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), _bundle_count()))
     edge = F.struct(*(column for column in edges.columns if column != "node"))
     packed = lookup(edges, hubs, "node").groupBy("node", bundle.alias("bundle")).agg(F.collect_list(edge).alias("edges"))
-    with cached(packed) as rows:
+    with cached(packed.sortWithinPartitions("node", "bundle")) as rows:
         yield Bundles(rows)
 
 

@@ -53,7 +53,7 @@ class SlicedWindow:
     order: Sequence[Column | str]
 
     def slice(self, rows: DataFrame) -> DataFrame:
-        """Assign each row its slice. The cuts come from a sample, so a checkpoint pins them."""
+        """Assign each row its slice. The cuts come from a sample, so the result is written out to pin them."""
         ranges = rows.repartitionByRange(*self.keys, *self.order)
         return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
 

@@ -1,11 +1,15 @@
 """How assessors compare with each other. Sums per proposal stand in for pairing their reviews."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundtally.functions.ratings import CRITERIA, rating
-from fundtally.operators.reviews import pair_scores, with_peer_scores
+from fundtally.operators.joins import lookup
+from fundtally.operators.reviews import PAIR, pair_scores, with_peer_scores
 from fundtally.operators.withdrawals import drop_withdrawn
+from fundtally.session import materialize
 from fundtally.sources.tables import Source, read_table
 
 
@@ -40,48 +44,54 @@ def assessor_agreement(spark: SparkSession, source: Source) -> DataFrame:
 def measure_agreement(assessments: DataFrame) -> DataFrame:
     """Over all pairs of ratings of one proposal by two assessors: the share that are equal, and their mean gap.
 
-    Those are the pairs within a proposal less the pairs within one assessor's reviews of it. In
-    either kind of pool, the counts per distinct rating give the number of pairs, of equal pairs,
-    and of pairs in which a rating is the higher or the lower one.
+    Those are the pairs within a proposal, less the pairs among one assessor's repeated reviews of it.
     """
-    pool = ["challenge", "proposal_id", "only_by"]
-    ratings = (
-        assessments.dropna(subset=["challenge", "proposal_id", "assessor_id"])
-        .withColumns({criterion: rating(criterion) for criterion in CRITERIA})
-        .withColumn("only_by", F.explode(F.array(F.lit(None), "assessor_id")))
-        .unpivot(pool, list(CRITERIA), "criterion", "value")
-        .dropna(subset="value")
-    )
-    counts = ratings.groupBy(*pool, "criterion", "value").agg(F.count("*").alias("copies"))
-
-    copies = F.col("copies")
-    same_pool = Window.partitionBy(*pool, "criterion")
-    pooled = counts.withColumns(
-        {"size": F.sum(copies).over(same_pool), "below": F.sum(copies).over(same_pool.orderBy("value")) - copies}
-    )
-
-    def net_pairs(partners: Column) -> Column:
-        signed_copies = F.when(F.col("only_by").isNull(), copies).otherwise(-copies)
-        return F.sum(signed_copies.cast("decimal(19,0)") * partners)
+    reviews = assessments.dropna(subset=["challenge", *PAIR])
+    repeats = reviews.groupBy(*PAIR).count().where(F.col("count") > 1)
+    repeated_reviews = lookup(reviews, materialize(repeats), PAIR, "left_semi")
+    tallies = _tally_pairs(reviews, ["proposal_id"], sign=1).union(_tally_pairs(repeated_reviews, PAIR, sign=-1))
 
-    # Ordered pairs are tallied as whole numbers, so that the two kinds of pool cancel exactly.
-    above = F.col("size") - F.col("below") - copies
-    per_value = (
-        pooled.where(F.col("size") > 1)
-        .groupBy("challenge", "criterion", "value")
-        .agg(
-            net_pairs(F.col("size") - 1).alias("pairs"),
-            net_pairs(copies - 1).alias("equal_pairs"),
-            net_pairs(F.col("below") - above).alias("net_wins"),
-        )
+    # The two kinds of pair cancel as whole numbers before any is multiplied by a rating.
+    per_value = tallies.groupBy("challenge", "criterion", "value").agg(
+        *(F.sum(tally).cast("double").alias(tally) for tally in ("equal_pairs", "net_wins")),
+        F.sum("pairs").alias("pairs"),
     )
-    pairs = F.sum("pairs").cast("double")
     return (
         per_value.groupBy("challenge", "criterion")
         .agg(
             (F.sum("pairs") / 2).cast("bigint").alias("comparisons"),
-            F.try_divide(F.sum("equal_pairs"), pairs).alias("agreement"),
-            F.try_divide(2 * F.sum(F.col("net_wins") * F.col("value")), pairs).alias("mean_gap"),
+            F.try_divide(F.sum("equal_pairs"), F.sum("pairs")).alias("agreement"),
+            F.try_divide(2 * F.sum(F.col("net_wins") * F.col("value")), F.sum("pairs")).alias("mean_gap"),
         )
         .where(F.col("comparisons") > 0)
     )
+
+
+def _tally_pairs(reviews: DataFrame, pool: Sequence[str], sign: int) -> DataFrame:
+    """Per challenge, criterion and rating ``value``: the ordered pairs within each ``pool`` that begin with it.
+
+    ``net_wins`` is how many more of them it is the higher than the lower of, so the gaps of all
+    pairs add up to the sum of value times net wins. All follow from a pool's counts per value.
+    """
+    counts = (
+        reviews.select("challenge", *pool, F.posexplode(F.array(*map(rating, CRITERIA))).alias("place", "value"))
+        .dropna(subset="value")
+        .groupBy("challenge", *pool, "value")
+        .agg(*(F.count_if(F.col("place") == place).alias(name) for place, name in enumerate(CRITERIA)))
+    )
+    ascending = Window.partitionBy(*pool, "challenge").orderBy("value")
+    up_to_here = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_pool = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    pooled = counts.withColumns(
+        {f"{name}_up_to": F.sum(name).over(up_to_here) for name in CRITERIA}
+        | {f"{name}_size": F.sum(name).over(whole_pool) for name in CRITERIA}
+    )
+
+    def tally(name: str) -> Column:
+        copies, up_to, size = F.col(name), F.col(f"{name}_up_to"), F.col(f"{name}_size")
+        partners = {"pairs": size - 1, "equal_pairs": copies - 1, "net_wins": (up_to - copies) - (size - up_to)}
+        sums = (F.sum((sign * copies).cast("decimal(18,0)") * count).alias(kind) for kind, count in partners.items())
+        return F.struct(F.lit(name).alias("criterion"), *sums)
+
+    per_value = pooled.groupBy("challenge", "value").agg(F.array(*map(tally, CRITERIA)).alias("tallies"))
+    return per_value.select("challenge", "value", F.inline("tallies"))

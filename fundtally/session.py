@@ -7,6 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundtally import files
 from fundtally.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,7 +39,6 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="fundtally-")
-    if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -49,9 +49,21 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and cut their lineage with a checkpoint that outlives any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now, as a scratch table in the shared folder that is removed when Spark exits.
+
+    The table cuts their lineage and outlives any executor. Unlike a checkpoint it also tells the
+    optimizer their true size; checkpoints pass estimates on, which compound in a loop of joins.
+    """
+    spark = rows.sparkSession
+    scratch = fresh_folder(spark, "scratch")
+    rows.write.parquet(scratch)
+    files.remove_on_exit(spark, scratch)
+    return spark.read.schema(rows.schema).parquet(files.escape_glob(scratch))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's degree of parallelism, for steps whose cost does not show in their size in bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @contextmanager

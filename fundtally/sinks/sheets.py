@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fundtally import files
 from fundtally.functions.csv_text import quote, split_fields, split_records, unquote
 from fundtally.operators.windows import SlicedWindow, sum_before
+from fundtally.session import shuffle_partitions
 
 # Spreadsheet programs open 16,384 columns, and the first holds the row labels.
 CHALLENGES_PER_SHEET = 16_383
@@ -35,7 +36,8 @@ def write_sheets(
         F.lit(["", *labels.values()]),
         lambda label, line: F.concat_ws(",", quote(label), F.transform("columns", lambda column: column[line])),
     )
-    sheets.select(*per, "sheet", F.concat_ws("\n", lines)).write.partitionBy(*per, "sheet").text(path)
+    texts = sheets.select(*per, "sheet", F.concat_ws("\n", lines))
+    (one_task_per_file(texts, *per, "sheet") if per else texts).write.partitionBy(*per, "sheet").text(path)
 
 
 def read_sheets(
@@ -67,6 +69,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
+def one_task_per_file(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring each file's rows together, over all tasks: opening many small files costs time, not bytes."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
 def summary_lines(labels: Mapping[str, str]) -> Column:
     """A row's counters as ``label: value`` lines, in the order of ``labels``."""
     return F.concat_ws("\n", *(F.concat(F.lit(f"{label}: "), F.col(column)) for column, label in labels.items()))

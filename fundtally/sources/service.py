@@ -112,7 +112,7 @@ class LiveService:
     """Calls ``fetch``, which must be picklable, from ``in_flight`` tasks that each make one request at a time.
 
     A wave covers about ``keys_per_wave`` campaigns or funds and up to ``pages_per_wave`` pages of
-    each; longer crawls go on in further waves. Each wave is checkpointed before it is used, so
+    each; longer crawls go on in further waves. Each wave is written out before it is used, so
     losing an executor never changes an answer that has been seen.
     """
 
