@@ -51,6 +51,7 @@ from fundtally.plans.service.downloads import (
     fetch_campaign_ideas,
     fetch_campaigns,
     fetch_fund_stats,
+    health_check_from_service,
     innovation_baseline_from_service,
 )
 from fundtally.plans.service.ideas import (
@@ -105,6 +106,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         replace_campaign_ideas,
         campaign_history,
         idea_stage_changes,
+        health_check_from_service,
     ),
     "Uploads": (
         load_assessment_files,

@@ -47,7 +47,8 @@ def scoring_styles(assessments: DataFrame) -> DataFrame:
 def cluster_styles(styles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add each assessor's k-means ``cluster``. Both coordinates are in rating points, so neither is scaled."""
     points = materialize(styles).withColumn("features", array_to_vector(F.array("mean_score", "score_sd")))
-    if points.isEmpty():
+    # Spark's k-means needs at least two different points.
+    if len(points.select("mean_score", "score_sd").distinct().take(2)) < 2:
         return styles.withColumn("cluster", F.lit(0))
     learner = KMeans(k=segments, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster")
     return learner.fit(points).transform(points).drop("features")

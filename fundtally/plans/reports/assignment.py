@@ -1,30 +1,37 @@
 """Adding challenge titles to any list that names proposals."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtally.operators.challenges import PLACEMENT, misses, place, placed_title, placements
-from fundtally.session import cached
+from fundtally.session import cached, materialize
 from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder
 from fundtally.sinks.sheets import write_csv
 from fundtally.sources.tables import Source, read_table
 
 CHALLENGE_HEADER = "Challenge"
+READING_ORDER = "_reading_order"
 
 
 def assign_challenges(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Publish a list with the challenge of each row's proposal added, and list the rows that get none.
 
     The list needs only a ``proposal_id``. Its other columns pass through, except that an earlier
-    challenge is replaced. The export follows ``row_no`` if the list has such a column.
+    challenge is replaced. The export follows ``row_no``, or without one the order of reading.
     """
     entities = read_table(spark, source, "entities")
-    order = [column for column in entities.columns if column == "row_no"]
-    with cached(place(entities, read_placements(spark, source))) as placed:
-        with OutputFolder(spark, output).new_version() as version:
-            titled = version.write(RESULT, with_titles(placed))
-            version.write("misses", misses(placed, [*order, "proposal_id"]))
-            exported = titled.withColumnRenamed("challenge", CHALLENGE_HEADER)
-            write_csv(exported.orderBy(order) if order else exported, version.path(EXPORT))
+    order = "row_no" if "row_no" in entities.columns else READING_ORDER
+    if order == READING_ORDER:
+        # Written out at once, because a recomputed partition might number its rows differently.
+        entities = materialize(entities.withColumn(order, F.monotonically_increasing_id()))
+    with (
+        cached(place(entities, read_placements(spark, source))) as placed,
+        OutputFolder(spark, output).new_version() as version,
+    ):
+        titled = version.write(RESULT, with_titles(placed).drop(READING_ORDER))
+        version.write("misses", misses(placed, [order, "proposal_id"]).drop(READING_ORDER))
+        in_order = with_titles(placed).orderBy(order).drop(READING_ORDER)
+        write_csv(in_order.withColumnRenamed("challenge", CHALLENGE_HEADER), version.path(EXPORT))
     return titled
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundtally.errors import InputError, stop_if_any
 from fundtally.functions.stages import ARCHIVE, ASSESS_QA, GOVERNANCE, INSIGHTS, stage_count, stage_entries
-from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder
+from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder, Version
 from fundtally.sinks.sheets import summary_lines
 from fundtally.sources.tables import Source, read_table
 
@@ -34,34 +34,36 @@ def fund_stats(
     Funds with an empty document are listed in ``failed_funds``; ``strict`` stops at them.
     """
     groups = read_table(spark, source, "campaign_groups").select("group_id", "response")
-    lines = summary_lines(FUND_LABELS)
-    if group_id is None:
-        lines = F.concat(F.format_string("Fund %d\n", "group_id"), lines)
-    else:
+    if group_id is not None:
         groups = groups.where(F.col("group_id") == group_id)
         if groups.isEmpty():
             raise InputError(f"The input 'campaign_groups' has no fund {group_id}.")
     with OutputFolder(spark, output).new_version() as version:
         report = version.write(RESULT, total_fund_stages(groups, active_stage))
-        failed = F.col("submissions").isNull()
-        version.list_problems("failed_funds", report.where(failed).select("group_id"), strict)
-        report.where(~failed).select(lines).write.text(version.path(EXPORT))
+        version.list_problems("failed_funds", report.where(F.col("submissions").isNull()).select("group_id"), strict)
+        export_fund_totals(version, report, headings=group_id is None)
     return report
 
 
+def export_fund_totals(version: Version, report: DataFrame, headings: bool) -> None:
+    """Write four lines for each fund that has totals, with ``headings`` to say whose they are."""
+    heading = F.format_string("Fund %d\n", "group_id") if headings else F.lit("")
+    lines = report.dropna(subset="submissions").select(F.concat(heading, summary_lines(FUND_LABELS)))
+    lines.write.text(version.path(EXPORT))
+
+
 def total_fund_stages(groups: DataFrame, active_stage: str = ASSESS_QA) -> DataFrame:
     """Replace each group's ``response`` by four totals, which are null if it has no first element.
 
     Only that element describes the fund. Unlike in a single campaign's figures, a label that is
     listed twice is summed.
     """
-    fund = F.get("response", 0)
-    entries = F.flatten(F.array_compact(fund["campaigns"]["stage_statistics"]))
+    entries = F.flatten(F.array_compact(F.get("response", 0)["campaigns"]["stage_statistics"]))
 
     def total(label: str) -> Column:
         counts = stage_entries(F.col("entries"), label)["idea_count"]
         summed = F.aggregate(counts, F.lit(0).cast("bigint"), lambda so_far, count: so_far + F.zeroifnull(count))
-        return F.when(fund.isNotNull(), summed)
+        return F.when(F.array_size("response") > 0, summed)
 
     totals = groups.withColumn("entries", entries).withColumns(
         {"archived": total(ARCHIVE), "insights": total(INSIGHTS), "active": total(active_stage)}

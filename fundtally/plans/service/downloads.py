@@ -1,9 +1,9 @@
 """Restartable downloads from the campaign service.
 
 Each job asks the ``service`` it is given, or replays the request log if it is given none. Answers
-are saved wave by wave, so a restart with the same output folder asks only for what is still missing
-or has failed. Failed requests are listed in ``failed_requests``; ``strict`` stops at the first wave
-that has any, after saving it.
+are saved wave by wave in the subfolder ``<endpoint>_responses``, so a restart with the same output
+folder asks only for what is still missing or has failed. Each wave lists its ``failed_requests``,
+and ``strict`` stops after saving the first that has any.
 """
 
 from functools import reduce
@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.errors import stop_if_any
-from fundtally.functions.stages import ASSESS_QA
+from fundtally.functions.stages import ASSESS_QA, GOVERNANCE
+from fundtally.operators.challenges import first_entry_per_title
 from fundtally.operators.joins import lookup
+from fundtally.operators.withdrawals import drop_withdrawn
 from fundtally.plans.reports import baseline
-from fundtally.plans.reports.stages import total_fund_stages
+from fundtally.plans.reports.health import HEALTH_INPUTS, health_check
+from fundtally.plans.reports.stages import export_fund_totals, total_fund_stages
 from fundtally.session import cached
 from fundtally.sinks.outputs import RESULT, Output, OutputFolder
 from fundtally.sources import documents
@@ -33,10 +36,7 @@ def fetch_campaigns(
 ) -> DataFrame:
     """Fetch and save the document of every campaign on the challenge map."""
     wanted = mapped_campaigns(read_table(spark, source, "challenge_map"))
-    folder = OutputFolder(spark, output)
-    responses = download(service or _recorded(spark, source), CAMPAIGN, wanted, folder, strict)
-    with folder.new_version() as version:
-        version.write(FAILED_REQUESTS, failed_requests(responses, CAMPAIGN))
+    responses = download(service or _recorded(spark, source), CAMPAIGN, wanted, OutputFolder(spark, output), strict)
     return responses.drop("size")
 
 
@@ -52,11 +52,7 @@ def fetch_campaign_ideas(
     else:
         service = _recorded(spark, source)
         wanted = service.known_keys(IDEAS)
-    folder = OutputFolder(spark, output)
-    pages = download(service, IDEAS, wanted, folder, strict)
-    with folder.new_version() as version:
-        version.write(FAILED_REQUESTS, failed_requests(pages, IDEAS))
-        return version.write(RESULT, summarize_crawls(pages))
+    return summarize_crawls(download(service, IDEAS, wanted, OutputFolder(spark, output), strict))
 
 
 def fetch_fund_stats(
@@ -83,8 +79,27 @@ def fetch_fund_stats(
     responses = download(service or _recorded(spark, source), GROUP, wanted, folder, strict)
     groups = documents.decode_groups(responses.select("group_id", "outcome", "body"))
     with folder.new_version() as version:
-        version.write(FAILED_REQUESTS, failed_requests(responses, GROUP))
-        return version.write(RESULT, total_fund_stages(groups))
+        report = version.write(RESULT, total_fund_stages(groups))
+        export_fund_totals(version, report, headings=group_id is None)
+    return report
+
+
+def health_check_from_service(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    service: Service | None = None,
+    active_stage: str = GOVERNANCE,
+    strict: bool = False,
+) -> DataFrame:
+    """Fetch the document of every reviewed, mapped challenge, and publish the health check from them."""
+    tables = {name: read_table(spark, source, name) for name in HEALTH_INPUTS if name != "campaigns"}
+    reviewed = drop_withdrawn(tables["assessments"].select("challenge", "proposal_id").distinct(), tables["withdrawals"])
+    entries = first_entry_per_title(tables["challenge_map"], "id")
+    wanted = mapped_campaigns(entries.join(reviewed.select("challenge").distinct(), "challenge"))
+    folder = OutputFolder(spark, output)
+    fetched = download(service or _recorded(spark, source), CAMPAIGN, wanted, folder, strict)
+    return health_check(spark, tables | {"campaigns": _as_campaigns(fetched)}, folder.path, active_stage, strict)
 
 
 def innovation_baseline_from_service(
@@ -107,17 +122,15 @@ def innovation_baseline_from_service(
     fetched = download(service, CAMPAIGN, wanted, folder, strict)
     pages = download(service, IDEAS, wanted, folder, strict)
 
-    campaigns = documents.decode_campaigns(fetched.where(F.col("outcome") == OK).select("campaign_id", "body"))
     listed = documents.decode_ideas(documents.split_pages(pages.select(*IDEAS.keys, "body")))
     outcomes = fetched.select("campaign_id", F.col("outcome").alias("document_outcome")).join(
         summarize_crawls(pages).select("campaign_id", F.col("outcome").alias("crawl_outcome")), "campaign_id"
     )
     if_complete = {name: F.when(F.col("crawl_outcome") == COMPLETE, F.col(name)) for name in baseline.IDEA_FIGURES}
     with cached(baseline.active_ideas(listed, active_stage)) as active, folder.new_version() as version:
-        figures = baseline.measure_baseline(challenges, campaigns, active, active_stage)
+        figures = baseline.measure_baseline(challenges, _as_campaigns(fetched), active, active_stage)
         explained = figures.join(lookup(challenges, outcomes, "campaign_id").drop("campaign_id", "pos"), "challenge")
         report = version.write(RESULT, explained.withColumns(if_complete))
-        version.write(FAILED_REQUESTS, failed_requests(fetched, CAMPAIGN).union(failed_requests(pages, IDEAS)))
         baseline.export_baseline(version, report, challenges, active, strict)
     return report
 
@@ -138,8 +151,9 @@ def download(service: Service, endpoint: Endpoint, wanted: DataFrame, output: Ou
     for wave in service.respond(endpoint, requests):
         with folder.new_version() as version:
             responses.append(version.write(RESPONSES, wave))
+            failures = version.write(FAILED_REQUESTS, failed_requests(responses[-1], endpoint))
         if strict:
-            stop_if_any(failed_requests(responses[-1], endpoint), "failed requests")
+            stop_if_any(failures, "failed requests")
     return reduce(DataFrame.unionByName, responses)
 
 
@@ -172,5 +186,9 @@ def _resume(first_pages: DataFrame, saved_pages: DataFrame) -> DataFrame:
     return unfinished.select("campaign_id", F.coalesce("next_page", "page").alias("page"))
 
 
+def _as_campaigns(responses: DataFrame) -> DataFrame:
+    return documents.decode_campaigns(responses.where(F.col("outcome") == OK).select("campaign_id", "body"))
+
+
 def _recorded(spark: SparkSession, source: Source) -> RecordedService:
     return RecordedService(read_table(spark, source, "api_responses"))

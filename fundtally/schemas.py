@@ -18,6 +18,11 @@ class Table:
         """The type of every declared column."""
         return self.required | self.optional
 
+    @property
+    def schema(self) -> str:
+        """All declared columns, as a schema string."""
+        return ", ".join(f"{column} {data_type}" for column, data_type in self.types.items())
+
     @property
     def required_headers(self) -> list[str]:
         """The headers that a spreadsheet of this table must have."""

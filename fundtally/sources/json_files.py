@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally import files
+from fundtally.errors import InputError
 from fundtally.functions.json_text import json_elements
+from fundtally.operators.pages import crawl_progress
 from fundtally.schemas import TABLES, Table
 from fundtally.sources.documents import CAMPAIGN, GROUP, IDEAS, Endpoint, decode_campaigns, decode_groups, decode_ideas
 
@@ -17,15 +19,11 @@ def read_lookup(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     text = spark.read.text(files.escape_glob(path), wholetext=True)
     elements = text.select(F.posexplode(_elements_or_stop(F.col("value"))).alias("pos", "element"))
-    entries = elements.select(F.col("pos").cast("bigint"), lookup_entry(F.col("element"), table).alias("entry"))
+    fields = ", ".join(f"{name} {data_type}" for name, data_type in table.types.items() if name != "pos")
+    entries = elements.select(F.col("pos").cast("bigint"), F.from_json("element", fields).alias("entry"))
     return entries.select("pos", "entry.*")
 
 
-def lookup_entry(element: Column, table: Table) -> Column:
-    """The fields of one lookup element as a struct; absent ones are null, further ones ignored."""
-    return F.from_json(element, ", ".join(f"{name} {kind}" for name, kind in table.types.items() if name != "pos"))
-
-
 def read_campaign_documents(spark: SparkSession, path: str) -> DataFrame:
     """Read ``campaign_id=<id>/*.json`` as the ``campaigns`` table."""
     body = F.col("body")
@@ -34,9 +32,16 @@ def read_campaign_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_idea_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``campaign_id=<id>/page=<n>/*.json`` as the ``ideas`` table."""
-    pages = _read_bodies(spark, path, IDEAS)
-    return decode_ideas(pages.select(*IDEAS.keys, _elements_or_stop(F.col("body")).alias("elements")))
+    """Read ``campaign_id=<id>/page=<n>/*.json`` as the ``ideas`` table.
+
+    As rows, a missing page could no longer be told from an empty one, so this is where a crawl with
+    a gap or without its last page stops the job.
+    """
+    pages = _read_bodies(spark, path, IDEAS).select(*IDEAS.keys, _elements_or_stop(F.col("body")).alias("elements"))
+    crawls = crawl_progress(pages.select(*IDEAS.keys, F.array_size("elements").alias("size")))
+    if broken := crawls.where(~F.col("complete")).first():
+        raise InputError(f"Page {broken.last_page} of campaign {broken.campaign_id} is missing from {path}.")
+    return decode_ideas(pages)
 
 
 def read_group_documents(spark: SparkSession, path: str) -> DataFrame:

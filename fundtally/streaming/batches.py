@@ -30,10 +30,10 @@ def read_stream(spark: SparkSession, source: Source, name: str, pace: Pace, *als
     if files.first_data_file(spark, location):
         # A declared schema would read an absent column as nulls.
         conform(spark.read.parquet(files.escape_glob(location)), name, *also_required)
-    schema = ", ".join(f"{column} {data_type}" for column, data_type in TABLES[name].types.items())
+    reader = spark.readStream.schema(TABLES[name].schema).option("maxFilesPerTrigger", pace.files_per_batch)
     # A stream reads a folder or a pattern. The braces make a pattern that also fits a single file.
     folder, slash, last = files.escape_glob(location).rstrip("/").rpartition("/")
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.files_per_batch).parquet(f"{folder}{slash}{{{last}}}")
+    return reader.parquet(f"{folder}{slash}{{{last}}}")
 
 
 def run_batches(

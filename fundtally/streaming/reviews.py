@@ -15,9 +15,9 @@ from fundtally.sinks.upserts import KeyedTable
 from fundtally.sources.tables import Source, read_table
 from fundtally.streaming.batches import CATCH_UP, Pace, read_stream, run_batches
 
-AVERAGES_SCHEMA = (
-    "challenge string, reviews bigint, valid_reviews bigint,"
-    " avg_score double, avg_impact double, avg_feasibility double, avg_auditability double"
+AVERAGED = ("score", *CRITERIA)
+AVERAGES_SCHEMA = "challenge string, reviews bigint, valid_reviews bigint, " + ", ".join(
+    f"avg_{name} double, {name}_sum double, {name}_count bigint" for name in AVERAGED
 )
 DAILY_SCHEMA = "challenge string, review_day date, reviews bigint, late_reviews bigint"
 LATEST_SCHEMA = (
@@ -31,24 +31,33 @@ REVISION = ("submitted_at", "received_at", *CRITERIA)
 MICROSECONDS_PER_DAY = 86_400_000_000
 
 
-def stream_criteria_score(spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP) -> DataFrame:
-    """Keep each challenge's review count and average scores current, against a fixed list of withdrawals."""
-    standing = drop_withdrawn(read_stream(spark, source, "assessments", pace), read_table(spark, source, "withdrawals"))
+def stream_criteria_score(
+    spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep each challenge's review count and unrounded average scores current, against fixed withdrawals."""
+    reviews = read_stream(spark, source, "assessments", pace).select("proposal_id", "challenge", *CRITERIA)
+    withdrawals = read_table(spark, source, "withdrawals")
     table = KeyedTable(OutputFolder(spark, output), RESULT, AVERAGES_SCHEMA, ["challenge"])
-    run_batches(running_averages(standing), table.folder, table.upsert, pace, "update")
-    return table.read()
+    averages = {f"avg_{name}": F.try_divide(f"{name}_sum", f"{name}_count") for name in AVERAGED}
+
+    def apply_batch(version: Version, batch: DataFrame) -> None:
+        changes = drop_withdrawn(sum_per_proposal(batch), withdrawals).drop("proposal_id")
+        table.add(version, changes, valid_reviews=F.col("impact_count"), **averages)
+
+    run_batches(reviews, table.folder, apply_batch, pace)
+    return table.read().select("challenge", "reviews", "valid_reviews", *averages)
 
 
-def running_averages(reviews: DataFrame) -> DataFrame:
-    """Counts and unrounded means per challenge. The stream's state is a few sums for each."""
+def sum_per_proposal(reviews: DataFrame) -> DataFrame:
+    """The sums and counts behind the averages, which make a much-reviewed proposal one row before any join."""
+    values = {"score": review_score()} | {criterion: rating(criterion) for criterion in CRITERIA}
     return (
         reviews.dropna(subset="challenge")
-        .groupBy("challenge")
+        .groupBy("challenge", "proposal_id")
         .agg(
             F.count("*").alias("reviews"),
-            F.count(rating("impact")).alias("valid_reviews"),
-            F.avg(review_score()).alias("avg_score"),
-            *(F.avg(rating(criterion)).alias(f"avg_{criterion}") for criterion in CRITERIA),
+            *(F.sum(value).alias(f"{name}_sum") for name, value in values.items()),
+            *(F.count(value).alias(f"{name}_count") for name, value in values.items()),
         )
     )
 

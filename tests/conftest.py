@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from fundtally.session import CHECKPOINT_SETTING, build_session
+from tests.dirt import soil_tables
+from tests.example_fund import DOCUMENTS, SHEETS, write_files
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -38,3 +40,15 @@ def small(data_dir) -> Path:
 @pytest.fixture(scope="session")
 def medium(data_dir) -> Path:
     return data_dir / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def fund(tmp_path_factory) -> Path:
+    """The example fund's spreadsheets and saved documents."""
+    return write_files(tmp_path_factory.mktemp("fund"), SHEETS | DOCUMENTS)
+
+
+@pytest.fixture(scope="session")
+def dirty(tmp_path_factory, medium) -> Path:
+    """The medium sample with extra nulls, repeated rows and tied times."""
+    return soil_tables(medium, tmp_path_factory.mktemp("dirty"))

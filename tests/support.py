@@ -8,8 +8,11 @@ from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fundtally.jobs import equivalent_sql
 from fundtally.schemas import TABLES
@@ -28,10 +31,9 @@ def day(number: float) -> datetime:
 
 def table(spark, name: str, columns: str = "", rows=()) -> DataFrame:
     """The input table ``name`` with ``rows`` for the named ``columns``, and nulls in all others."""
-    types = TABLES[name].types
     filled = [dict(zip(columns.split(), row, strict=True)) for row in rows]
-    schema = ", ".join(f"{column} {data_type}" for column, data_type in types.items())
-    return spark.createDataFrame([[row.get(column) for column in types] for row in filled], schema)
+    schema = StructType.fromDDL(TABLES[name].schema)
+    return spark.createDataFrame(pa.Table.from_pylist(filled, to_arrow_schema(schema)), schema)
 
 
 def sample_rows(folder: Path, name: str) -> list[dict]:
