@@ -39,6 +39,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def rename(spark: SparkSession, location: str, name: str) -> None:
+    """Give a file another name within its folder."""
+    file_system, path = _resolve(spark, location)
+    if not file_system.rename(path, spark._jvm.org.apache.hadoop.fs.Path(path.getParent(), name)):
+        raise OSError(f"Could not rename {location} to {name}.")
+
+
 def remove_on_exit(spark: SparkSession, scratch: str) -> None:
     """Have a scratch folder that this run has just made removed when the application ends."""
     file_system, path = _resolve(spark, scratch)

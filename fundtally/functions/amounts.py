@@ -10,6 +10,12 @@ ASK_FIELD = "requested_funds"
 # Captures a JSON number, or the digits of a JSON string that holds nothing else but a sign and spaces.
 _AMOUNT = r'^(?:" *(?=[+-]?\d+ *"\z))?([+-]?\d[\d.E-]*)'
 
+# Matches a whole flat object of unescaped strings whose one ask is plain digits, and captures those.
+# Nearly all fields look like this, and matching them is several times faster than parsing them.
+_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_OTHER_FIELD = rf'(?!"{ASK_FIELD}"){_PLAIN_STRING}:{_PLAIN_STRING}'
+_PLAIN_ASK = rf'\A\{{(?:{_OTHER_FIELD},)*+"{ASK_FIELD}":("?)([1-9]\d{{0,17}})\1(?:,{_OTHER_FIELD})*+\}}\z'
+
 
 def ask_as_typed(custom_fields: Column) -> Column:
     """The JSON text of the requested amount; null if the fields hold none."""
@@ -23,8 +29,9 @@ def ask(custom_fields: Column) -> Column:
     JSON numbers are truncated. Text must be digits, with an optional sign and outer spaces, so
     ``12.9`` and ``" +12 "`` are both 12 while ``"12.5"`` and ``"1,000"`` are unreadable.
     """
-    amount = F.regexp_extract(ask_as_typed(custom_fields), _AMOUNT, 1)
-    return amount.try_cast("decimal(38,18)").try_cast("bigint")
+    plain = F.regexp_extract(custom_fields, _PLAIN_ASK, 2)
+    parsed = F.regexp_extract(ask_as_typed(custom_fields), _AMOUNT, 1).try_cast("decimal(38,18)")
+    return F.coalesce(plain.try_cast("bigint"), parsed.try_cast("bigint"))
 
 
 def ask_problem(custom_fields: Column) -> Column:

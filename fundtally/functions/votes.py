@@ -23,3 +23,8 @@ def is_refused() -> Column:
 def is_approved() -> Column:
     """Whether a vote row meets the approval threshold, funded or not. Never null."""
     return F.col("meets_approval_threshold").eqNullSafe(APPROVED)
+
+
+def has_known_flags() -> Column:
+    """Whether both flags of a vote row hold one of their two proper values. Never null."""
+    return (is_funded() | is_refused()) & (is_approved() | F.col("meets_approval_threshold").eqNullSafe(NOT_APPROVED))

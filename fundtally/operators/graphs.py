@@ -24,8 +24,8 @@ def to_links(pairs: DataFrame, one: str, other: str) -> DataFrame:
 
 def both_ways(links: DataFrame) -> DataFrame:
     """Each link as two rows of ``node`` and ``neighbour``."""
-    directions = (F.struct(F.col(one).alias("node"), F.col(other).alias("neighbour")) for one, other in (ENDS, ENDS[::-1]))
-    return links.select(F.inline(F.array(*directions)))
+    directions = F.array(F.struct("low", "high"), F.struct(F.col("high").alias("low"), F.col("low").alias("high")))
+    return links.select(F.inline(directions).alias("node", "neighbour"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     while not merges or not links.isEmpty():
         merges.append(materialize(_pick_leaders(links, seed=len(merges))))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_merge_into_leaders(links, merges[-1]))
 
     leaders = merges.pop()
     while merges:
@@ -54,11 +54,14 @@ def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    nearest = both_ways(links).groupBy("node").agg(F.min_by("neighbour", draw("neighbour")).alias("best"))
-    return nearest.select("node", F.when(draw("best") < draw("node"), F.col("best")).otherwise(F.col("node")).alias("leader"))
+    best = F.min_by("neighbour", draw("neighbour"))
+    choice = F.when(F.min(draw("neighbour")) < draw("node"), best).otherwise(F.col("node"))
+    choices = both_ways(links).groupBy("node").agg(choice.alias("choice"))
+    # Following the chosen node's own choice as well makes each step shrink the graph further.
+    return lookup(choices, choices.toDF("choice", "leader"), "choice", match_nulls=True).drop("choice")
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ENDS:
         links = lookup(links, leaders.toDF(end, f"{end}_leader"), end, "inner")
     return to_links(links.drop(*ENDS), "low_leader", "high_leader")
@@ -95,5 +98,6 @@ def _search(pairs: DataFrame, links: DataFrame, degrees: DataFrame, max_hops: in
     )
     steps = lookup(open_pairs, both_ways(links), "node", "inner").withColumns(ordered_ends("neighbour", "goal"))
     nearer = direct if max_hops == 2 else _search(steps.select(*ENDS).distinct(), links, degrees, max_hops - 1)
-    found = lookup(steps, nearer, ENDS, "inner").groupBy("asked.low", "asked.high").agg((F.min("hops") + 1).alias("hops"))
+    routes = lookup(steps, nearer, ENDS, "inner")
+    found = routes.groupBy("asked.low", "asked.high").agg((F.min("hops") + 1).alias("hops"))
     return checked.select(*ENDS, "hops").dropna().unionByName(found)

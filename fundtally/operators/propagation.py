@@ -47,7 +47,8 @@ def bundled(edges: DataFrame) -> Iterator[Bundles]:
     hubs = degrees.where(F.col("degree") > EDGES_PER_BUNDLE)
     bundle = F.zeroifnull(F.pmod(F.xxhash64("neighbour"), _bundle_count()))
     edge = F.struct(*(column for column in edges.columns if column != "node"))
-    packed = lookup(edges, hubs, "node").groupBy("node", bundle.alias("bundle")).agg(F.collect_list(edge).alias("edges"))
+    dealt = lookup(edges, hubs, "node").withColumn("bundle", bundle)
+    packed = dealt.groupBy("node", "bundle").agg(F.collect_list(edge).alias("edges"))
     with cached(packed.sortWithinPartitions("node", "bundle")) as rows:
         yield Bundles(rows)
 

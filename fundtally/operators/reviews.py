@@ -1,12 +1,13 @@
 """Condensing reviews before they are joined or ranked."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.ratings import review_score
 from fundtally.operators.joins import first_per_key, lookup
 
 PAIR = ("proposal_id", "assessor_id")
+TOTALS = ("reviews", "scored", "score_sum")
 
 
 def score_totals(assessments: DataFrame, *keys: str) -> DataFrame:
@@ -18,12 +19,6 @@ def score_totals(assessments: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def pooled_mean(condition: Column | None = None) -> Column:
-    """Aggregate: the mean score behind the :func:`score_totals` rows that meet ``condition``."""
-    included = F.lit(True) if condition is None else condition
-    return F.try_divide(F.sum(F.when(included, F.col("score_sum"))), F.sum(F.when(included, F.col("scored"))))
-
-
 def pair_scores(assessments: DataFrame) -> DataFrame:
     """One row per known proposal and assessor, with the mean ``score`` of their reviews; null if unrated."""
     return assessments.dropna(subset=PAIR).groupBy(*PAIR).agg(F.avg(review_score()).alias("score"))

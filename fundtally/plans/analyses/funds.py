@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.amounts import ask
 from fundtally.functions.people import team
-from fundtally.functions.ratings import review_score
 from fundtally.functions.stages import ASSESS_QA
 from fundtally.operators.challenges import first_entry_per_title, in_funds
 from fundtally.operators.joins import lookup
+from fundtally.operators.reviews import TOTALS, score_totals
 from fundtally.operators.withdrawals import drop_withdrawn
+from fundtally.session import materialize
 from fundtally.sources.tables import Source, read_table
 
 TOP_ASKERS = 5
@@ -36,20 +37,18 @@ def roll_up_reviews(assessments: DataFrame, withdrawals: DataFrame, challenge_ma
         F.struct(F.lit(True).alias("is_proposal"), F.col("proposal_id").alias("member")),
         F.struct(F.lit(False).alias("is_proposal"), F.col("assessor_id").alias("member")),
     )
-    member, sums = ["is_proposal", "member"], ["reviews", "scored", "score_sum"]
-    per_challenge = (
-        standing.select("challenge", review_score().alias("score"), F.inline(roles))
-        .groupBy("challenge", *member)
-        .agg(F.count("*").alias("reviews"), F.count("score").alias("scored"), F.sum("score").alias("score_sum"))
-    )
+    member = ["is_proposal", "member"]
+    per_challenge = score_totals(standing.select("*", F.inline(roles)), "challenge", *member)
+
+    grains = [[*member, "group_id", "challenge"], [*member, "group_id"], member]
     grain = F.when(F.grouping("challenge") == 0, "challenge").when(F.grouping("group_id") == 0, "fund").otherwise("all")
     per_grain = (
         lookup(per_challenge, first_entry_per_title(challenge_map, "group_id"), "challenge")
-        .groupingSets([[*member, "group_id", "challenge"], [*member, "group_id"], member], *member, "group_id", "challenge")
-        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in sums))
+        .groupingSets(grains, *grains[0])
+        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in TOTALS))
     )
     overall_even_if_empty = assessments.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
-    total = {name: F.sum(F.when(F.col("is_proposal"), F.col(name))) for name in sums}
+    total = {name: F.sum(F.when(F.col("is_proposal"), F.col(name))) for name in TOTALS}
     return (
         per_grain.unionByName(overall_even_if_empty, allowMissingColumns=True)
         .groupBy("grain", "group_id", "challenge")
@@ -73,27 +72,28 @@ def count_fund_participants(ideas: DataFrame) -> DataFrame:
     Everyone is a newcomer in their first fund and is retained by all but their last, so a minimum
     and a maximum per person stand in for comparing funds with each other.
     """
-    funds = ideas.groupBy("group_id").agg(F.min("created_at").alias("opened_at"))
-    members = (
-        ideas.select("group_id", "author_id", F.explode(team()).alias("person_id"))
+    # An idea without people still dates its fund, so it is kept as a null person.
+    members = materialize(
+        ideas.select("group_id", "author_id", "created_at", F.explode_outer(team()).alias("person_id"))
         .groupBy("group_id", "person_id")
-        .agg(F.bool_or(F.col("person_id") == F.col("author_id")).alias("is_proposer"))
+        .agg(F.bool_or(F.col("person_id") == F.col("author_id")).alias("proposes"), F.min("created_at").alias("since"))
     )
-    head_counts = members.groupBy("group_id").agg(
-        F.count_if("is_proposer").alias("proposers"), F.count("*").alias("participants")
+    funds = members.groupBy("group_id").agg(
+        F.min("since").alias("opened_at"),
+        F.count_if("proposes").alias("proposers"),
+        F.count("person_id").alias("participants"),
     )
     fund_order = F.struct(F.col("opened_at").isNull().alias("undated"), "opened_at", "group_id")
-    careers = lookup(members, funds, "group_id", "inner").groupBy("person_id").agg(
-        F.array(F.min(fund_order)["group_id"], F.max(fund_order)["group_id"]).alias("ends")
-    )
     turnover = (
-        careers.select(F.posexplode("ends").alias("end", "group_id"))
+        lookup(members.dropna(subset="person_id"), funds, "group_id", "inner")
+        .groupBy("person_id")
+        .agg(F.array(F.min(fund_order)["group_id"], F.max(fund_order)["group_id"]).alias("first_and_last"))
+        .select(F.posexplode("first_and_last").alias("end", "group_id"))
         .groupBy("group_id")
         .agg(F.count_if(F.col("end") == 0).alias("newcomers"), F.count_if(F.col("end") == 1).alias("leavers"))
     )
     return (
-        funds.join(head_counts, "group_id", "left")
-        .join(turnover, "group_id", "left")
+        funds.join(turnover, "group_id", "left")
         .fillna(0)
         .withColumn("returners", F.col("participants") - F.col("newcomers"))
         .withColumn("retained", F.col("participants") - F.col("leavers"))
@@ -166,4 +166,5 @@ def measure_overlap(ideas: DataFrame) -> DataFrame:
 
 
 def _read_fund_ideas(spark: SparkSession, source: Source, *also_required: str) -> DataFrame:
-    return in_funds(read_table(spark, source, "ideas", *also_required), read_table(spark, source, "campaigns", "group_id"))
+    ideas = read_table(spark, source, "ideas", *also_required)
+    return in_funds(ideas, read_table(spark, source, "campaigns", "group_id"))

@@ -27,10 +27,11 @@ def challenge_funnel(spark: SparkSession, source: Source) -> DataFrame:
 def follow_funnel(ideas: DataFrame, assessments: DataFrame, withdrawals: DataFrame, votes: DataFrame) -> DataFrame:
     """Per campaign, its distinct ideas and how many of those that reach each step also pass the next."""
     idea_id = F.col("proposal_id").alias("idea_id")
+    outcomes = votes.withColumns({"approved": is_approved(), "funded": is_funded()})
     events = [
         assessments.select(idea_id, F.lit(True).alias("reviewed")),
         withdrawals.select(idea_id, F.lit(True).alias("withdrawn")),
-        votes.select(F.col("internal_id").alias("idea_id"), is_approved().alias("approved"), is_funded().alias("funded")),
+        outcomes.select(F.col("internal_id").alias("idea_id"), "approved", "funded"),
     ]
     histories = (
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), events)

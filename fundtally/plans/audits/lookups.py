@@ -36,14 +36,17 @@ def find_conflicts(entries: DataFrame, key: str, value: str) -> DataFrame:
         .groupBy(key, value)
         .agg(F.count("*").alias("entries"), F.min("pos").alias("first_pos"), F.max("pos").alias("last_pos"))
     )
-    per_key = per_value.groupBy(key).agg(
-        F.sum("entries").alias("entry_count"),
-        F.count("*").alias("value_count"),
-        F.min_by(value, "first_pos").cast("string").alias("first_match"),
-        F.max_by(value, "last_pos").cast("string").alias("last_match"),
+    return (
+        per_value.groupBy(F.lit(f"{key}_to_{value}").alias("lookup_name"), F.col(key).alias("lookup_key"))
+        .agg(
+            F.sum("entries").alias("entry_count"),
+            F.count("*").alias("value_count"),
+            F.min_by(value, "first_pos").cast("string").alias("first_match"),
+            F.max_by(value, "last_pos").cast("string").alias("last_match"),
+        )
+        .where(F.col("value_count") > 1)
+        .withColumn("lookup_key", F.col("lookup_key").cast("string"))
     )
-    named = per_key.select(F.lit(f"{key}_to_{value}").alias("lookup_name"), F.col(key).cast("string").alias("lookup_key"), "*")
-    return named.where(F.col("value_count") > 1).drop(key)
 
 
 def dangling_references(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,7 +15,8 @@ FLOAT_SLACK = 1e-9
 
 def score_sheet_reconciliation(spark: SparkSession, source: Source, allowed_gap: float = ALLOWED_GAP) -> DataFrame:
     """Compare each proposal's hand-kept rating with the mean of its reviews."""
-    return reconcile_ratings(read_table(spark, source, "proposals"), read_table(spark, source, "assessments"), allowed_gap)
+    proposals = read_table(spark, source, "proposals")
+    return reconcile_ratings(proposals, read_table(spark, source, "assessments"), allowed_gap)
 
 
 def reconcile_ratings(proposals: DataFrame, assessments: DataFrame, allowed_gap: float = ALLOWED_GAP) -> DataFrame:
@@ -44,7 +45,8 @@ def reconcile_ratings(proposals: DataFrame, assessments: DataFrame, allowed_gap:
 
 def self_reviews(spark: SparkSession, source: Source) -> DataFrame:
     """Find assessors who reviewed a proposal of their own, and set their scores against everyone else's."""
-    return find_self_reviews(read_table(spark, source, "assessments", "assessor_id"), read_table(spark, source, "ideas"))
+    assessments = read_table(spark, source, "assessments", "assessor_id")
+    return find_self_reviews(assessments, read_table(spark, source, "ideas"))
 
 
 def find_self_reviews(assessments: DataFrame, ideas: DataFrame) -> DataFrame:

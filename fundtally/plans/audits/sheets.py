@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.digests import digest
 from fundtally.functions.ratings import CRITERIA, on_scale, rating
-from fundtally.functions.votes import APPROVED, FUNDED, NOT_APPROVED, NOT_FUNDED, is_approved, is_funded
+from fundtally.functions.votes import has_known_flags, is_approved, is_funded
 from fundtally.operators.withdrawals import flag_withdrawn
 from fundtally.sources.tables import Source, read_table
 
@@ -30,12 +30,11 @@ def sheet_checks() -> dict[str, dict[str, Column]]:
             "off_scale": reduce(or_, (~on_scale(rating(column)) for column in columns)),
         }
 
-    known_flags = F.col("status").isin(FUNDED, NOT_FUNDED) & F.col("meets_approval_threshold").isin(APPROVED, NOT_APPROVED)
     return {
         "assessments": rated_sheet(*CRITERIA),
         "proposals": rated_sheet("rating"),
         "withdrawals": {"null_id": F.col("proposal_id").isNull()},
-        "voting_results": {"null_id": F.col("internal_id").isNull(), "unknown_flag": ~known_flags.eqNullSafe(True)},
+        "voting_results": {"null_id": F.col("internal_id").isNull(), "unknown_flag": ~has_known_flags()},
     }
 
 

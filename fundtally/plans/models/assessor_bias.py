@@ -21,7 +21,7 @@ FAIR_SCORES_ASSUMED = 2
 
 ADJUSTMENT_ITERATIONS = 10
 PREDICTION_ITERATIONS = 2
-ITERATIONS_PER_CHECKPOINT = 2
+ITERATIONS_PER_PLAN = 2
 
 
 def bias_adjusted_ratings(spark: SparkSession, source: Source, iterations: int = ADJUSTMENT_ITERATIONS) -> DataFrame:
@@ -51,7 +51,7 @@ def fit_ratings_and_biases(pairs: DataFrame, iterations: int) -> tuple[DataFrame
         for left in reversed(range(iterations)):
             ratings = mean_over(assessors.send(biases, unexplained), 0)
             biases = mean_over(proposals.send(ratings, unexplained), FAIR_SCORES_ASSUMED)
-            if left % ITERATIONS_PER_CHECKPOINT == 0:
+            if left % ITERATIONS_PER_PLAN == 0:
                 biases = materialize(biases)
         ratings = materialize(mean_over(assessors.send(biases, unexplained), 0))
     return ratings.drop("degree").toDF("proposal_id", "rating"), biases.drop("degree").toDF("assessor_id", "bias")

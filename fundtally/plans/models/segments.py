@@ -17,7 +17,9 @@ TOLERANCE = 1e-3
 SEED = 1
 
 
-def assessor_segments(spark: SparkSession, source: Source, output: Output = None, segments: int = SEGMENTS) -> DataFrame:
+def assessor_segments(
+    spark: SparkSession, source: Source, output: Output = None, segments: int = SEGMENTS
+) -> DataFrame:
     """Group assessors by how high and how varied their scores are, from the harshest segment, 0, upwards.
 
     The segments' centres and sizes are published as ``centres``.
@@ -25,6 +27,7 @@ def assessor_segments(spark: SparkSession, source: Source, output: Output = None
     clustered = cluster_styles(scoring_styles(read_table(spark, source, "assessments", "assessor_id")), segments)
     with OutputFolder(spark, output).new_version() as version:
         centres = version.write("centres", number_clusters(clustered))
+        # There are no more centres than segments.
         numbered = clustered.join(F.broadcast(centres.select("cluster", "segment")), "cluster")
         return version.write(RESULT, numbered.drop("cluster"))
 

@@ -11,7 +11,7 @@ from fundtally.sources.tables import Source, read_table
 
 DAMPING = 0.85
 ITERATIONS = 20
-ITERATIONS_PER_CHECKPOINT = 5
+ITERATIONS_PER_PLAN = 5
 
 
 def collaboration_clusters(spark: SparkSession, source: Source) -> DataFrame:
@@ -46,16 +46,17 @@ def participant_influence(spark: SparkSession, source: Source, iterations: int =
 
 def partnerships(ideas: DataFrame) -> DataFrame:
     """The links between each idea's author and its contributors."""
-    return to_links(ideas.select("author_id", F.explode(contributor_ids()).alias("person_id")), "author_id", "person_id")
+    partners = ideas.select("author_id", F.explode(contributor_ids()).alias("contributor_id"))
+    return to_links(partners, "author_id", "contributor_id")
 
 
 def page_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """Each linked person's number of ``partners`` and ``influence``, after ``iterations`` steps from a uniform start."""
+    """Each linked person's ``partners`` and ``influence``, after ``iterations`` steps from a uniform start."""
     # Ranks are kept at a mean of 1, and divided by the number of people only at the end.
     with bundled(both_ways(materialize(links))) as network:
         ranks = network.degrees().withColumn("rank", F.lit(1.0))
         for done in range(iterations):
-            if done % ITERATIONS_PER_CHECKPOINT == 0:
+            if done % ITERATIONS_PER_PLAN == 0:
                 ranks = materialize(ranks)
             received = network.send(ranks, F.col("rank") / F.col("degree"))
             ranks = received.select("node", "degree", (1 - DAMPING + DAMPING * F.col("total")).alias("rank"))

@@ -45,7 +45,8 @@ def find_rings(
     Two people are tied if each scores the other's proposals above the other assessors, and a
     candidate ring is everyone connected by such ties. Its ``lift`` is how far its members' scores
     of each other exceed outsiders' scores of the same proposals, less what those members add to
-    anyone's. A ring is reported if at least ``min_reviews`` such scores have a lift of ``min_lift``.
+    anyone's. A ring is reported if its lift reaches ``min_lift``, and is ``persistent`` if that rests
+    on at least ``min_reviews`` scores; the others are merely worth watching.
 
     Among thousands of assessors some rings arise by chance. ``z_score`` is the lift in standard
     errors of an ordinary disagreement, and says which to look into first.
@@ -55,8 +56,11 @@ def find_rings(
     members = materialize(connected_components(_mutual_favours(scores, min_lift / 2)))
     rings = _compare_with_outsiders(scores, members.select("node", "component"))
     usual_gap = scores.agg(F.stddev_pop(F.col("score") - F.col("peer_score") - F.col("leniency"))).scalar()
-    suspected = rings.where((F.col("inside_reviews") >= min_reviews) & (F.col("lift") >= min_lift)).withColumn(
-        "z_score", F.try_divide(F.col("lift") * F.sqrt("inside_reviews"), usual_gap)
+    suspected = rings.where(F.col("lift") >= min_lift).withColumns(
+        {
+            "z_score": F.try_divide(F.col("lift") * F.sqrt("inside_reviews"), usual_gap),
+            "persistent": F.col("inside_reviews") >= min_reviews,
+        }
     )
     return lookup(members.select("component", "node", "size"), suspected, "component", "inner").withColumnsRenamed(
         {"component": "ring_id", "node": "person_id", "size": "ring_size"}
@@ -68,7 +72,7 @@ def _scores_against_peers(assessments: DataFrame, ideas: DataFrame) -> DataFrame
     authored = lookup(pair_scores(assessments).dropna(), proposal_authors(ideas), "proposal_id", "inner")
     scores = materialize(with_peer_scores(authored.where(F.col("assessor_id") != F.col("author_id"))).dropna())
     # Leniency is measured on authors who never review the assessor, so that favours do not excuse themselves.
-    returned = scores.select(F.col("author_id").alias("assessor_id"), F.col("assessor_id").alias("author_id")).distinct()
+    returned = scores.select("author_id", "assessor_id").distinct().toDF("assessor_id", "author_id")
     leniency = (
         lookup(scores, returned, ["assessor_id", "author_id"], "left_anti")
         .groupBy("assessor_id")

@@ -13,7 +13,7 @@ from fundtally.errors import JobError
 from fundtally.plans.reports.assignment import assign_challenges
 from fundtally.plans.reports.baseline import innovation_baseline
 from fundtally.plans.reports.criteria import criteria_score
-from fundtally.plans.reports.funded import challenge_specific_funded, fund_stats_funded
+from fundtally.plans.reports.funded import SETTING_TITLE, challenge_specific_funded, fund_stats_funded
 from fundtally.plans.reports.health import HEALTH_INPUTS, health_check
 from fundtally.plans.reports.stages import fund_stats
 from fundtally.plans.reports.top_proposals import proposals_score
@@ -24,26 +24,32 @@ CONCURRENT_REPORTS = 4
 
 
 class Report(NamedTuple):
-    """A report's job and the tables it reads."""
+    """A report's job, the tables it reads and the options of a publication that apply to it."""
 
-    job: Callable[[SparkSession, Source, Output], DataFrame]
+    job: Callable[..., DataFrame]
     inputs: Sequence[str]
+    options: Sequence[str] = ()
 
 
 REPORTS = {
-    "innovation_baseline": Report(innovation_baseline, ("challenge_map", "campaigns", "ideas")),
-    "health_check": Report(health_check, HEALTH_INPUTS),
+    "innovation_baseline": Report(innovation_baseline, ("challenge_map", "campaigns", "ideas"), ["strict"]),
+    "health_check": Report(health_check, HEALTH_INPUTS, ["strict"]),
     "assign_challenges": Report(assign_challenges, ("entities", "proposal_catalog", "challenge_map")),
     "criteria_score": Report(criteria_score, ("assessments", "withdrawals")),
     "proposals_score": Report(proposals_score, ("proposals", "withdrawals")),
     "challenge_specific_funded": Report(challenge_specific_funded, ("proposals", "voting_results")),
-    "fund_stats_funded": Report(fund_stats_funded, ("proposals", "voting_results")),
-    "fund_stats": Report(fund_stats, ("campaign_groups",)),
+    "fund_stats_funded": Report(fund_stats_funded, ("proposals", "voting_results"), ["setting_title"]),
+    "fund_stats": Report(fund_stats, ("campaign_groups",), ["strict"]),
 }
 
 
 def publish_all_reports(
-    spark: SparkSession, source: Source, output: Output = None, reports: Sequence[str] = tuple(REPORTS)
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    reports: Sequence[str] = tuple(REPORTS),
+    setting_title: str = SETTING_TITLE,
+    strict: bool = False,
 ) -> DataFrame:
     """Publish the named reports, by default all eight, and return each one's number of rows.
 
@@ -57,11 +63,14 @@ def publish_all_reports(
     needed = sorted({table for name in reports for table in REPORTS[name].inputs})
     tables = {table: read_table(spark, source, table) for table in needed}
     publication = OutputFolder(spark, output)
+    options = {"setting_title": setting_title, "strict": strict}
 
     def publish(name: str) -> DataFrame:
-        folder = publication.subfolder(name)
-        finished = folder.latest()
-        result = finished.read(RESULT) if finished else REPORTS[name].job(spark, tables, folder.path)
+        report, folder = REPORTS[name], publication.subfolder(name)
+        if finished := folder.latest():
+            result = finished.read(RESULT)
+        else:
+            result = report.job(spark, tables, folder.path, **{option: options[option] for option in report.options})
         return result.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
     # Reports run side by side so that one's last few tasks do not leave the cluster idle.

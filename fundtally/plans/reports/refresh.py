@@ -5,68 +5,81 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import lookup
-from fundtally.operators.reviews import pooled_mean, score_totals
-from fundtally.session import materialize
-from fundtally.sinks.outputs import Output, OutputFolder
+from fundtally.operators.reviews import TOTALS, score_totals
+from fundtally.operators.withdrawals import drop_withdrawn, keep_withdrawn
+from fundtally.sinks.outputs import RESULT, Output, OutputFolder
 from fundtally.sinks.upserts import KeyedTable
 from fundtally.sources.tables import Source, read_table
 
 CUT_OFF = datetime(2024, 1, 1, tzinfo=UTC)
 
-FIGURES_SCHEMA = "challenge string, reviews_before bigint, reviews bigint, mean_score double, changed boolean"
+FIGURES_SCHEMA = (
+    "challenge string, reviews_before bigint, reviews bigint, mean_score double, changed boolean,"
+    " scored_before bigint, score_sum_before double"
+)
 
 
 def refresh_changed_challenges(
     spark: SparkSession, source: Source, output: Output = None, cut_off: datetime = CUT_OFF
 ) -> DataFrame:
-    """Store each challenge's review figures as of ``cut_off``, then upsert those that later rows change.
+    """Store each challenge's review figures as of a cut-off, then upsert those that later rows change.
 
-    An output folder that already holds figures is taken to be current as of ``cut_off``, and only
-    the upsert is done. It writes absolute figures, so repeating it changes nothing.
+    The first step is skipped if ``output`` already has the figures of that ``cut_off``. The second
+    always builds on those figures, so repeating it changes nothing.
     """
-    assessments = read_table(spark, source, "assessments", "received_at")
+    reviews = read_table(spark, source, "assessments", "received_at").dropna(subset="challenge")
     withdrawals = read_table(spark, source, "withdrawals", "withdrawn_at")
-    comparison = materialize(compare_with_cut_off(assessments, withdrawals, cut_off))
-
-    folder = OutputFolder(spark, output)
-    figures = KeyedTable(folder, "figures", FIGURES_SCHEMA, ["challenge"])
+    folder = OutputFolder(spark, output).subfolder(f"since_{cut_off.astimezone(UTC):%Y%m%dT%H%M%SZ}")
+    figures = KeyedTable(folder, RESULT, FIGURES_SCHEMA, ["challenge"])
     if folder.latest() is None:
-        as_of_cut_off = comparison.where(F.col("reviews_before") > 0).withColumns(
-            {"reviews": F.col("reviews_before"), "mean_score": F.col("mean_score_before"), "changed": F.lit(False)}
-        )
         with folder.new_version() as version:
-            figures.upsert(version, as_of_cut_off)
+            figures.upsert(version, figures_as_of(reviews, withdrawals, cut_off))
     with folder.new_version() as version:
-        figures.upsert(version, comparison.where("changed"))
-    return figures.read()
+        figures.upsert(version, apply_changes(figures.read(), changes_since(reviews, withdrawals, cut_off)))
+    return figures.read().drop("scored_before", "score_sum_before")
+
+
+def figures_as_of(reviews: DataFrame, withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
+    """The figures of each challenge that had a standing review just before ``cut_off``."""
+    early = _per_proposal(reviews.where(F.col("received_at") < cut_off))
+    totals = _per_challenge(drop_withdrawn(early, _known_at(withdrawals, cut_off)))
+    return totals.withColumns(
+        {f"{total}_before": F.col(total) for total in TOTALS}
+        | {"mean_score": F.try_divide("score_sum", "scored"), "changed": F.lit(False)}
+    )
 
 
-def compare_with_cut_off(assessments: DataFrame, withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
-    """Per challenge, its standing reviews and their mean score both at ``cut_off`` and now, in one scan.
+def changes_since(reviews: DataFrame, withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
+    """Per challenge, the standing reviews that came from ``cut_off`` on, less the earlier ones withdrawn since.
 
-    A notice without a time counts as known at the cut-off. A challenge has ``changed`` if any of
-    its reviews stands at just one of the two moments, even where the figures come out the same.
+    A challenge has a row if any review was added or taken back, even where the two cancel out.
     """
-    totals = score_totals(
-        assessments.dropna(subset="challenge").withColumn("received_early", F.col("received_at") < cut_off),
-        "challenge",
-        "proposal_id",
-        "received_early",
-    )
-    noticed_early = F.col("withdrawn_at").isNull() | (F.col("withdrawn_at") < cut_off)
-    notices = withdrawals.groupBy("proposal_id").agg(F.bool_or(noticed_early).alias("withdrawn_early"))
-    stood = F.col("received_early") & ~F.col("withdrawn_early").eqNullSafe(True)
-    stands = F.col("withdrawn_early").isNull()
+    is_early = F.col("received_at") < cut_off
+    added = drop_withdrawn(_per_proposal(reviews.where(~is_early)), withdrawals)
+    newly_withdrawn = drop_withdrawn(withdrawals, _known_at(withdrawals, cut_off))
+    taken_back = keep_withdrawn(_per_proposal(reviews.where(is_early)), newly_withdrawn)
+    return _per_challenge(added.unionByName(taken_back.withColumns({total: -F.col(total) for total in TOTALS})))
+
+
+def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The new figures of the challenges in ``changes``: their stored totals at the cut-off plus the change."""
+    before = [f"{total}_before" for total in TOTALS]
     return (
-        lookup(totals, notices, "proposal_id", match_nulls=True)
-        .where(stood | stands)
-        .groupBy("challenge")
-        .agg(
-            F.sum(F.when(stood, F.col("reviews")).otherwise(0)).alias("reviews_before"),
-            F.sum(F.when(stands, F.col("reviews")).otherwise(0)).alias("reviews"),
-            pooled_mean(stood).alias("mean_score_before"),
-            pooled_mean(stands).alias("mean_score"),
-            F.bool_or(stood != stands).alias("changed"),
-        )
+        changes.join(stored.select("challenge", *before), "challenge", "left")
+        .fillna(0)
+        .withColumns({total: F.col(total) + F.col(f"{total}_before") for total in TOTALS})
+        .withColumns({"mean_score": F.try_divide("score_sum", "scored"), "changed": F.lit(True)})
     )
+
+
+def _known_at(withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
+    """The notices from before ``cut_off``, and those without a time."""
+    return withdrawals.where(F.col("withdrawn_at").isNull() | (F.col("withdrawn_at") < cut_off))
+
+
+def _per_proposal(reviews: DataFrame) -> DataFrame:
+    return score_totals(reviews, "challenge", "proposal_id")
+
+
+def _per_challenge(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("challenge").agg(*(F.sum(total).alias(total) for total in TOTALS))

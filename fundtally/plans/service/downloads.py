@@ -94,9 +94,9 @@ def health_check_from_service(
 ) -> DataFrame:
     """Fetch the document of every reviewed, mapped challenge, and publish the health check from them."""
     tables = {name: read_table(spark, source, name) for name in HEALTH_INPUTS if name != "campaigns"}
-    reviewed = drop_withdrawn(tables["assessments"].select("challenge", "proposal_id").distinct(), tables["withdrawals"])
-    entries = first_entry_per_title(tables["challenge_map"], "id")
-    wanted = mapped_campaigns(entries.join(reviewed.select("challenge").distinct(), "challenge"))
+    reviewed = tables["assessments"].select("challenge", "proposal_id").distinct()
+    challenges = drop_withdrawn(reviewed, tables["withdrawals"]).select("challenge").distinct()
+    wanted = mapped_campaigns(first_entry_per_title(tables["challenge_map"], "id").join(challenges, "challenge"))
     folder = OutputFolder(spark, output)
     fetched = download(service or _recorded(spark, source), CAMPAIGN, wanted, folder, strict)
     return health_check(spark, tables | {"campaigns": _as_campaigns(fetched)}, folder.path, active_stage, strict)
@@ -164,7 +164,8 @@ def mapped_campaigns(challenge_map: DataFrame) -> DataFrame:
 
 def failed_requests(responses: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The ``path``, ``outcome``, ``status`` and ``attempts`` of each request that brought no document."""
-    return responses.where(F.col("outcome") != OK).select(endpoint.path().alias("path"), "outcome", "status", "attempts")
+    failed = responses.where(F.col("outcome") != OK)
+    return failed.select(endpoint.path().alias("path"), "outcome", "status", "attempts")
 
 
 def summarize_crawls(pages: DataFrame) -> DataFrame:

@@ -95,6 +95,6 @@ def count_stage_moves(ideas: DataFrame, log: DataFrame) -> DataFrame:
     """Compare each idea's last saved listing with its last sighting on any readable page, old copies included."""
     idea = ["campaign_id", "idea_id"]
     sightings = decode_ideas(split_pages(successes(log, IDEAS)))
-    old = last_per_key(ideas, idea, ["page", "slot"], ["stage_label"]).withColumnRenamed("stage_label", "old_stage")
-    new = last_per_key(sightings, idea, [*RECENCY, "slot"], ["stage_label"]).withColumnRenamed("stage_label", "new_stage")
+    old = last_per_key(ideas, idea, ["page", "slot"], ["stage_label"]).toDF(*idea, "old_stage")
+    new = last_per_key(sightings, idea, [*RECENCY, "slot"], ["stage_label"]).toDF(*idea, "new_stage")
     return lookup(new, old, idea, "inner").groupBy("old_stage", "new_stage").agg(F.count("*").alias("idea_count"))

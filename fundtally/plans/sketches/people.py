@@ -52,9 +52,13 @@ def find_busiest(assessments: DataFrame, share: float = BUSY_SHARE) -> DataFrame
     reaches the share. A second scan counts just those, which removes the false ones.
     """
     reviews = assessments.select("assessor_id").dropna()
-    (candidates,) = reviews.freqItems(["assessor_id"], share / 2).first()
-    candidate = F.when(F.col("assessor_id").isin(candidates), F.col("assessor_id"))
-    counts = reviews.groupBy(candidate.alias("assessor_id")).agg(F.count("*").alias("reviews"))
+    summary = reviews.freqItems(["assessor_id"], share / 2)
+    candidates = F.broadcast(summary.select(F.explode("assessor_id_freqItems").alias("candidate")))
+    counts = (
+        reviews.join(candidates, F.col("assessor_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("assessor_id"))
+        .agg(F.count("*").alias("reviews"))
+    )
     # The window holds one row per candidate and one for everyone else.
     totalled = counts.withColumn("total_reviews", F.sum("reviews").over(Window.partitionBy()))
     return totalled.where(F.col("assessor_id").isNotNull() & (F.col("reviews") / F.col("total_reviews") >= share))

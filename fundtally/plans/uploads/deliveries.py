@@ -1,6 +1,6 @@
 """Reports made straight from a delivery, a set of files that were handed in together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.csv_text import quote
@@ -73,14 +73,14 @@ def title_records(records: DataFrame, known: DataFrame) -> DataFrame:
     header = F.col("header")
     has_column = F.array_contains(header, CHALLENGE_HEADER)
     column_names = F.when(has_column, header).otherwise(F.array_append(header, CHALLENGE_HEADER))
-    field_values = F.transform(
-        "column_names",
-        lambda name, position: F.when(name == CHALLENGE_HEADER, placed_title()).otherwise(uploads.field_value(position)),
-    )
+
+    def value_under(name: Column, position: Column) -> Column:
+        return F.when(name == CHALLENGE_HEADER, placed_title()).otherwise(uploads.field_value(position))
+
     titled = (
         place(records, known, DELIVERY)
         .withColumn("column_names", column_names)
-        .withColumns({"challenge": placed_title(), "field_values": field_values})
+        .withColumns({"challenge": placed_title(), "field_values": F.transform("column_names", value_under)})
     )
     return uploads.triage(titled, "proposal_id", PLACEMENT, "challenge", "column_names", "field_values")
 

@@ -62,7 +62,7 @@ def merge_withdrawals(spark: SparkSession, source: Source, output: Output = None
 
 def first_notices(withdrawals: DataFrame, uploaded: DataFrame) -> DataFrame:
     """One row per withdrawn id: its earliest time in ``withdrawals``, or else the first file to name it."""
-    known = withdrawals.dropna(subset="proposal_id").groupBy("proposal_id").agg(F.min("withdrawn_at").alias("withdrawn_at"))
+    known = withdrawals.groupBy("proposal_id").agg(F.min("withdrawn_at").alias("withdrawn_at"))
     named = first_per_key(uploaded, ["proposal_id"], ["received_at", "file_id"], ["received_at", "file_id"])
     new = named.join(known, "proposal_id", "left_anti").withColumnRenamed("received_at", "withdrawn_at")
-    return known.unionByName(new, allowMissingColumns=True)
+    return known.dropna(subset="proposal_id").unionByName(new, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 Each run, wave or micro-batch writes plain Parquet and CSV into a new numbered subfolder and marks
 it finished at the end. Readers see finished versions only, so a stop leaves the old state or the
-new one and never a mix. Nothing is overwritten, renamed or deleted, which also suits object stores.
+new one and never a mix. Nothing is overwritten or deleted, which also suits object stores.
 """
 
 import os

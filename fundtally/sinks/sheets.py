@@ -12,6 +12,7 @@ from fundtally.session import shuffle_partitions
 
 # Spreadsheet programs open 16,384 columns, and the first holds the row labels.
 CHALLENGES_PER_SHEET = 16_383
+SHEET_FILE = "report.csv"
 
 
 def write_sheets(
@@ -25,9 +26,10 @@ def write_sheets(
     """Write a report as CSV with a line per metric and a column per challenge.
 
     ``labels`` maps the exported columns to their row labels, and ``order`` sorts the challenges.
-    The first header cell is empty and nulls are written as nothing. Each value of the ``per``
-    columns gets its own folder. A report of more than ``width`` challenges goes on in ``sheet=2``,
-    ``sheet=3`` and so on, each a complete CSV file, so no task holds more than ``width`` of them.
+    The first header cell is empty and nulls are written as nothing. The file is
+    ``sheet=1/report.csv``, or with ``per`` columns a part file in a folder for each of their values.
+    A report of more than ``width`` challenges goes on in ``sheet=2`` and so on, each a complete CSV
+    file, so no task holds more than ``width`` of them.
     """
     cells = F.array(quote(F.col("challenge")), *_figures_as_text(report, list(labels)))
     columns = F.sort_array(F.collect_list(F.struct(order, cells.alias("cells"))))["cells"]
@@ -38,6 +40,9 @@ def write_sheets(
     )
     texts = sheets.select(*per, "sheet", F.concat_ws("\n", lines))
     (one_task_per_file(texts, *per, "sheet") if per else texts).write.partitionBy(*per, "sheet").text(path)
+    if not per:
+        for part_file in files.glob(report.sparkSession, path, "sheet=*/part-*"):
+            files.rename(report.sparkSession, part_file, SHEET_FILE)
 
 
 def read_sheets(

@@ -1,5 +1,8 @@
 """Spreadsheets saved as CSV files."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +15,26 @@ def read_sheet(spark: SparkSession, path: str, table: Table, multi_line: bool =
     """Read a CSV file, or a folder of them with one header, binding columns by name.
 
     Declared columns get their own name and type; any others stay text. A value that does not fit
-    its type stops the job, and so does a file whose header differs from that of the others.
+    its type stops the job, and so does a record with surplus fields, whose values may have shifted.
     Quoted fields may span lines, which ties each file to one task: pass ``multi_line=False`` to
     have Spark split large files that hold no such fields.
     """
-    sheet = spark.read.csv(files.escape_glob(path), header=True, multiLine=multi_line, escape='"', enforceSchema=False)
+    options = {"path": files.escape_glob(path), "multiLine": multi_line, "escape": '"'}
+    headers = spark.read.csv(header=True, **options).columns
+    fields = [f"field_{position}" for position in range(len(headers))]
+    records = spark.read.csv(schema=", ".join(f"{field} string" for field in [*fields, "surplus"]), **options)
+
+    # Headers are read as records. One that differs from the rest stays in, and fails as a value of the wrong type.
     declared = {table.header(column): column for column in table.types}
+    repeats = (F.col(field).eqNullSafe(header) for field, header in zip(fields, headers) if header in declared)
+    complaint = F.concat(F.lit("A record has more fields than the header: "), F.concat_ws(",", *fields, "surplus"))
+    fits = F.when(F.col("surplus").isNotNull(), F.raise_error(complaint)).otherwise(True)
 
-    def bind(position: int, header: str) -> Column:
-        text = null_if_missing(F.col(f"field_{position}"))
-        column = declared.get(header)
+    def bind(field: str, header: str) -> Column:
+        text, column = null_if_missing(F.col(field)), declared.get(header)
         return _typed(text, header, table.types[column]).alias(column) if column else text.alias(header)
 
-    fields = sheet.toDF(*(f"field_{position}" for position in range(len(sheet.columns))))
-    return fields.select(*(bind(position, header) for position, header in enumerate(sheet.columns)))
+    return records.where(~reduce(and_, repeats, F.lit(True)) & fits).select(*map(bind, fields, headers))
 
 
 def _typed(text: Column, header: str, data_type: str) -> Column:

@@ -64,7 +64,7 @@ def conform(rows: DataFrame, name: str, *also_required: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
-    file_name = (files.first_data_file(spark, location) or "").lower()
+    file_name = "" if location.endswith(".parquet") else (files.first_data_file(spark, location) or "").lower()
     if ".csv" in file_name:
         return read_sheet(spark, location, TABLES[name])
     if ".json" in file_name and name in LOOKUP_TABLES:

@@ -132,7 +132,8 @@ def lookup_entries(lists: DataFrame) -> DataFrame:
     """One row per element: its ``pos`` and ``id``, and its ``title`` in a map or ``category`` in a catalog."""
     kept = [column for column in lists.columns if column != "elements"]
     elements = lists.select(*kept, F.posexplode_outer("elements").alias("pos", "element")).dropna(subset="pos")
-    return elements.withColumn("entry", F.from_json("element", "id bigint, title string, category bigint")).select(
+    chunks = elements.repartition(*kept, F.floor(F.col("pos") / RECORDS_PER_CHUNK))
+    return chunks.withColumn("entry", F.from_json("element", "id bigint, title string, category bigint")).select(
         *kept,
         "pos",
         "entry.id",

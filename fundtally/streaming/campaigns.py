@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.stages import ASSESS_QA
 from fundtally.operators.participants import PARTICIPANT, head_counts, involvement
 from fundtally.plans.reports.health import campaign_figures
-from fundtally.session import materialize
+from fundtally.session import cached
 from fundtally.sinks.outputs import QUARANTINE, RESULT, Output, OutputFolder, Version
 from fundtally.sinks.upserts import KeyedTable
 from fundtally.sources.documents import CAMPAIGN
@@ -25,7 +25,9 @@ FIRST_POSITIONS = ("first_authored", "first_contributed")
 HEAD_COUNTS = ("proposers", "coproposers", "participants")
 
 
-def stream_campaign_health(spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_campaign_health(
+    spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep the health check's stage and comment counts current as campaign documents are fetched.
 
     A failed, broken or older response never replaces a newer good one. Broken ones go to quarantine.
@@ -58,13 +60,12 @@ def stream_participant_counts(
         named = involvement(batch).select(*PARTICIPANT, *FIRST_POSITIONS)
         before = people.read_keys(named)
         earliest = (F.min(position).alias(position) for position in FIRST_POSITIONS)
-        after = materialize(named.unionByName(before).groupBy(*PARTICIPANT).agg(*earliest))
-        people.upsert(version, after)
-
         taken_out = head_counts(before).withColumns({count: -F.col(count) for count in HEAD_COUNTS})
         arrived = batch.groupBy("campaign_id").agg(F.count("*").alias("active"))
-        changes = head_counts(after).unionByName(taken_out).unionByName(arrived, allowMissingColumns=True)
-        counts.add(version, changes.fillna(0))
+        with cached(named.unionByName(before).groupBy(*PARTICIPANT).agg(*earliest)) as after:
+            people.upsert(version, after)
+            changes = head_counts(after).unionByName(taken_out).unionByName(arrived, allowMissingColumns=True)
+            counts.add(version, changes.fillna(0))
 
     run_batches(ideas.select("campaign_id", "page", "slot", "author_id", "contributors"), folder, apply_batch, pace)
     return counts.read()

@@ -62,7 +62,9 @@ def sum_per_proposal(reviews: DataFrame) -> DataFrame:
     )
 
 
-def stream_daily_reviews(spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_daily_reviews(
+    spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each challenge's number of distinct reviews per day of submission current, correcting earlier days."""
     reviews = read_stream(spark, source, "assessments", pace, "submitted_at", "received_at")
     table = KeyedTable(OutputFolder(spark, output), RESULT, DAILY_SCHEMA, ["challenge", "review_day"])
@@ -92,7 +94,9 @@ def count_daily_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def stream_latest_reviews(spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_latest_reviews(
+    spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep each assessor's latest review of each proposal, and quarantine reviews that lack either id.
 
     The table itself decides which of two reviews is newer, so the stream needs no state.

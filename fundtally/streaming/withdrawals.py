@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.ratings import CRITERIA
 from fundtally.operators.reviews import score_totals
 from fundtally.operators.withdrawals import drop_withdrawn, flag_withdrawn, keep_withdrawn
-from fundtally.session import materialize
+from fundtally.session import cached
 from fundtally.sinks.outputs import RESULT, Output, OutputFolder, Version
 from fundtally.sinks.upserts import KeyedTable
 from fundtally.sources.tables import Source
@@ -45,7 +45,10 @@ class ReviewLedger:
 
     def apply_batch(self, version: Version, events: DataFrame) -> None:
         """Book a batch's reviews, and reverse the earlier bookings of proposals it withdraws for the first time."""
-        totals = materialize(score_totals(events, "is_notice", "proposal_id", "challenge"))
+        with cached(score_totals(events, "is_notice", "proposal_id", "challenge")) as totals:
+            self._book(version, totals)
+
+    def _book(self, version: Version, totals: DataFrame) -> None:
         known_notices = self.notices.read()
         new_notices = drop_withdrawn(totals.where("is_notice").select("proposal_id", "is_notice"), known_notices)
         arrived = flag_withdrawn(totals.where(~F.col("is_notice")), known_notices.unionByName(new_notices))

@@ -85,7 +85,7 @@ def published(spark, output) -> Version:
 def exported_text(output: Path, subfolder: str = "") -> list[str]:
     """The content of each file in the latest export in ``output``, in name order."""
     latest = max(marker.parent for marker in output.glob("v*/_FINISHED"))
-    return [path.read_bytes().decode() for path in sorted((latest / EXPORT / subfolder).rglob("part-*"))]
+    return [path.read_bytes().decode() for path in sorted((latest / EXPORT / subfolder).rglob("[!._]*.*"))]
 
 
 def parse_csv(text: str) -> list[list[str]]:

@@ -38,6 +38,19 @@ def test_a_value_of_the_wrong_type_is_named(spark, tmp_path):
         read_proposals(spark, tmp_path, "proposal_id,Challenge,Rating Given\n1,A,four\n").collect()
 
 
+def test_a_record_with_surplus_fields_is_named(spark, tmp_path):
+    with pytest.raises(Exception, match="more fields than the header: 1,A,4,5"):
+        read_proposals(spark, tmp_path, "proposal_id,Challenge,Rating Given\n1,A,4,5\n").collect()
+
+
+def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path):
+    write_files(tmp_path, {f"withdrawals/{n}.csv": f"proposal_id,ticket\n{n},9\n" for n in range(2)})
+    assert_rows(read_table(spark, tmp_path, "withdrawals"), [(0, "9"), (1, "9")])
+    write_files(tmp_path, {"withdrawals/swapped.csv": "ticket,proposal_id\n9,2\n"})
+    with pytest.raises(Exception, match="no bigint: ticket"):
+        read_table(spark, tmp_path, "withdrawals").collect()
+
+
 def test_missing_inputs_and_columns_are_named(spark, tmp_path, fund):
     with pytest.raises(InputError, match="lacks required columns: rating .CSV header 'Rating Given'"):
         read_proposals(spark, tmp_path, "proposal_id,Challenge,RATING GIVEN\n")
