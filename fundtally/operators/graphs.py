@@ -32,8 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, named by the lowest id in it, and that one's ``size``.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis"): every node merges into whichever of itself and its neighbours hashes lowest. The
-    graph shrinks by a constant factor per step, so even a chain takes logarithmically many.
+    analysis"). Every node walks to its lowest-hashing neighbour and on to that one's, and merges
+    into the lower of the two. A star collapses at once, and any graph shrinks by a constant factor
+    per step, so even a chain takes only logarithmically many.
     """
     merges = []
     links = materialize(links)
@@ -54,11 +55,10 @@ def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
     def draw(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    best = F.min_by("neighbour", draw("neighbour"))
-    choice = F.when(F.min(draw("neighbour")) < draw("node"), best).otherwise(F.col("node"))
-    choices = both_ways(links).groupBy("node").agg(choice.alias("choice"))
-    # Following the chosen node's own choice as well makes each step shrink the graph further.
-    return lookup(choices, choices.toDF("choice", "leader"), "choice", match_nulls=True).drop("choice")
+    firsts = both_ways(links).groupBy("node").agg(F.min_by("neighbour", draw("neighbour")).alias("first"))
+    walks = lookup(firsts, firsts.toDF("first", "second"), "first", match_nulls=True)
+    leader = F.when(draw("first") < draw("second"), F.col("first")).otherwise(F.col("second"))
+    return walks.select("node", leader.alias("leader"))
 
 
 def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:

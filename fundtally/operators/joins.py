@@ -23,9 +23,11 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     renamed = {key: f"_lookup_{key}" for key in keys}
-    entries = table if match_nulls else table.dropna(subset=keys)
+    if not match_nulls:
+        table = table.dropna(subset=keys)
+        rows = rows.dropna(subset=keys) if how in ("inner", "left_semi") else rows
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(entries.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:

@@ -50,10 +50,11 @@ class KeyedTable:
 
     def add(self, version: Version, changes: DataFrame, **derived: Column) -> None:
         """Add the amounts in ``changes`` to those stored under their keys, and recompute the ``derived`` columns."""
-        amounts = [column for column in changes.columns if column not in self.keys]
-        stacked = changes.unionByName(self.read_keys(changes).select(*changes.columns))
-        totals = stacked.groupBy(*self.keys).agg(*(F.sum(amount).alias(amount) for amount in amounts))
-        self.upsert(version, totals.withColumns(derived))
+        sums = [F.sum(column).alias(column) for column in changes.columns if column not in self.keys]
+        stored = self.read().select(*changes.columns, F.lit(False).alias("_touched"))
+        stacked = changes.withColumn("_touched", F.lit(True)).unionByName(stored)
+        totals = stacked.groupBy(*self.keys).agg(*sums, F.bool_or("_touched").alias("_touched"))
+        self.upsert(version, totals.where("_touched").withColumns(derived))
 
     def _parts(self) -> list[DataFrame]:
         parts = []

@@ -68,29 +68,34 @@ def stream_daily_reviews(
     """Keep each challenge's number of distinct reviews per day of submission current, correcting earlier days."""
     reviews = read_stream(spark, source, "assessments", pace, "submitted_at", "received_at")
     table = KeyedTable(OutputFolder(spark, output), RESULT, DAILY_SCHEMA, ["challenge", "review_day"])
-    run_batches(count_daily_reviews(reviews), table.folder, table.upsert, pace, "update")
+
+    def apply_batch(version: Version, new_reviews: DataFrame) -> None:
+        counts = {"reviews": F.lit(1), "late_reviews": F.col("late").cast("int")}
+        table.add(version, new_reviews.withColumns(counts).drop("late"))
+
+    run_batches(first_sightings(reviews), table.folder, apply_batch, pace, "update")
     return table.read()
 
 
-def count_daily_reviews(reviews: DataFrame) -> DataFrame:
-    """Distinct reviews per challenge and UTC day, and how many of them took more than a day to arrive.
+def first_sightings(reviews: DataFrame) -> DataFrame:
+    """Each distinct review, in the batch that first brings it: its challenge, UTC day and whether it is ``late``.
 
-    A resent row can turn up at any time, so the stream remembers every review, by a 32-byte digest.
+    A resent row can turn up at any time, so the stream's state remembers every review by a digest.
+    It is kept by an aggregate, which unlike ``dropDuplicates`` merges the copies of a row before
+    they are shuffled. A review is new if the first and last batch to bring it are the same.
     """
     instants = {column: F.unix_micros(column) for column in ("submitted_at", "received_at")}
     day = F.date_from_unix_date(F.floor(F.col("submitted_at") / MICROSECONDS_PER_DAY).cast("int"))
     return (
         reviews.dropna(subset=["challenge", "submitted_at"])
         .withColumns(instants)
-        .select(
-            "challenge",
-            day.alias("review_day"),
-            (F.col("received_at") - F.col("submitted_at") > MICROSECONDS_PER_DAY).alias("late"),
-            digest(F.to_json(F.struct("*"))).alias("review"),
-        )
-        .dropDuplicates(["review"])
-        .groupBy("challenge", "review_day")
-        .agg(F.count("*").alias("reviews"), F.count_if("late").alias("late_reviews"))
+        .withColumn("review", digest(F.to_json(F.struct("*"))))
+        .withColumn("late", F.col("received_at") - F.col("submitted_at") > MICROSECONDS_PER_DAY)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("review", "challenge", day.alias("review_day"), "late")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("review", "is_new")
     )
 
 

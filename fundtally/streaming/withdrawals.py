@@ -16,6 +16,7 @@ FIGURES_SCHEMA = (
     "challenge string, standing_reviews bigint, withdrawn_reviews bigint, mean_score double,"
     " scored bigint, score_sum double"
 )
+COUNTED = "counted_reviews"
 COUNTED_SCHEMA = "proposal_id bigint, challenge string, reviews bigint, scored bigint, score_sum double"
 NOTICES_SCHEMA = "proposal_id bigint, is_notice boolean"
 
@@ -36,11 +37,11 @@ def stream_withdrawal_corrections(
 
 
 class ReviewLedger:
-    """The published figures, and what it takes to correct them: sums per proposal, and the notices seen."""
+    """The published figures, and what it takes to correct them: each batch's sums, and the notices seen."""
 
     def __init__(self, folder: OutputFolder):
+        self.folder = folder
         self.figures = KeyedTable(folder, RESULT, FIGURES_SCHEMA, ["challenge"])
-        self.counted = KeyedTable(folder, "counted_reviews", COUNTED_SCHEMA, ["proposal_id", "challenge"])
         self.notices = KeyedTable(folder, "notices", NOTICES_SCHEMA, ["proposal_id"])
 
     def apply_batch(self, version: Version, events: DataFrame) -> None:
@@ -52,13 +53,13 @@ class ReviewLedger:
         known_notices = self.notices.read()
         new_notices = drop_withdrawn(totals.where("is_notice").select("proposal_id", "is_notice"), known_notices)
         arrived = flag_withdrawn(totals.where(~F.col("is_notice")), known_notices.unionByName(new_notices))
-        taken_back = keep_withdrawn(self.counted.read(), new_notices)
+        taken_back = keep_withdrawn(self.folder.read_appended(COUNTED, COUNTED_SCHEMA), new_notices)
 
         withdrawn = F.col("withdrawn").cast("int")
         changes = _bookings(arrived, 1 - withdrawn, withdrawn).unionByName(_bookings(taken_back, F.lit(-1), F.lit(1)))
         self.figures.add(version, changes, mean_score=F.try_divide("score_sum", "scored"))
-        self.counted.add(version, arrived.where(~F.col("withdrawn")).drop("is_notice", "withdrawn"))
         self.notices.upsert(version, new_notices)
+        version.write(COUNTED, arrived.where(~F.col("withdrawn")).drop("is_notice", "withdrawn"))
 
 
 def _bookings(totals: DataFrame, standing: Column, withdrawn: Column) -> DataFrame:

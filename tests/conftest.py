@@ -6,8 +6,7 @@ import pytest
 from fundtally.session import CHECKPOINT_SETTING, build_session
 from tests.dirt import soil_tables
 from tests.example_fund import DOCUMENTS, SHEETS, write_files
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import physical_plan
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +51,18 @@ def fund(tmp_path_factory) -> Path:
 def dirty(tmp_path_factory, medium) -> Path:
     """The medium sample with extra nulls, repeated rows and tied times."""
     return soil_tables(medium, tmp_path_factory.mktemp("dirty"))
+
+
+@pytest.fixture
+def written_plans(spark, monkeypatch) -> list[str]:
+    """Collects the plan of everything that is written during a test."""
+    plans = []
+    frame_type = type(spark.range(0))
+    writer_of = frame_type.write.fget
+
+    def write(rows):
+        plans.append(physical_plan(rows))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(write))
+    return plans

@@ -3,7 +3,8 @@
 import csv
 import io
 import math
-from contextlib import contextmanager
+import threading
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -23,6 +24,8 @@ NAN = float("nan")
 # Makes small inputs behave as large ones do: nothing is broadcast and partitions are not merged.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+_STDOUT_LOCK = threading.Lock()
+
 
 def day(number: float) -> datetime:
     """An instant so many days into 2024."""
@@ -77,6 +80,13 @@ def assert_matches_sql(result: DataFrame, job, folder: Path) -> None:
     assert_rows(result, rows)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan of ``rows`` with the details of each operator."""
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def published(spark, output) -> Version:
     """The latest finished version in ``output``."""
     return OutputFolder(spark, output).latest()

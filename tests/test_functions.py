@@ -62,7 +62,8 @@ def test_ask_reads_numbers_and_digit_text(spark):
     valid |= {'"\\u0031"': 1, str(LARGEST): LARGEST, f'"{-LARGEST - 1}"': -LARGEST - 1, "1e-400": 0}
     invalid = ['"12.5"', '"1,000"', '"1_000"', '"2e4"', '""', '"1 2"', "true", "[1]", '{"a":1}', "null", "012"]
     invalid += [str(LARGEST + 1), f'"{LARGEST + 1}"', "1e19", "1e400", '"12', '12"']
-    for layout in ('{"requested_funds":%s}', '{"a":"b","requested_funds":%s,"c":1}', '{ "a": [], "requested_funds": %s }'):
+    layouts = ['{"requested_funds":%s}', '{"a":"b","requested_funds":%s,"c":"d"}', '{ "a": [], "requested_funds": %s }']
+    for layout in layouts:
         assert_maps(spark, ask, {layout % typed: amount for typed, amount in (valid | dict.fromkeys(invalid)).items()})
 
 
@@ -83,7 +84,8 @@ def test_only_one_whole_standard_json_value_is_accepted(spark):
     broken = [None, "", "null", "[1", "[1,]", "[1] x", "[1]]", "[1],[2]", "[NaN]", "['a']", '["a\nb"]', '[{"a":}]']
     broken += ['{"a":1', '{"a":1}}', '{"a":1},{"b":2}', "{a:1}", '{"a":[1,]}', '"{}"', '"[]"']
     assert_maps(spark, is_json_object, dict.fromkeys([*broken, "[{}]"], False) | {' {"a":1,"a":[]}\n': True})
-    assert_maps(spark, json_elements, dict.fromkeys([*broken, "{}"]) | {" [ ]\n": [], '[{"a":1},null]': ['{"a":1}', None]})
+    arrays = {" [ ]\n": [], '[{"a":1},null]': ['{"a":1}', None]}
+    assert_maps(spark, json_elements, dict.fromkeys([*broken, "{}"]) | arrays)
 
 
 def test_no_cut_off_json_document_is_accepted(spark):
@@ -117,7 +119,8 @@ def test_csv_corner_cases(spark):
 
 
 def test_huge_fields_and_records_do_not_exhaust_the_stack(spark):
-    assert evaluate(spark, as_grid, ['"' + 'x""' * 200_000 + '"\n' + "," * 50_000]) == [[['x"' * 200_000], [""] * 50_001]]
+    text = '"' + 'x""' * 200_000 + '"\n' + "," * 50_000
+    assert evaluate(spark, as_grid, [text]) == [[['x"' * 200_000], [""] * 50_001]]
 
 
 def test_numbers_in_spreadsheets(spark):

@@ -92,7 +92,8 @@ def test_note_model(spark, medium, tmp_path):
 def test_the_end_of_a_long_note_counts_and_a_note_without_words_gets_a_score(spark):
     notes = [(1, 5.0, "superb"), (2, 1.0, "dreadful"), (3, 3.0, "plan")] * 5
     notes += [(5, None, "plan " * 9_000 + "superb " * 9_000), (10, None, "?!"), (15, None, "Superb."), (20, 2.0, "")]
-    predictions = predict_rating_from_note(spark, {"assessments": table(spark, "assessments", "proposal_id impact note", notes)})
+    reviews = table(spark, "assessments", "proposal_id impact note", notes)
+    predictions = predict_rating_from_note(spark, {"assessments": reviews})
     held_out = predictions.where("held_out").select("proposal_id", "predicted_score")
     assert_rows(held_out, [(5, 4.0), (10, 3.0), (15, 5.0)], tolerance=0.1)
 
@@ -100,7 +101,8 @@ def test_the_end_of_a_long_note_counts_and_a_note_without_words_gets_a_score(spa
 def test_funding_model(spark, medium, tmp_path):
     result = predict_funding(spark, medium, tmp_path)
     labels = """
-        SELECT a.proposal_id, bool_or(status = 'FUNDED') FILTER (status IN ('FUNDED', 'NOT_FUNDED')), a.proposal_id % 5 = 0
+        SELECT a.proposal_id, bool_or(status = 'FUNDED') FILTER (status IN ('FUNDED', 'NOT_FUNDED')),
+               a.proposal_id % 5 = 0
         FROM assessments a LEFT JOIN voting_results ON internal_id = a.proposal_id
         WHERE a.proposal_id IS NOT NULL GROUP BY 1"""
     assert_rows(result.drop("probability"), query_tables(medium, labels)[1])
@@ -127,7 +129,8 @@ def test_segments_are_tight_and_numbered_from_harsh_to_lenient(spark, medium, tm
     segmented = assessor_segments(spark, medium, tmp_path).toPandas().sort_values("assessor_id")
     scores = scored_reviews(medium).groupby("assessor_id").score
     points = segmented[["mean_score", "score_sd"]].to_numpy()
-    np.testing.assert_allclose(points, pd.concat([scores.mean(), scores.std(ddof=0)], axis=1)[scores.count() >= 5], atol=1e-7)
+    styles = pd.concat([scores.mean(), scores.std(ddof=0)], axis=1)
+    np.testing.assert_allclose(points, styles[scores.count() >= 5], atol=1e-7)
 
     centres = segmented.groupby("segment")[["mean_score", "score_sd"]].mean()
     assert centres.index.tolist() == [0, 1, 2, 3] and centres.mean_score.is_monotonic_increasing
@@ -162,10 +165,12 @@ def test_a_title_tells_the_theme_and_the_week_tells_the_fund(spark):
     placed = [(100 * n + copy, n, word, days) for n, (word, _, days) in enumerate(themes) for copy in range(20)]
     reviews = [(key, f"A {word} for all", day(days)) for key, _, word, days in placed]
     reviews += [(-1, "New WELL", day(250)), (-2, "seed bank", None), (-3, None, None), (None, "well", None)]
+    catalog = [(key, key, n) for key, n, *_ in placed]
+    titles = [(n, n, title) for n, (_, title, _) in enumerate(themes)]
     source = {
         "assessments": table(spark, "assessments", "proposal_id idea_title submitted_at", reviews),
-        "proposal_catalog": table(spark, "proposal_catalog", "pos id category", [(key, key, n) for key, n, *_ in placed]),
-        "challenge_map": table(spark, "challenge_map", "pos id title", [(n, n, theme[1]) for n, theme in enumerate(themes)]),
+        "proposal_catalog": table(spark, "proposal_catalog", "pos id category", catalog),
+        "challenge_map": table(spark, "challenge_map", "pos id title", titles),
     }
     suggested = suggest_challenge(spark, source).select("proposal_id", "suggested_challenge")
     assert_rows(suggested, [(-1, "Autumn Water"), (-2, "Spring Farming"), (-3, None)])

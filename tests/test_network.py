@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from itertools import combinations_with_replacement
 
 import pytest
 
@@ -52,7 +53,8 @@ def test_clusters(spark, dirty):
 
 def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     links = as_links(spark, [(n, n + 1) for n in range(999)] + [(-7, -n) for n in range(1, 501)])
-    assert_rows(connected_components(links), [(n, 0, 1000) for n in range(1000)] + [(-n, -500, 500) for n in range(1, 501)])
+    chain, star = [(n, 0, 1000) for n in range(1000)], [(-n, -500, 500) for n in range(1, 501)]
+    assert_rows(connected_components(links), chain + star)
 
 
 def test_influence_with_hubs_cut_into_bundles(spark, dirty, monkeypatch):
@@ -77,7 +79,7 @@ def test_distances(spark, max_hops):
     chance = random.Random(5)
     edges = [(chance.randrange(70), chance.randrange(70)) for _ in range(60)] + [(3, n) for n in range(0, 70, 6)]
     neighbours = neighbours_of(edges)
-    asked = spark.createDataFrame([(low, high) for high in range(72) for low in range(high + 1)], "low bigint, high bigint")
+    asked = spark.createDataFrame(combinations_with_replacement(range(72), 2), "low bigint, high bigint")
     reachable = [(low, *found) for low in range(72) for found in hops_from(low, neighbours).items()]
     expected = [(low, high, hops) for low, high, hops in reachable if low <= high and hops <= max_hops]
     assert_rows(distances(asked, as_links(spark, edges), max_hops), expected)
@@ -100,8 +102,9 @@ def test_a_planted_ring_is_found_but_not_generous_or_one_sided_assessors(spark):
         reviews += [(proposal, assessor, quality + extra + chance.gauss(0, 0.1)) for assessor, extra in bonus.items()]
     source = {
         "assessments": table(spark, "assessments", "proposal_id assessor_id impact", [*reviews, (None, None, None)]),
-        "ideas": table(spark, "ideas", "slot idea_id author_id", [(key, key, author) for key, author in proposals.items()]),
+        "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
     }
     found = review_ring_detection(spark, source).collect()
-    assert_rows([(row.ring_id, row.person_id, row.ring_size, row.inside_reviews) for row in found], [(1, n, 3, 18) for n in ring])
+    members = [(row.ring_id, row.person_id, row.ring_size, row.inside_reviews, row.persistent) for row in found]
+    assert_rows(members, [(1, person, 3, 18, True) for person in ring])
     assert found[0].inside_mean > found[0].outside_mean + 1 and found[0].lift > 1 and found[0].z_score > 5

@@ -107,7 +107,8 @@ def test_lost_connections_are_retried_and_a_restart_asks_only_for_what_failed(sp
 
 
 def test_the_log_allows_sixteen_attempts(spark):
-    attempts = [(1, None, 0, *LOST)] * 15 + [(2, None, 0, *LOST)] * 16 + [(1, None, 0, 200, "{}"), (2, None, 0, 200, "{}")]
+    attempts = [(1, None, 0, *LOST)] * 15 + [(2, None, 0, *LOST)] * 16
+    attempts += [(1, None, 0, 200, "{}"), (2, None, 0, 200, "{}")]
     fetched = fetch_campaigns(spark, mapped(spark, [1, 2]) | logged(spark, "campaign", attempts))
     assert_rows(fetched, [(1, "ok", 16, 31, 200, "{}"), (2, "unreachable", 16, None, None, None)])
 
@@ -161,7 +162,10 @@ def test_replaying_the_log_gives_what_asking_attempt_by_attempt_gives(spark, dir
 
 @pytest.mark.parametrize(
     ("fetching", "from_saved"),
-    [(downloads.innovation_baseline_from_service, innovation_baseline), (downloads.health_check_from_service, health_check)],
+    [
+        (downloads.innovation_baseline_from_service, innovation_baseline),
+        (downloads.health_check_from_service, health_check),
+    ],
 )
 def test_a_report_from_the_service_equals_that_from_saved_documents(
     spark, fund, fund_answers, tmp_path, fetching, from_saved
@@ -176,7 +180,10 @@ def test_baseline_figures_that_rest_on_a_failed_request_are_null(spark, fund, fu
     script = Script(tmp_path, fund_answers | {"/v1/campaign/20": [(404, "")], page_path(10, 0): [page(50)]})
     assert_rows(
         downloads.innovation_baseline_from_service(spark, fund, tmp_path, script.service),
-        [("Alpha", 3, 6, 2, 4, *[None] * 5, "ok", "unreachable"), ("Beta", *[None] * 4, 1, 0, 1, 300, 0, "refused", "complete")],
+        [
+            ("Alpha", 3, 6, 2, 4, None, None, None, None, None, "ok", "unreachable"),
+            ("Beta", None, None, None, None, 1, 0, 1, 300, 0, "refused", "complete"),
+        ],
     )
 
 
@@ -190,7 +197,8 @@ def test_older_or_broken_documents_never_replace_saved_ones(spark, tmp_path):
     saved = [(n, 9, 1, day(5)) for n in (1, 2, 3)]
     new = '{"commentCount":2}'
     responses = [(1, None, 5, 200, new), (2, None, 7, 200, "{}"), (2, None, 6, 200, new), (3, None, 9, 200, new[:-1])]
-    source = logged(spark, "campaign", [*responses, (3, None, 9, 500, new), (4, None, 1, 200, new), (None, None, 1, 200, new)])
+    responses += [(3, None, 9, 500, new), (4, None, 1, 200, new), (None, None, 1, 200, new)]
+    source = logged(spark, "campaign", responses)
     source["campaigns"] = table(spark, "campaigns", "campaign_id group_id comment_count fetched_at", saved)
 
     merged = merge_campaign_documents(spark, source, tmp_path)
@@ -204,7 +212,8 @@ def test_older_or_broken_documents_never_replace_saved_ones(spark, tmp_path):
 
 
 def test_only_complete_crawls_replace_saved_ideas(spark, tmp_path):
-    source = logged(spark, "ideas", [(1, 0, 0, *page(2)), (1, 1, 0, *page(5)), (2, 0, 0, *page(50)), (3, 0, 0, *page(0))])
+    pages = [(1, 0, 0, *page(2)), (1, 1, 0, *page(5)), (2, 0, 0, *page(50)), (3, 0, 0, *page(0))]
+    source = logged(spark, "ideas", pages)
     saved = [(n, 0, 0, 1, day(n)) for n in (1, 2, 3)]
     source["ideas"] = table(spark, "ideas", "campaign_id page slot idea_id created_at", saved)
     for _ in range(2):
@@ -221,7 +230,8 @@ def test_only_complete_crawls_replace_saved_ideas(spark, tmp_path):
 
 
 def test_an_unreadable_page_is_quarantined_and_hides_no_earlier_copy(spark, tmp_path):
-    source = logged(spark, "ideas", [(1, 4, 0, 200, '[null, {"id": 5, "contributors": [null, {}]}]'), (1, 4, 1, 200, "{}")])
+    readable = '[null, {"id": 5, "contributors": [null, {}]}]'
+    source = logged(spark, "ideas", [(1, 4, 0, 200, readable), (1, 4, 1, 200, "{}")])
     decoded = decode_idea_pages(spark, source, tmp_path).select("page", "slot", "idea_id", "contributor_ids")
     assert_rows(decoded, [(4, 0, None, None), (4, 1, 5, [None, None])])
     assert_rows(published(spark, tmp_path).read(QUARANTINE).select("response_id", "body"), [(1, "{}")])
@@ -230,7 +240,8 @@ def test_an_unreadable_page_is_quarantined_and_hides_no_earlier_copy(spark, tmp_
 def test_resume_points_name_the_requests_still_to_make(spark, tmp_path):
     log = logged(spark, "ideas", [(1, 0, 0, *page(3)), (2, 0, 0, *page(50)), (3, 1, 0, *page(1))])
     points = crawl_resume_points(spark, log | mapped(spark, [1, 2, 3, 4]), tmp_path)
-    assert_rows(points.select("campaign_id", "state"), [(1, "complete"), (2, "stopped"), (3, "gap"), (4, "not_started")])
+    states = points.select("campaign_id", "state")
+    assert_rows(states, [(1, "complete"), (2, "stopped"), (3, "gap"), (4, "not_started")])
     requests = published(spark, tmp_path).read("open_requests").select("path")
     assert_rows(requests, [(page_path(2, 1),), (page_path(3, 0),), (page_path(4, 0),)])
 

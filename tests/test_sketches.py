@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import product
 from statistics import mean
 
 import pytest
@@ -48,7 +49,7 @@ def test_quantiles_are_real_asks_of_about_the_right_rank(spark):
         asks[row.stage_label].append(row.amount)
 
     estimates = approx_ask_quantiles(spark, {"ideas": ideas}).collect()
-    assert_rows([row[:2] for row in estimates], [(label, pct) for label in ("tiny", "huge") for pct in (10, 50, 90, 99)])
+    assert_rows([row[:2] for row in estimates], product(["tiny", "huge"], [10, 50, 90, 99]))
     for label, pct, count, ask in estimates:
         place = bisect_right(asks[label], ask)
         assert count == len(asks[label]) and bisect_left(asks[label], ask) < place

@@ -23,7 +23,7 @@ def read_proposals(spark, folder, text):
 def test_spreadsheet_columns_bind_by_name_and_others_stay_text(spark, tmp_path):
     text = '\N{BOM}Rating Given,a.b,Challenge,proposal_id\r\n4.5,007," x\\,\n""y"" ",12.0\r\n\r\n3\r\n'
     proposals = read_proposals(spark, tmp_path, text)
-    assert proposals.dtypes == [("rating", "double"), ("a.b", "string"), ("challenge", "string"), ("proposal_id", "bigint")]
+    assert proposals.schema.simpleString() == "struct<rating:double,a.b:string,challenge:string,proposal_id:bigint>"
     assert_rows(proposals, [(4.5, "007", ' x\\,\n"y" ', 12), (3.0, None, None, None)])
 
 

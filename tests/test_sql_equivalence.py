@@ -1,11 +1,15 @@
 """Every job that has SQL beside it returns what that SQL returns."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from fundtally.jobs import JOBS, equivalent_sql
 from fundtally.schemas import TABLES
-from tests.support import AS_IF_LARGE, assert_matches_sql, settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
+
+UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 each_job_with_sql = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
 
@@ -19,9 +23,11 @@ def empty(tmp_path_factory, small):
 
 
 @each_job_with_sql
-def test_on_dirty_tables_with_every_join_shuffled(spark, dirty, name):
+def test_on_dirty_tables_with_every_join_shuffled(spark, dirty, written_plans, name):
     with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(JOBS[name](spark, dirty), JOBS[name], dirty)
+        result = JOBS[name](spark, dirty)
+        assert_matches_sql(result, JOBS[name], dirty)
+    assert not UNSCALABLE.search("".join([*written_plans, physical_plan(result)]))
 
 
 @each_job_with_sql

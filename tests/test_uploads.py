@@ -146,7 +146,8 @@ def test_header_check(spark, source, files):
             None if original == file["file_id"] else original,
         )
 
-    assert_rows(check_upload_headers(spark, source), [inspected(file) for file in files if file["kind"] in SHEET_TABLES])
+    expected = [inspected(file) for file in files if file["kind"] in SHEET_TABLES]
+    assert_rows(check_upload_headers(spark, source), expected)
 
 
 def test_score_merge(spark, source, files, dirty, tmp_path):
