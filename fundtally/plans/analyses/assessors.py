@@ -14,7 +14,7 @@ from fundtally.sources.tables import Source, read_table
 
 
 def assessor_profiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how much each assessor reviews, and how their scores compare with others' on the same proposals."""
+    """Profile each assessor by workload and by distance from their peers, to spot harsh and erratic ones."""
     return profile_assessors(read_table(spark, source, "assessments", "assessor_id"))
 
 
@@ -36,7 +36,7 @@ def profile_assessors(assessments: DataFrame) -> DataFrame:
 
 
 def assessor_agreement(spark: SparkSession, source: Source) -> DataFrame:
-    """Measure, per challenge and criterion, how closely different assessors agree on the same proposal."""
+    """Show on which criteria, and in which challenges, a second opinion tends to differ from the first."""
     assessments = read_table(spark, source, "assessments", "assessor_id")
     return measure_agreement(drop_withdrawn(assessments, read_table(spark, source, "withdrawals")))
 

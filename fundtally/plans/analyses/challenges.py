@@ -13,7 +13,7 @@ WANTED_ASSESSORS = 3
 
 
 def withdrawal_effect(spark: SparkSession, source: Source) -> DataFrame:
-    """Show what withdrawals take from each challenge: proposals, reviews, and part of its top-10% rating."""
+    """Set each challenge's figures with and without its withdrawn proposals side by side."""
     names = ("proposals", "assessments", "withdrawals")
     return measure_withdrawals(*(read_table(spark, source, name) for name in names))
 
@@ -41,7 +41,7 @@ def measure_withdrawals(proposals: DataFrame, assessments: DataFrame, withdrawal
 
 
 def review_coverage(spark: SparkSession, source: Source, wanted_assessors: int = WANTED_ASSESSORS) -> DataFrame:
-    """Show for each challenge how many standing proposals lack enough independent assessors."""
+    """Say where more reviews are needed, and how many, before every standing proposal has had a fair hearing."""
     return measure_coverage(
         read_table(spark, source, "proposals"),
         read_table(spark, source, "assessments", "assessor_id"),
@@ -75,7 +75,7 @@ def measure_coverage(
 
 
 def rating_quartiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Describe the spread of each challenge's review scores by exact quartiles and the standard deviation."""
+    """Give the figures for a box plot of each challenge's scores, since averages hide how divided opinion is."""
     return describe_scores(read_table(spark, source, "assessments"), read_table(spark, source, "withdrawals"))
 
 

@@ -18,7 +18,7 @@ CAMPAIGNS_PER_TILE = 64
 
 
 def fund_criteria_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Give review counts and mean scores per challenge, per fund and overall, in one table."""
+    """Total the reviewing effort and its scores from challenge to fund to everything, for drilling down."""
     return roll_up_reviews(
         read_table(spark, source, "assessments", "assessor_id"),
         read_table(spark, source, "withdrawals"),
@@ -102,7 +102,7 @@ def count_fund_participants(ideas: DataFrame) -> DataFrame:
 
 
 def top_askers_by_fund(spark: SparkSession, source: Source, top: int = TOP_ASKERS) -> DataFrame:
-    """Name the authors who ask for the most money in each fund, with their share of its total."""
+    """Show how concentrated each fund's demand is, by its largest applicants and their part in it."""
     return rank_askers(_read_fund_ideas(spark, source).where(F.col("stage_label") == ASSESS_QA), top)
 
 
@@ -131,7 +131,7 @@ def rank_askers(ideas: DataFrame, top: int = TOP_ASKERS) -> DataFrame:
 
 
 def campaign_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Show which challenges of a fund share participants, which is why their head counts do not add up."""
+    """Measure how far any two campaigns of a fund draw on the same people."""
     return measure_overlap(_read_fund_ideas(spark, source).where(F.col("stage_label") == ASSESS_QA))
 
 

@@ -19,7 +19,7 @@ BANDS_PER_POINT = 4
 
 
 def challenge_funnel(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow each campaign's ideas from submission through review, withdrawal and approval to funding."""
+    """Show where each campaign loses its ideas on the way to being funded."""
     names = ("ideas", "assessments", "withdrawals", "voting_results")
     return follow_funnel(*(read_table(spark, source, name) for name in names))
 
@@ -53,7 +53,7 @@ def follow_funnel(ideas: DataFrame, assessments: DataFrame, withdrawals: DataFra
 
 
 def funded_ask_by_campaign(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the money requested in each campaign with the money requested by its funded proposals."""
+    """Show how much of the money that each campaign was asked for went to winners of the vote."""
     return compare_funded_asks(read_table(spark, source, "ideas"), read_table(spark, source, "voting_results"))
 
 
@@ -76,7 +76,7 @@ def compare_funded_asks(ideas: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def funding_rate_by_rating(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how the chance of approval and funding rises with a proposal's rating."""
+    """Test whether voters follow the ratings, by the share of winners in each band of them."""
     return rate_funding_by_band(read_table(spark, source, "proposals"), read_table(spark, source, "voting_results"))
 
 
@@ -127,7 +127,7 @@ def find_passed_over(proposals: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def proposer_track_record(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each idea its author's record: earlier ideas, how many were funded, and for how much."""
+    """Show how experienced and how successful each idea's author already was when submitting it."""
     ideas = read_table(spark, source, "ideas", "created_at")
     return attach_track_records(ideas, read_table(spark, source, "voting_results"))
 

@@ -11,7 +11,7 @@ from fundtally.sources.tables import Source, read_table
 
 
 def campaign_idea_counts(spark: SparkSession, source: Source, active_stage: str = ASSESS_QA) -> DataFrame:
-    """Count the ideas in each campaign's assembled list, and the repeats and stray rows that paging causes."""
+    """Show how cleanly each campaign was paged through: what is listed, listed twice or left over."""
     return count_listed_ideas(read_table(spark, source, "ideas"), active_stage)
 
 
@@ -31,7 +31,7 @@ def count_listed_ideas(ideas: DataFrame, active_stage: str = ASSESS_QA) -> DataF
 
 
 def invalid_funding_requests(spark: SparkSession, source: Source, active_stage: str = ASSESS_QA) -> DataFrame:
-    """List the active ideas whose requested amount has to be fixed before the baseline can count it."""
+    """Name the active ideas that are missing from the baseline's total ask because their amount is unusable."""
     return find_invalid_asks(read_table(spark, source, "ideas"), active_stage)
 
 
@@ -43,7 +43,7 @@ def find_invalid_asks(ideas: DataFrame, active_stage: str = ASSESS_QA) -> DataFr
 
 
 def stage_count_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the stages for which a campaign's own statistics disagree with the ideas it lists."""
+    """Check the stage counts that campaigns claim against their saved ideas, and report the gaps."""
     return reconcile_stage_counts(read_table(spark, source, "campaigns"), read_table(spark, source, "ideas"))
 
 

@@ -50,7 +50,7 @@ def find_conflicts(entries: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def dangling_references(spark: SparkSession, source: Source) -> DataFrame:
-    """List the ids that point to no proposal, challenge or campaign, with the number of rows that hold them."""
+    """Check the foreign keys between the tables, and say how many rows hang on each id that leads nowhere."""
     names = {column.partition(".")[0] for target, columns in FOREIGN_KEYS.items() for column in (target, *columns)}
     return find_dangling_ids({name: read_table(spark, source, name) for name in sorted(names)})
 

@@ -14,7 +14,7 @@ FLOAT_SLACK = 1e-9
 
 
 def score_sheet_reconciliation(spark: SparkSession, source: Source, allowed_gap: float = ALLOWED_GAP) -> DataFrame:
-    """Compare each proposal's hand-kept rating with the mean of its reviews."""
+    """Say for every proposal whether its hand-kept rating is borne out by its reviews."""
     proposals = read_table(spark, source, "proposals")
     return reconcile_ratings(proposals, read_table(spark, source, "assessments"), allowed_gap)
 

@@ -14,7 +14,7 @@ from fundtally.sources.tables import Source, read_table
 
 
 def input_quality_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count missing keys, missing or off-scale ratings, unknown flags and repeated rows in each sheet."""
+    """Score each of the four sheets on a fixed set of checks, to judge whether it is fit to report on."""
     counts = (count_failures(read_table(spark, source, name), name, checks) for name, checks in sheet_checks().items())
     return reduce(DataFrame.union, counts)
 

@@ -25,7 +25,7 @@ ITERATIONS_PER_PLAN = 2
 
 
 def bias_adjusted_ratings(spark: SparkSession, source: Source, iterations: int = ADJUSTMENT_ITERATIONS) -> DataFrame:
-    """Rate each proposal after correcting for how harsh or lenient its assessors are."""
+    """Work out the rating each proposal would have had from assessors of average strictness."""
     return adjust_ratings(pair_scores(read_table(spark, source, "assessments", "assessor_id")).dropna(), iterations)
 
 

@@ -15,7 +15,7 @@ ITERATIONS_PER_PLAN = 5
 
 
 def collaboration_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Group people into teams that are connected through shared ideas, across all challenges and funds."""
+    """Find the communities that form as people work on ideas with one another over the years."""
     return cluster_people(read_table(spark, source, "ideas"))
 
 
@@ -40,7 +40,7 @@ def cluster_people(ideas: DataFrame) -> DataFrame:
 
 
 def participant_influence(spark: SparkSession, source: Source, iterations: int = ITERATIONS) -> DataFrame:
-    """Rank people by how central they are among proposers and co-proposers."""
+    """Score everyone who has a partner by PageRank, to find the people who hold the community together."""
     return page_rank(partnerships(read_table(spark, source, "ideas")), iterations)
 
 

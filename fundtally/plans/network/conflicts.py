@@ -16,7 +16,7 @@ MIN_INSIDE_REVIEWS = 4
 
 
 def assessor_author_distance(spark: SparkSession, source: Source, max_hops: int = MAX_HOPS) -> DataFrame:
-    """Find reviews by close collaborators of the proposal's author, directly or through others."""
+    """Flag reviews that may not be impartial because only a few partnerships separate assessor and author."""
     assessments = read_table(spark, source, "assessments", "assessor_id")
     return find_close_assessors(assessments, read_table(spark, source, "ideas"), max_hops)
 
@@ -32,7 +32,7 @@ def find_close_assessors(assessments: DataFrame, ideas: DataFrame, max_hops: int
 def review_ring_detection(
     spark: SparkSession, source: Source, min_lift: float = MIN_LIFT, min_reviews: int = MIN_INSIDE_REVIEWS
 ) -> DataFrame:
-    """Find groups of people who keep rating each other's proposals higher than outsiders do."""
+    """Look for circles of people who trade good scores among themselves."""
     assessments = read_table(spark, source, "assessments", "assessor_id")
     return find_rings(assessments, read_table(spark, source, "ideas"), min_lift, min_reviews)
 

@@ -8,12 +8,12 @@ from fundtally.functions.stages import ASSESS_QA, stage_figures
 from fundtally.operators.joins import lookup
 from fundtally.operators.pages import listed_ideas
 from fundtally.operators.participants import PARTICIPANT, head_counts, involvement, is_coproposer, is_proposer
-from fundtally.session import cached
+from fundtally.session import materialize
 from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder, Version
 from fundtally.sinks.sheets import write_sheets
 from fundtally.sources.tables import Source, read_table
 
-# Existing spreadsheets look rows up by these labels, the misspelt first one included.
+# The row labels of the exported sheet. The first is misspelt on purpose, to match existing sheets.
 BASELINE_LABELS = {
     "insights": "Ingishts (total)",
     "ideas": "Ideas (total)",
@@ -31,18 +31,15 @@ IDEA_FIGURES = ("proposers", "coproposers", "participants", "total_ask", "invali
 def innovation_baseline(
     spark: SparkSession, source: Source, output: Output = None, active_stage: str = ASSESS_QA, strict: bool = False
 ) -> DataFrame:
-    """Publish each mapped challenge's stage counts, distinct people and total requested funds.
+    """Publish what every challenge on the map attracted, in ideas, in people and in money asked for.
 
     Unreadable amounts are listed in ``invalid_asks`` and campaigns without a document in
     ``missing_documents``; ``strict`` stops at either.
     """
     challenges = mapped_challenges(read_table(spark, source, "challenge_map"))
     campaigns = read_table(spark, source, "campaigns")
-    listed = listed_ideas(read_table(spark, source, "ideas"))
-    with cached(active_ideas(listed, active_stage)) as active, OutputFolder(spark, output).new_version() as version:
-        report = version.write(RESULT, measure_baseline(challenges, campaigns, active, active_stage))
-        export_baseline(version, report, challenges, active, strict)
-    return report
+    active = materialize(active_ideas(listed_ideas(read_table(spark, source, "ideas")), active_stage))
+    return publish_baseline(measure_baseline(challenges, campaigns, active, active_stage), active, output, strict)
 
 
 def mapped_challenges(challenge_map: DataFrame) -> DataFrame:
@@ -64,7 +61,7 @@ def active_ideas(listed: DataFrame, active_stage: str = ASSESS_QA) -> DataFrame:
 def measure_baseline(
     challenges: DataFrame, campaigns: DataFrame, active: DataFrame, active_stage: str = ASSESS_QA
 ) -> DataFrame:
-    """One row for each of the :func:`mapped_challenges`.
+    """The :func:`mapped_challenges`, each with its figures.
 
     Stage counts come from the campaign's own statistics and are null without a document. People
     and amounts come from its :func:`active_ideas` and are 0 without any.
@@ -79,24 +76,24 @@ def measure_baseline(
     return (
         figures.withColumn("total_ask", F.when(F.col("invalid_asks").isNull(), 0).otherwise(F.col("total_ask")))
         .fillna(0, ["proposers", "coproposers", "participants", "invalid_asks"])
-        .select("challenge", *stages, *IDEA_FIGURES)
+        .select(*challenges.columns, *stages, *IDEA_FIGURES)
     )
 
 
-def export_baseline(
-    version: Version, report: DataFrame, challenges: DataFrame, active: DataFrame, strict: bool
-) -> None:
-    """List the report's gaps, or stop at them, and write its sheet with the challenges in map order."""
-    located = report.join(challenges, "challenge")
-    undocumented = located.where(F.col("ideas").isNull()).select("challenge", "campaign_id")
-    version.list_problems("missing_documents", undocumented, strict)
+def publish_baseline(figures: DataFrame, active: DataFrame, output: Output, strict: bool) -> DataFrame:
+    """List the gaps in the ``figures``, or stop at them, and write the report and its sheet in map order."""
+    figures = materialize(figures)
+    undocumented = figures.where(F.col("ideas").isNull()).select("challenge", "campaign_id")
     unreadable = active.where(F.col("ask").isNull()).select("campaign_id", "page", "slot", "idea_id")
-    version.list_problems("invalid_asks", lookup(unreadable, challenges, "campaign_id", "left_semi"), strict)
-    write_sheets(located, version.path(EXPORT), BASELINE_LABELS, order="pos")
+    with OutputFolder(figures.sparkSession, output).new_version() as version:
+        version.list_problems("missing_documents", undocumented, strict)
+        version.list_problems("invalid_asks", lookup(unreadable, figures, "campaign_id", "left_semi"), strict)
+        write_sheets(figures, version.path(EXPORT), BASELINE_LABELS, order="pos")
+        return version.write(RESULT, figures.drop("campaign_id", "pos"))
 
 
 def participant_roles(spark: SparkSession, source: Source, active_stage: str = ASSESS_QA) -> DataFrame:
-    """List the people behind each campaign's active ideas, with the roles the baseline counts them in."""
+    """Name the individuals behind the baseline's head counts, and say why each is counted."""
     return assign_roles(active_ideas(listed_ideas(read_table(spark, source, "ideas")), active_stage))
 
 

@@ -11,6 +11,7 @@ from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder, publis
 from fundtally.sinks.sheets import write_sheets
 from fundtally.sources.tables import Source, read_table
 
+# The row labels of the exported sheet.
 CRITERIA_LABELS = {
     "avg_overall": "AVG Overall Score",
     "avg_overall_raw": "AVG Overall Score (raw assessments)",
@@ -23,7 +24,7 @@ PROPOSAL = ("proposal_id", "idea_title", "challenge")
 
 
 def criteria_score(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Publish each challenge's average review scores, leaving out withdrawn proposals."""
+    """Publish how well the standing proposals of each challenge did with assessors, criterion by criterion."""
     averages = average_criteria(read_table(spark, source, "assessments"), read_table(spark, source, "withdrawals"))
     with OutputFolder(spark, output).new_version() as version:
         report = version.write(RESULT, averages)
@@ -61,7 +62,7 @@ def average_criteria(assessments: DataFrame, withdrawals: DataFrame, within: Seq
 
 
 def valid_assessments(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Publish the reviews of standing proposals with their scores, as a base for further statistics."""
+    """Publish the scored reviews that remain after withdrawals, for others to build statistics on."""
     assessments = read_table(spark, source, "assessments", "assessor_id")
     return publish_table(score_standing_reviews(assessments, read_table(spark, source, "withdrawals")), output)
 
@@ -77,7 +78,7 @@ def score_standing_reviews(assessments: DataFrame, withdrawals: DataFrame) -> Da
 
 
 def proposal_mean_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each proposal the final rating that the criteria report averages per challenge."""
+    """Show the per-proposal means from which ``avg_overall`` in the criteria report is made."""
     return rate_proposals(read_table(spark, source, "assessments"), read_table(spark, source, "withdrawals"))
 
 

@@ -11,8 +11,10 @@ from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder, publis
 from fundtally.sinks.sheets import read_sheets, summary_lines, write_sheets
 from fundtally.sources.tables import Source, read_table
 
+# The row labels of the exported sheet.
 FUNDED_LABELS = {"funded_count": "Count", "high": "High", "low": "Low", "avg_score": "AVG Score"}
 
+# The labels of the exported summary lines.
 OUTCOME_LABELS = {
     "approved": "Proposals - approved",
     "funded_all": "Proposals - funded (all)",
@@ -24,7 +26,7 @@ SETTING_TITLE = "Challenge Setting"
 
 
 def challenge_specific_funded(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Publish the number and the highest, lowest and mean rating of each challenge's funded proposals."""
+    """Publish how the winners of each challenge had been rated: their count, range and mean."""
     with OutputFolder(spark, output).new_version() as version:
         report = version.write(RESULT, summarize_funded(*_read_sheet_and_votes(spark, source)))
         write_sheets(report, version.path(EXPORT), FUNDED_LABELS)
@@ -48,7 +50,7 @@ def summarize_funded(proposals: DataFrame, votes: DataFrame) -> DataFrame:
 
 
 def export_fund_sheets(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Publish the funded-proposals report as one spreadsheet per fund, and return the cells as read back.
+    """Give every fund a sheet of its own on how its winners were rated, and return the written cells.
 
     A challenge belongs to the fund of its title's first map entry, and is left out if it has none.
     """
@@ -86,7 +88,7 @@ def count_outcomes(proposals: DataFrame, votes: DataFrame, setting_title: str =
 
 
 def proposals_with_votes(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Publish the score sheet with each proposal's vote outcome beside it, keeping those without a vote."""
+    """Publish ratings and vote results side by side, with or without a vote, for tracing the funded reports."""
     proposals, votes = _read_sheet_and_votes(spark, source)
     merged = attach_votes(proposals.withColumn("rating", rating("rating")), votes)
     return publish_table(merged, output)

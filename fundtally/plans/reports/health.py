@@ -16,6 +16,7 @@ from fundtally.sources.tables import Source, read_table
 
 HEALTH_INPUTS = ("assessments", "proposals", "withdrawals", "challenge_map", "campaigns")
 
+# The row labels of the exported sheet.
 HEALTH_LABELS = {
     "valid_reviews": "CA Reviews (valid)",
     "insights": "Insights",

@@ -11,6 +11,7 @@ from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder, Versio
 from fundtally.sinks.sheets import summary_lines
 from fundtally.sources.tables import Source, read_table
 
+# The labels of the exported summary lines.
 FUND_LABELS = {
     "submissions": "Total submissions",
     "archived": "Total archived",

@@ -17,6 +17,7 @@ from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder
 from fundtally.sinks.sheets import write_sheets
 from fundtally.sources.tables import Source, read_table
 
+# The row labels of the exported sheet.
 TOP_LABELS = {"top_10": "Top 10%", "top_20": "Top 20%", "highest": "Highest", "lowest": "Lowest"}
 
 CURVE_PERCENTS = (5, 10, 20, 50)
@@ -26,7 +27,7 @@ RANKS_PER_RUN = 10_000
 def proposals_score(
     spark: SparkSession, source: Source, output: Output = None, keep_small_groups: bool = False
 ) -> DataFrame:
-    """Publish the mean rating of each challenge's best 10% and 20%, and its highest and lowest rating."""
+    """Publish how strong the leading field of each challenge is: top-10% and top-20% means, and the extremes."""
     with OutputFolder(spark, output).new_version() as version:
         report = version.write(RESULT, summarize_top_ratings(_read_standing(spark, source), keep_small_groups))
         write_sheets(report, version.path(EXPORT), TOP_LABELS)
@@ -44,7 +45,7 @@ def summarize_top_ratings(proposals: DataFrame, keep_small_groups: bool = False)
     Unless ``keep_small_groups`` is set, only challenges that have a top 10% are reported. If there
     are none, those that have a top 20% are, and failing that all.
     """
-    size = F.max("size")
+    size = F.sum("copies")
     tops_filled = (top_count(size, 10) > 0).cast("int") + (top_count(size, 20) > 0).cast("int")
     summary = (
         histogram(proposals, ["challenge"], rating("rating"))
@@ -85,7 +86,7 @@ def trace_top_fractions(proposals: DataFrame, percents: Sequence[int] = CURVE_PE
 
 
 def proposal_ranks(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank every standing proposal within its challenge, marking the top 10% and 20%."""
+    """Draw up a league table for each challenge, which shows who is behind its top-10% and top-20% means."""
     return rank_proposals(_read_standing(spark, source))
 
 

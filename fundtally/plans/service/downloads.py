@@ -19,7 +19,7 @@ from fundtally.operators.withdrawals import drop_withdrawn
 from fundtally.plans.reports import baseline
 from fundtally.plans.reports.health import HEALTH_INPUTS, health_check
 from fundtally.plans.reports.stages import export_fund_totals, total_fund_stages
-from fundtally.session import cached
+from fundtally.session import materialize
 from fundtally.sinks.outputs import RESULT, Output, OutputFolder
 from fundtally.sources import documents
 from fundtally.sources.documents import CAMPAIGN, GROUP, IDEAS, PAGE_SIZE, Endpoint
@@ -126,13 +126,11 @@ def innovation_baseline_from_service(
     outcomes = fetched.select("campaign_id", F.col("outcome").alias("document_outcome")).join(
         summarize_crawls(pages).select("campaign_id", F.col("outcome").alias("crawl_outcome")), "campaign_id"
     )
+    active = materialize(baseline.active_ideas(listed, active_stage))
+    figures = baseline.measure_baseline(challenges, _as_campaigns(fetched), active, active_stage)
     if_complete = {name: F.when(F.col("crawl_outcome") == COMPLETE, F.col(name)) for name in baseline.IDEA_FIGURES}
-    with cached(baseline.active_ideas(listed, active_stage)) as active, folder.new_version() as version:
-        figures = baseline.measure_baseline(challenges, _as_campaigns(fetched), active, active_stage)
-        explained = figures.join(lookup(challenges, outcomes, "campaign_id").drop("campaign_id", "pos"), "challenge")
-        report = version.write(RESULT, explained.withColumns(if_complete))
-        baseline.export_baseline(version, report, challenges, active, strict)
-    return report
+    explained = lookup(figures, outcomes, "campaign_id").withColumns(if_complete)
+    return baseline.publish_baseline(explained, active, folder.path, strict)
 
 
 def download(service: Service, endpoint: Endpoint, wanted: DataFrame, output: OutputFolder, strict: bool) -> DataFrame:

@@ -55,7 +55,7 @@ def locate_resume_points(campaigns: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def replace_campaign_ideas(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Swap a campaign's saved ideas for its new crawl where that is complete, so that removed ideas vanish.
+    """Bring the saved idea lists up to date, deletions included, wherever a whole new crawl is on hand.
 
     The first run starts from ``ideas``, later runs from the copy in ``output``, which has all the
     columns of ``ideas``. Campaigns whose crawl is incomplete are listed in ``skipped_campaigns``.
@@ -87,7 +87,7 @@ def swap_in_crawls(saved: DataFrame, pages: DataFrame, complete: DataFrame) -> D
 
 
 def idea_stage_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the ideas that went from each stage to each other between the saved lists and the log."""
+    """Tabulate the traffic between workflow stages since the idea lists were saved."""
     return count_stage_moves(read_table(spark, source, "ideas"), read_table(spark, source, "api_responses"))
 
 

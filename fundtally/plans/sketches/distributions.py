@@ -22,7 +22,7 @@ BINS_PER_POINT = 100
 
 
 def approx_ask_quantiles(spark: SparkSession, source: Source, percents: Sequence[int] = ASK_PERCENTS) -> DataFrame:
-    """Estimate the typical and the extreme amounts requested in each workflow stage."""
+    """Sketch how large requests are, from modest to outlying, for the ideas in every stage."""
     return estimate_ask_quantiles(read_table(spark, source, "ideas"), percents)
 
 

@@ -20,7 +20,7 @@ DELIVERY = ("delivery_id",)
 def criteria_score_from_files(
     spark: SparkSession, source: Source, output: Output = None, batches: int = 1
 ) -> DataFrame:
-    """Publish a criteria report for each delivery, from its own review and withdrawal spreadsheets.
+    """Publish one criteria report per delivery without loading its spreadsheets into tables first.
 
     Deliveries that ``output`` has already finished are skipped, and the reports of all are returned.
     """
@@ -41,7 +41,7 @@ def _report_deliveries(version: Version, sheets: DataFrame) -> None:
 
 
 def assign_challenges_to_files(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Add challenge titles to uploaded lists, using the catalog and the map of the same delivery.
+    """Hand each uploaded list back with a ``Challenge`` column, looked up within its own delivery.
 
     Each list is exported as a CSV file of its own, with its columns and record order. Records for
     which a lookup misses are listed in ``misses``.

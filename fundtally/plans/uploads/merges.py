@@ -17,7 +17,7 @@ REGISTER = "register"
 
 
 def merge_proposal_scores(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
-    """Upsert the uploaded score sheets into a copy of ``proposals``, the latest correction winning.
+    """Apply the corrections that were handed in to a copy of the score sheet; an id's newest one counts.
 
     The first run starts from ``proposals``, later runs from the copy in ``output``.
     """

@@ -46,6 +46,7 @@ class Endpoint:
         return F.coalesce(F.array_size(json_elements(body)) >= self.least_elements, F.lit(False))
 
 
+# The service's request paths.
 CAMPAIGN = Endpoint("campaign", ("campaign_id",), "/v1/campaign/%d")
 IDEAS = Endpoint("ideas", ("campaign_id", "page"), f"/v1/campaigns/%d/ideas/%d/{PAGE_SIZE}", least_elements=0)
 GROUP = Endpoint("group", ("group_id",), "/v1/campaigns/groups/%d", least_elements=1)

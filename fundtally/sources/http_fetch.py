@@ -5,6 +5,7 @@ from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
+# The request header in which the service expects its token.
 TOKEN_HEADER = "api_token"
 
 

@@ -24,6 +24,7 @@ from fundtally.operators.pages import last_pages
 from fundtally.session import materialize
 from fundtally.sources.documents import HTTP_OK, PAGE_SIZE, Endpoint
 
+# How hard the service may be pressed.
 RETRIES = 15
 MAX_ATTEMPTS = 1 + RETRIES
 MAX_IN_FLIGHT = 10

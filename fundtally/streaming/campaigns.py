@@ -28,7 +28,7 @@ HEAD_COUNTS = ("proposers", "coproposers", "participants")
 def stream_campaign_health(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the health check's stage and comment counts current as campaign documents are fetched.
+    """Maintain the campaign side of the health check from the request log as it grows.
 
     A failed, broken or older response never replaces a newer good one. Broken ones go to quarantine.
     """
@@ -46,7 +46,7 @@ def stream_campaign_health(
 def stream_participant_counts(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP, active_stage: str = ASSESS_QA
 ) -> DataFrame:
-    """Keep each campaign's exact counts of proposers and co-proposers current while pages arrive in any order.
+    """Maintain exact head counts per campaign during a crawl, whichever pages come in first.
 
     Each person's first position in either role is stored. A batch takes the people it names out of
     the counts and puts them back in their updated roles, so a late page can lower ``coproposers``.

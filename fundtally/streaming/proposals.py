@@ -41,7 +41,7 @@ def stream_assign_challenges(
 def stream_funded_by_challenge(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each challenge's approved and funded counts and funded mean rating current as votes arrive."""
+    """Maintain a live tally of the vote per challenge, with the mean rating of the winners so far."""
     votes = read_stream(spark, source, "voting_results", pace).drop("proposal_id", "challenge")
     proposals = read_table(spark, source, "proposals")
     table = KeyedTable(OutputFolder(spark, output), RESULT, FUNDED_SCHEMA, ["challenge"])

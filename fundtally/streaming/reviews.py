@@ -34,7 +34,7 @@ MICROSECONDS_PER_DAY = 86_400_000_000
 def stream_criteria_score(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each challenge's review count and unrounded average scores current, against fixed withdrawals."""
+    """Maintain a live view of review counts and unrounded averages per challenge, for fixed withdrawals."""
     reviews = read_stream(spark, source, "assessments", pace).select("proposal_id", "challenge", *CRITERIA)
     withdrawals = read_table(spark, source, "withdrawals")
     table = KeyedTable(OutputFolder(spark, output), RESULT, AVERAGES_SCHEMA, ["challenge"])

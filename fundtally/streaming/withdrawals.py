@@ -24,7 +24,7 @@ NOTICES_SCHEMA = "proposal_id bigint, is_notice boolean"
 def stream_withdrawal_corrections(
     spark: SparkSession, source: Source, output: Output = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each challenge's review figures current, taking back the reviews of proposals withdrawn later."""
+    """Maintain review figures that are corrected whenever a proposal is withdrawn after the fact."""
     reviews = read_stream(spark, source, "assessments", pace).dropna(subset="challenge")
     notices = read_stream(spark, source, "withdrawals", pace)
     events = reviews.select("proposal_id", "challenge", *CRITERIA, F.lit(False).alias("is_notice")).unionByName(
