@@ -1,6 +1,7 @@
 """Listing and marking files on whichever file system the session is configured for."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,10 +11,10 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted paths below ``folder`` that match ``pattern``."""
+def glob_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The paths below ``folder`` that match ``pattern``, last name first, fetched from the JVM as they are needed."""
     file_system, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
+    return (status.getPath().toString() for status in reversed(file_system.globStatus(path) or []))
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -18,13 +18,9 @@ def involvement(ideas: DataFrame) -> DataFrame:
     """One row per campaign and person: on how many ideas, and from where on, they hold either role."""
     # Pages and slots are 32-bit, so one 64-bit number orders them and keeps the aggregate hash-based.
     position = F.shiftleft(F.col("page").cast("bigint"), 32) + F.col("slot")
-    people = ideas.select(
-        "campaign_id",
-        "author_id",
-        position.alias("position"),
-        F.array_contains(contributor_ids(), F.col("author_id")).alias("author_contributes"),
-        F.explode(team()).alias("person_id"),
-    )
+    # Set before the explode, so that a long list of contributors is searched once and not once per person.
+    per_idea = {"position": position, "author_contributes": F.array_contains(contributor_ids(), F.col("author_id"))}
+    people = ideas.withColumns(per_idea).withColumn("person_id", F.explode(team()))
     authors = F.col("person_id").eqNullSafe(F.col("author_id"))
     contributes = ~authors | F.col("author_contributes")
     return people.groupBy(*PARTICIPANT).agg(

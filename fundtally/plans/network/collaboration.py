@@ -24,8 +24,8 @@ def cluster_people(ideas: DataFrame) -> DataFrame:
 
     An idea's people are linked to just one of them, which connects them as well as linking all pairs would.
     """
-    teams = ideas.select(team().alias("team"))
-    members = teams.select(F.get("team", 0).alias("anchor"), F.explode("team").alias("person_id"))
+    teams = ideas.select(team().alias("team")).withColumn("anchor", F.get("team", 0))
+    members = teams.select("anchor", F.explode("team").alias("person_id"))
     clusters = connected_components(to_links(members, "anchor", "person_id")).withColumnRenamed("node", "person_id")
     return (
         members.select("person_id")

@@ -49,7 +49,8 @@ def find_busiest(assessments: DataFrame, share: float = BUSY_SHARE) -> DataFrame
     """The busiest assessors, without keeping a count for each of the others.
 
     A frequent-items summary of ``2 / share`` counters names the candidates and misses nobody who
-    reaches the share. A second scan counts just those, which removes the false ones.
+    reaches the share. A second scan counts just those, which removes the false ones. Spark allows
+    10,000 counters, so ``share`` must be at least 0.0002.
     """
     reviews = assessments.select("assessor_id").dropna()
     summary = reviews.freqItems(["assessor_id"], share / 2)

@@ -22,6 +22,7 @@ from fundtally.session import fresh_folder
 # Where a job writes. With None it takes a new folder below spark.checkpoint.dir.
 Output = str | os.PathLike | None
 
+VERSION_DIGITS = 9
 FINISHED_MARKER = "_FINISHED"
 
 # What jobs call their main table, its rendering for people, and the input they set aside.
@@ -35,16 +36,16 @@ class Version:
     """One numbered subfolder, holding named tables and exports that were written together."""
 
     spark: SparkSession
-    folder: str
-
-    @property
-    def number(self) -> int:
-        """The version's place in its output folder; later versions have higher numbers."""
-        return int(self.folder.rpartition("/v")[2])
+    parent: str
+    number: int
 
     def path(self, name: str) -> str:
-        """Where the table or export ``name`` lies."""
-        return f"{self.folder}/{name}"
+        """Where the table, export or marker ``name`` lies."""
+        return f"{self.parent}/v{self.number:0{VERSION_DIGITS}d}/{name}"
+
+    def mark(self, name: str) -> None:
+        """Add the empty marker file ``name``."""
+        files.touch(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
         """Whether this version holds ``name``."""
@@ -77,14 +78,13 @@ class OutputFolder:
         """An output folder inside this one, with versions of its own."""
         return OutputFolder(self.spark, f"{self.path}/{name}")
 
-    def versions(self) -> list[Version]:
-        """The finished versions, oldest first."""
-        markers = files.glob(self.spark, self.path, f"v[0-9]*/{FINISHED_MARKER}")
-        return sorted((Version(self.spark, marker.rpartition("/")[0]) for marker in markers), key=lambda v: v.number)
+    def versions(self) -> Iterator[Version]:
+        """The finished versions, newest first. Each is checked when reached, so a long history costs little."""
+        return (version for version in self._begun() if version.has(FINISHED_MARKER))
 
     def latest(self) -> Version | None:
         """The version that readers should use, or None before the first is finished."""
-        return next(reversed(self.versions()), None)
+        return next(self.versions(), None)
 
     def read_appended(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table ``name`` to which each version so far has added rows. Without a version it needs a ``schema``."""
@@ -93,10 +93,13 @@ class OutputFolder:
     @contextmanager
     def new_version(self) -> Iterator[Version]:
         """Start a version, which becomes visible only if the block ends without an error."""
-        begun = (Version(self.spark, folder).number for folder in files.glob(self.spark, self.path, "v[0-9]*"))
-        version = Version(self.spark, f"{self.path}/v{max(begun, default=0) + 1:06d}")
+        version = Version(self.spark, self.path, next((begun.number for begun in self._begun()), 0) + 1)
         yield version
-        files.touch(self.spark, version.path(FINISHED_MARKER))
+        version.mark(FINISHED_MARKER)
+
+    def _begun(self) -> Iterator[Version]:
+        folders = files.glob_descending(self.spark, self.path, "v" + "[0-9]" * VERSION_DIGITS)
+        return (Version(self.spark, self.path, int(folder[-VERSION_DIGITS:])) for folder in folders)
 
 
 def publish_table(rows: DataFrame, output: Output) -> DataFrame:

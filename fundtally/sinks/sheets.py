@@ -41,7 +41,7 @@ def write_sheets(
     texts = sheets.select(*per, "sheet", F.concat_ws("\n", lines))
     (one_task_per_file(texts, *per, "sheet") if per else texts).write.partitionBy(*per, "sheet").text(path)
     if not per:
-        for part_file in files.glob(report.sparkSession, path, "sheet=*/part-*"):
+        for part_file in files.glob_descending(report.sparkSession, path, "sheet=*/part-*"):
             files.rename(report.sparkSession, part_file, SHEET_FILE)
 
 

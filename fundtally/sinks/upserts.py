@@ -58,7 +58,7 @@ class KeyedTable:
 
     def _parts(self) -> list[DataFrame]:
         parts = []
-        for version in reversed(self.folder.versions()):
+        for version in self.folder.versions():
             if version.has(self.name):
                 return [version.read(self.name, self.schema), *parts]
             if version.has(f"{self.name}_changes"):

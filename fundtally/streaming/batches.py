@@ -58,7 +58,7 @@ def run_batches(
             return
         with folder.new_version() as version:
             apply_batch(version, batch)
-            files.touch(folder.spark, version.path(marker))
+            version.mark(marker)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**trigger)

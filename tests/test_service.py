@@ -120,7 +120,7 @@ def test_requests_in_flight_stay_within_the_limit(spark, tmp_path):
     changes = sorted(event for _, began, ended in script.calls() for event in ((began, 1), (ended, -1)))
     assert len(changes) == 120
     assert 1 < max(accumulate(step for _, step in changes)) <= 3
-    assert len(OutputFolder(spark, tmp_path / "campaign_responses").versions()) == 2
+    assert published(spark, tmp_path / "campaign_responses").number == 2
 
 
 def test_a_stopped_crawl_goes_on_at_the_first_unsaved_page(spark, tmp_path):

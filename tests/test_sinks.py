@@ -33,7 +33,7 @@ def test_an_unfinished_version_is_never_read_and_nothing_is_deleted(spark, tmp_p
     publish_table(spark.range(5, 6), folder.path)
     assert_rows(folder.latest().read(RESULT), [(5,)])
     assert_rows(folder.read_appended(RESULT), [(0,), (5,)])
-    assert sorted(path.name for path in Path(folder.path).iterdir()) == ["v000001", "v000002", "v000003"]
+    assert sorted(path.name for path in Path(folder.path).iterdir()) == ["v000000001", "v000000002", "v000000003"]
 
 
 def test_scratch_tables_and_default_outputs_lie_in_the_configured_shared_folder(spark):
@@ -59,7 +59,7 @@ def test_upserts_write_their_own_rows_until_a_full_copy_is_due(spark, tmp_path,
         upsert(spark, keyed, list(changes.items()))
         expected |= changes
         assert_rows(keyed.read(), expected.items())
-    assert [version.has("scores") for version in keyed.folder.versions()] == [True, False, False, True, False]
+    assert [version.number for version in keyed.folder.versions() if version.has("scores")] == [4, 1]
 
 
 def test_an_older_row_does_not_replace_a_newer_one(spark, tmp_path):

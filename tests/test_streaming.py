@@ -85,7 +85,7 @@ def test_shuffled_batches_and_stops_do_not_change_the_result(spark, dirty, tmp_p
     assert_matches_sql(result, job, dirty)
 
     folder = OutputFolder(spark, output)
-    assert len(folder.versions()) == 3
+    assert len(list(folder.versions())) == 3
     if name in QUARANTINED:
         assert folder.read_appended(QUARANTINE).count() == len(query_tables(dirty, QUARANTINED[name])[1]) > 0
     if "outcome" in result.columns:

@@ -112,7 +112,7 @@ def test_a_stopped_load_resumes_without_losing_or_repeating_rows(spark, source,
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(uploads, "rejected", fails_in_second_batch)
         load_voting_files(spark, source, tmp_path / "stopped", batches=3)
-    assert len(OutputFolder(spark, tmp_path / "stopped").versions()) == 1
+    assert published(spark, tmp_path / "stopped").number == 1
 
     resumed = load_voting_files(spark, source, tmp_path / "stopped", batches=2)
     assert_rows(resumed, load_voting_files(spark, source, tmp_path / "whole"))
