@@ -8,9 +8,11 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_origin
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 
-from fundtally.errors import JobError
+from fundtally import files
+from fundtally.errors import InputError, JobError
 from fundtally.jobs import JOBS, Job
 from fundtally.schemas import TABLES
 from fundtally.session import build_session
@@ -21,6 +23,7 @@ from fundtally.sources.tables import find_in_folder
 from fundtally.streaming.batches import CATCH_UP, Pace
 
 TOKEN_VARIABLE = "FUNDTALLY_API_TOKEN"
+COLUMN_WIDTH = 40
 
 # Parameters that are put together from options of other names.
 ASSEMBLED = ("spark", "source", "output", "service", "pace")
@@ -32,9 +35,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         result = run_job(build_session(arguments.master), arguments)
     except JobError as error:
-        print(f"fundtally: {error}", file=sys.stderr)
-        return 1
-    result.show(arguments.show)
+        return _fail(str(error))
+    except SparkRuntimeException as error:
+        # Faults in the content of a file are found, and raised, on the executors.
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        return _fail(error.getMessageParameters()["errorMessage"])
+    result.show(arguments.show, truncate=COLUMN_WIDTH)
     return 0
 
 
@@ -52,9 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     """Call the chosen job. The result of one that publishes nothing itself is written to the output folder."""
     parameters = inspect.signature(arguments.job).parameters
-    source = {name: find_in_folder(spark, arguments.source, name) for name in TABLES} if arguments.source else {}
-    source.update(arguments.table)
-
+    source = _tables_in(spark, arguments.source) | dict(arguments.table)
     options = {name: getattr(arguments, name) for name in parameters if name not in ASSEMBLED}
     if "pace" in parameters:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
@@ -67,6 +72,19 @@ def run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     return publish_table(arguments.job(spark, source, **options), arguments.output)
 
 
+def _fail(message: str) -> int:
+    print(f"fundtally: {message}", file=sys.stderr)
+    return 1
+
+
+def _tables_in(spark: SparkSession, folder: str | None) -> dict[str, str | None]:
+    if folder is None:
+        return {}
+    if not files.exists(spark, folder):
+        raise InputError(f"The source folder {folder} does not exist.")
+    return {name: find_in_folder(spark, folder, name) for name in TABLES}
+
+
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
     option = command.add_argument

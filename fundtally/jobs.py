@@ -21,6 +21,7 @@ from fundtally.plans.analyses.outcomes import (
     passed_over_proposals,
     proposer_track_record,
 )
+from fundtally.plans.audits.funds import fund_total_reconciliation
 from fundtally.plans.audits.ideas import campaign_idea_counts, invalid_funding_requests, stage_count_reconciliation
 from fundtally.plans.audits.lookups import challenge_label_mismatches, dangling_references, lookup_conflicts
 from fundtally.plans.audits.reviews import score_sheet_reconciliation, self_reviews
@@ -46,7 +47,7 @@ from fundtally.plans.reports.publication import publish_all_reports
 from fundtally.plans.reports.refresh import refresh_changed_challenges
 from fundtally.plans.reports.stages import campaign_stage_counts, fund_stats
 from fundtally.plans.reports.top_proposals import proposal_ranks, proposals_score, top_fraction_curve
-from fundtally.plans.service.campaigns import campaign_history, merge_campaign_documents
+from fundtally.plans.service.campaigns import campaign_history, merge_campaign_documents, merge_group_documents
 from fundtally.plans.service.downloads import (
     fetch_campaign_ideas,
     fetch_campaigns,
@@ -106,6 +107,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         replace_campaign_ideas,
         campaign_history,
         idea_stage_changes,
+        merge_group_documents,
         health_check_from_service,
     ),
     "Uploads": (
@@ -129,6 +131,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         vote_anomalies,
         challenge_label_mismatches,
         self_reviews,
+        fund_total_reconciliation,
     ),
     "Analyses": (
         fund_criteria_rollup,

@@ -1,4 +1,6 @@
-"""Applying logged campaign documents to the saved ones, and keeping their history."""
+"""Applying logged campaign and group documents to the saved ones, and keeping the campaigns' history."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +9,10 @@ from fundtally.functions.stages import ARCHIVE, ASSESS_QA, stage_count
 from fundtally.operators.joins import last_per_key
 from fundtally.operators.windows import SlicedWindow, max_before
 from fundtally.sinks.outputs import QUARANTINE, RESULT, Output, OutputFolder, publish_table
-from fundtally.sources.documents import CAMPAIGN
-from fundtally.sources.request_log import campaign_documents, latest_campaign_documents, unusable_successes
+from fundtally.sources.documents import CAMPAIGN, GROUP, Endpoint, decode_campaigns, decode_groups
+from fundtally.sources.request_log import good_bodies, latest_bodies, unusable_successes
 from fundtally.sources.tables import Source, read_table
 
-DOCUMENT_COLUMNS = ("comment_count", "stage_statistics", "fetched_at")
-
 
 def merge_campaign_documents(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Upsert the latest fetched document of each campaign into a copy of the saved ones.
@@ -20,31 +20,52 @@ def merge_campaign_documents(spark: SparkSession, source: Source, output: Output
     The first run starts from ``campaigns``, later runs from the copy in ``output``. Bodies that
     came with status 200 but are no JSON object go to quarantine.
     """
+    return _merge_logged(spark, source, output, "campaigns", CAMPAIGN, decode_campaigns)
+
+
+def merge_group_documents(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
+    """Upsert the latest fetched document of each fund into a copy of the saved ones, for up-to-date fund totals.
+
+    The first run starts from ``campaign_groups``, later runs from the copy in ``output``. Bodies
+    that came with status 200 but are no JSON array, or an empty one, go to quarantine.
+    """
+    return _merge_logged(spark, source, output, "campaign_groups", GROUP, decode_groups)
+
+
+def _merge_logged(
+    spark: SparkSession,
+    source: Source,
+    output: Output,
+    table: str,
+    endpoint: Endpoint,
+    decode: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
     log = read_table(spark, source, "api_responses")
     folder = OutputFolder(spark, output)
     earlier = folder.latest()
-    saved = earlier.read(RESULT) if earlier else read_table(spark, source, "campaigns", "group_id", "fetched_at")
+    saved = earlier.read(RESULT).drop("action") if earlier else read_table(spark, source, table, "fetched_at")
     with folder.new_version() as version:
-        version.write(QUARANTINE, unusable_successes(log, CAMPAIGN))
-        return version.write(RESULT, upsert_documents(saved, latest_campaign_documents(log)))
+        version.write(QUARANTINE, unusable_successes(log, endpoint))
+        return version.write(RESULT, upsert_documents(saved, decode(latest_bodies(log, endpoint)), endpoint.keys[0]))
 
 
-def upsert_documents(saved: DataFrame, fetched: DataFrame) -> DataFrame:
-    """The documents after the merge, with the ``action`` taken. Only a strictly newer one replaces a saved one."""
-    old = saved.select("campaign_id", "group_id", F.struct(*DOCUMENT_COLUMNS).alias("old"))
-    new = fetched.select("campaign_id", F.struct(*DOCUMENT_COLUMNS).alias("new"))
-    newer = F.col("new.fetched_at") > F.col("old.fetched_at")
-    return (
-        old.join(new, "campaign_id", "full")
-        .withColumn("action", F.when(F.col("old").isNull(), "inserted").when(newer, "updated").otherwise("kept"))
-        .withColumn("document", F.when(F.col("action") == "kept", F.col("old")).otherwise(F.col("new")))
-        .select("campaign_id", "group_id", "document.*", "action")
-    )
+def upsert_documents(saved: DataFrame, fetched: DataFrame, key: str) -> DataFrame:
+    """The documents after the merge, with the ``action`` taken.
+
+    Only a strictly newer document replaces a saved one, and then in every column that it has.
+    """
+    replaced = [column for column in saved.columns if column in fetched.columns and column != key]
+    new = fetched.select(key, F.struct(*replaced).alias("new"))
+    saved_at = F.col("fetched_at")
+    action = F.when(saved_at.isNull(), "inserted").when(F.col("new.fetched_at") > saved_at, "updated").otherwise("kept")
+    merged = {column: F.when(action == "kept", F.col(column)).otherwise(F.col("new")[column]) for column in replaced}
+    return saved.join(new, key, "full").withColumn("action", action).withColumns(merged).drop("new")
 
 
 def campaign_history(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Publish the dated versions that each campaign's comment and stage counts have gone through."""
-    return publish_table(trace_versions(campaign_documents(read_table(spark, source, "api_responses"))), output)
+    documents = decode_campaigns(good_bodies(read_table(spark, source, "api_responses"), CAMPAIGN))
+    return publish_table(trace_versions(documents), output)
 
 
 def trace_versions(documents: DataFrame) -> DataFrame:

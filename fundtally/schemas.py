@@ -89,6 +89,7 @@ TABLES = {
             "group_id": "bigint",
             "response": f"array<struct<campaigns:array<struct<id:bigint,stage_statistics:{STAGE_STATISTICS}>>>>",
         },
+        optional={"fetched_at": "timestamp"},
     ),
     "api_responses": Table(
         required={

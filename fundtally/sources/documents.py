@@ -14,7 +14,7 @@ HTTP_OK = 200
 # The fields of each document that are read, under the service's own names.
 _STATISTICS_JSON = "array<struct<label:string,ideaCount:bigint>>"
 _CAMPAIGN_JSON = f"commentCount bigint, stageStatistics {_STATISTICS_JSON}"
-_GROUP_JSON = f"array<struct<campaigns:array<struct<id:bigint,stageStatistics:{_STATISTICS_JSON}>>>>"
+_GROUP_JSON = f"campaigns array<struct<id:bigint,stageStatistics:{_STATISTICS_JSON}>>"
 _IDEA_JSON = (
     "id bigint, title string, stageLabel string, authorId bigint,"
     " contributors array<struct<id:bigint>>, customFieldsByKey string"
@@ -63,9 +63,9 @@ def decode_campaigns(documents: DataFrame) -> DataFrame:
 
 
 def decode_groups(documents: DataFrame) -> DataFrame:
-    """Replace the ``body`` of group documents by the nested ``response``."""
-    response = F.from_json("body", _GROUP_JSON).cast(TABLES["campaign_groups"].types["response"])
-    return documents.withColumn("response", response).drop("body")
+    """Replace the ``body`` of group documents by the nested ``response``. One odd element spoils no other."""
+    response = F.transform(json_elements(F.col("body")), lambda element: F.from_json(element, _GROUP_JSON))
+    return documents.withColumn("response", response.cast(TABLES["campaign_groups"].types["response"])).drop("body")
 
 
 def split_pages(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.operators.joins import last_per_key
-from fundtally.sources.documents import CAMPAIGN, HTTP_OK, IDEAS, Endpoint, decode_campaigns, split_pages
+from fundtally.sources.documents import HTTP_OK, IDEAS, Endpoint, split_pages
 
 # The order in which responses supersede each other.
 RECENCY = ("fetched_at", "response_id")
@@ -23,14 +23,14 @@ def unusable_successes(log: DataFrame, endpoint: Endpoint) -> DataFrame:
     return successes(log, endpoint).withColumn("reason", reason).dropna(subset="reason")
 
 
-def campaign_documents(log: DataFrame) -> DataFrame:
-    """Every well-formed campaign document in the log, decoded."""
-    return decode_campaigns(_campaign_bodies(log))
+def good_bodies(log: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """Every well-formed document of ``endpoint`` whose request is known."""
+    return successes(log, endpoint).dropna(subset=endpoint.keys).where(endpoint.accepts(F.col("body")))
 
 
-def latest_campaign_documents(log: DataFrame) -> DataFrame:
-    """The latest well-formed document of each campaign, decoded."""
-    return decode_campaigns(last_per_key(_campaign_bodies(log), CAMPAIGN.keys, RECENCY, [*RECENCY, "body"]))
+def latest_bodies(log: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The latest of the :func:`good_bodies` for each request."""
+    return last_per_key(good_bodies(log, endpoint), endpoint.keys, RECENCY, [*RECENCY, "body"])
 
 
 def latest_pages(log: DataFrame) -> DataFrame:
@@ -43,10 +43,6 @@ def latest_page_sizes(log: DataFrame) -> DataFrame:
     return _latest_readable(split_pages(successes(log, IDEAS)).withColumn("size", F.array_size("elements")), "size")
 
 
-def _campaign_bodies(log: DataFrame) -> DataFrame:
-    return successes(log, CAMPAIGN).dropna(subset=CAMPAIGN.keys).where(CAMPAIGN.accepts(F.col("body")))
-
-
 def _latest_readable(pages: DataFrame, column: str) -> DataFrame:
     # Unreadable copies are passed over by the aggregate: a filter before it would parse each page again.
     recency = F.when(F.col(column).isNotNull(), F.struct(*RECENCY))

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Mapping
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def conform(rows: DataFrame, name: str, *also_required: str) -> DataFrame:
     missing = [column for column in (*table.required, *also_required) if column not in found]
     if missing:
         wanted = ", ".join(f"{c} (CSV header '{table.headers[c]}')" if c in table.headers else c for c in missing)
-        raise InputError(f"The input '{name}' lacks required columns: {wanted}. It has: {', '.join(found)}.")
+        raise InputError(f"The input '{name}' lacks required columns: {wanted}. It has {list(found)}.")
     casts = {
         column: F.col(column).cast(data_type)
         for column, data_type in table.types.items()
@@ -64,11 +65,16 @@ def conform(rows: DataFrame, name: str, *also_required: str) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
-    file_name = "" if location.endswith(".parquet") else (files.first_data_file(spark, location) or "").lower()
-    if ".csv" in file_name:
+    file_name = location if location.endswith(".parquet") else files.first_data_file(spark, location)
+    if file_name is None:
+        raise InputError(f"The input '{name}' is missing: there are no files in {location}.")
+    suffixes = PurePosixPath(file_name.lower()).suffixes
+    if ".parquet" in suffixes or not suffixes:
+        return spark.read.parquet(files.escape_glob(location))
+    if ".csv" in suffixes or ".txt" in suffixes:
         return read_sheet(spark, location, TABLES[name])
-    if ".json" in file_name and name in LOOKUP_TABLES:
+    if ".json" in suffixes and name in LOOKUP_TABLES:
         return read_lookup(spark, location, TABLES[name])
-    if ".json" in file_name and name in DOCUMENT_READERS:
+    if ".json" in suffixes and name in DOCUMENT_READERS:
         return DOCUMENT_READERS[name](spark, location)
-    return spark.read.parquet(files.escape_glob(location))
+    raise InputError(f"The input '{name}' cannot be read from {suffixes[-1]} files, as found at {location}.")

@@ -9,8 +9,8 @@ from fundtally.plans.reports.health import campaign_figures
 from fundtally.session import cached
 from fundtally.sinks.outputs import QUARANTINE, RESULT, Output, OutputFolder, Version
 from fundtally.sinks.upserts import KeyedTable
-from fundtally.sources.documents import CAMPAIGN
-from fundtally.sources.request_log import RECENCY, latest_campaign_documents, unusable_successes
+from fundtally.sources.documents import CAMPAIGN, decode_campaigns
+from fundtally.sources.request_log import RECENCY, latest_bodies, unusable_successes
 from fundtally.sources.tables import Source
 from fundtally.streaming.batches import CATCH_UP, Pace, read_stream, run_batches
 
@@ -36,7 +36,7 @@ def stream_campaign_health(
     table = KeyedTable(OutputFolder(spark, output), RESULT, HEALTH_SCHEMA, CAMPAIGN.keys, newest_by=RECENCY)
 
     def apply_batch(version: Version, batch: DataFrame) -> None:
-        table.upsert(version, latest_campaign_documents(batch).withColumns(campaign_figures()))
+        table.upsert(version, decode_campaigns(latest_bodies(batch, CAMPAIGN)).withColumns(campaign_figures()))
         version.write(QUARANTINE, unusable_successes(batch, CAMPAIGN))
 
     run_batches(log, table.folder, apply_batch, pace)

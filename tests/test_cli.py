@@ -7,6 +7,7 @@ import pytest
 from fundtally import cli
 from fundtally.jobs import JOBS
 from fundtally.sinks.outputs import RESULT
+from tests.example_fund import write_files
 from tests.support import assert_rows, exported_text, published
 
 
@@ -44,6 +45,15 @@ def test_problems_end_in_a_message_and_a_failing_status(spark, fund, tmp_path, c
     assert cli.main(["assessor-profiles", f"--source={fund}", f"--output={tmp_path}"]) == 1
     assert "lacks required columns: assessor_id" in capsys.readouterr().err
 
+    write_files(tmp_path, {"withdrawals.txt": "proposal_id\nseven\n", "withdrawals.xlsx": ""})
+    for suffix, message in (("txt", "no bigint: seven"), ("xlsx", "cannot be read from .xlsx files")):
+        replaced = f"--table=withdrawals={tmp_path}/withdrawals.{suffix}"
+        assert cli.main(["vote-anomalies", f"--source={fund}", replaced, f"--output={tmp_path}"]) == 1
+        assert message in capsys.readouterr().err
+
+    assert cli.main(["fund-stats", f"--source={tmp_path}/nowhere", f"--output={tmp_path}"]) == 1
+    assert "nowhere does not exist" in capsys.readouterr().err
+
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     assert cli.main(["fetch-campaigns", f"--output={tmp_path}", "--service-url=https://service.example"]) == 1
     assert cli.TOKEN_VARIABLE in capsys.readouterr().err

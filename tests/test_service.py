@@ -193,6 +193,14 @@ def test_one_funds_totals_from_the_service(spark, fund_answers, tmp_path):
     assert exported_text(tmp_path) == ["Total submissions: 13\nTotal archived: 8\nTotal insights: 3\nTotal active: 5\n"]
 
 
+def test_odd_elements_of_a_group_document_add_nothing(spark):
+    fund = '{"campaigns":[{"stageStatistics":[{"label":"Archive","ideaCount":2}]}]}'
+    rows = [(n, "group", n, 200, body) for n, body in enumerate([f'[{fund}, 5, "x"]', f"[7, {fund}]", "[]"])]
+    log = table(spark, "api_responses", "response_id endpoint group_id status body", rows)
+    totals = fetch_fund_stats(spark, {"api_responses": log}).select("group_id", "outcome", "archived")
+    assert_rows(totals, [(0, "ok", 2), (1, "ok", 0), (2, "malformed", None)])
+
+
 def test_older_or_broken_documents_never_replace_saved_ones(spark, tmp_path):
     saved = [(n, 9, 1, day(5)) for n in (1, 2, 3)]
     new = '{"commentCount":2}'
