@@ -1,10 +1,11 @@
-"""Holding rows out of training, and measuring a model on them."""
+"""Training a model while holding rows out, and measuring it on them."""
 
+import warnings
+
+from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.errors import InputError
-
 FOLDS = 5
 
 MODEL = "model"
@@ -12,15 +13,23 @@ METRICS = "metrics"
 
 
 def fold(key: str) -> Column:
-    """The fold that an id falls into. Folds go by id so that no proposal is on both sides of a split."""
+    """The fold that an id falls into. Folds go by id, so repeated rows never land on both sides of a split."""
     return F.pmod(F.col(key), F.lit(FOLDS))
 
 
-def require_training_rows(training: DataFrame, description: str) -> DataFrame:
-    """Return ``training``, or stop with a clear message if there is nothing to learn from."""
+def fit_and_predict(learner: Estimator, rows: DataFrame, path: str, prediction: Column, neutral: float) -> DataFrame:
+    """Fit to the rows that have a ``label`` and are not ``held_out``, save the model, and apply the saved copy.
+
+    All rows get an ``estimate``: the ``prediction`` read off the model's output or, if there is
+    nothing to learn from, the ``neutral`` value.
+    """
+    training = rows.where(~F.col("held_out")).dropna(subset="label")
     if training.isEmpty():
-        raise InputError(f"There are no {description} to learn from.")
-    return training
+        warnings.warn(f"There are no labelled rows to learn from, so every prediction is {neutral}.", stacklevel=2)
+        return rows.withColumn("estimate", F.lit(neutral))
+    model = learner.fit(training)
+    model.save(path)
+    return type(model).load(path).transform(rows).withColumn("estimate", prediction)
 
 
 def held_out_errors(predictions: DataFrame, actual: Column, predicted: Column) -> DataFrame:

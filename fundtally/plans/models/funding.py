@@ -1,6 +1,6 @@
 """Learning from past votes how likely a reviewed proposal is to be funded."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.amounts import ask
 from fundtally.functions.ratings import CRITERIA, MIDDLE_RATING, on_scale, row_mean
 from fundtally.operators.votes import vote_verdicts
-from fundtally.plans.models.evaluation import METRICS, MODEL, fold, held_out_errors, require_training_rows
+from fundtally.plans.models.evaluation import METRICS, MODEL, fit_and_predict, fold, held_out_errors
 from fundtally.session import materialize
 from fundtally.sinks.outputs import RESULT, Output, OutputFolder
 from fundtally.sources.tables import Source, read_table
@@ -29,13 +29,12 @@ def predict_funding(spark: SparkSession, source: Source, output: Output = None)
     proposals = materialize(features.join(verdicts, "proposal_id", "left")).withColumns(
         {"held_out": fold("proposal_id") == 0, "label": F.col("funded").cast("double")}
     )
-    training = require_training_rows(proposals.where(~F.col("held_out")).dropna(subset="label"), "decided proposals")
     learner = LogisticRegression(family="binomial", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    chance = vector_to_array(F.col("probability"))[1]
     with OutputFolder(spark, output).new_version() as version:
-        learner.fit(training).save(version.path(MODEL))
-        scored = LogisticRegressionModel.load(version.path(MODEL)).transform(proposals)
-        chance = vector_to_array(F.col("probability"))[1].alias("probability")
-        predictions = version.write(RESULT, scored.select("proposal_id", "funded", "held_out", chance))
+        estimated = fit_and_predict(learner, proposals, version.path(MODEL), chance, neutral=0.5)
+        columns = ["proposal_id", "funded", "held_out", F.col("estimate").alias("probability")]
+        predictions = version.write(RESULT, estimated.select(columns))
         version.write(METRICS, _measure(predictions))
     return predictions
 

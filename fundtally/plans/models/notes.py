@@ -1,13 +1,13 @@
 """Learning a review's score from its written note."""
 
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.functions.ratings import limit_to_scale, review_score
+from fundtally.functions.ratings import MIDDLE_RATING, limit_to_scale, review_score
 from fundtally.functions.words import words
-from fundtally.plans.models.evaluation import METRICS, MODEL, fold, held_out_errors, require_training_rows
+from fundtally.plans.models.evaluation import METRICS, MODEL, fit_and_predict, fold, held_out_errors
 from fundtally.session import materialize
 from fundtally.sinks.outputs import RESULT, Output, OutputFolder
 from fundtally.sources.tables import Source, read_table
@@ -34,14 +34,14 @@ def predict_rating_from_note(spark: SparkSession, source: Source, output: Output
         (fold("proposal_id") == 0).alias("held_out"),
         "note",
     )
-    reviews = materialize(vectorize_notes(noted))
-    scored = require_training_rows(reviews.where(~F.col("held_out")).dropna(subset="score"), "scored notes")
+    label = F.when(F.col("score").isNotNull(), limit_to_scale(F.col("score")))
+    reviews = materialize(vectorize_notes(noted)).withColumn("label", label)
     learner = LinearRegression(regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    score = limit_to_scale(F.col("prediction"))
     with OutputFolder(spark, output).new_version() as version:
-        learner.fit(scored.withColumn("label", limit_to_scale(F.col("score")))).save(version.path(MODEL))
-        predicted = LinearRegressionModel.load(version.path(MODEL)).transform(reviews)
-        limited = predicted.withColumn("predicted_score", limit_to_scale(F.col("prediction")))
-        predictions = version.write(RESULT, limited.drop("features", "prediction"))
+        estimated = fit_and_predict(learner, reviews, version.path(MODEL), score, neutral=MIDDLE_RATING)
+        columns = [*noted.drop("note").columns, F.col("estimate").alias("predicted_score")]
+        predictions = version.write(RESULT, estimated.select(columns))
         version.write(METRICS, held_out_errors(predictions, F.col("score"), F.col("predicted_score")))
     return predictions
 

@@ -1,6 +1,7 @@
 """Applying logged campaign and group documents to the saved ones, and keeping the campaigns' history."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +15,27 @@ from fundtally.sources.request_log import good_bodies, latest_bodies, unusable_s
 from fundtally.sources.tables import Source, read_table
 
 
+class DocumentTable(NamedTuple):
+    """A table of saved documents, the endpoint they come from, and how a body becomes its ``columns``."""
+
+    name: str
+    endpoint: Endpoint
+    decode: Callable[[DataFrame], DataFrame]
+    columns: Sequence[str]
+
+
+CAMPAIGN_COLUMNS = ("campaign_id", "group_id", "comment_count", "stage_statistics", "fetched_at")
+CAMPAIGNS = DocumentTable("campaigns", CAMPAIGN, decode_campaigns, CAMPAIGN_COLUMNS)
+GROUPS = DocumentTable("campaign_groups", GROUP, decode_groups, ("group_id", "response", "fetched_at"))
+
+
 def merge_campaign_documents(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Upsert the latest fetched document of each campaign into a copy of the saved ones.
 
     The first run starts from ``campaigns``, later runs from the copy in ``output``. Bodies that
     came with status 200 but are no JSON object go to quarantine.
     """
-    return _merge_logged(spark, source, output, "campaigns", CAMPAIGN, decode_campaigns)
+    return _merge_logged(spark, source, output, CAMPAIGNS)
 
 
 def merge_group_documents(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -29,24 +44,18 @@ def merge_group_documents(spark: SparkSession, source: Source, output: Output =
     The first run starts from ``campaign_groups``, later runs from the copy in ``output``. Bodies
     that came with status 200 but are no JSON array, or an empty one, go to quarantine.
     """
-    return _merge_logged(spark, source, output, "campaign_groups", GROUP, decode_groups)
+    return _merge_logged(spark, source, output, GROUPS)
 
 
-def _merge_logged(
-    spark: SparkSession,
-    source: Source,
-    output: Output,
-    table: str,
-    endpoint: Endpoint,
-    decode: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
+def _merge_logged(spark: SparkSession, source: Source, output: Output, table: DocumentTable) -> DataFrame:
     log = read_table(spark, source, "api_responses")
+    fetched = table.decode(latest_bodies(log, table.endpoint))
     folder = OutputFolder(spark, output)
     earlier = folder.latest()
-    saved = earlier.read(RESULT).drop("action") if earlier else read_table(spark, source, table, "fetched_at")
+    saved = earlier.read(RESULT) if earlier else read_table(spark, source, table.name, *table.columns)
     with folder.new_version() as version:
-        version.write(QUARANTINE, unusable_successes(log, endpoint))
-        return version.write(RESULT, upsert_documents(saved, decode(latest_bodies(log, endpoint)), endpoint.keys[0]))
+        version.write(QUARANTINE, unusable_successes(log, table.endpoint))
+        return version.write(RESULT, upsert_documents(saved.select(*table.columns), fetched, table.endpoint.keys[0]))
 
 
 def upsert_documents(saved: DataFrame, fetched: DataFrame, key: str) -> DataFrame:

@@ -31,8 +31,11 @@ def read_sheet(spark: SparkSession, path: str, table: Table, multi_line: bool =
     fits = F.when(F.col("surplus").isNotNull(), F.raise_error(complaint)).otherwise(True)
 
     def bind(field: str, header: str) -> Column:
-        text, column = null_if_missing(F.col(field)), declared.get(header)
-        return _typed(text, header, table.types[column]).alias(column) if column else text.alias(header)
+        text = null_if_missing(F.col(field))
+        if column := declared.get(header):
+            return _typed(text, header, table.types[column]).alias(column)
+        name_is_taken = table.headers.get(header) in headers
+        return text.alias(f"{header}_extra" if name_is_taken else header)
 
     return records.where(~reduce(and_, repeats, F.lit(True)) & fits).select(*map(bind, fields, headers))
 

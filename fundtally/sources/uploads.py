@@ -112,8 +112,9 @@ def accepted(triaged: DataFrame) -> DataFrame:
 
 def rejected(triaged: DataFrame) -> DataFrame:
     """The quarantine: each faulty record with its text, and each skipped file once, as record 0."""
-    reported = (F.col("reason") == "missing_columns") == is_header()
-    return triaged.where(reported).select("file_id", "record_no", "reason", "detail")
+    skipped_file = is_header() & F.col("reason").isNotNull()
+    faulty_record = F.col("reason") != "missing_columns"
+    return triaged.where(skipped_file | faulty_record).select("file_id", "record_no", "reason", "detail")
 
 
 def lookup_lists(uploads: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.sql.artifact.isolation.enabled": "false",

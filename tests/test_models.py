@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally.errors import InputError
 from fundtally.functions.ratings import CRITERIA
 from fundtally.operators import propagation
 from fundtally.plans.models.assessor_bias import bias_adjusted_ratings, predict_assessor_rating
@@ -121,8 +120,9 @@ def test_funding_model_with_one_sided_or_no_votes(spark):
     source = {"assessments": reviews, "ideas": table(spark, "ideas")}
     refusals = table(spark, "voting_results", "internal_id status", [(1, "NOT_FUNDED")])
     assert_rows(predict_funding(spark, source | {"voting_results": refusals}).select("probability"), [(0.0,)] * 3)
-    with pytest.raises(InputError, match="no decided proposals"):
-        predict_funding(spark, source | {"voting_results": table(spark, "voting_results")})
+    with pytest.warns(UserWarning, match="no labelled rows"):
+        uninformed = predict_funding(spark, source | {"voting_results": table(spark, "voting_results")})
+    assert_rows(uninformed.select("probability"), [(0.5,)] * 3)
 
 
 def test_segments_are_tight_and_numbered_from_harsh_to_lenient(spark, medium, tmp_path):

@@ -27,6 +27,11 @@ def test_spreadsheet_columns_bind_by_name_and_others_stay_text(spark, tmp_path):
     assert_rows(proposals, [(4.5, "007", ' x\\,\n"y" ', 12), (3.0, None, None, None)])
 
 
+def test_an_extra_column_cannot_take_the_name_of_a_declared_one(spark, tmp_path):
+    proposals = read_proposals(spark, tmp_path, "proposal_id,Challenge,rating,Rating Given\n1,A,good,3\n")
+    assert_rows(proposals.select("rating", "rating_extra"), [(3.0, "good")])
+
+
 def test_every_spelling_of_a_missing_value_is_null(spark, tmp_path):
     records = "".join(f'{value},"{value}",{value}\n' for value in MISSING_VALUES)
     proposals = read_proposals(spark, tmp_path, f"proposal_id,Challenge,Rating Given\n{records}1, NA,2\n")
