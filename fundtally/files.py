@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 def escape_glob(path: str) -> str:
     """Protect the characters of ``path`` that would otherwise be read as wildcards."""
-    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
 
 
 def glob_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:

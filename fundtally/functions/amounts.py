@@ -29,8 +29,8 @@ def ask(custom_fields: Column) -> Column:
     JSON numbers are truncated. Text must be digits, with an optional sign and outer spaces, so
     ``12.9`` and ``" +12 "`` are both 12 while ``"12.5"`` and ``"1,000"`` are unreadable.
     """
-    plain = F.regexp_extract(custom_fields, _PLAIN_ASK, 2)
-    parsed = F.regexp_extract(ask_as_typed(custom_fields), _AMOUNT, 1).try_cast("decimal(38,18)")
+    plain = _captured(custom_fields, _PLAIN_ASK, 2)
+    parsed = _captured(ask_as_typed(custom_fields), _AMOUNT, 1).try_cast("decimal(38,18)")
     return F.coalesce(plain.try_cast("bigint"), parsed.try_cast("bigint"))
 
 
@@ -43,3 +43,8 @@ def ask_problem(custom_fields: Column) -> Column:
 def total_amount(amount: Column) -> Column:
     """Aggregate: the sum of the valid amounts, 0 if there are none and null if it outgrows 64 bits."""
     return F.sum(F.zeroifnull(amount).cast("decimal(38,0)")).try_cast("bigint")
+
+
+def _captured(text: Column, pattern: str, group: int) -> Column:
+    # No match gives null. The empty string that regexp_extract returns would cost an exception in try_cast.
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)

@@ -42,75 +42,67 @@ def find_rings(
 ) -> DataFrame:
     """One row per member of a suspected ring, with the evidence against the ring as a whole.
 
-    Two people are tied if each scores the other's proposals above the other assessors, and a
-    candidate ring is everyone connected by such ties. Its ``lift`` is how far its members' scores
-    of each other exceed outsiders' scores of the same proposals, less what those members add to
-    anyone's. A ring is reported if its lift reaches ``min_lift``, and is ``persistent`` if that rests
-    on at least ``min_reviews`` scores; the others are merely worth watching.
+    A score is traded if the author also reviews the assessor. Its lift is how far it exceeds the
+    proposal's impartial scores, with all corrected for their assessors' leniency. Two people are
+    tied if each gives the other at least half of ``min_lift``, and a ring is everyone connected by
+    such ties. It is reported if the mean ``lift`` of all scores traded within it reaches
+    ``min_lift``, and is ``persistent`` if there are ``min_reviews`` of them. Favours that are only
+    passed on, with no two people reviewing each other, are not found.
 
     Among thousands of assessors some rings arise by chance. ``z_score`` is the lift in standard
     errors of an ordinary disagreement, and says which to look into first.
     """
-    scores = materialize(_scores_against_peers(assessments, ideas))
-    # Fellow members are among the peers at this point and dampen the gap, hence the lower bar.
-    members = materialize(connected_components(_mutual_favours(scores, min_lift / 2)))
-    rings = _compare_with_outsiders(scores, members.select("node", "component"))
-    usual_gap = scores.agg(F.stddev_pop(F.col("score") - F.col("peer_score") - F.col("leniency"))).scalar()
-    suspected = rings.where(F.col("lift") >= min_lift).withColumns(
-        {
-            "z_score": F.try_divide(F.col("lift") * F.sqrt("inside_reviews"), usual_gap),
-            "persistent": F.col("inside_reviews") >= min_reviews,
-        }
+    scores = materialize(_mark_traded_scores(assessments, ideas))
+    impartial = with_peer_scores(scores.where(~F.col("traded"))).withColumn("gap", F.col("score") - F.col("peer_score"))
+    traded = materialize(_with_lift(scores.where("traded"), impartial))
+    members = connected_components(_mutual_favours(traded, min_lift / 2)).toDF("person_id", "ring_id", "ring_size")
+
+    ring_of = members.select("person_id", "ring_id")
+    by_members = lookup(traded, ring_of.toDF("assessor_id", "ring_id"), "assessor_id", "inner")
+    rings = (
+        lookup(by_members, ring_of.toDF("author_id", "ring_id"), ["author_id", "ring_id"], "left_semi")
+        .groupBy("ring_id")
+        .agg(
+            F.count("*").alias("inside_reviews"),
+            F.avg("score").alias("inside_mean"),
+            F.avg("outside_score").alias("outside_mean"),
+            F.avg("lift").alias("lift"),
+        )
+        .where(F.col("lift") >= min_lift)
     )
-    return lookup(members.select("component", "node", "size"), suspected, "component", "inner").withColumnsRenamed(
-        {"component": "ring_id", "node": "person_id", "size": "ring_size"}
+    standard_error = impartial.agg(F.stddev_pop("gap")).scalar() / F.sqrt("inside_reviews")
+    return lookup(members, rings, "ring_id", "inner").withColumns(
+        {"z_score": F.try_divide("lift", standard_error), "persistent": F.col("inside_reviews") >= min_reviews}
     )
 
 
-def _scores_against_peers(assessments: DataFrame, ideas: DataFrame) -> DataFrame:
-    """Scores of other people's proposals, with the ``peer_score`` and the assessor's usual ``leniency``."""
+def _mark_traded_scores(assessments: DataFrame, ideas: DataFrame) -> DataFrame:
     authored = lookup(pair_scores(assessments).dropna(), proposal_authors(ideas), "proposal_id", "inner")
-    scores = materialize(with_peer_scores(authored.where(F.col("assessor_id") != F.col("author_id"))).dropna())
-    # Leniency is measured on authors who never review the assessor, so that favours do not excuse themselves.
-    returned = scores.select("author_id", "assessor_id").distinct().toDF("assessor_id", "author_id")
-    leniency = (
-        lookup(scores, returned, ["assessor_id", "author_id"], "left_anti")
-        .groupBy("assessor_id")
-        .agg((F.sum(F.col("score") - F.col("peer_score")) / (F.count("*") + 1)).alias("leniency"))
+    of_others = authored.where(F.col("assessor_id") != F.col("author_id"))
+    people = ["assessor_id", "author_id"]
+    returned = of_others.select(*reversed(people)).distinct().toDF(*people).withColumn("traded", F.lit(True))
+    return lookup(of_others, returned, people).fillna({"traded": False})
+
+
+def _with_lift(traded: DataFrame, impartial: DataFrame) -> DataFrame:
+    # Counting one fair score extra keeps a single stray one from defining an assessor.
+    leniency = impartial.groupBy("assessor_id").agg((F.sum("gap") / (F.count("gap") + 1)).alias("leniency"))
+    corrected = F.col("score") - F.zeroifnull("leniency")
+    outside = (
+        lookup(impartial, leniency, "assessor_id")
+        .groupBy("proposal_id")
+        .agg(F.avg("score").alias("outside_score"), F.avg(corrected).alias("merit"))
     )
-    return lookup(scores, leniency, "assessor_id").fillna({"leniency": 0.0})
+    compared = lookup(lookup(traded, outside, "proposal_id", "inner"), leniency, "assessor_id")
+    return compared.withColumn("lift", corrected - F.col("merit"))
 
 
-def _mutual_favours(scores: DataFrame, least_gap: float) -> DataFrame:
-    gap = F.col("score") - F.col("peer_score") - F.col("leniency")
-    upward = F.col("assessor_id") < F.col("author_id")
+def _mutual_favours(traded: DataFrame, least_lift: float) -> DataFrame:
+    lift, upward = F.col("lift"), F.col("assessor_id") < F.col("author_id")
     return (
-        scores.withColumns(ordered_ends("assessor_id", "author_id"))
+        traded.withColumns(ordered_ends("assessor_id", "author_id"))
         .groupBy(*ENDS)
-        .agg(F.avg(F.when(upward, gap)).alias("given"), F.avg(F.when(~upward, gap)).alias("returned"))
-        .where((F.col("given") >= least_gap) & (F.col("returned") >= least_gap))
+        .agg(F.avg(F.when(upward, lift)).alias("given"), F.avg(F.when(~upward, lift)).alias("returned"))
+        .where((F.col("given") >= least_lift) & (F.col("returned") >= least_lift))
         .select(*ENDS)
     )
-
-
-def _compare_with_outsiders(scores: DataFrame, members: DataFrame) -> DataFrame:
-    of_members = lookup(scores, members.toDF("author_id", "component"), "author_id", "inner")
-    inside = F.col("assessor_component").eqNullSafe(F.col("component"))
-    per_proposal = (
-        lookup(of_members, members.toDF("assessor_id", "assessor_component"), "assessor_id")
-        .groupBy("component", "proposal_id")
-        .agg(
-            F.count_if(inside).alias("reviews"),
-            F.sum(F.when(inside, F.col("score"))).alias("inside_sum"),
-            F.sum(F.when(inside, F.col("leniency"))).alias("leniency_sum"),
-            (F.avg(F.when(~inside, F.col("score"))) * F.count_if(inside)).alias("outside_sum"),
-        )
-        .dropna()
-    )
-    reviews = F.sum("reviews")
-    return per_proposal.groupBy("component").agg(
-        reviews.alias("inside_reviews"),
-        (F.sum("inside_sum") / reviews).alias("inside_mean"),
-        (F.sum("outside_sum") / reviews).alias("outside_mean"),
-        (F.sum(F.col("inside_sum") - F.col("outside_sum") - F.col("leniency_sum")) / reviews).alias("lift"),
-    )

@@ -53,10 +53,13 @@ class ReviewLedger:
         known_notices = self.notices.read()
         new_notices = drop_withdrawn(totals.where("is_notice").select("proposal_id", "is_notice"), known_notices)
         arrived = flag_withdrawn(totals.where(~F.col("is_notice")), known_notices.unionByName(new_notices))
-        taken_back = keep_withdrawn(self.folder.read_appended(COUNTED, COUNTED_SCHEMA), new_notices)
 
         withdrawn = F.col("withdrawn").cast("int")
-        changes = _bookings(arrived, 1 - withdrawn, withdrawn).unionByName(_bookings(taken_back, F.lit(-1), F.lit(1)))
+        changes = _bookings(arrived, 1 - withdrawn, withdrawn)
+        # Earlier batches are only read again when there is something to take back from them.
+        if self.folder.latest() and not new_notices.isEmpty():
+            taken_back = keep_withdrawn(self.folder.read_appended(COUNTED, COUNTED_SCHEMA), new_notices)
+            changes = changes.unionByName(_bookings(taken_back, F.lit(-1), F.lit(1)))
         self.figures.add(version, changes, mean_score=F.try_divide("score_sum", "scored"))
         self.notices.upsert(version, new_notices)
         version.write(COUNTED, arrived.where(~F.col("withdrawn")).drop("is_notice", "withdrawn"))

@@ -10,8 +10,9 @@ from fundtally.operators import propagation
 from fundtally.operators.graphs import connected_components, distances, to_links
 from fundtally.plans.analyses import funds
 from fundtally.plans.network.collaboration import collaboration_clusters, participant_influence
-from fundtally.plans.network.conflicts import review_ring_detection
-from tests.support import assert_matches_sql, assert_rows, sample_rows, table
+from fundtally.plans.network.conflicts import find_rings, review_ring_detection
+from fundtally.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_rows, query_tables, sample_rows, table
 
 
 def neighbours_of(pairs) -> dict[int, set[int]]:
@@ -108,3 +109,17 @@ def test_a_planted_ring_is_found_but_not_generous_or_one_sided_assessors(spark):
     members = [(row.ring_id, row.person_id, row.ring_size, row.inside_reviews, row.persistent) for row in found]
     assert_rows(members, [(1, person, 3, 18, True) for person in ring])
     assert found[0].inside_mean > found[0].outside_mean + 1 and found[0].lift > 1 and found[0].z_score > 5
+
+
+def test_only_a_ring_planted_among_the_sample_reviews_is_persistent(spark, medium):
+    weak_proposals = """
+        SELECT author_id, min(idea_id) FROM ideas
+        WHERE author_id IS NOT NULL
+          AND idea_id IN (SELECT proposal_id FROM assessments GROUP BY 1 HAVING max(impact) < 4)
+        GROUP BY 1 ORDER BY 1 DESC LIMIT 4"""
+    ring = dict(query_tables(medium, weak_proposals)[1])
+    # These reviews are made up for the test.
+    favours = [(proposal, member, 5.0) for author, proposal in ring.items() for member in ring if member != author]
+    planted = table(spark, "assessments", "proposal_id assessor_id impact", favours)
+    rings = find_rings(read_table(spark, medium, "assessments").union(planted), read_table(spark, medium, "ideas"))
+    assert_rows(rings.where("persistent").select("person_id", "ring_size"), [(member, 4) for member in ring])
