@@ -21,9 +21,11 @@ def attach_votes(proposals: DataFrame, votes: DataFrame) -> DataFrame:
     """
     keyed = votes.withColumnRenamed("proposal_id", "chain_proposal_id").withColumnRenamed("internal_id", "proposal_id")
     taken = {column.lower() for column in proposals.columns} - {"proposal_id"}
-    distinct = keyed.withColumnsRenamed({c: c + CLASH_SUFFIX for c in keyed.columns if c.lower() in taken})
-    paired = lookup(proposals, distinct.withColumn("has_vote", F.lit(True)), "proposal_id")
-    return paired.withColumn("has_vote", F.col("has_vote").isNotNull())
+    renamed = keyed.withColumnsRenamed({c: c + CLASH_SUFFIX for c in keyed.columns if c.lower() in taken})
+    # Unlike a left join, an inner one can be split when it is the votes that repeat an id.
+    paired = lookup(proposals, renamed, "proposal_id", "inner").withColumn("has_vote", F.lit(True))
+    unvoted = lookup(proposals, keyed.select("proposal_id").distinct(), "proposal_id", "left_anti")
+    return paired.unionByName(unvoted.withColumn("has_vote", F.lit(False)), allowMissingColumns=True)
 
 
 def vote_tallies(votes: DataFrame) -> DataFrame:

@@ -70,7 +70,8 @@ def find_rings(
         )
         .where(F.col("lift") >= min_lift)
     )
-    standard_error = impartial.agg(F.stddev_pop("gap")).scalar() / F.sqrt("inside_reviews")
+    (usual_gap,) = impartial.agg(F.stddev_pop("gap")).first()
+    standard_error = F.lit(usual_gap) / F.sqrt("inside_reviews")
     return lookup(members, rings, "ring_id", "inner").withColumns(
         {"z_score": F.try_divide("lift", standard_error), "persistent": F.col("inside_reviews") >= min_reviews}
     )

@@ -13,6 +13,7 @@ from fundtally.functions.ratings import rating, top_count
 from fundtally.operators.histograms import copies_in_top, histogram, rounded_top_mean, top_mean
 from fundtally.operators.windows import SlicedWindow, group_sum, sum_before
 from fundtally.operators.withdrawals import drop_withdrawn
+from fundtally.session import materialize
 from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder
 from fundtally.sinks.sheets import write_sheets
 from fundtally.sources.tables import Source, read_table
@@ -59,6 +60,7 @@ def summarize_top_ratings(proposals: DataFrame, keep_small_groups: bool = False)
         )
     )
     if not keep_small_groups:
+        summary = materialize(summary)
         summary = summary.where(F.col("tops_filled") == summary.agg(F.max("tops_filled")).scalar())
     return summary.drop("tops_filled")
 

@@ -81,6 +81,7 @@ def test_a_total_beyond_64_bits_is_null_and_does_not_stop_the_job(spark):
 
 
 def test_only_one_whole_standard_json_value_is_accepted(spark):
+    # Deliberately corrupted documents, made up for the test.
     broken = [None, "", "null", "[1", "[1,]", "[1] x", "[1]]", "[1],[2]", "[NaN]", "['a']", '["a\nb"]', '[{"a":}]']
     broken += ['{"a":1', '{"a":1}}', '{"a":1},{"b":2}', "{a:1}", '{"a":[1,]}', '"{}"', '"[]"']
     assert_maps(spark, is_json_object, dict.fromkeys([*broken, "[{}]"], False) | {' {"a":1,"a":[]}\n': True})

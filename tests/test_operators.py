@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fundtally.operators.joins import first_per_key, last_per_key, lookup
 from fundtally.operators.pages import crawl_progress
 from fundtally.operators.participants import head_counts, involvement
+from fundtally.operators.votes import attach_votes
 from fundtally.operators.windows import SLICE, SlicedWindow, group_sum, max_before, sum_before
-from tests.support import AS_IF_LARGE, assert_rows, settings, table
+from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings, table
 
 SPLIT_SMALL_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -32,13 +33,20 @@ def test_null_keys_match_only_on_request(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_anti", "left_semi"])
-def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, capsys, how):
+def test_a_hot_key_is_split_even_between_two_aggregations_on_it(spark, how):
     with settings(spark, AS_IF_LARGE | SPLIT_SMALL_PARTITIONS):
         rows = rows_with_a_hot_key(spark, 60_000)
         result = lookup(rows, rows.groupBy("key").count(), "key", how).groupBy("key").max()
         result.collect()
-    result.explain()
-    assert "skew=true" in capsys.readouterr().out
+    assert "skew=true" in physical_plan(result)
+
+
+def test_a_hot_id_among_the_votes_is_split_too(spark):
+    with settings(spark, AS_IF_LARGE | SPLIT_SMALL_PARTITIONS):
+        votes = rows_with_a_hot_key(spark, 60_000).toDF("ballot", "internal_id")
+        result = attach_votes(spark.range(200).toDF("proposal_id"), votes).agg(F.max("ballot"))
+        result.collect()
+    assert "skew=true" in physical_plan(result)
 
 
 def test_first_and_last_per_key_keep_null_values(spark):
