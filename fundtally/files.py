@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -40,6 +41,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def rename(spark: SparkSession, location: str, name: str) -> None:
     """Give a file another name within its folder."""
     file_system, path = _resolve(spark, location)
@@ -47,6 +55,13 @@ def rename(spark: SparkSession, location: str, name: str) -> None:
         raise OSError(f"Could not rename {location} to {name}.")
 
 
+def remove(spark: SparkSession, scratch: str) -> None:
+    """Remove a scratch folder that this run has made."""
+    file_system, path = _resolve(spark, scratch)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
 def remove_on_exit(spark: SparkSession, scratch: str) -> None:
     """Have a scratch folder that this run has just made removed when the application ends."""
     file_system, path = _resolve(spark, scratch)

@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtally.session import shuffle_partitions
+
+ROWS_PER_TILE = 500
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left", match_nulls: bool = False
@@ -30,6 +34,27 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
+    """Inner-join two tables that may both hold a key very many times.
+
+    Adaptive execution goes by the bytes that enter a join and cannot see what they multiply to. So
+    each key's rows are dealt into bands on either side, and every two bands meet in a tile that is
+    sent to a task of its own. Both tables are read twice.
+    """
+    sides = ("_left", "_right")
+    marked = [rows.select(*keys, F.lit(side).alias("_side")) for rows, side in zip((left, right), sides)]
+    bands = [F.ceil(F.count_if(F.col("_side") == side) / rows_per_tile).alias(f"{side}_bands") for side in sides]
+    grid = marked[0].union(marked[1]).groupBy(*keys).agg(*bands).where("_left_bands > 0 AND _right_bands > 0")
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_band = F.pmod(F.xxhash64(*rows.columns), F.col(f"{own}_bands")).alias(own)
+        other_bands = F.explode(F.sequence(F.lit(0), F.col(f"{other}_bands") - 1)).alias(other)
+        dealt = lookup(rows, grid, keys, "inner").select(*rows.columns, own_band, other_bands)
+        return dealt.repartition(shuffle_partitions(rows.sparkSession), *keys, *sides)
+
+    return deal(left, *sides).hint("merge").join(deal(right, *reversed(sides)), [*keys, *sides]).drop(*sides)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The ``values`` of each key's lowest row by ``order``, picked on the map side before any shuffle."""
     return _pick_per_key(rows, keys, order, values, F.min_by)

@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import cache
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,7 @@ from fundtally import files
 from fundtally.errors import JobError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scratch_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``."""
@@ -42,11 +47,15 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="fundtally-")
-        context.setCheckpointDir(folder)
+        folder = _folder_of_local_sessions()
     return folder.rstrip("/")
 
 
+@cache
+def _folder_of_local_sessions() -> str:
+    return tempfile.mkdtemp(prefix="fundtally-")
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -57,12 +66,38 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table cuts their lineage and outlives any executor. Unlike a checkpoint it also tells the
     optimizer their true size; checkpoints pass estimates on, which compound in a loop of joins.
+    The shuffle files that led to it are of no further use, and are freed at once.
     """
     spark = rows.sparkSession
     scratch = fresh_folder(spark, "scratch")
-    rows.write.parquet(scratch)
+    with overridden(spark, {SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(scratch)
     files.remove_on_exit(spark, scratch)
-    return spark.read.schema(rows.schema).parquet(files.escape_glob(scratch))
+    table = spark.read.schema(rows.schema).parquet(files.escape_glob(scratch))
+    _scratch_folders[table] = scratch
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        files.remove(table.sparkSession, _scratch_folders.pop(table))
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for a while, and then put its own back."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
