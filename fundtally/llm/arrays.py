@@ -9,15 +9,18 @@ MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mapping of unsigned 64-bit integers in which every bit depends on all others."""
-    values = (values ^ (values >> 30)) * MIXERS[0]
-    values = (values ^ (values >> 27)) * MIXERS[1]
-    return values ^ (values >> 31)
+    values = values ^ values >> 30
+    values *= MIXERS[0]
+    values ^= values >> 27
+    values *= MIXERS[1]
+    values ^= values >> 31
+    return values
 
 
 def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     """Where rows of these ``lengths`` start, followed by where the last one ends."""
     bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, dtype=np.int64, out=bounds[1:])
+    np.add.accumulate(np.asarray(lengths, np.int64), out=bounds[1:])
     return bounds
 
 
@@ -29,7 +32,9 @@ def row_numbers(bounds: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of several ranges, one range after the other."""
     bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+    integers = (starts - bounds[:-1]).repeat(lengths)
+    integers += np.arange(bounds[-1])
+    return integers
 
 
 def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,3 +29,9 @@ def texts_of(docs: DataFrame) -> DataFrame:
     """A unique ``doc_id`` and a non-null ``text`` for each document."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return one_row_per_document(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")))
+
+
+def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among the ``chosen``, each once and with all its columns."""
+    docs, ids = one_row_per_document(docs), chosen.select(F.col("doc_id").alias("chosen_id"))
+    return docs.join(ids, F.col("doc_id") == ids["chosen_id"], "left_semi")

@@ -1,16 +1,26 @@
 """Each operator applied, with its production settings, to the tables in a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundtally.llm.byte_bpe import decode_documents, encode_documents
 from fundtally.llm.chat_format import format_conversations
 from fundtally.llm.documents import read_corpus_table
 from fundtally.llm.exact_dedup import find_exact_copies
+from fundtally.llm.identifiers import KINDS
+from fundtally.llm.jaccard_join import find_near_duplicates
 from fundtally.llm.line_dedup import deduplicate_lines
+from fundtally.llm.packing import pack_documents
+from fundtally.llm.pii import find_personal_data
 from fundtally.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, apply_quality_rules
+from fundtally.llm.toxicity import score_toxicity
 from fundtally.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls, path_of
+from fundtally.llm.vocabulary import ID_TYPE, vocabulary_path
 from fundtally.operators.joins import lookup
 
+FOLDS = 5
+PACKING_VOCABULARY = "byte_bpe_50k.json"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 QUALITY_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -21,6 +31,14 @@ URL_RULES = (
 )
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of them are held out, so that accuracy can be measured."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out)
+    scores = score_toxicity(read_corpus_table(spark, folder, "documents"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
     return deduplicate_lines(read_corpus_table(spark, folder, "documents"))
@@ -39,11 +57,52 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *QUALITY_COUNTS, base_failed.alias("base_failed"), "kept")
 
 
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = pack_documents(read_corpus_table(spark, folder, "documents"), vocabulary_path(PACKING_VOCABULARY))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates, at 85% similarity of four-word shingles."""
+    return find_near_duplicates(read_corpus_table(spark, folder, "documents"), words=4, threshold=0.85)
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that is kept of all that have its text."""
     return find_exact_copies(read_corpus_table(spark, folder, "documents"))
 
 
+def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    vocabulary = vocabulary_path(MULTILINGUAL_VOCABULARY)
+    encoded = encode_documents(read_corpus_table(spark, folder, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of identifiers of each kind, a digest of their places, and all its sensitive spans."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("identifiers", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return find_personal_data(read_corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS),
+        F.sha2(listed(F.col("identifiers")), 256).alias("base_sha256"),
+        listed(F.concat("identifiers", "terms")).alias("spans"),
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked.
 

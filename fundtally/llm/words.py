@@ -1,89 +1,129 @@
-"""Finding and hashing the words of many texts at once."""
+"""Finding and hashing the words of many texts at once, straight from their UTF-8 bytes."""
 
-import sys
 from collections.abc import Callable
 from functools import cache, cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 import xxhash
 
-from fundtally.llm.arrays import GOLDEN, bounds_of, row_numbers, runs, scramble
+from fundtally.llm.arrays import GOLDEN, row_numbers, runs, scramble
+from fundtally.llm.workers import from_blobs
 
 WHITE_SPACE = " \t\n\v\f\r"
-# Polynomial hashes modulo 2**64 collide on certain long regular strings, so those get a hash of another kind.
-LONGEST_POLYNOMIAL = 64
-CACHED_POWERS = 1 << 19
+OTHER, LETTER, NUMBER, SPACE = range(4)
+CLASS_PATTERNS = {LETTER: r"\p{L}", NUMBER: r"\p{N}", SPACE: r"\s"}
+UNKNOWN = 0xFF
+# The most bytes that can be read from any place of a text. So many line feeds follow the last one.
+WIDEST_READ = 32
+BLOCK_BYTES = 16
+LONGEST_IN_BLOCKS = 48
+
+
+def utf8_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of ``texts``, padded at the end, and the bounds between the texts."""
+    content, bounds = from_blobs(texts, np.uint8)
+    return np.concatenate([content, np.full(WIDEST_READ, ord("\n"), np.uint8)]), bounds
+
+
+def character_classes(content: np.ndarray) -> np.ndarray:
+    """For each byte, whether its character is a Unicode ``LETTER``, ``NUMBER`` or ``SPACE``, or ``OTHER``."""
+    classes = ((content | 0x20) - ord("a") < 26).view(np.uint8)
+    classes += (content - ord("0") < 10).view(np.uint8) * NUMBER
+    classes += (~non_blanks(content)).view(np.uint8) * SPACE
+    beyond_ascii = np.flatnonzero(content >= 0x80)
+    encoded = content.take(beyond_ascii)
+    points, known = np.frombuffer(encoded.tobytes().decode().encode("utf-32-le"), "<u4"), _known_classes()
+    for point in np.unique(points[known.take(points) == UNKNOWN]).tolist():
+        known[point] = next((kind for kind in CLASS_PATTERNS if _matcher(kind).encode_ordinary(chr(point))), OTHER)
+    classes[beyond_ascii] = known.take(points).take(np.cumsum(encoded >= 0xC0) - 1)
+    return classes
 
 
 @cache
-def non_blanks() -> np.ndarray:
-    """For each code point, whether it is anything but ASCII white space."""
-    table = np.ones(sys.maxunicode + 1, bool)
-    table[list(WHITE_SPACE.encode())] = False
-    return table
+def _matcher(kind: int) -> tiktoken.Encoding:
+    """Encodes the characters of one class and no others. Asking tiktoken keeps to its version of Unicode."""
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    return tiktoken.Encoding("class", pat_str=CLASS_PATTERNS[kind], mergeable_ranks=single_bytes, special_tokens={})
 
 
 @cache
-def letters() -> np.ndarray:
-    """For each code point, whether it is a letter."""
-    return np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
+def _known_classes() -> np.ndarray:
+    return np.full(0x110000, UNKNOWN, np.uint8)
 
 
-@cache
-def letters_and_digits() -> np.ndarray:
-    """For each code point, whether it is a letter or a digit."""
-    return np.char.isalnum(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
+def non_blanks(content: np.ndarray) -> np.ndarray:
+    """Which bytes are anything but ASCII white space."""
+    return (content != ord(" ")) & (content - ord("\t") > ord("\r") - ord("\t"))
+
+
+def letters(content: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a letter."""
+    return character_classes(content) == LETTER
+
 
+def letters_and_digits(content: np.ndarray) -> np.ndarray:
+    """Which bytes belong to a letter or a number."""
+    return character_classes(content) - LETTER <= NUMBER - LETTER
 
-class Characters:
-    """Texts laid end to end in ``text`` and as code ``points``, each followed by a line feed."""
 
-    def __init__(self, texts: pa.Array | list[str]):
-        texts = texts if isinstance(texts, list) else texts.to_pylist()
-        self.text = "\n".join([*texts, ""])
-        self.points = np.frombuffer(self.text.encode("utf-32-le"), "<u4")
-        self.text_bounds = bounds_of([len(text) + 1 for text in texts])
+def leading_bytes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` bytes of each stretch, with zeros past its end, as a row of 64-bit integers."""
+    windows = np.ndarray(len(content) - width + 1, f"V{width}", content, strides=(1,))
+    rows = windows[starts].view("<u8").reshape(-1, width // 8)
+    rows &= _masks(width).take(lengths, axis=0, mode="clip")
+    return rows
+
+
+@cache
+def _masks(width: int) -> np.ndarray:
+    return (np.tri(width + 1, width, -1, np.uint8) * 0xFF).view("<u8")
+
 
+class Words:
+    """The longest stretches of an ``alphabet``, from byte ``starts`` to ``ends`` in the texts' joint ``content``.
 
-class Words(Characters):
-    """The longest stretches of characters from an ``alphabet``. Text i has words ``bounds[i]:bounds[i + 1]``."""
+    Text i begins at ``text_bounds[i]`` and has the words ``bounds[i]:bounds[i + 1]``.
+    """
 
-    def __init__(self, texts: pa.Array | list[str], alphabet: Callable[[], np.ndarray]):
-        super().__init__(texts)
-        self.starts, self.ends = runs(alphabet().take(self.points))
-        self.bounds = np.searchsorted(self.starts, self.text_bounds)
+    def __init__(self, texts: pa.Array, alphabet: Callable[[np.ndarray], np.ndarray]):
+        ended = pc.binary_join_element_wise(texts, pa.scalar("", texts.type), pa.scalar("\n", texts.type))
+        self.content, self.text_bounds = utf8_of(ended)
+        self.starts, self.ends = runs(alphabet(self.content))
+        self.bounds = self.starts.searchsorted(self.text_bounds)
 
     @cached_property
     def rows(self) -> np.ndarray:
         """The text that each word is in."""
         return row_numbers(self.bounds)
 
-    def hashes(self, first: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of no more than its ``first`` so many characters."""
-        ends = self.ends if first is None else np.minimum(self.ends, self.starts + first)
-        sums, before, shift = self._polynomial
-        hashes = scramble((sums.take(ends) - before) * shift + (ends - self.starts).view(np.uint64))
-        for word in np.flatnonzero(ends - self.starts > LONGEST_POLYNOMIAL):
-            hashes[word] = xxhash.xxh3_64_intdigest(self.points[self.starts[word] : ends[word]].tobytes())
-        return hashes
-
     @cached_property
-    def _polynomial(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        size = len(self.points)
-        powers, inverses = _usual_powers() if size < CACHED_POWERS else _powers(size + 1)
-        sums = np.zeros(size + 1, np.uint64)
-        np.multiply(self.points, powers[1 : size + 1], out=sums[1:])
-        np.cumsum(sums, out=sums)
-        return sums, sums.take(self.starts), inverses.take(self.starts)
-
-
-def _powers(count: int) -> np.ndarray:
-    factors = np.repeat(np.array([[GOLDEN], [pow(int(GOLDEN), -1, 1 << 64)]], np.uint64), count, axis=1)
-    factors[:, 0] = 1
-    return np.cumprod(factors, axis=1, out=factors)
-
+    def character_starts(self) -> np.ndarray:
+        """The first byte of every character."""
+        return np.flatnonzero(self.content & 0xC0 != 0x80)
+
+    def opening_ends(self, characters: int) -> np.ndarray:
+        """Where the first so many ``characters`` of each word end, or the word does."""
+        ends = self.starts
+        for _ in range(characters):
+            lead = self.content.take(ends)
+            ends = ends + (np.uint8(1) + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0))
+        return np.minimum(ends, self.ends)
+
+    def hashes(self, ends: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its part up to ``ends``."""
+        lengths = (self.ends if ends is None else ends) - self.starts
+        hashes = self._absorb(lengths.view(np.uint64) * GOLDEN, self.starts, lengths)
+        longer = np.flatnonzero(lengths > BLOCK_BYTES)
+        for done in range(BLOCK_BYTES, LONGEST_IN_BLOCKS, BLOCK_BYTES):
+            hashes[longer] = self._absorb(hashes[longer], self.starts[longer] + done, lengths[longer] - done)
+            longer = longer[lengths[longer] > done + BLOCK_BYTES]
+        for word in longer:
+            hashes[word] = xxhash.xxh3_64_intdigest(self.content[self.starts[word] :][: lengths[word]])
+        return hashes
 
-@cache
-def _usual_powers() -> np.ndarray:
-    return _powers(CACHED_POWERS)
+    def _absorb(self, so_far: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        block = leading_bytes(self.content, starts, lengths, BLOCK_BYTES)
+        return scramble(scramble(so_far + block[:, 0]) + block[:, 1])
