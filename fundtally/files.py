@@ -1,7 +1,7 @@
 """Listing and marking files on whichever file system the session is configured for."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -24,6 +24,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI that names its file system."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of one file at or below ``location`` that is neither hidden nor a marker."""
     file_system, path = _resolve(spark, location)
@@ -55,6 +61,24 @@ def rename(spark: SparkSession, location: str, name: str) -> None:
         raise OSError(f"Could not rename {location} to {name}.")
 
 
+def join_parts(spark: SparkSession, parts: Sequence[str], name: str) -> None:
+    """Make one file ``name`` of part files that this run has just written, without the line feeds between them.
+
+    The parts are streamed, so the file may be of any size. A single part is merely renamed.
+    """
+    if len(parts) == 1:
+        rename(spark, parts[0], name)
+        return
+    file_system, target = _resolve(spark, f"{parts[0].rpartition('/')[0]}/{name}")
+    path_of, copy = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.org.apache.commons.io.IOUtils.copyLarge
+    with closing(file_system.create(target, False)) as whole:
+        for part in parts:
+            path = path_of(part)
+            with closing(file_system.open(path)) as content:
+                copy(content, whole, 0, file_system.getFileStatus(path).getLen() - (part != parts[-1]))
+            file_system.delete(path, False)
+
+
 def remove(spark: SparkSession, scratch: str) -> None:
     """Remove a scratch folder that this run has made."""
     file_system, path = _resolve(spark, scratch)
@@ -69,5 +93,5 @@ def remove_on_exit(spark: SparkSession, scratch: str) -> None:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -12,7 +12,7 @@ from fundtally.operators.joins import lookup
 from fundtally.operators.propagation import bundled
 from fundtally.operators.reviews import PAIR, pair_scores
 from fundtally.plans.models.evaluation import METRICS, MODEL, fold, held_out_errors
-from fundtally.session import materialize
+from fundtally.session import materialize, supersede
 from fundtally.sinks.outputs import RESULT, Output, OutputFolder
 from fundtally.sources.tables import Source, read_table
 
@@ -47,12 +47,12 @@ def fit_ratings_and_biases(pairs: DataFrame, iterations: int) -> tuple[DataFrame
         return received.select("node", "degree", (F.col("total") / (F.col("degree") + extra_scores)).alias("value"))
 
     with bundled(to_assessors) as proposals, bundled(to_proposals) as assessors:
-        biases = assessors.degrees().withColumn("value", F.lit(0.0))
+        biases, stored = assessors.degrees().withColumn("value", F.lit(0.0)), None
         for left in reversed(range(iterations)):
             ratings = mean_over(assessors.send(biases, unexplained), 0)
             biases = mean_over(proposals.send(ratings, unexplained), FAIR_SCORES_ASSUMED)
             if left % ITERATIONS_PER_PLAN == 0:
-                biases = materialize(biases)
+                biases = stored = supersede(stored, biases) if stored else materialize(biases)
         ratings = materialize(mean_over(assessors.send(biases, unexplained), 0))
     return ratings.drop("degree").toDF("proposal_id", "rating"), biases.drop("degree").toDF("assessor_id", "bias")
 

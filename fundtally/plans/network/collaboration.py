@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.functions.people import contributor_ids, team
 from fundtally.operators.graphs import both_ways, connected_components, to_links
 from fundtally.operators.propagation import bundled
-from fundtally.session import materialize
+from fundtally.session import materialize, supersede
 from fundtally.sources.tables import Source, read_table
 
 DAMPING = 0.85
@@ -54,11 +54,10 @@ def page_rank(links: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Each linked person's ``partners`` and ``influence``, after ``iterations`` steps from a uniform start."""
     # Ranks are kept at a mean of 1, and divided by the number of people only at the end.
     with bundled(both_ways(materialize(links))) as network:
-        ranks = network.degrees().withColumn("rank", F.lit(1.0))
-        for done in range(iterations):
-            if done % ITERATIONS_PER_PLAN == 0:
-                ranks = materialize(ranks)
+        ranks = stored = materialize(network.degrees().withColumn("rank", F.lit(1.0)))
+        for left in reversed(range(iterations)):
             received = network.send(ranks, F.col("rank") / F.col("degree"))
             ranks = received.select("node", "degree", (1 - DAMPING + DAMPING * F.col("total")).alias("rank"))
-        ranks = materialize(ranks)
+            if left % ITERATIONS_PER_PLAN == 0:
+                ranks = stored = supersede(stored, ranks)
     return ranks.select("node", "degree", F.col("rank") / ranks.count()).toDF("person_id", "partners", "influence")
