@@ -58,7 +58,7 @@ def export_fund_sheets(spark: SparkSession, source: Source, output: Output = Non
     summary = summarize_funded(*_read_sheet_and_votes(spark, source))
     with OutputFolder(spark, output).new_version() as version:
         report = version.write(RESULT, summary.join(funds, "challenge"))
-        write_sheets(report, version.path(EXPORT), FUNDED_LABELS, per=["group_id"])
+        write_sheets(report, version.path(EXPORT), FUNDED_LABELS, per=funds.select("group_id"))
     return read_sheets(spark, version.path(EXPORT), per=["group_id"])
 
 

@@ -10,11 +10,12 @@ from fundtally.plans.reports.criteria import CRITERIA_LABELS, average_criteria
 from fundtally.schemas import TABLES
 from fundtally.session import cached
 from fundtally.sinks.outputs import EXPORT, QUARANTINE, RESULT, Output, OutputFolder, Version, process_once
-from fundtally.sinks.sheets import one_task_per_file, write_sheets
+from fundtally.sinks.sheets import name_files, one_task_per_file, write_sheets
 from fundtally.sources import uploads
 from fundtally.sources.tables import Source, read_table
 
 DELIVERY = ("delivery_id",)
+LIST_FILE = "list.csv"
 
 
 def criteria_score_from_files(
@@ -37,7 +38,7 @@ def _report_deliveries(version: Version, sheets: DataFrame) -> None:
     with cached(records_of("assessments")) as reviews, cached(records_of("withdrawals")) as notices:
         version.write(QUARANTINE, uploads.rejected(reviews).union(uploads.rejected(notices)))
         report = version.write(RESULT, average_criteria(uploads.accepted(reviews), uploads.accepted(notices), DELIVERY))
-    write_sheets(report, version.path(EXPORT), CRITERIA_LABELS, per=DELIVERY)
+    write_sheets(report, version.path(EXPORT), CRITERIA_LABELS, per=sheets.select(*DELIVERY))
 
 
 def assign_challenges_to_files(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
@@ -90,4 +91,5 @@ def _export_lists(titled: DataFrame, path: str) -> None:
     fields = F.when(uploads.is_header(), F.col("column_names")).otherwise(F.col("field_values"))
     lines = titled.select("file_id", "record_no", F.array_join(F.transform(fields, quote), ",").alias("line"))
     in_order = one_task_per_file(lines, "file_id").sortWithinPartitions("file_id", "record_no")
-    in_order.drop("record_no").write.partitionBy("file_id").text(path)
+    in_order.drop("record_no").write.partitionBy("file_id").text(path, compression="none")
+    name_files(titled.sparkSession, path, ["file_id"], LIST_FILE)

@@ -1,66 +1,82 @@
 """Exports for people: transposed spreadsheets, plain CSV tables and ``label: value`` lines."""
 
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 
 from fundtally import files
 from fundtally.functions.csv_text import quote, split_fields, split_records, unquote
-from fundtally.operators.windows import SlicedWindow, sum_before
 from fundtally.session import shuffle_partitions
 
-# Spreadsheet programs open 16,384 columns, and the first holds the row labels.
-CHALLENGES_PER_SHEET = 16_383
 SHEET_FILE = "report.csv"
 
 
 def write_sheets(
-    report: DataFrame,
-    path: str,
-    labels: Mapping[str, str],
-    order: str = "challenge",
-    per: Sequence[str] = (),
-    width: int = CHALLENGES_PER_SHEET,
+    report: DataFrame, path: str, labels: Mapping[str, str], order: str = "challenge", per: DataFrame | None = None
 ) -> None:
-    """Write a report as CSV with a line per metric and a column per challenge.
+    """Write a report of any width as one ``report.csv``, with a line per metric and a column per challenge.
 
-    ``labels`` maps the exported columns to their row labels, and ``order`` sorts the challenges.
-    The first header cell is empty and nulls are written as nothing. The file is
-    ``sheet=1/report.csv``, or with ``per`` columns a part file in a folder for each of their values.
-    A report of more than ``width`` challenges goes on in ``sheet=2`` and so on, each a complete CSV
-    file, so no task holds more than ``width`` of them.
+    ``labels`` maps the exported columns to their row labels, and ``order`` sorts the challenges. The
+    first header cell is empty and nulls are written as nothing. An empty report has just its labels.
+    ``per`` is a table of keys that the report has too; each gets a file in a folder named after it.
+
+    The cells are sorted into reading order across the cluster, each task writes its stretch of
+    them, and the stretches of a file are then joined end to end.
     """
-    cells = F.array(quote(F.col("challenge")), *_figures_as_text(report, list(labels)))
-    columns = F.sort_array(F.collect_list(F.struct(order, cells.alias("cells"))))["cells"]
-    sheets = _number_sheets(report, per, order, width).groupBy(*per, "sheet").agg(columns.alias("columns"))
-    lines = F.transform(
-        F.lit(["", *labels.values()]),
-        lambda label, line: F.concat_ws(",", quote(label), F.transform("columns", lambda column: column[line])),
-    )
-    texts = sheets.select(*per, "sheet", F.concat_ws("\n", lines))
-    (one_task_per_file(texts, *per, "sheet") if per else texts).write.partitionBy(*per, "sheet").text(path)
-    if not per:
-        for part_file in files.glob_descending(report.sparkSession, path, "sheet=*/part-*"):
-            files.rename(report.sparkSession, part_file, SHEET_FILE)
+    spark, keys = report.sparkSession, per.columns if per else []
+    texts = F.array(quote(F.col("challenge")), *_figures_as_text(report, list(labels)))
+    cells = report.select(*keys, F.struct(order).alias("place"), F.posexplode(texts).alias("line", "text"))
+    cells = cells.withColumn("text", F.concat(F.lit(","), "text"))
+    cells = cells.unionByName(_line_starts(report, per, list(labels.values())), allowMissingColumns=True)
+
+    tasks = shuffle_partitions(spark)
+    sliced = cells.repartitionByRange(tasks, *keys, "line", "place").withColumn("task", F.spark_partition_id())
+    stretches = sliced.repartitionById(tasks, "task").groupBy("task", *keys)
+    stretches = stretches.agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY line, place)").alias("text"))
+    stretches.drop("task").write.partitionBy(*keys).text(path, compression="none")
+    name_files(spark, path, keys, SHEET_FILE)
+
+
+def _line_starts(report: DataFrame, per: DataFrame | None, labels: list[str]) -> DataFrame:
+    """What precedes the figures in each line of each file: the end of the line before, and the label."""
+    keys = per.columns if per else []
+    columns = report.select(*keys, F.lit(1).alias("challenges"))
+    widths = (columns.unionByName(per, allowMissingColumns=True) if per else columns).groupBy(*keys)
+    # An empty cell that is alone in its line has to be quoted, or readers would skip the line.
+    corner = F.when(F.count("challenges") == 0, '""').otherwise("")
+    starts = F.array(corner, *(F.concat(F.lit("\n"), quote(F.lit(label))) for label in labels))
+    return widths.agg(starts.alias("starts")).select(*keys, F.posexplode("starts").alias("line", "text"))
+
 
+def name_files(spark: SparkSession, path: str, keys: Sequence[str], name: str) -> None:
+    """Turn the text that was just written to ``path``, in folders by ``keys``, into one file ``name`` per folder."""
+    parts = sorted(files.glob_descending(spark, path, "*/" * len(keys) + "part-*"), key=_folder_and_task)
+    for _, in_folder in groupby(parts, key=lambda part: _folder_and_task(part)[0]):
+        files.join_parts(spark, list(in_folder), name)
 
-def read_sheets(
-    spark: SparkSession, path: str, per: Sequence[str] = (), width: int = CHALLENGES_PER_SHEET
-) -> DataFrame:
+
+def _folder_and_task(part: str) -> tuple[str, int]:
+    folder, _, name = part.rpartition("/")
+    return folder, int(name.split("-")[1])
+
+
+def read_sheets(spark: SparkSession, path: str, per: Sequence[str] = ()) -> DataFrame:
     """Read what :func:`write_sheets` wrote as one row per cell, with lines and columns counted from 1."""
     text = spark.read.text(files.escape_glob(path), wholetext=True, recursiveFileLookup=True)
-    sheets = text.select(*map(_folder_key, [*per, "sheet"]), split_records(F.col("value")).alias("records"))
+    sheets = text.select(*map(_folder_key, per), split_records(F.col("value")).alias("records"))
     grids = sheets.withColumn("grid", F.transform("records", split_fields))
     columns = F.transform(F.col("grid")[0], lambda _, place: F.transform("grid", lambda line: line[place]))
     by_column = grids.withColumn("labels", F.transform("grid", lambda line: unquote(line[0]))).select(
-        *per, "sheet", "labels", F.posexplode(columns).alias("place", "cells")
+        *per, "labels", F.posexplode(columns).alias("column_no", "cells")
     )
     by_cell = by_column.select("*", F.posexplode("cells").alias("line_no", "cell"))
-    return by_cell.where((F.col("place") > 0) & (F.col("line_no") > 0)).select(
+    return by_cell.where((F.col("column_no") > 0) & (F.col("line_no") > 0)).select(
         *per,
         "line_no",
-        ((F.col("sheet") - 1) * width + F.col("place")).cast("int").alias("column_no"),
+        "column_no",
         F.get("labels", "line_no").alias("metric"),
         unquote(F.col("cells")[0]).alias("challenge"),
         F.nullif("cell", F.lit("")).cast("double").alias("figure"),
@@ -68,8 +84,14 @@ def read_sheets(
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` as CSV part files with a header, keeping spaces and doubling quotes."""
-    rows.write.csv(
+    """Write ``rows`` as CSV part files with a header, keeping spaces and doubling quotes. Nested values become JSON."""
+    nested = (ArrayType, MapType, StructType, VariantType)
+    numbered = rows.toDF(*(f"column_{place}" for place in range(len(rows.columns))))
+    flat = (
+        (F.to_json(column) if isinstance(field.dataType, nested) else F.col(column)).alias(field.name)
+        for column, field in zip(numbered.columns, rows.schema)
+    )
+    numbered.select(*flat).write.csv(
         path, header=True, escape='"', emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 
@@ -92,13 +114,5 @@ def _figures_as_text(report: DataFrame, metrics: list[str]) -> list[Column]:
     return [F.coalesce(text, F.lit("")) for text in texts]
 
 
-def _number_sheets(report: DataFrame, per: Sequence[str], order: str, width: int) -> DataFrame:
-    if report.count() <= width:
-        return report.withColumn("sheet", F.lit(1))
-    window = SlicedWindow(per, [order])
-    numbered = window.add(window.slice(report), columns_before=sum_before(F.lit(1)))
-    return numbered.withColumn("sheet", F.floor(F.col("columns_before") / width) + 1)
-
-
 def _folder_key(name: str) -> Column:
     return F.regexp_extract("_metadata.file_path", rf".*/{name}=([^/]*)/", 1).try_cast("bigint").alias(name)

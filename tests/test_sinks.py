@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundtally.errors import JobError
-from fundtally.session import CHECKPOINT_SETTING, materialize, shared_folder
+from fundtally.session import CHECKPOINT_SETTING, materialize, release, shared_folder, supersede
 from fundtally.sinks import upserts
 from fundtally.sinks.outputs import RESULT, OutputFolder, publish_table
 from fundtally.sinks.sheets import read_sheets, write_sheets
@@ -42,6 +42,16 @@ def test_scratch_tables_and_default_outputs_lie_in_the_configured_shared_folder(
         assert all(shared in path for path in rows.inputFiles())
 
 
+def test_a_superseded_scratch_table_is_removed_and_no_other_can_be(spark):
+    first = materialize(spark.range(3))
+    folder = Path(first.inputFiles()[0].removeprefix("file:")).parent
+    assert folder.exists()
+    assert_rows(supersede(first, first.where("id > 1")), [(2,)])
+    assert not folder.exists()
+    with pytest.raises(KeyError):
+        release(publish_table(spark.range(3), None))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
@@ -77,18 +87,33 @@ def test_amounts_add_up_across_versions(spark, tmp_path):
     assert_rows(keyed.read(), [("a", 0, 0), (None, 8, 16), ("b", 3, 6)])
 
 
-@pytest.mark.parametrize("width", [100, 4])
-def test_sheets_keep_awkward_titles_and_go_on_when_full(spark, tmp_path, width):
+def sheets_below(path: Path) -> dict[str, list[list[str]]]:
+    return {str(file.relative_to(path)): parse_csv(file.read_bytes().decode()) for file in path.rglob("[!._]*.*")}
+
+
+def test_sheets_keep_awkward_titles(spark, tmp_path):
     columns = [(fund, title, None if n == 2 else n / 4) for fund in (-1, 7) for n, title in enumerate(AWKWARD_TITLES)]
     report = spark.createDataFrame(columns, "fund bigint, challenge string, figure double")
     path = tmp_path / "sheets"
     with settings(spark, AS_IF_LARGE):
-        write_sheets(report, str(path), {"figure": "Figure, net"}, per=["fund"], width=width)
+        write_sheets(report, str(path), {"figure": "Figure, net"}, per=report.select("fund"))
 
     in_order = sorted(AWKWARD_TITLES)
-    sheets = [parse_csv(part.read_bytes().decode()) for part in sorted(path.glob("fund=7/sheet=*/part-*"))]
-    assert [header for header, _ in sheets] == [["", *in_order[n : n + width]] for n in range(0, len(in_order), width)]
+    assert sheets_below(path)["fund=7/report.csv"][0] == ["", *in_order]
     assert_rows(
-        read_sheets(spark, str(path), per=["fund"], width=width),
+        read_sheets(spark, str(path), per=["fund"]),
         [(fund, 1, in_order.index(title) + 1, "Figure, net", title, figure) for fund, title, figure in columns],
     )
+
+
+@pytest.mark.parametrize("width", [0, 1, 20_000])
+def test_a_report_of_any_width_is_exactly_one_complete_file(spark, tmp_path, width):
+    report = spark.range(width).selectExpr("5 AS fund", "format_string('%05d', id) AS challenge", "id AS a", "-id AS b")
+    labels, numbers = {"a": "Up", "b": "Down"}, range(width)
+    sheet = [["", *(f"{n:05}" for n in numbers)], ["Up", *map(str, numbers)], ["Down", *(str(-n) for n in numbers)]]
+
+    write_sheets(report, str(tmp_path / "whole"), labels)
+    assert sheets_below(tmp_path / "whole") == {"report.csv": sheet}
+    write_sheets(report, str(tmp_path / "each"), labels, per=spark.range(4, 6).toDF("fund"))
+    only_labels = [[""], ["Up"], ["Down"]]
+    assert sheets_below(tmp_path / "each") == {"fund=4/report.csv": only_labels, "fund=5/report.csv": sheet}

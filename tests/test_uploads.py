@@ -219,6 +219,8 @@ def test_criteria_report_per_delivery(spark, source, files, tmp_path):
     assert_rows(report.select("delivery_id", "challenge", "avg_overall"), by_proposal, tolerance=0.01)
     (sheet,) = exported_text(tmp_path, "delivery_id=-1")
     assert parse_csv(sheet)[:2] == [["", "A\r\n", "B"], ["AVG Overall Score", "4.0", ""]]
+    deliveries = {file["delivery_id"] for file in files if file["kind"] in ("assessments", "withdrawals")}
+    assert [path.name for path in tmp_path.glob("v*/export/*/[!.]*")] == ["report.csv"] * len(deliveries)
 
 
 def test_a_restart_skips_finished_deliveries(spark, source, tmp_path):
