@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fundtally.operators.joins import last_per_key, lookup
+from fundtally.operators.buckets import BUCKET, bucket_of, in_buckets, narrow_to
+from fundtally.operators.joins import last_per_key
+from fundtally.session import cached
 from fundtally.sinks.outputs import OutputFolder, Version
 
 CHANGES_BETWEEN_COPIES = 15
@@ -18,56 +20,68 @@ class KeyedTable:
 
     An upsert writes only its own rows, as ``<name>_changes``, and now and then a new full copy, so
     that a reader has few parts to combine. Of several rows for one key, the greatest by
-    ``newest_by`` wins, and after that the one written last.
+    ``newest_by`` wins, and after that the one written last. Rows are stored in buckets by the keys
+    that they are ``found_by``, by default all, so that a batch reads only those it touches.
     """
 
     def __init__(
-        self, folder: OutputFolder, name: str, schema: str, keys: Sequence[str], newest_by: Sequence[str] = ()
+        self,
+        folder: OutputFolder,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        newest_by: Sequence[str] = (),
+        found_by: Sequence[str] = (),
     ):
         self.folder = folder
         self.name = name
         self.schema = StructType.fromDDL(schema)
         self.keys = keys
         self.newest_by = newest_by
+        self.found_by = found_by or keys
+        self._stored_schema = StructType(list(self.schema)).add(BUCKET, "integer")
 
     def read(self) -> DataFrame:
         """The table as of the last finished version; empty before the first upsert."""
-        return self._combine(self._parts())
+        parts = self._parts()
+        return self._combine(self._stack(parts), len(parts))
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose key occurs in ``wanted``. The others are dropped before the parts are combined."""
-        keys = wanted.select(*self.keys)
-        return self._combine([lookup(part, keys, self.keys, "left_semi", match_nulls=True) for part in self._parts()])
+        """The rows that are found by a row of ``wanted``. The others are dropped before anything is shuffled."""
+        parts = self._parts()
+        return self._combine(narrow_to(self._stack(parts), wanted, self.found_by), len(parts)) if parts else self.read()
 
     def upsert(self, version: Version, rows: DataFrame) -> None:
         """Insert or replace ``rows``, which must hold each key once, as part of ``version``."""
-        rows = rows.select(*self.schema.names)
-        parts = self._parts()
-        if 0 < len(parts) <= CHANGES_BETWEEN_COPIES:
-            version.write(f"{self.name}_changes", rows)
+        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        rows, parts = rows.withColumn(BUCKET, bucket_of(self.found_by)), self._parts()
+        if len(parts) > CHANGES_BETWEEN_COPIES:
+            whole = self._combine(self._stack([*parts, rows]), len(parts) + 1)
+            version.write(self.name, in_buckets(whole, self.found_by, self.keys))
         else:
-            version.write(self.name, self._combine([*parts, rows]))
+            version.write(f"{self.name}_changes" if parts else self.name, rows.sortWithinPartitions(BUCKET))
 
     def add(self, version: Version, changes: DataFrame, **derived: Column) -> None:
         """Add the amounts in ``changes`` to those stored under their keys, and recompute the ``derived`` columns."""
         sums = [F.sum(column).alias(column) for column in changes.columns if column not in self.keys]
-        stored = self.read().select(*changes.columns, F.lit(False).alias("_touched"))
-        stacked = changes.withColumn("_touched", F.lit(True)).unionByName(stored)
-        totals = stacked.groupBy(*self.keys).agg(*sums, F.bool_or("_touched").alias("_touched"))
-        self.upsert(version, totals.where("_touched").withColumns(derived))
+        with cached(changes.groupBy(*self.keys).agg(*sums)) as amounts:
+            stored = self.read_keys(amounts).select(*amounts.columns)
+            self.upsert(version, amounts.union(stored).groupBy(*self.keys).agg(*sums).withColumns(derived))
 
     def _parts(self) -> list[DataFrame]:
         parts = []
         for version in self.folder.versions():
             if version.has(self.name):
-                return [version.read(self.name, self.schema), *parts]
+                return [version.read(self.name, self._stored_schema), *parts]
             if version.has(f"{self.name}_changes"):
-                parts.insert(0, version.read(f"{self.name}_changes", self.schema))
+                parts.insert(0, version.read(f"{self.name}_changes", self._stored_schema))
         return parts
 
-    def _combine(self, parts: list[DataFrame]) -> DataFrame:
-        if len(parts) <= 1:
-            return parts[0] if parts else self.folder.spark.createDataFrame([], self.schema).limit(0)
-        stacked = reduce(DataFrame.union, (part.withColumn("_part", F.lit(age)) for age, part in enumerate(parts)))
+    def _stack(self, parts: list[DataFrame]) -> DataFrame:
+        parts = parts or [self.folder.spark.createDataFrame([], self._stored_schema).limit(0)]
+        return reduce(DataFrame.union, (part.withColumn("_part", F.lit(age)) for age, part in enumerate(parts)))
+
+    def _combine(self, stacked: DataFrame, parts: int) -> DataFrame:
         values = [column for column in self.schema.names if column not in self.keys]
-        return last_per_key(stacked, self.keys, [*self.newest_by, "_part"], values).select(*self.schema.names)
+        latest = last_per_key(stacked, self.keys, [*self.newest_by, "_part"], values) if parts > 1 else stacked
+        return latest.select(*self.schema.names)

@@ -2,5 +2,6 @@
 
 Each takes a ``pace``. By default it works off the files that are there, stops and returns its
 result table; started again with the same output folder, it goes on with the files that are new.
-Results do not depend on where batches begin or on the order of arrival.
+Results do not depend on where batches begin or on the order of arrival. Stored figures and fixed
+tables lie in buckets, of which a batch reads those that its own keys fall into.
 """

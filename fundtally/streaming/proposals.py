@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.ratings import rating
+from fundtally.operators.buckets import in_buckets, narrow_to
 from fundtally.operators.challenges import MATCHED, PLACEMENT, place, placed_title
 from fundtally.operators.votes import with_vote_tallies
 from fundtally.plans.reports.assignment import read_placements
@@ -13,6 +14,7 @@ from fundtally.sinks.upserts import KeyedTable
 from fundtally.sources.tables import Source, read_table
 from fundtally.streaming.batches import CATCH_UP, Pace, read_stream, run_batches
 
+PROPOSAL = ("proposal_id",)
 ASSIGNED_SCHEMA = "row_no bigint, proposal_id bigint, kind string, challenge string, outcome string"
 FUNDED_SCHEMA = (
     "challenge string, voted bigint, approved bigint, funded bigint, funded_mean double,"
@@ -25,10 +27,10 @@ def stream_assign_challenges(
 ) -> DataFrame:
     """Append arriving list rows with their challenge, and those that get none also to ``misses``."""
     entities = read_stream(spark, source, "entities", pace, "row_no", "kind")
-    known = materialize(read_placements(spark, source))
+    known = materialize(in_buckets(read_placements(spark, source), PROPOSAL))
 
     def apply_batch(version: Version, batch: DataFrame) -> None:
-        titled = place(batch, known).select(
+        titled = place(batch, narrow_to(known, batch, PROPOSAL)).select(
             "row_no", "proposal_id", "kind", placed_title().alias("challenge"), f"{PLACEMENT}.outcome"
         )
         version.write("misses", version.write(RESULT, titled).where(F.col("outcome") != MATCHED))
@@ -43,26 +45,34 @@ def stream_funded_by_challenge(
 ) -> DataFrame:
     """Maintain a live tally of the vote per challenge, with the mean rating of the winners so far."""
     votes = read_stream(spark, source, "voting_results", pace).drop("proposal_id", "challenge")
-    proposals = read_table(spark, source, "proposals")
+    sheet = materialize(in_buckets(condense_sheet(read_table(spark, source, "proposals")), PROPOSAL, ["challenge"]))
     table = KeyedTable(OutputFolder(spark, output), RESULT, FUNDED_SCHEMA, ["challenge"])
 
     def apply_batch(version: Version, batch: DataFrame) -> None:
         funded_mean = F.try_divide("funded_rating_sum", "funded_rated")
-        table.add(version, tally_by_challenge(proposals, batch), funded_mean=funded_mean)
+        voted_on = narrow_to(sheet, batch.withColumnRenamed("internal_id", "proposal_id"), PROPOSAL)
+        table.add(version, tally_by_challenge(voted_on, batch), funded_mean=funded_mean)
 
     run_batches(votes, table.folder, apply_batch, pace)
     return table.read().drop("funded_rated", "funded_rating_sum")
 
 
-def tally_by_challenge(proposals: DataFrame, votes: DataFrame) -> DataFrame:
-    """Sums per challenge, the null one included, that can be added up across batches of votes."""
+def condense_sheet(proposals: DataFrame) -> DataFrame:
+    """One row per id and challenge: its ``lines``, how many are ``rated``, and their ``rating_sum``."""
     value = rating("rating")
+    return proposals.groupBy("proposal_id", "challenge").agg(
+        F.count("*").alias("lines"), F.count(value).alias("rated"), F.sum(value).alias("rating_sum")
+    )
+
+
+def tally_by_challenge(sheet: DataFrame, votes: DataFrame) -> DataFrame:
+    """Sums per challenge of a condensed ``sheet``, the null one included, that add up across batches of votes."""
     return (
-        with_vote_tallies(proposals, votes)
+        with_vote_tallies(sheet, votes)
         .groupBy("challenge")
         .agg(
-            *(F.sum(tally).alias(tally) for tally in ("voted", "approved", "funded")),
-            F.sum(F.when(value.isNotNull(), F.col("funded"))).alias("funded_rated"),
-            F.sum(value * F.col("funded")).alias("funded_rating_sum"),
+            *(F.sum(F.col("lines") * F.col(tally)).alias(tally) for tally in ("voted", "approved", "funded")),
+            F.sum(F.col("rated") * F.col("funded")).alias("funded_rated"),
+            F.sum(F.col("rating_sum") * F.col("funded")).alias("funded_rating_sum"),
         )
     )

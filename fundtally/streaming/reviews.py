@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.digests import digest
 from fundtally.functions.ratings import CRITERIA, rating, review_score
+from fundtally.operators.buckets import in_buckets, narrow_to
 from fundtally.operators.reviews import PAIR
 from fundtally.operators.withdrawals import drop_withdrawn
+from fundtally.session import ROCKSDB_STATE, materialize, overridden
 from fundtally.sinks.outputs import QUARANTINE, RESULT, Output, OutputFolder, Version
 from fundtally.sinks.upserts import KeyedTable
 from fundtally.sources.tables import Source, read_table
@@ -36,11 +38,13 @@ def stream_criteria_score(
 ) -> DataFrame:
     """Maintain a live view of review counts and unrounded averages per challenge, for fixed withdrawals."""
     reviews = read_stream(spark, source, "assessments", pace).select("proposal_id", "challenge", *CRITERIA)
-    withdrawals = read_table(spark, source, "withdrawals")
+    withdrawn = read_table(spark, source, "withdrawals").select("proposal_id").distinct()
+    withdrawn = materialize(in_buckets(withdrawn, ["proposal_id"]))
     table = KeyedTable(OutputFolder(spark, output), RESULT, AVERAGES_SCHEMA, ["challenge"])
     averages = {f"avg_{name}": F.try_divide(f"{name}_sum", f"{name}_count") for name in AVERAGED}
 
     def apply_batch(version: Version, batch: DataFrame) -> None:
+        withdrawals = narrow_to(withdrawn, batch, ["proposal_id"])
         changes = drop_withdrawn(sum_per_proposal(batch), withdrawals).drop("proposal_id")
         table.add(version, changes, valid_reviews=F.col("impact_count"), **averages)
 
@@ -73,7 +77,9 @@ def stream_daily_reviews(
         counts = {"reviews": F.lit(1), "late_reviews": F.col("late").cast("int")}
         table.add(version, new_reviews.withColumns(counts).drop("late"))
 
-    run_batches(first_sightings(reviews), table.folder, apply_batch, pace, "update")
+    # The state grows with every review, so it is kept off the heap whatever the session prefers.
+    with overridden(spark, ROCKSDB_STATE):
+        run_batches(first_sightings(reviews), table.folder, apply_batch, pace, "update")
     return table.read()
 
 

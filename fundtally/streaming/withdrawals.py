@@ -16,7 +16,6 @@ FIGURES_SCHEMA = (
     "challenge string, standing_reviews bigint, withdrawn_reviews bigint, mean_score double,"
     " scored bigint, score_sum double"
 )
-COUNTED = "counted_reviews"
 COUNTED_SCHEMA = "proposal_id bigint, challenge string, reviews bigint, scored bigint, score_sum double"
 NOTICES_SCHEMA = "proposal_id bigint, is_notice boolean"
 
@@ -37,12 +36,15 @@ def stream_withdrawal_corrections(
 
 
 class ReviewLedger:
-    """The published figures, and what it takes to correct them: each batch's sums, and the notices seen."""
+    """The published figures, and what it takes to correct them: each proposal's sums, and the notices seen."""
 
     def __init__(self, folder: OutputFolder):
         self.folder = folder
         self.figures = KeyedTable(folder, RESULT, FIGURES_SCHEMA, ["challenge"])
         self.notices = KeyedTable(folder, "notices", NOTICES_SCHEMA, ["proposal_id"])
+        self.counted = KeyedTable(
+            folder, "counted_reviews", COUNTED_SCHEMA, ["proposal_id", "challenge"], found_by=["proposal_id"]
+        )
 
     def apply_batch(self, version: Version, events: DataFrame) -> None:
         """Book a batch's reviews, and reverse the earlier bookings of proposals it withdraws for the first time."""
@@ -50,19 +52,16 @@ class ReviewLedger:
             self._book(version, totals)
 
     def _book(self, version: Version, totals: DataFrame) -> None:
-        known_notices = self.notices.read()
+        known_notices = self.notices.read_keys(totals)
         new_notices = drop_withdrawn(totals.where("is_notice").select("proposal_id", "is_notice"), known_notices)
         arrived = flag_withdrawn(totals.where(~F.col("is_notice")), known_notices.unionByName(new_notices))
+        taken_back = keep_withdrawn(self.counted.read_keys(new_notices), new_notices)
 
         withdrawn = F.col("withdrawn").cast("int")
-        changes = _bookings(arrived, 1 - withdrawn, withdrawn)
-        # Earlier batches are only read again when there is something to take back from them.
-        if self.folder.latest() and not new_notices.isEmpty():
-            taken_back = keep_withdrawn(self.folder.read_appended(COUNTED, COUNTED_SCHEMA), new_notices)
-            changes = changes.unionByName(_bookings(taken_back, F.lit(-1), F.lit(1)))
+        changes = _bookings(arrived, 1 - withdrawn, withdrawn).unionByName(_bookings(taken_back, F.lit(-1), F.lit(1)))
         self.figures.add(version, changes, mean_score=F.try_divide("score_sum", "scored"))
         self.notices.upsert(version, new_notices)
-        version.write(COUNTED, arrived.where(~F.col("withdrawn")).drop("is_notice", "withdrawn"))
+        self.counted.add(version, arrived.where(~F.col("withdrawn")).drop("is_notice", "withdrawn"))
 
 
 def _bookings(totals: DataFrame, standing: Column, withdrawn: Column) -> DataFrame:
