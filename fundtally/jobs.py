@@ -61,6 +61,7 @@ from fundtally.plans.service.ideas import (
     idea_stage_changes,
     replace_campaign_ideas,
 )
+from fundtally.plans.service.refresh import refresh_tables_from_service
 from fundtally.plans.sketches.distributions import approx_ask_quantiles, approx_top_fraction_mean
 from fundtally.plans.sketches.people import approx_busiest_assessors, approx_participants
 from fundtally.plans.uploads.deliveries import assign_challenges_to_files, criteria_score_from_files
@@ -109,6 +110,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         idea_stage_changes,
         merge_group_documents,
         health_check_from_service,
+        refresh_tables_from_service,
     ),
     "Uploads": (
         load_assessment_files,

@@ -2,14 +2,15 @@
 
 Each job asks the ``service`` it is given, or replays the request log if it is given none. Answers
 are saved wave by wave in the subfolder ``<endpoint>_responses``, so a restart with the same output
-folder asks only for what is still missing or has failed. Each wave lists its ``failed_requests``,
-and ``strict`` stops after saving the first that has any.
-"""
+folder asks only for what is still missing or has failed. Each wave lists its ``failed_requests``.
+``strict`` makes no further request after the first that fails, saves what it has, and stops.
 
-from functools import reduce
+The output folder can be given to other jobs as their ``api_responses``.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundtally.errors import stop_if_any
 from fundtally.functions.stages import ASSESS_QA, GOVERNANCE
@@ -20,13 +21,13 @@ from fundtally.plans.reports import baseline
 from fundtally.plans.reports.health import HEALTH_INPUTS, health_check
 from fundtally.plans.reports.stages import export_fund_totals, total_fund_stages
 from fundtally.session import materialize
-from fundtally.sinks.outputs import RESULT, Output, OutputFolder
+from fundtally.sinks.outputs import RESULT, Output, OutputFolder, read_versions
 from fundtally.sources import documents
 from fundtally.sources.documents import CAMPAIGN, GROUP, IDEAS, PAGE_SIZE, Endpoint
+from fundtally.sources.request_log import RESPONSES, RESPONSES_SCHEMA, responses_folder, saved_answers
 from fundtally.sources.service import OK, RecordedService, Service
 from fundtally.sources.tables import Source, read_table
 
-RESPONSES = "responses"
 FAILED_REQUESTS = "failed_requests"
 COMPLETE = "complete"
 
@@ -37,7 +38,7 @@ def fetch_campaigns(
     """Fetch and save the document of every campaign on the challenge map."""
     wanted = mapped_campaigns(read_table(spark, source, "challenge_map"))
     responses = download(service or _recorded(spark, source), CAMPAIGN, wanted, OutputFolder(spark, output), strict)
-    return responses.drop("size")
+    return responses.select("campaign_id", "outcome", "attempts", "response_id", "status", _good_body())
 
 
 def fetch_campaign_ideas(
@@ -77,7 +78,7 @@ def fetch_fund_stats(
         wanted = service.known_keys(GROUP)
     folder = OutputFolder(spark, output)
     responses = download(service or _recorded(spark, source), GROUP, wanted, folder, strict)
-    groups = documents.decode_groups(responses.select("group_id", "outcome", "body"))
+    groups = documents.decode_groups(responses.select("group_id", "outcome", _good_body()))
     with folder.new_version() as version:
         report = version.write(RESULT, total_fund_stages(groups))
         export_fund_totals(version, report, headings=group_id is None)
@@ -122,7 +123,7 @@ def innovation_baseline_from_service(
     fetched = download(service, CAMPAIGN, wanted, folder, strict)
     pages = download(service, IDEAS, wanted, folder, strict)
 
-    listed = documents.decode_ideas(documents.split_pages(pages.select(*IDEAS.keys, "body")))
+    listed = documents.decode_ideas(documents.split_pages(pages.select(*IDEAS.keys, _good_body())))
     outcomes = fetched.select("campaign_id", F.col("outcome").alias("document_outcome")).join(
         summarize_crawls(pages).select("campaign_id", F.col("outcome").alias("crawl_outcome")), "campaign_id"
     )
@@ -137,22 +138,36 @@ def download(service: Service, endpoint: Endpoint, wanted: DataFrame, output: Ou
     """Fetch what ``output`` still lacks of the ``wanted`` campaigns or funds.
 
     Returns one row per request, read from the saved copy: the good answers of all runs, and the
-    failures of this one.
+    failures of this one. Answers without a ``response_id`` get one above all in ``output`` so far.
     """
-    folder = output.subfolder(f"{endpoint.name}_{RESPONSES}")
+    spark, folder = output.spark, responses_folder(output, endpoint)
     requests = wanted.withColumn("page", F.lit(0)) if endpoint.paged else wanted
-    responses = []
-    if folder.latest():
-        good = folder.read_appended(RESPONSES).where(F.col("outcome") == OK)
-        responses.append(lookup(good, wanted, endpoint.keys[0], "left_semi"))
+    good = folder.read_appended(RESPONSES, RESPONSES_SCHEMA).where(F.col("outcome") == OK)
+    resumed = folder.latest() is not None
+    if resumed:
         requests = _resume(requests, good) if endpoint.paged else requests.join(good, endpoint.keys[0], "left_anti")
-    for wave in service.respond(endpoint, requests):
+    waves, next_id, logged = [], 0, saved_answers(spark, output.path)
+    for wave in service.respond(endpoint, requests, strict):
+        if logged:
+            next_id = max(next_id, logged.agg(F.zeroifnull(F.max("response_id") + 1)).first()[0])
         with folder.new_version() as version:
-            responses.append(version.write(RESPONSES, wave))
-            failures = version.write(FAILED_REQUESTS, failed_requests(responses[-1], endpoint))
+            logged = version.write(RESPONSES, _for_the_log(wave, endpoint, next_id))
+            failures = version.write(FAILED_REQUESTS, failed_requests(logged, endpoint))
+        waves.append(version)
         if strict:
             stop_if_any(failures, "failed requests")
-    return reduce(DataFrame.unionByName, responses)
+    fetched = read_versions(spark, waves, RESPONSES, RESPONSES_SCHEMA)
+    return fetched.unionByName(lookup(good, wanted, endpoint.keys[0], "left_semi")) if resumed else fetched
+
+
+def _for_the_log(wave: DataFrame, endpoint: Endpoint, next_id: int) -> DataFrame:
+    new_id = F.when(F.col("status").isNotNull(), F.monotonically_increasing_id() + next_id)
+    named = wave.withColumns({"endpoint": F.lit(endpoint.name), "response_id": F.coalesce("response_id", new_id)})
+    return named.to(StructType.fromDDL(RESPONSES_SCHEMA))
+
+
+def _good_body() -> Column:
+    return F.when(F.col("outcome") == OK, F.col("body")).alias("body")
 
 
 def mapped_campaigns(challenge_map: DataFrame) -> DataFrame:

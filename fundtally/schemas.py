@@ -103,6 +103,16 @@ TABLES = {
             "body": "string",
         },
     ),
+    "peer_reviews": Table(
+        required={
+            "proposal_id": "bigint",
+            "assessor_id": "bigint",
+            "impact": "double",
+            "feasibility": "double",
+            "auditability": "double",
+        },
+        optional={"submitted_at": "timestamp"},
+    ),
     "upload_files": Table(
         required={
             "file_id": "bigint",
@@ -113,6 +123,9 @@ TABLES = {
         },
     ),
 }
+# The log of one pass over the whole service.
+TABLES["crawl_responses"] = TABLES["api_responses"]
 
+REQUEST_LOGS = ("api_responses", "crawl_responses")
 SHEET_TABLES = ("assessments", "proposals", "withdrawals", "voting_results", "entities")
 LOOKUP_TABLES = ("challenge_map", "proposal_catalog")

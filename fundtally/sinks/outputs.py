@@ -6,7 +6,7 @@ new one and never a mix. Nothing is overwritten or deleted, which also suits obj
 """
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -64,7 +64,7 @@ class Version:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The Parquet table ``name``. Passing its ``schema`` saves a look at the files."""
-        return _read_parquet(self.spark, [self.path(name)], schema)
+        return read_versions(self.spark, [self], name, schema)
 
 
 class OutputFolder:
@@ -88,7 +88,7 @@ class OutputFolder:
 
     def read_appended(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """The table ``name`` to which each version so far has added rows. Without a version it needs a ``schema``."""
-        return _read_parquet(self.spark, [version.path(name) for version in self.versions()], schema)
+        return read_versions(self.spark, self.versions(), name, schema)
 
     @contextmanager
     def new_version(self) -> Iterator[Version]:
@@ -124,6 +124,9 @@ def process_once(
             version.write("processed", batch.select(key).distinct())
 
 
-def _read_parquet(spark: SparkSession, paths: list[str], schema: StructType | str | None) -> DataFrame:
+def read_versions(
+    spark: SparkSession, versions: Iterable[Version], name: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """The rows of the table ``name`` in all these ``versions``, in one scan."""
     reader = spark.read.schema(schema) if schema else spark.read
-    return reader.parquet(*map(files.escape_glob, paths))
+    return reader.parquet(*(files.escape_glob(version.path(name)) for version in versions))

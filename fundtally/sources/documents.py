@@ -50,6 +50,7 @@ class Endpoint:
 CAMPAIGN = Endpoint("campaign", ("campaign_id",), "/v1/campaign/%d")
 IDEAS = Endpoint("ideas", ("campaign_id", "page"), f"/v1/campaigns/%d/ideas/%d/{PAGE_SIZE}", least_elements=0)
 GROUP = Endpoint("group", ("group_id",), "/v1/campaigns/groups/%d", least_elements=1)
+ENDPOINTS = (CAMPAIGN, IDEAS, GROUP)
 
 
 def decode_campaigns(documents: DataFrame) -> DataFrame:

@@ -1,14 +1,43 @@
 """The log of attempts at service requests (``api_responses``) as a source of documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.operators.joins import last_per_key
-from fundtally.sources.documents import HTTP_OK, IDEAS, Endpoint, split_pages
+from fundtally.schemas import TABLES
+from fundtally.sinks.outputs import OutputFolder, read_versions
+from fundtally.sources.documents import ENDPOINTS, HTTP_OK, IDEAS, Endpoint, split_pages
+from fundtally.sources.service import OK
 
 # The order in which responses supersede each other.
 RECENCY = ("fetched_at", "response_id")
 
+# The table in which a download saves each wave: the columns of the log, and what became of the request.
+RESPONSES = "responses"
+RESPONSES_SCHEMA = f"{TABLES['api_responses'].schema}, outcome string, attempts int, size int"
+
+
+def responses_folder(output: OutputFolder, endpoint: Endpoint) -> OutputFolder:
+    """Where a download into ``output`` keeps its waves of requests to ``endpoint``."""
+    return output.subfolder(f"{endpoint.name}_{RESPONSES}")
+
+
+def saved_answers(spark: SparkSession, output: str) -> DataFrame | None:
+    """All answers that downloads have saved in the folder ``output``, as a request log; None if there were none."""
+    folders = [responses_folder(OutputFolder(spark, output), endpoint) for endpoint in ENDPOINTS]
+    waves = [wave for folder in folders for wave in folder.versions()]
+    if not waves:
+        return None
+    answers = read_versions(spark, waves, RESPONSES, RESPONSES_SCHEMA)
+    # A replayed log gives a restart the same bad answers again. Good ones are never asked for twice.
+    is_good = F.col("outcome") == OK
+    return as_request_log(answers.where(is_good).union(answers.where(~is_good).distinct()))
+
+
+def as_request_log(responses: DataFrame) -> DataFrame:
+    """Those saved ``responses`` that are answers, good or bad, with just the columns of the log."""
+    return responses.dropna(subset="status").select(*TABLES["api_responses"].types)
+
 
 def successes(log: DataFrame, endpoint: Endpoint) -> DataFrame:
     """The status-200 responses of ``endpoint``, whatever their keys and body hold."""

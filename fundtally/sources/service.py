@@ -7,21 +7,25 @@ import json
 import math
 import time
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Protocol
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fundtally.errors import JobError
+from fundtally import files
+from fundtally.errors import JobError, StrictModeError, stop_if_any
 from fundtally.functions.json_text import is_json_object, json_elements
 from fundtally.operators.batches import split_by_hash
 from fundtally.operators.joins import lookup
 from fundtally.operators.pages import last_pages
-from fundtally.session import materialize
+from fundtally.session import fresh_folder, materialize
 from fundtally.sources.documents import HTTP_OK, PAGE_SIZE, Endpoint
 
 # How hard the service may be pressed.
@@ -34,6 +38,9 @@ MALFORMED = "malformed"
 REFUSED = "refused"
 UNREACHABLE = "unreachable"
 
+# A service that has no ids for its responses leaves them null.
+ANSWER = {"attempts": "int", "response_id": "bigint", "fetched_at": "timestamp", "status": "int", "body": "string"}
+
 # Takes a request path and returns the status and the body. Raises OSError if the connection is lost.
 Fetch = Callable[[str], tuple[int, str | None]]
 
@@ -41,15 +48,16 @@ Fetch = Callable[[str], tuple[int, str | None]]
 class Service(Protocol):
     """Anything that can answer requests."""
 
-    def respond(self, endpoint: Endpoint, requests: DataFrame) -> Iterator[DataFrame]:
+    def respond(self, endpoint: Endpoint, requests: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
         """Answer ``requests``, rows of the endpoint's keys, in one or more waves of :func:`judge` rows.
 
         A request for a page goes on with the following pages for as long as they come back full.
+        With ``strict``, the requests after a failed one may be left out.
         """
 
 
 def judge(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
-    """Give each answer its ``outcome``. Only a good one keeps its ``body`` and, if an array, its ``size``."""
+    """Give each answer its ``outcome``. A good one that is an array also gets its ``size``."""
     body, status = F.col("body"), F.col("status")
     if endpoint.least_elements is None:
         size, well_formed = F.lit(None).cast("int"), is_json_object(body)
@@ -57,14 +65,8 @@ def judge(answers: DataFrame, endpoint: Endpoint) -> DataFrame:
         size, well_formed = F.array_size(json_elements(body)), F.col("size") >= endpoint.least_elements
     outcome = F.when(status.isNull(), UNREACHABLE).when(status != HTTP_OK, REFUSED).when(well_formed, OK)
     judged = answers.withColumn("size", size).withColumn("outcome", outcome.otherwise(MALFORMED))
-    return judged.select(
-        *endpoint.keys,
-        "outcome",
-        "attempts",
-        "response_id",
-        "status",
-        *(F.when(F.col("outcome") == OK, F.col(name)).alias(name) for name in ("body", "size")),
-    )
+    good_size = F.when(F.col("outcome") == OK, F.col("size"))
+    return judged.select(*endpoint.keys, "outcome", *ANSWER, good_size.alias("size"))
 
 
 @dataclass(frozen=True)
@@ -80,7 +82,7 @@ class RecordedService:
         """The campaigns or funds for which the log has attempts at ``endpoint``."""
         return self.log.where(F.col("endpoint") == endpoint.name).select(endpoint.keys[0]).dropna().distinct()
 
-    def respond(self, endpoint: Endpoint, requests: DataFrame) -> Iterator[DataFrame]:
+    def respond(self, endpoint: Endpoint, requests: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
         """Answer all requests in a single wave."""
         answers = self._first_answers(endpoint)
         if endpoint.paged:
@@ -94,7 +96,7 @@ class RecordedService:
         return (
             attempts.where((F.col("attempts") <= MAX_ATTEMPTS) & F.col("status").isNotNull())
             .groupBy(*endpoint.keys)
-            .agg(F.min_by(F.struct("attempts", "response_id", "status", "body"), "attempts").alias("answer"))
+            .agg(F.min_by(F.struct(*ANSWER), "attempts").alias("answer"))
             .select(*endpoint.keys, "answer.*")
         )
 
@@ -108,6 +110,34 @@ def _follow_full_pages(starts: DataFrame, answers: DataFrame) -> DataFrame:
     return starts.union(reached.where(F.col("page") < F.col("last_page")).select("campaign_id", F.col("page") + 1))
 
 
+@dataclass(frozen=True)
+class Brake:
+    """A marker file by which the task that meets a failure stops the others.
+
+    If tasks cannot open the shared folder's file system from Python, each stops at its own first failure.
+    """
+
+    uri: str
+
+    def pull(self) -> None:
+        """Tell all tasks to make no further request."""
+        with suppress(OSError, pa.ArrowException):
+            file_system, path = FileSystem.from_uri(self.uri)
+            file_system.open_output_stream(path).close()
+
+    def is_pulled(self) -> bool:
+        """Whether any task has pulled the brake."""
+        with suppress(OSError, pa.ArrowException):
+            file_system, path = FileSystem.from_uri(self.uri)
+            return file_system.get_file_info(path).is_file
+        return False
+
+    def stop_if_pulled(self) -> None:
+        """Stop the job even if the failed answer was lost with its task, since other requests were left out for it."""
+        if self.is_pulled():
+            raise StrictModeError("A request failed, and the task that made it was lost.")
+
+
 @dataclass(frozen=True)
 class LiveService:
     """Calls ``fetch``, which must be picklable, from ``in_flight`` tasks that each make one request at a time.
@@ -124,39 +154,51 @@ class LiveService:
     first_pause_seconds: float = 0.5
     longest_pause_seconds: float = 30.0
 
-    def respond(self, endpoint: Endpoint, requests: DataFrame) -> Iterator[DataFrame]:
+    def respond(self, endpoint: Endpoint, requests: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
         """Answer the requests wave by wave; the next wave starts when the caller asks for it."""
-        if requests.sparkSession.conf.get("spark.speculation", "false").lower() == "true":
+        spark = requests.sparkSession
+        if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise JobError("Turn spark.speculation off: duplicate tasks would exceed the limit on requests in flight.")
         requests = materialize(requests)
+        brake = Brake(files.qualified(spark, fresh_folder(spark, "brake"))) if strict else None
         for wave in split_by_hash(requests, endpoint.keys[0], math.ceil(requests.count() / self.keys_per_wave)):
             while True:
-                answers = self._fetch_wave(endpoint, wave)
+                answers = self._fetch_wave(endpoint, wave, brake)
                 yield judge(answers, endpoint)
+                if brake:
+                    stop_if_any(answers.where("failed").select(*endpoint.keys, "status"), "failed requests")
+                    brake.stop_if_pulled()
                 paused = answers.where("paused")
                 if paused.isEmpty():
                     break
                 wave = paused.withColumn("page", F.col("page") + 1)
 
-    def _fetch_wave(self, endpoint: Endpoint, requests: DataFrame) -> DataFrame:
+    def _fetch_wave(self, endpoint: Endpoint, requests: DataFrame, brake: Brake | None) -> DataFrame:
         lanes = requests.select(*endpoint.keys).repartition(self.in_flight, endpoint.keys[0])
-        answer = StructType.fromDDL("attempts int, response_id bigint, status int, body string, paused boolean")
-        schema = StructType(lanes.schema.fields + answer.fields)
+        answer = ", ".join(f"{column} {data_type}" for column, data_type in ANSWER.items())
+        schema = StructType([*lanes.schema, *StructType.fromDDL(f"{answer}, failed boolean, paused boolean")])
         arrow_schema = to_arrow_schema(schema)
 
         def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for request in batch.to_pylist():
-                    yield pa.RecordBatch.from_pylist(list(self._follow(endpoint, request)), arrow_schema)
+            stopped = False
+            for request in (request for batch in batches for request in batch.to_pylist()):
+                stopped = stopped or (brake is not None and brake.is_pulled())
+                if not stopped:
+                    answers = list(self._follow(endpoint, request, brake))
+                    stopped = brake is not None and answers[-1]["failed"]
+                    yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
         return materialize(lanes.mapInArrow(run_lane, schema))
 
-    def _follow(self, endpoint: Endpoint, request: dict) -> Iterator[dict]:
+    def _follow(self, endpoint: Endpoint, request: dict, brake: Brake | None) -> Iterator[dict]:
         for pages_left in reversed(range(self.pages_per_wave)):
-            answer = self._request(endpoint.path_format % tuple(request.values()))
-            goes_on = endpoint.paged and _is_full_page(answer)
-            yield request | answer | {"paused": goes_on and pages_left == 0}
-            if not goes_on:
+            answer = self._request(endpoint.path_format % tuple(request.values())) | {"fetched_at": datetime.now(UTC)}
+            document = _document_in(answer, endpoint)
+            goes_on = endpoint.paged and len(document or ()) == PAGE_SIZE
+            if brake and document is None:
+                brake.pull()
+            yield request | answer | {"failed": document is None, "paused": goes_on and pages_left == 0}
+            if not goes_on or (brake and brake.is_pulled()):
                 return
             request = request | {"page": request["page"] + 1}
 
@@ -172,9 +214,12 @@ class LiveService:
         return {"attempts": MAX_ATTEMPTS, "status": None, "body": None}
 
 
-def _is_full_page(answer: dict) -> bool:
+def _document_in(answer: dict, endpoint: Endpoint) -> dict | list | None:
+    """The body of a good answer, parsed."""
     try:
-        ideas = json.loads(answer["body"] or "", parse_constant=int)
+        document = json.loads(answer["body"] or "", parse_constant=int) if answer["status"] == HTTP_OK else None
     except ValueError:
-        return False
-    return answer["status"] == HTTP_OK and isinstance(ideas, list) and len(ideas) == PAGE_SIZE
+        return None
+    if endpoint.least_elements is None:
+        return document if isinstance(document, dict) else None
+    return document if isinstance(document, list) and len(document) >= endpoint.least_elements else None

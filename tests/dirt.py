@@ -18,9 +18,10 @@ FILLED = {
     "ideas": ["campaign_id", "page", "slot"],
     "campaign_groups": ["group_id", "fetched_at"],
     "api_responses": ["response_id", "endpoint", "fetched_at"],
+    "crawl_responses": ["response_id", "endpoint", "fetched_at"],
     "upload_files": ["file_id", "delivery_id", "kind", "received_at", "content"],
 }
-KEYLESS = ("assessments", "proposals", "withdrawals", "voting_results")
+KEYLESS = ("assessments", "proposals", "withdrawals", "voting_results", "peer_reviews")
 SHARE = 0.04
 
 
