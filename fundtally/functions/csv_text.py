@@ -34,6 +34,7 @@ MISSING_VALUES = (
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_UNCLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 _INTEGER = r"^ *+[+-]?+\d++ *+\z"
 _DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
@@ -49,6 +50,11 @@ def split_fields(record: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a record that begins with ``line`` is inside a quoted field at its end."""
+    return line.contains('"') & line.rlike(_UNCLOSED)
+
+
 def unquote(field: Column) -> Column:
     """The text of a field: enclosing quotes removed, doubled quotes made single."""
     return F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"(")?', "$1")).otherwise(field)
@@ -68,4 +74,6 @@ def null_if_missing(text: Column) -> Column:
 def parse_value(text: Column, data_type: str) -> Column:
     """``text`` as a value of ``data_type``; null if it does not spell one."""
     pattern = {"bigint": _INTEGER, "double": _DECIMAL}.get(data_type)
-    return (F.when(text.rlike(pattern), text) if pattern else text).try_cast(data_type)
+    value = (F.when(text.rlike(pattern), text) if pattern else text).try_cast(data_type)
+    # A number too large for a double, such as 1e999, would be cast to infinity.
+    return F.when(F.abs(value) < float("inf"), value) if data_type == "double" else value

@@ -4,34 +4,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.operators.challenges import PLACEMENT, misses, place, placed_title, placements
-from fundtally.session import cached, materialize
+from fundtally.session import cached, materialize, side_by_side
 from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder
 from fundtally.sinks.sheets import write_csv
-from fundtally.sources.tables import Source, read_table
+from fundtally.sources.sheets import READING_ORDER
+from fundtally.sources.tables import Source, read_list, read_table
 
 CHALLENGE_HEADER = "Challenge"
-READING_ORDER = "_reading_order"
 
 
 def assign_challenges(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Publish a list with the challenge of each row's proposal added, and list the rows that get none.
 
-    The list needs only a ``proposal_id``. Its other columns pass through, except that an earlier
-    challenge is replaced. The export follows ``row_no``, or without one the order of reading.
+    The list needs only a ``proposal_id``. Its other columns pass through as they are, except that an
+    earlier challenge is replaced. The export follows ``row_no``, numbers before other text, or
+    without one the order of reading. It shows nested values as JSON.
     """
-    entities = read_table(spark, source, "entities")
-    order = "row_no" if "row_no" in entities.columns else READING_ORDER
-    if order == READING_ORDER:
+    entities = read_list(spark, source, "entities")
+    numbered = "row_no" in entities.columns
+    if not numbered and READING_ORDER not in entities.columns:
         # Written out at once, because a recomputed partition might number its rows differently.
-        entities = materialize(entities.withColumn(order, F.monotonically_increasing_id()))
-    with (
-        cached(place(entities, read_placements(spark, source))) as placed,
-        OutputFolder(spark, output).new_version() as version,
-    ):
+        entities = materialize(entities.withColumn(READING_ORDER, F.monotonically_increasing_id()))
+    with cached(read_placements(spark, source)) as known, OutputFolder(spark, output).new_version() as version:
+        placed = place(entities, known)
         titled = version.write(RESULT, with_titles(placed).drop(READING_ORDER))
-        version.write("misses", misses(placed, [order, "proposal_id"]).drop(READING_ORDER))
-        in_order = with_titles(placed).orderBy(order).drop(READING_ORDER)
-        write_csv(in_order.withColumnRenamed("challenge", CHALLENGE_HEADER), version.path(EXPORT))
+        if numbered:
+            as_number = F.col("row_no").cast("string").try_cast("decimal(38,9)")
+            in_order = titled.orderBy(as_number.asc_nulls_last(), "row_no")
+        else:
+            in_order = with_titles(placed).orderBy(READING_ORDER).drop(READING_ORDER)
+        side_by_side(
+            lambda: version.write("misses", misses(placed, ["row_no", "proposal_id"] if numbered else ["proposal_id"])),
+            lambda: write_csv(in_order.withColumnRenamed("challenge", CHALLENGE_HEADER), version.path(EXPORT)),
+        )
     return titled
 
 

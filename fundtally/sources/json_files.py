@@ -14,11 +14,11 @@ from fundtally.sources.documents import CAMPAIGN, GROUP, IDEAS, Endpoint, decode
 def read_lookup(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a file that holds one JSON array as a row per element, with its place as ``pos``.
 
-    A single array is read by a single task, so a very long lookup is better kept as a table that
-    has a ``pos`` column.
+    One task cuts the array into elements, which many then decode. A very long lookup is better kept
+    as a table that has a ``pos`` column.
     """
     text = spark.read.text(files.escape_glob(path), wholetext=True)
-    elements = text.select(F.posexplode(_elements_or_stop(F.col("value"))).alias("pos", "element"))
+    elements = text.select(F.posexplode(_elements_or_stop(F.col("value"))).alias("pos", "element")).repartition("pos")
     fields = ", ".join(f"{name} {data_type}" for name, data_type in table.types.items() if name != "pos")
     entries = elements.select(F.col("pos").cast("bigint"), F.from_json("element", fields).alias("entry"))
     return entries.select("pos", "entry.*")

@@ -1,43 +1,124 @@
-"""Spreadsheets saved as CSV files."""
+"""Spreadsheets saved as CSV files.
+
+Spark's own CSV reader binds all files to one header, turns a quoted CRLF into LF, and ties a file
+with line breaks in its fields to one task. So files are read as lines here, which Spark can split
+anywhere, and lines that end inside a quoted field are joined up afterwards.
+"""
 
 from functools import reduce
-from operator import and_
+from urllib.parse import unquote as unquote_url
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally import files
-from fundtally.functions.csv_text import null_if_missing, parse_value
+from fundtally.functions.csv_text import ends_in_quotes, null_if_missing, parse_value, split_fields, unquote
+from fundtally.operators.windows import SlicedWindow, max_before, sum_before
 from fundtally.schemas import Table
+from fundtally.session import materialize, release
+
+# A column by which records sort as they lie in their files.
+READING_ORDER = "_reading_order"
 
 
-def read_sheet(spark: SparkSession, path: str, table: Table, multi_line: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of them with one header, binding columns by name.
+def read_sheet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a CSV file, or a folder of them, binding each file's columns by name, and add the :data:`READING_ORDER`.
 
-    Declared columns get their own name and type; any others stay text. A value that does not fit
-    its type stops the job, and so does a record with surplus fields, whose values may have shifted.
-    Quoted fields may span lines, which ties each file to one task: pass ``multi_line=False`` to
-    have Spark split large files that hold no such fields.
+    Declared columns get their own name and type; any others stay text, and are null for files that
+    lack them. A required column is only there if all files have it. A value that does not fit its
+    type stops the job, and so does a record with surplus fields, whose values may have shifted.
     """
-    options = {"path": files.escape_glob(path), "multiLine": multi_line, "escape": '"'}
-    headers = spark.read.csv(header=True, **options).columns
-    fields = [f"field_{position}" for position in range(len(headers))]
-    records = spark.read.csv(schema=", ".join(f"{field} string" for field in [*fields, "surplus"]), **options)
-
-    # Headers are read as records. One that differs from the rest stays in, and fails as a value of the wrong type.
-    declared = {table.header(column): column for column in table.types}
-    repeats = (F.col(field).eqNullSafe(header) for field, header in zip(fields, headers) if header in declared)
-    complaint = F.concat(F.lit("A record has more fields than the header: "), F.concat_ws(",", *fields, "surplus"))
-    fits = F.when(F.col("surplus").isNotNull(), F.raise_error(complaint)).otherwise(True)
-
-    def bind(field: str, header: str) -> Column:
-        text = null_if_missing(F.col(field))
-        if column := declared.get(header):
-            return _typed(text, header, table.types[column]).alias(column)
-        name_is_taken = table.headers.get(header) in headers
-        return text.alias(f"{header}_extra" if name_is_taken else header)
-
-    return records.where(~reduce(and_, repeats, F.lit(True)) & fits).select(*map(bind, fields, headers))
+    records = _lines(spark, [path])
+    headers = _files_per_header(records)
+    multi_line = any(header.multi_line for header in headers)
+    if multi_line:
+        records = _join_quoted_lines(records)
+        headers = _files_per_header(records)
+
+    def records_in(locations: list[str]) -> DataFrame:
+        if len(headers) == 1:
+            return records
+        if multi_line:
+            return records.where(F.col(READING_ORDER)["file"].isin(locations))
+        return _lines(spark, list(map(unquote_url, locations)))
+
+    sheets = [_bind(records_in(header.files), header.fields, header.names, table) for header in headers]
+    incomplete = [column for column in table.required if any(column not in sheet.columns for sheet in sheets)]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sheets or [records.select(READING_ORDER)])
+    return stacked.drop(*incomplete)
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    lines = spark.read.text(list(map(files.escape_glob, paths)), lineSep="\n", recursiveFileLookup=True)
+    place = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    return lines.select(place.alias(READING_ORDER), F.col("value").alias("text"))
+
+
+def _is_record() -> Column:
+    return ~F.col("text").isin("", "\r")
+
+
+def _fields() -> Column:
+    return split_fields(F.regexp_replace("text", r"\r\z", ""))
+
+
+def _files_per_header(records: DataFrame) -> list:
+    """Each distinct header with its ``files``, and whether any of those is ``multi_line``."""
+    per_file = records.groupBy(F.col(READING_ORDER)["file"].alias("file")).agg(
+        F.min_by("text", F.when(_is_record(), F.col(READING_ORDER).dropFields("file"))).alias("text"),
+        F.bool_or(ends_in_quotes(F.col("text"))).alias("multi_line"),
+    )
+    headers = per_file.dropna().groupBy(_fields().alias("fields"))
+    headers = headers.agg(F.sort_array(F.collect_list("file")).alias("files"), F.max("multi_line").alias("multi_line"))
+    return sorted(headers.withColumn("names", F.transform("fields", unquote)).collect(), key=lambda row: row.files)
+
+
+def _join_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join each line that begins inside a quoted field to the one before it.
+
+    Between inside and outside, a line keeps the state, flips it, or settles it whatever it was. So a
+    line's state follows from the last line that settled it and the number of flips since.
+    """
+    from_outside, from_inside = (ends_in_quotes(F.concat(F.lit(opening), "text")) for opening in ("", '"'))
+    window = SlicedWindow(["file"], [READING_ORDER])
+    sliced = window.slice(lines.withColumn("file", F.col(READING_ORDER)["file"]))
+    counted = window.add(sliced, flips=sum_before((from_outside & ~from_inside).cast("int")))
+    settled = F.when(from_outside == from_inside, F.struct(READING_ORDER, (from_outside.cast("int") + F.col("flips"))))
+    traced = materialize(window.add(counted, settled=max_before(settled)))
+    opens_record = (F.zeroifnull("settled.col2") + F.col("flips")) % 2 == 0
+    own = F.when(opens_record, F.col(READING_ORDER))
+    grouped = window.add(traced, opened=max_before(own)).groupBy(F.coalesce(own, "opened").alias("record"))
+    text = F.expr(f"listagg(text, '\\n') WITHIN GROUP (ORDER BY {READING_ORDER}.block, {READING_ORDER}.line)")
+    records = materialize(grouped.agg(text.alias("text")).withColumnRenamed("record", READING_ORDER))
+    release(sliced, traced)
+    return records
+
+
+def _bind(records: DataFrame, header_fields: list[str], headers: list[str], table: Table) -> DataFrame:
+    # Exploding a one-element array keeps the optimizer from splitting a record anew for each use.
+    split = records.where(_is_record()).select(READING_ORDER, "text", F.explode(F.array(_fields())).alias("fields"))
+    complaint = F.concat(F.lit("A record has more fields than the header: "), "text")
+    is_data = F.when(F.array_size("fields") > len(headers), F.raise_error(complaint))
+    is_data = is_data.otherwise(F.col("fields") != F.lit(header_fields))
+
+    present = (column for column in table.types if table.header(column) in headers)
+    declared = {headers.index(table.header(column)): column for column in present}
+    taken, columns = set(declared.values()), []
+    for position, header in enumerate(headers):
+        text = null_if_missing(unquote(F.get("fields", position)))
+        if position in declared:
+            columns.append(_typed(text, header, table.types[declared[position]]).alias(declared[position]))
+            continue
+        name = header or f"_c{position}"
+        while name.lower() in taken:
+            name += "_extra"
+        taken.add(name.lower())
+        columns.append(text.alias(name))
+    return split.where(is_data).select(*columns, READING_ORDER)
 
 
 def _typed(text: Column, header: str, data_type: str) -> Column:

@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Mapping
+from dataclasses import replace
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fundtally import files
 from fundtally.errors import InputError
-from fundtally.schemas import LOOKUP_TABLES, TABLES
+from fundtally.schemas import LOOKUP_TABLES, REQUEST_LOGS, TABLES, Table
 from fundtally.sources.json_files import DOCUMENT_READERS, read_lookup
-from fundtally.sources.sheets import read_sheet
+from fundtally.sources.request_log import saved_answers
+from fundtally.sources.sheets import READING_ORDER, read_sheet
 
 # Either a folder that holds each table under its name, or a location or DataFrame for each table.
 Source = str | os.PathLike | Mapping[str, str | os.PathLike | DataFrame]
@@ -26,13 +28,28 @@ def read_table(spark: SparkSession, source: Source, name: str, *also_required: s
     Undeclared columns are kept.
     """
     location = locate(spark, source, name)
-    rows = location if isinstance(location, DataFrame) else _read_files(spark, location, name)
-    return conform(rows, name, *also_required)
+    rows = location if isinstance(location, DataFrame) else _read_files(spark, location, name, TABLES[name])
+    return conform(rows.drop(READING_ORDER), name, *also_required)
+
+
+def read_list(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """Read a table whose columns are to be passed on: only the required ones are given their declared type.
+
+    If it comes from spreadsheets, it also has their :data:`READING_ORDER`.
+    """
+    location, table = locate(spark, source, name), replace(TABLES[name], optional={})
+    rows = location if isinstance(location, DataFrame) else _read_files(spark, location, name, table)
+    return conform(rows, name, table=table)
+
+
+def has_table(spark: SparkSession, source: Source, name: str) -> bool:
+    """Whether ``source`` offers the table ``name``."""
+    return _find(spark, source, name) is not None
 
 
 def locate(spark: SparkSession, source: Source, name: str) -> str | DataFrame:
     """Where ``source`` keeps the table ``name``."""
-    location = source.get(name) if isinstance(source, Mapping) else find_in_folder(spark, os.fspath(source), name)
+    location = _find(spark, source, name)
     if isinstance(location, DataFrame):
         return location
     if location is None:
@@ -42,15 +59,19 @@ def locate(spark: SparkSession, source: Source, name: str) -> str | DataFrame:
     return os.fspath(location)
 
 
+def _find(spark: SparkSession, source: Source, name: str) -> str | os.PathLike | DataFrame | None:
+    return source.get(name) if isinstance(source, Mapping) else find_in_folder(spark, os.fspath(source), name)
+
+
 def find_in_folder(spark: SparkSession, folder: str, name: str) -> str | None:
     """The file or subfolder of ``folder`` that holds the table ``name``, if there is one."""
     candidates = (f"{folder.rstrip('/')}/{name}{suffix}" for suffix in SUFFIXES)
     return next((candidate for candidate in candidates if files.exists(spark, candidate)), None)
 
 
-def conform(rows: DataFrame, name: str, *also_required: str) -> DataFrame:
+def conform(rows: DataFrame, name: str, *also_required: str, table: Table | None = None) -> DataFrame:
     """Check ``rows`` against the declaration of the table ``name`` and give numbers their declared width."""
-    table = TABLES[name]
+    table = table or TABLES[name]
     found = dict(rows.dtypes)
     missing = [column for column in (*table.required, *also_required) if column not in found]
     if missing:
@@ -64,7 +85,9 @@ def conform(rows: DataFrame, name: str, *also_required: str) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def _read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
+def _read_files(spark: SparkSession, location: str, name: str, table: Table) -> DataFrame:
+    if name in REQUEST_LOGS and (answers := saved_answers(spark, location)):
+        return answers
     file_name = location if location.endswith(".parquet") else files.first_data_file(spark, location)
     if file_name is None:
         raise InputError(f"The input '{name}' is missing: there are no files in {location}.")
@@ -72,9 +95,9 @@ def _read_files(spark: SparkSession, location: str, name: str) -> DataFrame:
     if ".parquet" in suffixes or not suffixes:
         return spark.read.parquet(files.escape_glob(location))
     if ".csv" in suffixes or ".txt" in suffixes:
-        return read_sheet(spark, location, TABLES[name])
+        return read_sheet(spark, location, table)
     if ".json" in suffixes and name in LOOKUP_TABLES:
-        return read_lookup(spark, location, TABLES[name])
+        return read_lookup(spark, location, table)
     if ".json" in suffixes and name in DOCUMENT_READERS:
         return DOCUMENT_READERS[name](spark, location)
     raise InputError(f"The input '{name}' cannot be read from {suffixes[-1]} files, as found at {location}.")

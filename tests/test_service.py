@@ -15,8 +15,10 @@ from fundtally.plans.service import downloads
 from fundtally.plans.service.campaigns import campaign_history, merge_campaign_documents
 from fundtally.plans.service.downloads import FAILED_REQUESTS, fetch_campaign_ideas, fetch_campaigns, fetch_fund_stats
 from fundtally.plans.service.ideas import crawl_resume_points, decode_idea_pages, replace_campaign_ideas
+from fundtally.plans.service.refresh import refresh_tables_from_service
 from fundtally.sinks.outputs import QUARANTINE, RESULT, OutputFolder
 from fundtally.sources.documents import CAMPAIGN, GROUP, IDEAS
+from fundtally.sources.request_log import RECENCY
 from fundtally.sources.service import LiveService, RecordedService
 from fundtally.sources.tables import read_table
 from tests.example_fund import DOCUMENTS
@@ -138,6 +140,55 @@ def test_a_stopped_crawl_goes_on_at_the_first_unsaved_page(spark, tmp_path):
     assert mended.calls_per_path() == {page_path(1, 3): 1, page_path(1, 4): 1}
 
 
+@pytest.mark.parametrize("refused", [range(600), range(0, 600, 25)], ids=["all", "some"])
+def test_a_strict_download_stops_asking_at_the_first_failure(spark, tmp_path, refused):
+    script = Script(tmp_path, {f"/v1/campaign/{n}": [(403 if n in refused else 200, "{}")] for n in range(600)}, 0.02)
+    with pytest.raises(StrictModeError, match="403"):
+        fetch_campaigns(spark, mapped(spark, range(600)), tmp_path, script.service, strict=True)
+    failed_at = min(ended for path, _, ended in script.calls() if int(path.rpartition("/")[2]) in refused)
+    assert sum(ended >= failed_at for *_, ended in script.calls()) <= (10 if len(refused) == 600 else 30)
+
+
+def test_a_live_download_can_be_merged_into_the_saved_documents(spark, tmp_path):
+    for answers in ({1: (200, '{"commentCount":4}'), 2: (200, "{")}, {2: (200, '{"commentCount":5}')}):
+        script = Script(tmp_path, {f"/v1/campaign/{n}": [answer] for n, answer in answers.items()})
+        fetch_campaigns(spark, mapped(spark, [1, 2, 3]), tmp_path / "fetched", script.service)
+    saved = table(spark, "campaigns", "campaign_id comment_count fetched_at", [(1, 0, day(0))])
+    source = {"api_responses": tmp_path / "fetched", "campaigns": saved}
+    merged = merge_campaign_documents(spark, source, tmp_path / "merged")
+    assert_rows(merged.select("campaign_id", "comment_count", "action"), [(1, 4, "updated"), (2, 5, "inserted")])
+    assert_rows(published(spark, tmp_path / "merged").read(QUARANTINE).select("body"), [("{",)])
+    log = read_table(spark, source, "api_responses")
+    assert log.dropna(subset=RECENCY).select("response_id").distinct().count() == 3
+
+
+def test_a_refresh_from_a_live_service_replaces_whole_campaigns_and_can_be_restarted(spark, tmp_path):
+    document = json.dumps({"commentCount": 4, "stageStatistics": [{"label": "Archive", "ideaCount": 2}]})
+    good = {"/v1/campaign/1": (200, document), page_path(1, 0): page(50), page_path(1, 1): page(1)}
+    good |= {page_path(2, 0): page(50), page_path(3, 0): page(0)}
+    bad = {"/v1/campaign/2": (500, "down"), page_path(2, 1): (200, "[{"), "/v1/campaign/3": LOST}
+    source, saved_ideas = mapped(spark, [1, 2, 3]), [(n, 0, 0, "Assess QA") for n in (2, 3, 9)]
+    source["ideas"] = table(spark, "ideas", "campaign_id page slot stage_label", saved_ideas)
+    saved_documents = [(2, 7, day(0)), (9, 1, day(0))]
+    source["campaigns"] = table(spark, "campaigns", "campaign_id comment_count fetched_at", saved_documents)
+    for asked in (good | bad, bad):
+        script = Script(tmp_path, {path: [answer] for path, answer in (good | bad).items()})
+        assert_rows(
+            refresh_tables_from_service(spark, source, tmp_path, script.service),
+            [(1, 3, True, 4, True, 51, 0), (2, 3, False, 7, False, 1, 1), (3, 1, False, None, True, 0, 0)],
+        )
+        assert script.calls_per_path().keys() == asked.keys()
+        version = published(spark, tmp_path)
+        failures = version.read(FAILED_REQUESTS).select("path", "status")
+        assert_rows(failures, [(path, status) for path, (status, _) in bad.items()])
+        names = ("api_responses", "campaigns", "ideas")
+        log, campaigns, ideas = (read_table(spark, version.path(""), name) for name in names)
+        assert log.dropna(subset=RECENCY).select("response_id").distinct().count() == log.count() == 7
+        assert_rows(campaigns.select("campaign_id", "stage_statistics"), [(1, [("Archive", 2)]), (2, None), (9, None)])
+        details = ideas.select("campaign_id", "contributors", "custom_fields").distinct()
+        assert_rows(details, [(1, [(8,)], '{"a":1}'), (2, None, None), (9, None, None)])
+
+
 def test_a_replayed_crawl_also_goes_on_at_the_first_unsaved_page(spark, tmp_path):
     before = logged(spark, "ideas", [(1, 0, 0, *page(50)), (1, 2, 0, *page(9))])
     assert_rows(fetch_campaign_ideas(spark, before, tmp_path), [(1, "unreachable", 1, 50)])
@@ -157,7 +208,7 @@ def test_replaying_the_log_gives_what_asking_attempt_by_attempt_gives(spark, dir
         downloads.download(service, endpoint, recorded.known_keys(endpoint), OutputFolder(spark, None), strict=False)
         for service in (Script(tmp_path, answers).service, recorded)
     )
-    assert_rows(replayed.drop("response_id"), asked.drop("response_id"))
+    assert_rows(replayed.drop(*RECENCY), asked.drop(*RECENCY))
 
 
 @pytest.mark.parametrize(

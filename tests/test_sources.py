@@ -1,5 +1,6 @@
 """Finding and reading input tables."""
 
+import random
 from http.client import IncompleteRead
 from unittest.mock import MagicMock
 from urllib.error import HTTPError
@@ -8,12 +9,12 @@ import pytest
 
 from fundtally.errors import InputError
 from fundtally.functions.csv_text import MISSING_VALUES
-from fundtally.schemas import TABLES
 from fundtally.sources import http_fetch
-from fundtally.sources.sheets import read_sheet
 from fundtally.sources.tables import read_table
 from tests.example_fund import idea, write_files
-from tests.support import assert_rows, settings
+from tests.support import AS_IF_LARGE, assert_rows, parse_csv, settings
+
+STRAY_QUOTE = '5" wide'
 
 
 def read_proposals(spark, folder, text):
@@ -43,17 +44,21 @@ def test_a_value_of_the_wrong_type_is_named(spark, tmp_path):
         read_proposals(spark, tmp_path, "proposal_id,Challenge,Rating Given\n1,A,four\n").collect()
 
 
-def test_a_record_with_surplus_fields_is_named(spark, tmp_path):
-    with pytest.raises(Exception, match="more fields than the header: 1,A,4,5"):
-        read_proposals(spark, tmp_path, "proposal_id,Challenge,Rating Given\n1,A,4,5\n").collect()
+@pytest.mark.parametrize("record", ["1,A,4,5", "2,C,4,,9"])
+def test_a_record_with_surplus_fields_is_named(spark, tmp_path, record):
+    with pytest.raises(Exception, match=f"more fields than the header: {record}"):
+        read_proposals(spark, tmp_path, f"proposal_id,Challenge,Rating Given\n{record}\n").collect()
 
 
-def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path):
-    write_files(tmp_path, {f"withdrawals/{n}.csv": f"proposal_id,ticket\n{n},9\n" for n in range(2)})
-    assert_rows(read_table(spark, tmp_path, "withdrawals"), [(0, "9"), (1, "9")])
-    write_files(tmp_path, {"withdrawals/swapped.csv": "ticket,proposal_id\n9,2\n"})
-    with pytest.raises(Exception, match="no bigint: ticket"):
-        read_table(spark, tmp_path, "withdrawals").collect()
+@pytest.mark.parametrize("note", ["one line", "two\r\nlines"])
+def test_each_file_of_a_folder_is_bound_by_its_own_header(spark, tmp_path, note):
+    sheets = ["proposal_id,note,author\n1,n1,a1\n", f'author,proposal_id,note\r\na2,2,"{note}"\r\n']
+    sheets += ["\nproposal_id\n3", ""]
+    write_files(tmp_path, {f"withdrawals/odd [{n}] 100%.csv": sheet for n, sheet in enumerate(sheets)})
+    assert_rows(read_table(spark, tmp_path, "withdrawals"), [(1, "n1", "a1"), (2, note, "a2"), (3, None, None)])
+    write_files(tmp_path, {"withdrawals/other.csv": "ticket,note\n9,x\n"})
+    with pytest.raises(InputError, match="lacks required columns: proposal_id"):
+        read_table(spark, tmp_path, "withdrawals")
 
 
 def test_missing_inputs_and_columns_are_named(spark, tmp_path, fund):
@@ -66,14 +71,27 @@ def test_missing_inputs_and_columns_are_named(spark, tmp_path, fund):
             read_table(spark, source, "ideas")
 
 
-def test_a_spreadsheet_without_multi_line_fields_can_be_split(spark, tmp_path):
-    write_files(tmp_path, {"notices.csv": "proposal_id\n" + "".join(f"{n}\n" for n in range(5_000))})
+def test_a_large_spreadsheet_is_read_by_many_tasks(spark, tmp_path):
+    write_files(tmp_path, {"withdrawals.csv": "proposal_id\n" + "".join(f"{n}\n" for n in range(5_000))})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
-        notices = read_sheet(spark, str(tmp_path / "notices.csv"), TABLES["withdrawals"], multi_line=False)
+        notices = read_table(spark, tmp_path, "withdrawals")
         assert notices.rdd.getNumPartitions() > 1
         assert_rows(notices, [(n,) for n in range(5_000)])
 
 
+def test_quoted_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path):
+    chance, records = random.Random(2), ['proposal_id,size,"the\nnote"']
+    for n in range(1_500):
+        note = "".join(chance.choices(["a", ",", '""', "\n", "\r\n", "\r"], k=3_000 if n == 700 else 6))
+        records.append(f'{n},{chance.choice(["small", STRAY_QUOTE])},"{note}"')
+    text = "\r\n".join(records)
+    with settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "4k"}):
+        notices = read_table(spark, write_files(tmp_path, {"withdrawals.csv": text}), "withdrawals")
+    header, *expected = parse_csv(text)
+    assert notices.columns == header
+    assert_rows(notices, [(int(key), *fields) for key, *fields in expected])
+
+
 def test_a_lookup_keeps_the_order_of_its_entries(spark, tmp_path):
     folder = write_files(tmp_path / "odd [1]", {"challenge_map.json": [{"id": 9, "title": "é"}, {"x": 1}, {"id": 2}]})
     entries = read_table(spark, folder, "challenge_map")
