@@ -44,9 +44,13 @@ def is_listed() -> Column:
     return F.col("page").between(0, F.col("last_page"))
 
 
-def listed_ideas(ideas: DataFrame) -> DataFrame:
-    """The rows of ``ideas`` that are part of their campaign's list. An idea listed twice stays twice."""
-    return lookup(ideas, last_pages(page_sizes(ideas)), "campaign_id", "inner").where(is_listed()).drop("last_page")
+def listed_ideas(ideas: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """The rows of ``ideas`` that are part of their campaign's list. An idea listed twice stays twice.
+
+    Given a narrower selection of the ideas to choose ``among``, only that goes through the join.
+    """
+    ends = last_pages(page_sizes(ideas))
+    return lookup(among or ideas, ends, "campaign_id", "inner").where(is_listed()).drop("last_page")
 
 
 def crawl_progress(pages: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """The innovation baseline: how many ideas, people and how much requested money each challenge drew."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from fundtally.functions.stages import ASSESS_QA, stage_figures
 from fundtally.operators.joins import lookup
 from fundtally.operators.pages import listed_ideas
 from fundtally.operators.participants import PARTICIPANT, head_counts, involvement, is_coproposer, is_proposer
-from fundtally.session import materialize
+from fundtally.session import cached, materialize, side_by_side
 from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder
 from fundtally.sinks.sheets import write_sheets
 from fundtally.sources.tables import Source, read_table
@@ -33,12 +35,13 @@ def innovation_baseline(
 ) -> DataFrame:
     """Publish what every challenge on the map attracted, in ideas, in people and in money asked for.
 
-    Unreadable amounts are listed in ``invalid_asks`` and campaigns without a document in
-    ``missing_documents``; ``strict`` stops at either.
+    Unreadable amounts are listed in ``invalid_asks``, totals beyond 64 bits in ``overflowing_totals``
+    and campaigns without a document in ``missing_documents``; ``strict`` stops at any of them.
     """
     challenges = mapped_challenges(read_table(spark, source, "challenge_map"))
     campaigns = read_table(spark, source, "campaigns")
-    active = materialize(active_ideas(listed_ideas(read_table(spark, source, "ideas")), active_stage))
+    ideas = read_table(spark, source, "ideas")
+    active = materialize(listed_ideas(ideas, among=active_ideas(ideas, active_stage)))
     return publish_baseline(measure_baseline(challenges, campaigns, active, active_stage), active, output, strict)
 
 
@@ -82,14 +85,20 @@ def measure_baseline(
 
 def publish_baseline(figures: DataFrame, active: DataFrame, output: Output, strict: bool) -> DataFrame:
     """List the gaps in the ``figures``, or stop at them, and write the report and its sheet in map order."""
-    figures = materialize(figures)
-    undocumented = figures.where(F.col("ideas").isNull()).select("challenge", "campaign_id")
     unreadable = active.where(F.col("ask").isNull()).select("campaign_id", "page", "slot", "idea_id")
-    with OutputFolder(figures.sparkSession, output).new_version() as version:
-        version.list_problems("missing_documents", undocumented, strict)
-        version.list_problems("invalid_asks", lookup(unreadable, figures, "campaign_id", "left_semi"), strict)
-        write_sheets(figures, version.path(EXPORT), BASELINE_LABELS, order="pos")
-        return version.write(RESULT, figures.drop("campaign_id", "pos"))
+    with cached(figures), OutputFolder(figures.sparkSession, output).new_version() as version:
+        report = version.write(RESULT, figures.drop("campaign_id", "pos"))
+        overflowing = F.col("total_ask").isNull() & F.col("invalid_asks").isNotNull()
+        problems = {
+            "missing_documents": figures.where(F.col("ideas").isNull()).select("challenge", "campaign_id"),
+            "invalid_asks": lookup(unreadable, figures, "campaign_id", "left_semi"),
+            "overflowing_totals": figures.where(overflowing).select("challenge", "campaign_id"),
+        }
+        side_by_side(
+            *(partial(version.list_problems, name, rows, strict) for name, rows in problems.items()),
+            partial(write_sheets, figures, version.path(EXPORT), BASELINE_LABELS, order="pos"),
+        )
+    return report
 
 
 def participant_roles(spark: SparkSession, source: Source, active_stage: str = ASSESS_QA) -> DataFrame:

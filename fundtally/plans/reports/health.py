@@ -10,6 +10,7 @@ from fundtally.operators.histograms import histogram, rounded_top_mean
 from fundtally.operators.joins import lookup
 from fundtally.operators.withdrawals import drop_withdrawn
 from fundtally.plans.reports.top_proposals import standing_proposals
+from fundtally.session import side_by_side
 from fundtally.sinks.outputs import EXPORT, RESULT, Output, OutputFolder
 from fundtally.sinks.sheets import write_sheets
 from fundtally.sources.tables import Source, read_table
@@ -38,10 +39,11 @@ def health_check(
     with OutputFolder(spark, output).new_version() as version:
         report = version.write(RESULT, measure_health(**tables, active_stage=active_stage))
         undocumented = report.where(F.col("ideas").isNull()).select("challenge")
-        version.list_problems(
-            "missing_documents", undocumented.join(_campaign_per_title(tables["challenge_map"]), "challenge"), strict
+        missing = undocumented.join(_campaign_per_title(tables["challenge_map"]), "challenge")
+        side_by_side(
+            lambda: version.list_problems("missing_documents", missing, strict),
+            lambda: write_sheets(report, version.path(EXPORT), HEALTH_LABELS),
         )
-        write_sheets(report, version.path(EXPORT), HEALTH_LABELS)
     return report
 
 

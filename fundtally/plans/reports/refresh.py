@@ -2,21 +2,22 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.operators.reviews import TOTALS, score_totals
-from fundtally.operators.withdrawals import drop_withdrawn, keep_withdrawn
+from fundtally.functions.ratings import review_score
+from fundtally.operators.joins import lookup
+from fundtally.session import cached
 from fundtally.sinks.outputs import RESULT, Output, OutputFolder
 from fundtally.sinks.upserts import KeyedTable
 from fundtally.sources.tables import Source, read_table
 
 CUT_OFF = datetime(2024, 1, 1, tzinfo=UTC)
 
-FIGURES_SCHEMA = (
-    "challenge string, reviews_before bigint, reviews bigint, mean_score double, changed boolean,"
-    " scored_before bigint, score_sum_before double"
-)
+FIGURES_SCHEMA = "challenge string, reviews_before bigint, reviews bigint, mean_score double, changed boolean"
+NO_REVIEWS = {"reviews_before": 0, "reviews": 0, "changed": False}
+# Means that differ by no more were merely summed in another order.
+ROUNDING = 1e-12
 
 
 def refresh_changed_challenges(
@@ -25,61 +26,57 @@ def refresh_changed_challenges(
     """Store each challenge's review figures as of a cut-off, then upsert those that later rows change.
 
     The first step is skipped if ``output`` already has the figures of that ``cut_off``. The second
-    always builds on those figures, so repeating it changes nothing.
+    rewrites just the challenges whose stored figures are out of date, so repeating it changes
+    nothing, and after more reviews or withdrawals it gives what a fresh run would.
     """
     reviews = read_table(spark, source, "assessments", "received_at").dropna(subset="challenge")
     withdrawals = read_table(spark, source, "withdrawals", "withdrawn_at")
     folder = OutputFolder(spark, output).subfolder(f"since_{cut_off.astimezone(UTC):%Y%m%dT%H%M%SZ}")
     figures = KeyedTable(folder, RESULT, FIGURES_SCHEMA, ["challenge"])
-    if folder.latest() is None:
+    with cached(figures_then_and_now(reviews, withdrawals, cut_off)) as current:
+        if folder.latest() is None:
+            as_of = {"reviews": F.col("reviews_before"), "mean_score": F.col("mean_before"), "changed": F.lit(False)}
+            with folder.new_version() as version:
+                figures.upsert(version, _with_reviews(current.withColumns(as_of)))
         with folder.new_version() as version:
-            figures.upsert(version, figures_as_of(reviews, withdrawals, cut_off))
-    with folder.new_version() as version:
-        figures.upsert(version, apply_changes(figures.read(), changes_since(reviews, withdrawals, cut_off)))
-    return figures.read().drop("scored_before", "score_sum_before")
-
-
-def figures_as_of(reviews: DataFrame, withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
-    """The figures of each challenge that had a standing review just before ``cut_off``."""
-    early = _per_proposal(reviews.where(F.col("received_at") < cut_off))
-    totals = _per_challenge(drop_withdrawn(early, _known_at(withdrawals, cut_off)))
-    return totals.withColumns(
-        {f"{total}_before": F.col(total) for total in TOTALS}
-        | {"mean_score": F.try_divide("score_sum", "scored"), "changed": F.lit(False)}
-    )
+            figures.upsert(version, corrections(figures.read(), current))
+    return _with_reviews(figures.read())
 
 
-def changes_since(reviews: DataFrame, withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
-    """Per challenge, the standing reviews that came from ``cut_off`` on, less the earlier ones withdrawn since.
+def figures_then_and_now(reviews: DataFrame, withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
+    """Each challenge's figures just before ``cut_off`` and now. A notice without a time counts as an early one.
 
-    A challenge has a row if any review was added or taken back, even where the two cancel out.
+    A challenge has ``changed`` if any review was added or taken back, even where the two cancel out.
     """
-    is_early = F.col("received_at") < cut_off
-    added = drop_withdrawn(_per_proposal(reviews.where(~is_early)), withdrawals)
-    newly_withdrawn = drop_withdrawn(withdrawals, _known_at(withdrawals, cut_off))
-    taken_back = keep_withdrawn(_per_proposal(reviews.where(is_early)), newly_withdrawn)
-    return _per_challenge(added.unionByName(taken_back.withColumns({total: -F.col(total) for total in TOTALS})))
-
-
-def apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The new figures of the challenges in ``changes``: their stored totals at the cut-off plus the change."""
-    before = [f"{total}_before" for total in TOTALS]
-    return (
-        changes.join(stored.select("challenge", *before), "challenge", "left")
-        .fillna(0)
-        .withColumns({total: F.col(total) + F.col(f"{total}_before") for total in TOTALS})
-        .withColumns({"mean_score": F.try_divide("score_sum", "scored"), "changed": F.lit(True)})
+    is_early = F.coalesce(F.col("withdrawn_at") < cut_off, F.lit(True))
+    notices = withdrawals.groupBy("proposal_id").agg(F.bool_or(is_early).alias("withdrawn_early"))
+    sums = reviews.groupBy("challenge", "proposal_id", (F.col("received_at") < cut_off).alias("early")).agg(
+        F.count("*").alias("rows"), F.count(review_score()).alias("scored"), F.sum(review_score()).alias("score_sum")
     )
+    then, now = F.col("early") & ~F.col("withdrawn_early").eqNullSafe(True), F.col("withdrawn_early").isNull()
 
+    def total(column: str, counted: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(counted, F.col(column))))
 
-def _known_at(withdrawals: DataFrame, cut_off: datetime) -> DataFrame:
-    """The notices from before ``cut_off``, and those without a time."""
-    return withdrawals.where(F.col("withdrawn_at").isNull() | (F.col("withdrawn_at") < cut_off))
+    return lookup(sums, notices, "proposal_id", match_nulls=True).groupBy("challenge").agg(
+        total("rows", then).alias("reviews_before"),
+        F.try_divide(total("score_sum", then), total("scored", then)).alias("mean_before"),
+        total("rows", now).alias("reviews"),
+        F.try_divide(total("score_sum", now), total("scored", now)).alias("mean_score"),
+        F.bool_or(then != now).alias("changed"),
+    )
 
 
-def _per_proposal(reviews: DataFrame) -> DataFrame:
-    return score_totals(reviews, "challenge", "proposal_id")
+def corrections(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """The ``current`` figures that differ from the ``stored`` ones. A challenge that is gone is set to no reviews."""
+    counts = list(NO_REVIEWS)
+    old = stored.withColumnsRenamed({column: f"old_{column}" for column in (*counts, "mean_score")})
+    both = current.join(old, "challenge", "full").fillna(NO_REVIEWS | {f"old_{k}": v for k, v in NO_REVIEWS.items()})
+    mean, old_mean = F.col("mean_score"), F.col("old_mean_score")
+    same_mean = mean.eqNullSafe(old_mean) | F.coalesce(F.abs(mean - old_mean) <= ROUNDING, F.lit(False))
+    same_counts = F.struct(*counts) == F.struct(*(F.col(f"old_{column}").alias(column) for column in counts))
+    return both.where(~(same_counts & same_mean))
 
 
-def _per_challenge(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("challenge").agg(*(F.sum(total).alias(total) for total in TOTALS))
+def _with_reviews(figures: DataFrame) -> DataFrame:
+    return figures.where(F.col("reviews_before") + F.col("reviews") > 0)
