@@ -69,6 +69,6 @@ def describe_proposals(assessments: DataFrame, ideas: DataFrame) -> DataFrame:
 def _measure(predictions: DataFrame) -> DataFrame:
     label = F.col("funded").cast("double")
     held_out = predictions.where("held_out").select("probability", label.alias("label")).dropna()
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(held_out)
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0).evaluate(held_out)
     errors = held_out_errors(predictions, label, F.col("probability"))
     return errors.withColumn("area_under_roc", F.when(F.col("held_out_rows") > 0, area))

@@ -20,7 +20,6 @@ from fundtally.sources.tables import Source, read_table
 
 TITLE_WORD = "title_word"
 TITLE_WORD_IN_WEEK = "title_word_in_week"
-TYPED_CHALLENGE = "typed_challenge"
 
 CLUE = ("kind", "clue")
 
@@ -31,10 +30,11 @@ MISSES_ASSUMED = 3
 def suggest_challenge(spark: SparkSession, source: Source, output: Output = None) -> DataFrame:
     """Suggest a challenge for each reviewed proposal to which the catalog and the map give no title.
 
-    ``title_challenge`` rests on the proposal's title and the week of its first review.
-    ``suggested_challenge`` also weighs the challenge that its assessors typed. Each comes with a
-    confidence from 0 to 1, and is null if no clue is known. One fold of the placed proposals is
-    held out, and the accuracy of both on it is published as ``metrics``.
+    ``suggested_challenge`` rests on the proposal's title and the week of its first review. It comes
+    with a ``confidence`` from 0 to 1, and is null if no word of the title is known. The
+    ``typed_challenge`` that most of its assessors gave is shown beside it, but plays no part in it.
+    One fold of the placed proposals is held out. ``metrics`` has the accuracy on it, and that of
+    copying the typed challenge and of always naming the commonest one.
     """
     reviewed = summarize_reviewed(read_table(spark, source, "assessments", "submitted_at"))
     proposals = materialize(reviewed.join(catalog_titles(read_placements(spark, source)), "proposal_id", "left"))
@@ -48,9 +48,11 @@ def suggest_challenge(spark: SparkSession, source: Source, output: Output = None
 
 def summarize_reviewed(assessments: DataFrame) -> DataFrame:
     """Per proposal, the title and the challenge that its reviews give most often, and the week of the first."""
+    # Titles and challenges are counted apart, so that what was typed has no say in which title wins.
+    sets = [["proposal_id", "idea_title"], ["proposal_id", "challenge"]]
     spellings = (
         assessments.dropna(subset="proposal_id")
-        .groupBy("proposal_id", "idea_title", "challenge")
+        .groupingSets(sets, "proposal_id", "idea_title", "challenge")
         .agg(F.count("*").alias("reviews"), F.min("submitted_at").alias("submitted_at"))
     )
     return spellings.groupBy("proposal_id").agg(
@@ -70,23 +72,17 @@ def learn_rules(placed: DataFrame) -> DataFrame:
 
 
 def apply_rules(proposals: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add both suggestions. A challenge's confidence is the chance that not all rules for it are wrong."""
-    log_doubt = F.log1p(-F.col("confidence"))
+    """Add the suggestion. A challenge's confidence is the chance that not all rules for it are wrong."""
     candidates = (
         lookup(proposals.select("proposal_id", F.inline(_clues())), rules, CLUE, "inner")
         .groupBy("proposal_id", "challenge")
-        .agg(
-            (-F.expm1(F.sum(log_doubt))).alias("by_all"),
-            (-F.expm1(F.sum(F.when(F.col("kind") != TYPED_CHALLENGE, log_doubt)))).alias("by_title"),
-        )
+        # Rounded, so that the order of summing decides no tie.
+        .agg(F.round(-F.expm1(F.sum(F.log1p(-F.col("confidence")))), 12).alias("confidence"))
     )
     winners = candidates.groupBy("proposal_id").agg(
-        _best("challenge", F.col("by_all")).alias("suggested_challenge"),
-        F.max("by_all").alias("confidence"),
-        _best("challenge", F.col("by_title")).alias("title_challenge"),
-        F.max("by_title").alias("title_confidence"),
+        _best("challenge", F.col("confidence")).alias("suggested_challenge"), F.max("confidence").alias("confidence")
     )
-    return proposals.drop("typed_challenge", "week").join(winners, "proposal_id", "left")
+    return proposals.drop("week").join(winners, "proposal_id", "left")
 
 
 def _clues() -> Column:
@@ -100,7 +96,6 @@ def _clues() -> Column:
         F.concat(
             F.transform(title_words, lambda word: clue(TITLE_WORD, word)),
             F.transform(title_words, lambda word: clue(TITLE_WORD_IN_WEEK, F.concat(word, F.lit(" "), week))),
-            F.array(clue(TYPED_CHALLENGE, F.array_join(words("typed_challenge"), " "))),
         )
     )
 
@@ -119,6 +114,6 @@ def _measure(held_out: DataFrame, training: DataFrame) -> DataFrame:
     return held_out.withColumn("commonest", commonest).agg(
         F.count("*").alias("held_out_rows"),
         accuracy("suggested_challenge").alias("accuracy"),
-        accuracy("title_challenge").alias("title_accuracy"),
+        accuracy("typed_challenge").alias("typed_accuracy"),
         accuracy("commonest").alias("baseline_accuracy"),
     )

@@ -154,10 +154,15 @@ def test_suggestions_cover_the_unplaced_proposals_and_beat_the_commonest_challen
             ON c.id = proposal_id
         LEFT JOIN (SELECT id, first(title ORDER BY pos) AS title FROM challenge_map GROUP BY id) m ON m.id = category
         WHERE proposal_id IS NOT NULL AND title IS NULL"""
-    assert_rows(suggest_challenge(spark, medium, tmp_path).select("proposal_id"), query_tables(medium, unplaced)[1])
+    suggested = suggest_challenge(spark, medium, tmp_path)
+    assert_rows(suggested.select("proposal_id"), query_tables(medium, unplaced)[1])
     metrics = published(spark, tmp_path).read(METRICS).first()
-    assert metrics.accuracy > 0.85
-    assert metrics.title_accuracy > 3 * metrics.baseline_accuracy
+    assert metrics.typed_accuracy > 0.85
+    assert metrics.accuracy > 3 * metrics.baseline_accuracy
+
+    source = {name: read_table(spark, medium, name) for name in ("assessments", "proposal_catalog", "challenge_map")}
+    source["assessments"] = source["assessments"].withColumn("challenge", (F.hash("note") % 3).cast("string"))
+    assert_rows(suggest_challenge(spark, source).drop("typed_challenge"), suggested.drop("typed_challenge"))
 
 
 def test_a_title_tells_the_theme_and_the_week_tells_the_fund(spark):
