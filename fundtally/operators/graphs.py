@@ -1,13 +1,15 @@
-"""Connected components and short distances in a network whose best-known people have very many links.
+"""Connected components, cycles and short distances in a network whose best-known people have very many links.
 
 A link is a row of ``low`` and ``high``, the lower and the higher of two ids.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import lookup
-from fundtally.session import materialize
+from fundtally.operators.joins import lookup, tiled_join
+from fundtally.session import materialize, release, supersede
 
 ENDS = ("low", "high")
 
@@ -40,13 +42,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links = materialize(links)
     while not merges or not links.isEmpty():
         merges.append(materialize(_pick_leaders(links, seed=len(merges))))
-        links = materialize(_merge_into_leaders(links, merges[-1]))
+        links = supersede(links, _merge_into_leaders(links, merges[-1]))
 
-    leaders = merges.pop()
-    while merges:
+    leaders = merges[-1]
+    for merge in reversed(merges[:-1]):
         final = leaders.toDF("leader", "final")
-        leaders = lookup(merges.pop(), final, "leader").select("node", F.coalesce("final", "leader").alias("leader"))
+        leaders = lookup(merge, final, "leader").select("node", F.coalesce("final", "leader").alias("leader"))
     leaders = materialize(leaders)
+    release(links, *merges)
     components = leaders.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(leaders, components, "leader", "inner").drop("leader")
 
@@ -67,37 +70,82 @@ def _merge_into_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     return to_links(links.drop(*ENDS), "low_leader", "high_leader")
 
 
+def circles(arcs: DataFrame) -> DataFrame:
+    """Each ``node`` that lies on a cycle of the ``arcs`` (``source``, ``target``), with its ``component`` and ``size``.
+
+    A component holds the nodes that can all reach each other, and is named by its lowest id. They
+    agree on the lowest hash ahead of them and on that behind them. Where the two are one, it marks a
+    component. Of the other arcs, those between nodes that agree go into another pass.
+    """
+    found, arcs = [], materialize(arcs.where("source != target").select("source", "target").distinct())
+    while not found or not arcs.isEmpty():
+        marks = _lowest_within_reach(arcs, seed=len(found))
+        found.append(marks.where("ahead = behind").select("node", "ahead"))
+        sources, targets = (marks.where("ahead != behind").withColumnRenamed("node", end) for end in arcs.columns)
+        agreeing = lookup(lookup(arcs, sources, "source", "inner"), targets, targets.columns, "left_semi")
+        arcs = supersede(arcs, agreeing.select(*arcs.columns))
+    release(arcs)
+    members = reduce(DataFrame.union, found)
+    components = members.groupBy("ahead").agg(F.min("node").alias("component"), F.count("*").alias("size"))
+    return lookup(members, components.where("size > 1"), "ahead", "inner").drop("ahead")
+
+
+def _lowest_within_reach(arcs: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the lowest hash ``ahead`` of it and ``behind`` it, its own included.
+
+    Besides its neighbours, a node asks one ``far`` node whose distance doubles with every step, so a
+    long cycle takes only logarithmically many.
+    """
+    steps = arcs.select(F.lit(True), "source", "target").union(arcs.select(F.lit(False), "target", "source"))
+    steps = steps.toDF("forward", "node", "asked")
+    ends = steps.union(steps.select("forward", "asked", F.lit(None)))
+    state = ends.groupBy("forward", "node").agg(F.coalesce(F.min("asked"), "node").alias("far"))
+    state = materialize(state.withColumns({"lowest": F.xxhash64(F.lit(seed), "node"), "fell": F.lit(True)}))
+    while not state.where("fell").isEmpty():
+        own = state.select("forward", "node", F.posexplode(F.array("node", "far")).alias("is_far", "asked"))
+        replies = state.select("forward", F.col("node").alias("asked"), "far", "lowest")
+        heard = lookup(steps.unionByName(own, allowMissingColumns=True), replies, ["forward", "asked"], "inner")
+        updated = heard.groupBy("forward", "node").agg(
+            F.max(F.when(F.col("is_far") == 1, F.col("far"))).alias("far"),
+            F.min("lowest").alias("lowest"),
+            (F.min("lowest") < F.max(F.when(F.col("asked") == F.col("node"), F.col("lowest")))).alias("fell"),
+        )
+        state = supersede(state, updated)
+    ahead, behind = (F.max(F.when(F.col("forward") == forward, F.col("lowest"))) for forward in (True, False))
+    return supersede(state, state.groupBy("node").agg(ahead.alias("ahead"), behind.alias("behind")))
+
+
 def distances(pairs: DataFrame, links: DataFrame, max_hops: int) -> DataFrame:
     """Those of the distinct ``pairs`` (``low``, ``high``) that lie at most ``max_hops`` apart, with their ``hops``.
 
-    Two nodes are within n hops if a neighbour of one is within n - 1 of the other. Each step goes
-    out from the end with fewer links, so a hub's neighbours are only listed to reach a still bigger
-    hub, and no neighbourhood is explored that was not asked about.
+    Two nodes are n hops apart if a neighbour of one is n - 1 from the other. The gap is narrowed hop
+    by hop, only for pairs that are still open, and always from its end with fewer links. So a hub's
+    neighbours are only listed to reach a still bigger hub, and then by many tasks.
     """
     links = materialize(links)
     degrees = materialize(both_ways(links).groupBy("node").count())
-    same = pairs.where(F.col("low") == F.col("high")).withColumn("hops", F.lit(0))
-    if max_hops < 1:
-        return same
-    return same.unionByName(_search(pairs.where(F.col("low") != F.col("high")), links, degrees, max_hops))
-
-
-def _search(pairs: DataFrame, links: DataFrame, degrees: DataFrame, max_hops: int) -> DataFrame:
-    direct = links.withColumn("hops", F.lit(1))
-    if max_hops == 1:
-        return lookup(pairs, direct, ENDS, "inner")
-
+    found = [pairs.where(F.col("low") == F.col("high")).withColumn("hops", F.lit(0))]
+    narrowed = gaps = materialize(pairs.where("low != high").select(F.struct(*ENDS).alias("asked"), *ENDS))
+    for hops in range(1, max_hops + 1):
+        settled = materialize(lookup(narrowed, links, ENDS, "left_semi").select("asked").distinct())
+        found.append(settled.select("asked.*", F.lit(hops).alias("hops")))
+        if hops < max_hops:
+            gaps = supersede(gaps, _orient(lookup(gaps, settled, "asked", "left_anti"), degrees))
+            steps = tiled_join(gaps, both_ways(links), ["node"])
+            narrowed = steps.withColumns(ordered_ends("neighbour", "goal")).select("asked", *ENDS)
+        # The gaps of the last hop are the most numerous, and are only tested, never stored.
+        if hops + 1 < max_hops:
+            narrowed = gaps = supersede(gaps, narrowed.distinct())
+    release(links, degrees, gaps)
+    return reduce(DataFrame.unionByName, found)
+
+
+def _orient(gaps: DataFrame, degrees: DataFrame) -> DataFrame:
     for end in ENDS:
-        pairs = lookup(pairs, degrees.toDF(end, f"{end}_degree"), end, "inner")
-    checked = materialize(lookup(pairs, direct, ENDS))
+        gaps = lookup(gaps, degrees.toDF(end, f"{end}_degree"), end, "inner")
     from_low = F.col("low_degree") <= F.col("high_degree")
-    open_pairs = checked.where(F.col("hops").isNull()).select(
-        F.struct(*ENDS).alias("asked"),
+    return gaps.select(
+        "asked",
         F.when(from_low, F.col("low")).otherwise(F.col("high")).alias("node"),
         F.when(from_low, F.col("high")).otherwise(F.col("low")).alias("goal"),
     )
-    steps = lookup(open_pairs, both_ways(links), "node", "inner").withColumns(ordered_ends("neighbour", "goal"))
-    nearer = direct if max_hops == 2 else _search(steps.select(*ENDS).distinct(), links, degrees, max_hops - 1)
-    routes = lookup(steps, nearer, ENDS, "inner")
-    found = routes.groupBy("asked.low", "asked.high").agg((F.min("hops") + 1).alias("hops"))
-    return checked.select(*ENDS, "hops").dropna().unionByName(found)

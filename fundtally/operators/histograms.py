@@ -1,15 +1,16 @@
 """Exact order statistics of ratings, computed from counts per value and not from sorted rows.
 
-Ratings are short decimals on a fixed scale, so however many rows a group has, map-side counting
-shrinks it to a few thousand distinct values. Only those are sorted.
+Map-side counting shrinks a group to its distinct values. Hand-kept ratings have few, but unrounded
+ones may have as many as rows, so even those are sorted in slices and never by one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.functions.ratings import mean_of_units, to_units, top_count
+from fundtally.operators.windows import SlicedWindow, group_sum, sum_before
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: Column, weight: Column | int = 1) -> DataFrame:
@@ -19,12 +20,8 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: Column, weight: Colum
     and ``size`` all rows of the group. A row counts ``weight`` times.
     """
     counts = rows.groupBy(*keys, value.alias("value")).agg(F.sum(F.lit(weight)).alias("copies"))
-    best_first = Window.partitionBy(*keys).orderBy(F.desc_nulls_last("value"))
-    so_far = best_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_group = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns(
-        {"above": F.sum("copies").over(so_far) - F.col("copies"), "size": F.sum("copies").over(whole_group)}
-    )
+    best_first = SlicedWindow(keys, [F.desc_nulls_last("value")])
+    return best_first.add(best_first.slice(counts), above=sum_before("copies"), size=group_sum("copies"))
 
 
 def copies_in_top(percent: Column | int) -> Column:

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.ratings import CRITERIA, rating
 from fundtally.operators.joins import lookup
 from fundtally.operators.reviews import PAIR, pair_scores, with_peer_scores
+from fundtally.operators.windows import SlicedWindow, group_sum, sum_before
 from fundtally.operators.withdrawals import drop_withdrawn
 from fundtally.session import materialize
 from fundtally.sources.tables import Source, read_table
@@ -79,17 +80,16 @@ def _tally_pairs(reviews: DataFrame, pool: Sequence[str], sign: int) -> DataFram
         .groupBy("challenge", *pool, "value")
         .agg(*(F.count_if(F.col("place") == place).alias(name) for place, name in enumerate(CRITERIA)))
     )
-    ascending = Window.partitionBy(*pool, "challenge").orderBy("value")
-    up_to_here = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole_pool = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    pooled = counts.withColumns(
-        {f"{name}_up_to": F.sum(name).over(up_to_here) for name in CRITERIA}
-        | {f"{name}_size": F.sum(name).over(whole_pool) for name in CRITERIA}
+    ascending = SlicedWindow([*pool, "challenge"], ["value"])
+    pooled = ascending.add(
+        ascending.slice(counts),
+        **{f"{name}_below": sum_before(name) for name in CRITERIA},
+        **{f"{name}_size": group_sum(name) for name in CRITERIA},
     )
 
     def tally(name: str) -> Column:
-        copies, up_to, size = F.col(name), F.col(f"{name}_up_to"), F.col(f"{name}_size")
-        partners = {"pairs": size - 1, "equal_pairs": copies - 1, "net_wins": (up_to - copies) - (size - up_to)}
+        copies, below, size = F.col(name), F.col(f"{name}_below"), F.col(f"{name}_size")
+        partners = {"pairs": size - 1, "equal_pairs": copies - 1, "net_wins": below - (size - below - copies)}
         sums = (F.sum((sign * copies).cast("decimal(18,0)") * count).alias(kind) for kind, count in partners.items())
         return F.struct(F.lit(name).alias("criterion"), *sums)
 

@@ -10,7 +10,7 @@ from fundtally.operators.challenges import first_entry_per_title, in_funds
 from fundtally.operators.joins import lookup
 from fundtally.operators.reviews import TOTALS, score_totals
 from fundtally.operators.withdrawals import drop_withdrawn
-from fundtally.session import materialize
+from fundtally.session import materialize, shuffle_partitions
 from fundtally.sources.tables import Source, read_table
 
 TOP_ASKERS = 5
@@ -139,7 +139,7 @@ def measure_overlap(ideas: DataFrame) -> DataFrame:
     """One row per two campaigns of a fund that share a person, with the Jaccard share of their people.
 
     Campaigns only meet through a person they share, so no pair is formed that is not in the result.
-    The campaigns of someone who is in very many are dealt into tiles that are matched on different tasks.
+    The campaigns of someone who is in very many are dealt into tiles, whose pairs are spread over all tasks.
     """
     person = ["group_id", "person_id"]
     members = ideas.select("group_id", "campaign_id", F.explode(team()).alias("person_id")).distinct()
@@ -148,14 +148,19 @@ def measure_overlap(ideas: DataFrame) -> DataFrame:
     tiles = bridges.select(*person, F.ceil(F.col("count") / CAMPAIGNS_PER_TILE).alias("tiles"))
     shared = lookup(members, tiles, person, "inner")
 
-    tiled = shared.groupBy(*person, F.pmod(F.xxhash64("campaign_id"), "tiles").alias("tile")).agg(
-        F.collect_list("campaign_id").alias("partners")
+    tiled = shared.groupBy(*person, "tiles", F.pmod(F.xxhash64("campaign_id"), "tiles").alias("tile")).agg(
+        F.collect_list("campaign_id").alias("campaigns")
     )
-    probes = shared.select(*person, "campaign_id", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
+    partners = tiled.select(*person, F.col("tile").alias("other_tile"), F.col("campaigns").alias("others"))
+    tile_pairs = tiled.withColumn("other_tile", F.explode(F.sequence("tile", F.col("tiles") - 1)))
     pairs = (
-        probes.join(tiled, [*person, "tile"])
-        .select("group_id", F.col("campaign_id").alias("campaign_a"), F.explode("partners").alias("campaign_b"))
-        .where(F.col("campaign_a") < F.col("campaign_b"))
+        lookup(tile_pairs, partners, [*person, "other_tile"], "inner")
+        # Tiles are small until they are multiplied out, so without a count Spark would merge them into one task.
+        .repartition(shuffle_partitions(ideas.sparkSession), *person, "tile", "other_tile")
+        .withColumn("one", F.explode("campaigns"))
+        .withColumn("other", F.explode("others"))
+        .where((F.col("tile") < F.col("other_tile")) | (F.col("one") < F.col("other")))
+        .withColumns({"campaign_a": F.least("one", "other"), "campaign_b": F.greatest("one", "other")})
         .groupBy("campaign_a", "campaign_b", "group_id")
         .agg(F.count("*").alias("shared_people"))
     )

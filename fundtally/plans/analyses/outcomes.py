@@ -11,7 +11,7 @@ from fundtally.functions.stages import ASSESS_QA, GOVERNANCE
 from fundtally.functions.votes import is_approved, is_funded
 from fundtally.operators.joins import first_per_key, lookup
 from fundtally.operators.votes import vote_verdicts, with_vote_tallies
-from fundtally.operators.windows import SlicedWindow, sum_before
+from fundtally.operators.windows import SLICE, SlicedWindow, group_sum, sum_before
 from fundtally.session import materialize
 from fundtally.sources.tables import Source, read_table
 
@@ -111,19 +111,11 @@ def find_passed_over(proposals: DataFrame, votes: DataFrame) -> DataFrame:
     """
     rated = proposals.groupBy("challenge", "proposal_id").agg(F.max(rating("rating")).alias("rating")).dropna()
     decided = lookup(rated, vote_verdicts(votes), "proposal_id", "inner")
-    challenge = Window.partitionBy("challenge")
-    ladder = (
-        decided.groupBy("challenge", "rating")
-        .agg(F.count_if("funded").alias("funded_here"))
-        .select(
-            "challenge",
-            "rating",
-            (F.sum("funded_here").over(challenge.orderBy("rating")) - F.col("funded_here")).alias("funded_below"),
-            F.sum("funded_here").over(challenge).alias("funded_total"),
-        )
-    )
+    rungs = decided.groupBy("challenge", "rating").agg(F.count_if("funded").alias("winners"))
+    window = SlicedWindow(["challenge"], ["rating"])
+    ladder = window.add(window.slice(rungs), funded_below=sum_before("winners"), funded_total=group_sum("winners"))
     refused = decided.where(~F.col("funded")).drop("funded")
-    return lookup(refused, ladder.where(F.col("funded_below") > 0), ["challenge", "rating"], "inner")
+    return lookup(refused, ladder.where("funded_below > 0").drop("winners", SLICE), ["challenge", "rating"], "inner")
 
 
 def proposer_track_record(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,6 +1,6 @@
 """Estimated head counts, and the few assessors who write much of everything."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.people import team
@@ -46,20 +46,7 @@ def approx_busiest_assessors(spark: SparkSession, source: Source, share: float =
 
 
 def find_busiest(assessments: DataFrame, share: float = BUSY_SHARE) -> DataFrame:
-    """The busiest assessors, without keeping a count for each of the others.
-
-    A frequent-items summary of ``2 / share`` counters names the candidates and misses nobody who
-    reaches the share. A second scan counts just those, which removes the false ones. Spark allows
-    10,000 counters, so ``share`` must be at least 0.0002.
-    """
-    reviews = assessments.select("assessor_id").dropna()
-    summary = reviews.freqItems(["assessor_id"], share / 2)
-    candidates = F.broadcast(summary.select(F.explode("assessor_id_freqItems").alias("candidate")))
-    counts = (
-        reviews.join(candidates, F.col("assessor_id") == F.col("candidate"), "left")
-        .groupBy(F.col("candidate").alias("assessor_id"))
-        .agg(F.count("*").alias("reviews"))
-    )
-    # The window holds one row per candidate and one for everyone else.
-    totalled = counts.withColumn("total_reviews", F.sum("reviews").over(Window.partitionBy()))
-    return totalled.where(F.col("assessor_id").isNotNull() & (F.col("reviews") / F.col("total_reviews") >= share))
+    """The busiest assessors for any ``share``. Counts combine on the map side, so exact ones cost as little as any."""
+    counts = assessments.dropna(subset="assessor_id").groupBy("assessor_id").agg(F.count("*").alias("reviews"))
+    totalled = counts.withColumn("total_reviews", assessments.agg(F.count("assessor_id")).scalar())
+    return totalled.where(F.col("reviews") / F.col("total_reviews") >= share)

@@ -46,7 +46,7 @@ def test_the_stage_filter_reaches_the_scan(spark, small):
 
 def test_both_top_means_share_one_sort_of_the_distinct_ratings(read):
     plan = physical_plan(summarize_top_ratings(read("proposals"), keep_small_groups=True))
-    assert [count_operators(plan, operator) for operator in ("Exchange", "Sort", "Window")] == [2, 1, 1]
+    assert len(re.findall(r"^Arguments: \[_slice#\d+ ASC.*value#\d+ DESC NULLS LAST\], false", plan, re.MULTILINE)) == 1
 
 
 def test_stage_counts_need_no_shuffle(spark, small, read):
