@@ -10,13 +10,17 @@ from typing import get_args, get_origin
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundtally import files
 from fundtally.errors import InputError, JobError
 from fundtally.jobs import JOBS, Job
+from fundtally.plans.reports.funded import OUTCOME_LABELS
+from fundtally.plans.reports.stages import FUND_LABELS
 from fundtally.schemas import TABLES
 from fundtally.session import build_session
 from fundtally.sinks.outputs import publish_table
+from fundtally.sinks.sheets import summary_lines
 from fundtally.sources.http_fetch import HttpFetch
 from fundtally.sources.service import LiveService
 from fundtally.sources.tables import find_in_folder
@@ -24,6 +28,8 @@ from fundtally.streaming.batches import CATCH_UP, Pace
 
 TOKEN_VARIABLE = "FUNDTALLY_API_TOKEN"
 COLUMN_WIDTH = 40
+# The jobs whose result is printed as "label: count" lines instead of as a table.
+COUNTER_LABELS = {"fund_stats": FUND_LABELS, "fetch_fund_stats": FUND_LABELS, "fund_stats_funded": OUTCOME_LABELS}
 
 # Parameters that are put together from options of other names.
 ASSEMBLED = ("spark", "source", "output", "service", "pace")
@@ -41,10 +47,19 @@ def main(argv: Sequence[str] | None = None) -> int:
         if error.getCondition() != "USER_RAISED_EXCEPTION":
             raise
         return _fail(error.getMessageParameters()["errorMessage"])
-    result.show(arguments.show, truncate=COLUMN_WIDTH)
+    _show(result, arguments.job.__name__, arguments.show)
     return 0
 
 
+def _show(result: DataFrame, job: str, rows: int) -> None:
+    if job not in COUNTER_LABELS:
+        result.show(rows, truncate=COLUMN_WIDTH)
+        return
+    heading = [F.format_string("Fund %d", "group_id")] if "group_id" in result.columns else []
+    for (lines,) in result.select(F.concat_ws("\n", *heading, summary_lines(COUNTER_LABELS[job]))).take(rows):
+        print(lines)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="fundtally", description="Spark jobs that report on community funds.")

@@ -30,7 +30,9 @@ def ask(custom_fields: Column) -> Column:
     ``12.9`` and ``" +12 "`` are both 12 while ``"12.5"`` and ``"1,000"`` are unreadable.
     """
     plain = _captured(custom_fields, _PLAIN_ASK, 2)
-    parsed = _captured(ask_as_typed(custom_fields), _AMOUNT, 1).try_cast("decimal(38,18)")
+    # The decimals are cut off as text, because a cast would round a long row of nines up.
+    whole = F.regexp_replace(_captured(ask_as_typed(custom_fields), _AMOUNT, 1), r"\.\d+\z", "")
+    parsed = whole.try_cast("decimal(38,18)")
     return F.coalesce(plain.try_cast("bigint"), parsed.try_cast("bigint"))
 
 

@@ -5,11 +5,14 @@ whatever follows the first value. Here the text is parsed as the first element o
 ends in a marker, and the parser only reaches that marker after exactly one well-formed value.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of document"
+# Drawn at random, so that no document can hold it.
+_END = uuid.uuid4().hex
 
 
 def is_json_object(text: Column) -> Column:

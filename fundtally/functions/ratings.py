@@ -69,3 +69,12 @@ def rounded_mean(value: Column) -> Column:
 def top_count(size: Column, percent: Column | int) -> Column:
     """How many of ``size`` rows make up the top ``percent``, with halves going to the even number."""
     return F.rint(size * percent / 100).cast("bigint")
+
+
+def by_magnitude(score: Column) -> dict[str, Column]:
+    """A score as a ``modest`` and a ``huge`` part, one of them 0.
+
+    Others' scores are found as a total less one's own. Summed apart, a stray 1e18 does not swallow them.
+    """
+    is_huge = F.abs(score) > 1e4
+    return {"modest": F.when(~is_huge, score).otherwise(0.0), "huge": F.when(is_huge, score).otherwise(0.0)}

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.ratings import review_score
+from fundtally.functions.ratings import by_magnitude, review_score
 from fundtally.operators.joins import first_per_key, lookup
 
 PAIR = ("proposal_id", "assessor_id")
@@ -26,9 +26,11 @@ def pair_scores(assessments: DataFrame) -> DataFrame:
 
 def with_peer_scores(pairs: DataFrame) -> DataFrame:
     """Add ``peer_score`` to scored pairs: the mean score of the proposal's other pairs, null without any."""
-    totals = pairs.groupBy("proposal_id").agg(F.sum("score").alias("_total"), F.count("*").alias("_pairs"))
-    peer_score = F.try_divide(F.col("_total") - F.col("score"), F.col("_pairs") - 1)
-    return lookup(pairs, totals, "proposal_id", "inner").withColumn("peer_score", peer_score).drop("_total", "_pairs")
+    parts = by_magnitude(F.col("score"))
+    sums = F.struct(F.count("*").alias("pairs"), *(F.sum(part).alias(name) for name, part in parts.items()))
+    totals = pairs.groupBy("proposal_id").agg(sums.alias("_all"))
+    peer_score = F.try_divide(sum(F.col("_all")[name] - own for name, own in parts.items()), F.col("_all.pairs") - 1)
+    return lookup(pairs, totals, "proposal_id", "inner").withColumn("peer_score", peer_score).drop("_all")
 
 
 def proposal_authors(ideas: DataFrame) -> DataFrame:

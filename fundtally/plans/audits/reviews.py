@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.functions.people import team
-from fundtally.functions.ratings import rating, review_score
+from fundtally.functions.ratings import by_magnitude, rating, review_score
 from fundtally.operators.joins import lookup
 from fundtally.operators.reviews import PAIR, score_totals
 from fundtally.sources.tables import Source, read_table
@@ -56,16 +56,18 @@ def find_self_reviews(assessments: DataFrame, ideas: DataFrame) -> DataFrame:
         .groupBy(*PAIR)
         .agg(F.bool_or(F.col("assessor_id") == F.col("author_id")).alias("is_author"))
     )
-    attributed = assessments.dropna(subset=PAIR)
-    own = score_totals(attributed, *PAIR).join(members, list(PAIR))
-    everyone = score_totals(attributed, "proposal_id").select(
-        "proposal_id", F.col("scored").alias("all_scored"), F.col("score_sum").alias("all_sum")
-    )
-    others = F.try_divide(F.col("all_sum") - F.zeroifnull("score_sum"), F.col("all_scored") - F.col("scored"))
+    attributed = assessments.dropna(subset=PAIR).withColumn("score", review_score())
+    parts = by_magnitude(F.col("score"))
+    sums = F.struct(F.count("score").alias("scored"), *(F.sum(part).alias(name) for name, part in parts.items()))
+    figures = (F.count("*").alias("reviews"), F.avg("score").alias("own_score"), sums.alias("own"))
+    own = attributed.groupBy(*PAIR).agg(*figures).join(members, list(PAIR))
+    everyone = attributed.groupBy("proposal_id").agg(sums.alias("all"))
+    rest = {name: F.col("all")[name] - F.col("own")[name] for name in ("scored", *parts)}
+    others = F.try_divide(sum(rest[name] for name in parts), rest["scored"])
     return lookup(own, everyone, "proposal_id", "inner").select(
         *PAIR,
         F.when(F.col("is_author"), "author").otherwise("contributor").alias("person_role"),
         "reviews",
-        F.try_divide("score_sum", "scored").alias("own_score"),
+        "own_score",
         others.alias("others_score"),
     )

@@ -65,10 +65,9 @@ def assert_rows(actual, expected, tolerance: float = 1e-9) -> None:
 def query_tables(folder: Path, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql``, run by DuckDB over the Parquet tables in ``folder``."""
     with duckdb.connect() as connection:
-        for path in (folder / f"{name}.parquet" for name in TABLES):
-            if path.exists():
-                pattern = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
+        for path in folder.glob("*.parquet"):
+            pattern = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         result = connection.execute(sql)
         return [column[0] for column in result.description], result.fetchall()
 

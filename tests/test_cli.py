@@ -21,7 +21,7 @@ def test_every_command_explains_itself(command, capsys):
 def test_inputs_can_be_named_one_by_one(spark, fund, tmp_path, capsys):
     tables = [f"--table={name}={fund / name}.csv" for name in ("proposals", "voting_results")]
     assert cli.main(["fund-stats-funded", *tables, f"--output={tmp_path}", "--setting-title=Beta"]) == 0
-    assert "funded_regular" in capsys.readouterr().out
+    assert capsys.readouterr().out == exported_text(tmp_path)[0]
     assert exported_text(tmp_path)[0].endswith("(challenge setting): 2\n")
 
 

@@ -60,6 +60,7 @@ def test_stage_count_takes_the_last_entry_even_if_its_count_is_null(spark):
 def test_ask_reads_numbers_and_digit_text(spark):
     valid = {"12": 12, "12.9": 12, "-0.5": 0, "2.5e4": 25000, '" 12 "': 12, '"+12"': 12, '"-0012"': -12, '"0012"': 12}
     valid |= {'"\\u0031"': 1, str(LARGEST): LARGEST, f'"{-LARGEST - 1}"': -LARGEST - 1, "1e-400": 0}
+    valid |= {"12.9999999999999999999": 12, "-12.9999999999999999999": -12}
     invalid = ['"12.5"', '"1,000"', '"1_000"', '"2e4"', '""', '"1 2"', "true", "[1]", '{"a":1}', "null", "012"]
     invalid += [str(LARGEST + 1), f'"{LARGEST + 1}"', "1e19", "1e400", '"12', '12"']
     layouts = ['{"requested_funds":%s}', '{"a":"b","requested_funds":%s,"c":"d"}', '{ "a": [], "requested_funds": %s }']
@@ -84,6 +85,7 @@ def test_only_one_whole_standard_json_value_is_accepted(spark):
     # Deliberately corrupted documents, made up for the test.
     broken = [None, "", "null", "[1", "[1,]", "[1] x", "[1]]", "[1],[2]", "[NaN]", "['a']", '["a\nb"]', '[{"a":}]']
     broken += ['{"a":1', '{"a":1}}', '{"a":1},{"b":2}', "{a:1}", '{"a":[1,]}', '"{}"', '"[]"']
+    broken += ['{"a":1},"end of document"', '[1],["end of document"]']
     assert_maps(spark, is_json_object, dict.fromkeys([*broken, "[{}]"], False) | {' {"a":1,"a":[]}\n': True})
     arrays = {" [ ]\n": [], '[{"a":1},null]': ['{"a":1}', None]}
     assert_maps(spark, json_elements, dict.fromkeys([*broken, "{}"]) | arrays)
@@ -128,7 +130,7 @@ def test_numbers_in_spreadsheets(spark):
     ids = {"7": 7, "-7": -7, "7.0": None, "7L": None, "4,5": None, str(LARGEST + 1): None}
     assert_maps(spark, lambda text: parse_value(text, "bigint"), ids)
     ratings = {"4": 4.0, "4.5": 4.5, ".5": 0.5, "4,5": None, "four": None, "4d": None, "Infinity": None, "0x1p2": None}
-    assert_maps(spark, lambda text: parse_value(text, "double"), ratings)
+    assert_maps(spark, lambda text: parse_value(text, "double"), ratings | {"1e999": None})
 
 
 def test_words(spark):
