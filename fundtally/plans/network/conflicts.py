@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundtally.operators.graphs import ENDS, connected_components, distances, ordered_ends
+from fundtally.functions.ratings import CRITERIA, on_scale
+from fundtally.operators.graphs import ENDS, circles, distances, ordered_ends
 from fundtally.operators.joins import lookup
 from fundtally.operators.reviews import PAIR, pair_scores, proposal_authors, with_peer_scores
 from fundtally.plans.network.collaboration import partnerships
 from fundtally.session import materialize
-from fundtally.sources.tables import Source, read_table
+from fundtally.sources.tables import Source, has_table, read_table
 
 MAX_HOPS = 3
 MIN_LIFT = 0.5
-MIN_INSIDE_REVIEWS = 4
+MIN_FAVOURS = 2
 
 
 def assessor_author_distance(spark: SparkSession, source: Source, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -30,80 +31,93 @@ def find_close_assessors(assessments: DataFrame, ideas: DataFrame, max_hops: int
 
 
 def review_ring_detection(
-    spark: SparkSession, source: Source, min_lift: float = MIN_LIFT, min_reviews: int = MIN_INSIDE_REVIEWS
+    spark: SparkSession, source: Source, min_lift: float = MIN_LIFT, min_favours: int = MIN_FAVOURS
 ) -> DataFrame:
-    """Look for circles of people who trade good scores among themselves."""
-    assessments = read_table(spark, source, "assessments", "assessor_id")
-    return find_rings(assessments, read_table(spark, source, "ideas"), min_lift, min_reviews)
+    """Look for circles of people who keep passing good scores around among themselves.
+
+    Reviews come from ``assessments`` and, if the source has it, from ``peer_reviews``.
+    """
+    reviews = read_table(spark, source, "assessments", "assessor_id").select(*PAIR, *CRITERIA)
+    if has_table(spark, source, "peer_reviews"):
+        reviews = reviews.union(read_table(spark, source, "peer_reviews").select(*PAIR, *CRITERIA))
+    return find_rings(reviews, read_table(spark, source, "ideas"), min_lift, min_favours)
 
 
 def find_rings(
-    assessments: DataFrame, ideas: DataFrame, min_lift: float = MIN_LIFT, min_reviews: int = MIN_INSIDE_REVIEWS
+    reviews: DataFrame, ideas: DataFrame, min_lift: float = MIN_LIFT, min_favours: int = MIN_FAVOURS
 ) -> DataFrame:
     """One row per member of a suspected ring, with the evidence against the ring as a whole.
 
-    A score is traded if the author also reviews the assessor. Its lift is how far it exceeds the
-    proposal's impartial scores, with all corrected for their assessors' leniency. Two people are
-    tied if each gives the other at least half of ``min_lift``, and a ring is everyone connected by
-    such ties. It is reported if the mean ``lift`` of all scores traded within it reaches
-    ``min_lift``, and is ``persistent`` if there are ``min_reviews`` of them. Favours that are only
-    passed on, with no two people reviewing each other, are not found.
+    A score's lift is how far it exceeds those of outsiders, with all corrected for their assessors'
+    leniency. Someone favours an author if they lift at least ``min_favours`` of that author's
+    proposals, and all they scored by ``min_lift`` on average. A ring is a group in which such
+    favours lead from everyone to everyone: a pair, a clique, a star or a one-way circle of any length.
+    One-off favours, those that never come back and those that everyone gets make no ring.
 
     Among thousands of assessors some rings arise by chance. ``z_score`` is the lift in standard
     errors of an ordinary disagreement, and says which to look into first.
     """
-    scores = materialize(_mark_traded_scores(assessments, ideas))
-    impartial = with_peer_scores(scores.where(~F.col("traded"))).withColumn("gap", F.col("score") - F.col("peer_score"))
-    traded = materialize(_with_lift(scores.where("traded"), impartial))
-    members = connected_components(_mutual_favours(traded, min_lift / 2)).toDF("person_id", "ring_id", "ring_size")
-
-    ring_of = members.select("person_id", "ring_id")
-    by_members = lookup(traded, ring_of.toDF("assessor_id", "ring_id"), "assessor_id", "inner")
-    rings = (
-        lookup(by_members, ring_of.toDF("author_id", "ring_id"), ["author_id", "ring_id"], "left_semi")
-        .groupBy("ring_id")
-        .agg(
-            F.count("*").alias("inside_reviews"),
-            F.avg("score").alias("inside_mean"),
-            F.avg("outside_score").alias("outside_mean"),
-            F.avg("lift").alias("lift"),
+    scores = materialize(_mark_repeated(reviews, ideas, max(min_favours, 2)))
+    impartial = with_peer_scores(scores.where(~F.col("repeated")))
+    impartial = materialize(impartial.withColumn("gap", F.col("score") - F.col("peer_score")))
+    usual_score, usual_gap = impartial.agg(F.avg("score"), F.stddev_pop("gap")).first()
+    lifted = _with_lift(scores.where("repeated") if min_favours > 1 else scores, impartial, usual_score)
+    relations = materialize(
+        lifted.groupBy(F.col("assessor_id").alias("source"), F.col("author_id").alias("target")).agg(
+            F.count("*").alias("reviews"),
+            F.count_if(F.col("lift") > 0).alias("lifted"),
+            F.zeroifnull(F.max("compared")).alias("compared"),
+            *(F.sum(figure).alias(figure) for figure in ("score", "outside_score", "lift")),
         )
-        .where(F.col("lift") >= min_lift)
     )
-    (usual_gap,) = impartial.agg(F.stddev_pop("gap")).first()
+    favours = relations.where((F.col("lifted") >= min_favours) & (F.col("lift") >= min_lift * F.col("reviews")))
+    members = materialize(circles(favours).toDF("person_id", "ring_id", "ring_size"))
+    rings = _weigh_evidence(relations, members.drop("ring_size")).where(F.col("lift") >= min_lift)
     standard_error = F.lit(usual_gap) / F.sqrt("inside_reviews")
-    return lookup(members, rings, "ring_id", "inner").withColumns(
-        {"z_score": F.try_divide("lift", standard_error), "persistent": F.col("inside_reviews") >= min_reviews}
+    return lookup(members, rings, "ring_id", "inner").withColumn("z_score", F.try_divide("lift", standard_error))
+
+
+def _weigh_evidence(relations: DataFrame, ring_of: DataFrame) -> DataFrame:
+    """Each ring's figures. What its members lift outsiders by as well is generosity, and does not count as ``lift``."""
+    by_members = lookup(relations, ring_of.toDF("source", "ring_id"), "source", "inner")
+    placed = lookup(by_members, ring_of.toDF("target", "target_ring"), "target")
+    inside = F.col("ring_id").eqNullSafe(F.col("target_ring"))
+    usual_lift = F.sum("lift") / (F.sum("reviews") + F.max("compared") + 1)
+    generosity = placed.where(~inside).groupBy("source").agg(usual_lift.alias("generosity"))
+    means = {"inside_mean": "score", "outside_mean": "outside_score", "lift": "lift"}
+    return (
+        lookup(placed.where(inside), generosity, "source")
+        .withColumn("lift", F.col("lift") - F.col("reviews") * F.zeroifnull("generosity"))
+        .groupBy("ring_id")
+        .agg(
+            F.sum("reviews").alias("inside_reviews"),
+            *((F.sum(figure) / F.sum("reviews")).alias(name) for name, figure in means.items()),
+        )
     )
 
 
-def _mark_traded_scores(assessments: DataFrame, ideas: DataFrame) -> DataFrame:
-    authored = lookup(pair_scores(assessments).dropna(), proposal_authors(ideas), "proposal_id", "inner")
+def _mark_repeated(reviews: DataFrame, ideas: DataFrame, least: int) -> DataFrame:
+    """Each score of another's proposal, and whether its assessor has scored at ``least`` so many by that author."""
+    plausible = reviews.withColumns({name: F.when(on_scale(F.col(name)), F.col(name)) for name in CRITERIA})
+    authored = lookup(pair_scores(plausible).dropna(), proposal_authors(ideas), "proposal_id", "inner")
     of_others = authored.where(F.col("assessor_id") != F.col("author_id"))
     people = ["assessor_id", "author_id"]
-    returned = of_others.select(*reversed(people)).distinct().toDF(*people).withColumn("traded", F.lit(True))
-    return lookup(of_others, returned, people).fillna({"traded": False})
+    repeated = of_others.groupBy(*people).agg((F.count("*") >= least).alias("repeated")).where("repeated")
+    return lookup(of_others, repeated, people).fillna({"repeated": False})
 
 
-def _with_lift(traded: DataFrame, impartial: DataFrame) -> DataFrame:
+def _with_lift(scores: DataFrame, impartial: DataFrame, usual_score: float | None) -> DataFrame:
+    """Add the ``outside_score`` and the ``lift``. A proposal that no outsider scored is taken to be a usual one."""
     # Counting one fair score extra keeps a single stray one from defining an assessor.
-    leniency = impartial.groupBy("assessor_id").agg((F.sum("gap") / (F.count("gap") + 1)).alias("leniency"))
+    leniency = impartial.groupBy("assessor_id").agg(
+        (F.sum("gap") / (F.count("gap") + 1)).alias("leniency"), F.count("gap").alias("compared")
+    )
     corrected = F.col("score") - F.zeroifnull("leniency")
     outside = (
         lookup(impartial, leniency, "assessor_id")
         .groupBy("proposal_id")
         .agg(F.avg("score").alias("outside_score"), F.avg(corrected).alias("merit"))
     )
-    compared = lookup(lookup(traded, outside, "proposal_id", "inner"), leniency, "assessor_id")
-    return compared.withColumn("lift", corrected - F.col("merit"))
-
-
-def _mutual_favours(traded: DataFrame, least_lift: float) -> DataFrame:
-    lift, upward = F.col("lift"), F.col("assessor_id") < F.col("author_id")
-    return (
-        traded.withColumns(ordered_ends("assessor_id", "author_id"))
-        .groupBy(*ENDS)
-        .agg(F.avg(F.when(upward, lift)).alias("given"), F.avg(F.when(~upward, lift)).alias("returned"))
-        .where((F.col("given") >= least_lift) & (F.col("returned") >= least_lift))
-        .select(*ENDS)
-    )
+    compared = lookup(lookup(scores, outside, "proposal_id"), leniency, "assessor_id")
+    filled = compared.withColumns({name: F.coalesce(name, F.lit(usual_score)) for name in ("outside_score", "merit")})
+    return filled.withColumn("lift", corrected - F.col("merit"))

@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 import pytest
 
 from fundtally.operators import propagation
-from fundtally.operators.graphs import connected_components, distances, to_links
+from fundtally.operators.graphs import circles, connected_components, distances, to_links
 from fundtally.plans.analyses import funds
 from fundtally.plans.network.collaboration import collaboration_clusters, participant_influence
 from fundtally.plans.network.conflicts import find_rings, review_ring_detection
@@ -106,20 +106,48 @@ def test_a_planted_ring_is_found_but_not_generous_or_one_sided_assessors(spark):
         "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
     }
     found = review_ring_detection(spark, source).collect()
-    members = [(row.ring_id, row.person_id, row.ring_size, row.inside_reviews, row.persistent) for row in found]
-    assert_rows(members, [(1, person, 3, 18, True) for person in ring])
+    members = [(row.ring_id, row.person_id, row.ring_size, row.inside_reviews) for row in found]
+    assert_rows(members, [(1, person, 3, 18) for person in ring])
     assert found[0].inside_mean > found[0].outside_mean + 1 and found[0].lift > 1 and found[0].z_score > 5
 
 
-def test_only_a_ring_planted_among_the_sample_reviews_is_persistent(spark, medium):
+def test_a_repeated_one_way_circle_is_a_ring_but_a_one_off_exchange_is_not(spark):
+    proposals = {10 * author + n: author for author in range(1, 9) for n in range(2)}
+    outsiders = [(proposal, 1000 * proposal + n, 2.0) for proposal in proposals for n in range(2)]
+    favours = [(1, 2), (2, 3), (3, 1), (3, 4)]
+    repeated = [(10 * author + n, assessor, 5.0) for assessor, author in favours for n in (0, 1)]
+    fair = [(10 * author + n, assessor, 2.0) for assessor, author in [(7, 8), (8, 7)] for n in (0, 1)]
+    one_off = [(50, 6, 5.0), (60, 5, 5.0)]
+    source = {
+        "assessments": table(spark, "assessments", "proposal_id assessor_id impact", outsiders),
+        "peer_reviews": table(spark, "peer_reviews", "proposal_id assessor_id impact", [*repeated, *fair, *one_off]),
+        "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
+    }
+    # All six reviews lift by 3, but two are by someone whose favours to an outsider make them generous by 2.
+    assert_rows(review_ring_detection(spark, source).drop("z_score"), [(n, 1, 3, 6, 5.0, 2.0, 7 / 3) for n in (1, 2, 3)])
+
+
+def test_only_a_ring_planted_among_the_honest_sample_reviews_is_found(spark, medium):
     weak_proposals = """
-        SELECT author_id, min(idea_id) FROM ideas
+        SELECT author_id, [min(idea_id), max(idea_id)] FROM ideas
         WHERE author_id IS NOT NULL
           AND idea_id IN (SELECT proposal_id FROM assessments GROUP BY 1 HAVING max(impact) < 4)
-        GROUP BY 1 ORDER BY 1 DESC LIMIT 4"""
+        GROUP BY 1 HAVING count(DISTINCT idea_id) > 1 ORDER BY 1 DESC LIMIT 4"""
     ring = dict(query_tables(medium, weak_proposals)[1])
     # These reviews are made up for the test.
-    favours = [(proposal, member, 5.0) for author, proposal in ring.items() for member in ring if member != author]
+    favours = [(key, member, 5.0) for author in ring for key in ring[author] for member in ring if member != author]
     planted = table(spark, "assessments", "proposal_id assessor_id impact", favours)
     rings = find_rings(read_table(spark, medium, "assessments").union(planted), read_table(spark, medium, "ideas"))
-    assert_rows(rings.where("persistent").select("person_id", "ring_size"), [(member, 4) for member in ring])
+    assert_rows(rings.select("person_id", "ring_size"), [(member, 4) for member in ring])
+
+
+def test_circles_are_the_nodes_that_reach_each_other(spark):
+    chance, ahead = random.Random(8), defaultdict(set)
+    arcs = [(chance.randrange(40), chance.randrange(40)) for _ in range(55)] + [(5, 100), (130, 200)]
+    arcs += [(100 + n, 100 + (n + 1) % 60) for n in range(60)] + [(200, 201), (201, 200)]
+    for source, target in arcs:
+        ahead[source].add(target)
+    reach = {node: hops_from(node, ahead) for node in range(202)}
+    groups = {node: [other for other in reached if node in reach[other]] for node, reached in reach.items()}
+    expected = [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1]
+    assert_rows(circles(spark.createDataFrame(arcs, "source bigint, target bigint")), expected)
