@@ -50,15 +50,15 @@ def find_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, threshold:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     least, texts = Fraction(threshold).limit_denominator(10_000), texts_of(docs)
     screened = _screen(texts, words, least)
-    hopeful = screened.where("hopeful")
+    hopeful = screened.where("hopeful AND doc_id = set_id")
     sets = materialize(shingle_sets(sift(texts, hopeful, "doc_id").join(hopeful, "doc_id", "left_semi"), words))
-    profiles = materialize(_profiles(sets, least))
+    profiles = materialize(_profiles(sets.withColumnRenamed("doc_id", "set_id"), least))
     members = materialize(_form_stars(profiles, least))
     components = _components(members, _links_between_stars(members, profiles, least))
 
-    linked = lookup(sets.select("doc_id", "digest"), components, "digest", "inner").drop("digest")
-    placed = screened.join(linked, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-    result = materialize(placed.select("doc_id", F.col("size").alias("n_shingles"), "component_id"))
+    component = F.when(F.col("size") > 0, F.coalesce("component_id", "set_id")).otherwise(F.col("doc_id"))
+    placed = lookup(screened, components, "set_id").select("doc_id", "size", component)
+    result = materialize(placed.toDF("doc_id", "n_shingles", "component_id"))
     release(screened, sets, profiles, members)
     return result
 
@@ -101,30 +101,31 @@ def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndar
 
 
 def _screen(texts: DataFrame, words: int, least: Fraction) -> DataFrame:
-    """Each ``doc_id`` with its ``size``, and whether it is ``hopeful`` of a link.
+    """Each ``doc_id`` with its set's ``size``, its lowest document as ``set_id``, and whether it is ``hopeful``.
 
-    A set is not if too many of its shingles occur nowhere else. For most documents the shingles
+    A set has no hope of a link if too many of its shingles are in no other. For most sets the shingles
     within a small range of hashes prove that already, and their others are never shuffled.
     """
-    sets = materialize(shingle_sets(texts, words, min(SCREEN_MARGIN * (1 - least), Fraction(1))).drop("digest"))
-    owners = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    owners = owners.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("owners"))
-    private = owners.where(F.col("owners") == 1).groupBy("doc_id").count()
+    sets = materialize(shingle_sets(texts, words, min(SCREEN_MARGIN * (1 - least), Fraction(1))))
+    distinct = sets.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.first("shingles").alias("shingles"))
+    owners = distinct.select("set_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    owners = owners.agg(F.min("set_id").alias("set_id"), F.count("*").alias("owners"))
+    private = owners.where(F.col("owners") == 1).groupBy("set_id").count()
+    counted = lookup(sets.drop("shingles"), distinct.drop("shingles").join(private, "set_id", "left"), "digest")
     shared = F.col("size") - F.zeroifnull("count")
     hopeful = (F.col("size") > 0) & (shared * least.denominator >= F.col("size") * least.numerator)
-    screened = materialize(sets.join(private, "doc_id", "left").select("doc_id", "size", hopeful.alias("hopeful")))
+    screened = materialize(counted.select("doc_id", "size", "set_id", hopeful.alias("hopeful")))
     release(sets)
     return screened
 
 
 def _profiles(sets: DataFrame, least: Fraction) -> DataFrame:
-    """One row for each distinct set, with its ``shared`` shingles from rare to common, and its ``prefix`` and ``group``.
+    """The sets that can have a link, with their ``shared`` shingles from rare to common, ``prefix`` and ``group``.
 
     The ``private`` shingles, which no other set has, would come first. They can match nothing, so
     they are only counted, and sets that differ just in them still fall into one group.
     """
-    distinct = sets.groupBy("digest", "size").agg(F.min("doc_id").alias("set_id"), F.first("shingles").alias("shingles"))
-    postings = distinct.select("set_id", F.explode("shingles").alias("shingle"))
+    postings = sets.select("set_id", F.explode("shingles").alias("shingle"))
     frequencies = postings.groupBy("shingle").count().where(F.col("count") > 1)
     flip = F.expr("shiftleft(1L, int(shingle & 63))")
     word = F.pmod(F.shiftright("shingle", 6), F.lit(len(PARITIES)))
@@ -134,9 +135,9 @@ def _profiles(sets: DataFrame, least: Fraction) -> DataFrame:
         *(F.bit_xor(F.when(word == i, flip).otherwise(0)).alias(name) for i, name in enumerate(PARITIES)),
     )
     needed = F.expr(f"(size * {least.numerator} + {least.denominator - 1}) DIV {least.denominator}")
-    n_shared = F.zeroifnull(F.array_size("shared"))
-    prefix = F.slice("shared", 1, F.greatest(n_shared - needed + 1, F.lit(0)).cast("int"))
-    profiles = distinct.drop("shingles").join(ordered, "set_id", "left")
+    n_shared = F.array_size("shared")
+    prefix = F.slice("shared", 1, (n_shared - needed + 1).cast("int"))
+    profiles = sets.select("set_id", "size").join(ordered, "set_id").where(n_shared >= needed)
     profiles = profiles.withColumns({"private": F.col("size") - n_shared, "prefix": prefix})
     return profiles.withColumn("group", F.xxhash64("size", "prefix"))
 
@@ -202,8 +203,9 @@ def _links_between_stars(members: DataFrame, profiles: DataFrame, least: Fractio
     """
     postings = _group_postings(members, "star")
     stars = postings.groupBy("shingle", "entry.star").agg(F.sum("entry.members").alias("members"))
-    contested = stars.groupBy("shingle").agg(F.max(F.struct("members", "star")).alias("largest"), F.count("*").alias("n"))
-    postings = lookup(postings, contested.where("n > 1"), "shingle", "inner")
+    largest = F.max(F.struct("members", "star")).alias("largest")
+    contested = stars.groupBy("shingle").agg(largest, F.count("*").alias("stars")).where("stars > 1")
+    postings = lookup(postings, contested, "shingle", "inner")
     postings = materialize(postings.select("shingle", "entry", F.expr("entry.star != largest.star AS outsider")))
 
     one, other = F.col("one"), F.col("other")
@@ -224,11 +226,11 @@ def _links_between_stars(members: DataFrame, profiles: DataFrame, least: Fractio
 
 
 def _components(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Each set's ``digest`` and ``component_id``. A centre may itself have joined another star, which links the two."""
+    """Each ``set_id`` with its ``component_id``. A centre that has itself joined another star links the two."""
     spokes = members.where("set_id != star").select("set_id", "star")
     chained = spokes.join(spokes.select(F.col("star").alias("set_id")).distinct(), "set_id", "left_semi")
     joined = connected_components(to_links(chained.union(links), "set_id", "star")).select("node", "component")
-    rooted = lookup(members.select("digest", "set_id", "star"), joined.toDF("star", "root"), "star")
+    rooted = lookup(members.select("set_id", "star"), joined.toDF("star", "root"), "star")
     rooted = rooted.withColumn("root", F.coalesce("root", "star"))
     lowest = rooted.groupBy("root").agg(F.min("set_id").alias("component_id"))
-    return lookup(rooted, lowest, "root", "inner").select("digest", "component_id")
+    return lookup(rooted, lowest, "root", "inner").select("set_id", "component_id")
