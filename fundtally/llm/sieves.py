@@ -13,7 +13,7 @@ BUCKET_SLOTS = 1 << 15
 
 
 def sieve_of(hashes: DataFrame) -> DataFrame:
-    """One row whose ``bits``, lowest first in each byte, are set at the values of a column of hashes modulo ``SLOTS``."""
+    """One row whose ``bits``, lowest first in each byte, are set at a column of hashes modulo ``SLOTS``."""
     slot = F.pmod(hashes[0], F.lit(SLOTS))
     buckets = hashes.groupBy(F.floor(slot / BUCKET_SLOTS).alias("id"))
     filled = buckets.agg(F.bitmap_construct_agg(slot % BUCKET_SLOTS).alias("bits"))

@@ -37,7 +37,7 @@ SIEVE_BITS = 16
 
 @dataclass(frozen=True)
 class CueModel:
-    """Sorted hashed ``cues``, the ``chances`` that each makes a document toxic, and the ``leak``: that none is needed."""
+    """Sorted hashed ``cues``, the ``chances`` that each makes a document toxic, and the ``leak`` without any."""
 
     cues: np.ndarray
     chances: np.ndarray
@@ -141,7 +141,7 @@ def _learn_cues(examples: DataFrame, characters: Broadcast) -> CueModel:
 
 
 def _evidence(toxic: int, total: int) -> Column:
-    """The G statistic of a cue's ``toxic`` and ``total`` documents against those of all; null if it is no sign of toxicity."""
+    """The G statistic of a cue's ``toxic`` and ``total`` documents; null if it is no sign of toxicity."""
 
     def x_log_x(count: Column | int) -> Column:
         return F.zeroifnull(F.lit(count) * F.log(F.lit(count)))

@@ -1,9 +1,14 @@
 """Small corpora and plain reference implementations for the corpus tests."""
 
 import random
+import re
 from functools import cache
 
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from fundtally.llm.pre_tokens import PATTERN
@@ -24,10 +29,24 @@ def prose(seed: int, words: int) -> str:
     return " ".join("".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) for _ in range(words))
 
 
-def documents(spark, texts):
+def words_of(text: str) -> list[str]:
+    return re.findall(r"[^\x20\x09-\x0D]+", text)
+
+
+def in_memory(spark, rows, columns: str) -> DataFrame:
+    """A table of these ``rows`` that Spark reads without a Python worker."""
+    schema = StructType.fromDDL(columns)
+    filled = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(filled, to_arrow_schema(schema)), schema).coalesce(2)
+
+
+def documents(spark, texts) -> DataFrame:
     """A table of these texts, numbered from 0 unless they come as a mapping from ids."""
-    rows = texts.items() if isinstance(texts, dict) else enumerate(texts)
-    return spark.createDataFrame(list(rows), "doc_id long, text string").coalesce(2).cache()
+    return in_memory(spark, texts.items() if isinstance(texts, dict) else enumerate(texts), "doc_id long, text string")
+
+
+def runs_python(*plans: str) -> bool:
+    return any(re.search("Python|Pandas|Arrow", plan) for plan in plans)
 
 
 LONG_TEXT = prose(99, 60_000)
