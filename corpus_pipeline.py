@@ -36,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with identifiers and the words that disclose them replaced, and ``n_chars`` brought up to date."""
+    """Every document, with identifiers and the words that disclose them replaced, and ``n_chars`` to match."""
     masked = sanitise(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages. Each one's result is written to the shared folder and reread."""
+    """Take the folder's ``documents`` through all stages. Each result is written as Parquet and reread."""
     docs, superseded = read_corpus_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
