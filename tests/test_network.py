@@ -123,8 +123,9 @@ def test_a_repeated_one_way_circle_is_a_ring_but_a_one_off_exchange_is_not(spark
         "peer_reviews": table(spark, "peer_reviews", "proposal_id assessor_id impact", [*repeated, *fair, *one_off]),
         "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
     }
-    # All six reviews lift by 3, but two are by someone whose favours to an outsider make them generous by 2.
-    assert_rows(review_ring_detection(spark, source).drop("z_score"), [(n, 1, 3, 6, 5.0, 2.0, 7 / 3) for n in (1, 2, 3)])
+    # All six reviews lift by 3, but two are by someone whose favours to an outsider show a generosity of 2.
+    rings = review_ring_detection(spark, source).drop("z_score")
+    assert_rows(rings, [(n, 1, 3, 6, 5.0, 2.0, 7 / 3) for n in (1, 2, 3)])
 
 
 def test_only_a_ring_planted_among_the_honest_sample_reviews_is_found(spark, medium):
