@@ -1,4 +1,4 @@
-"""Small corpora and plain reference implementations for the corpus tests."""
+"""Small corpora and the tokenizer libraries that the corpus tests compare with."""
 
 import random
 import re
@@ -66,7 +66,7 @@ def by_id(rows, key="doc_id") -> dict:
 @cache
 def library_encoding() -> tiktoken.Encoding:
     ranks = read_ranks(vocabulary_path(MULTILINGUAL_VOCABULARY))
-    return tiktoken.Encoding("reference", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("library", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @cache
