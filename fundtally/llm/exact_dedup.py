@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from fundtally import files
 from fundtally.llm.documents import texts_of
 from fundtally.llm.fuse_filter import FuseFilter
+from fundtally.llm.sieves import sift
 from fundtally.llm.workers import prepare_workers
 from fundtally.operators.joins import lookup
 from fundtally.session import fresh_folder, materialize, shuffle_partitions
@@ -100,8 +101,9 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
 
 def _find_stored(texts: DataFrame, groups: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     positives = reduce(DataFrame.union, (snapshot.screen(groups) for snapshot in snapshots))
-    suspects = texts.join(groups.join(positives, "doc_id", "left_semi"), "doc_id").select("doc_id", "key", "text")
-    buckets = reduce(DataFrame.unionByName, (snapshot.texts for snapshot in snapshots))
+    positives = materialize(groups.select("doc_id", "key").join(positives, "doc_id", "left_semi"))
+    suspects = sift(texts, positives, "doc_id").join(positives, "doc_id")
+    buckets = sift(reduce(DataFrame.unionByName, (snapshot.texts for snapshot in snapshots)), positives, "key")
     equal = suspects.join(buckets.withColumnRenamed("doc_id", "stored_id"), ["key", "text"])
     return equal.groupBy("doc_id").agg(F.max("stored_id").alias("stored_id"))
 
