@@ -8,7 +8,8 @@ generalised to its first letters, or removed if those still disclose an entity.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from fundtally.llm.documents import one_row_per_document, texts_of
 from fundtally.llm.identifiers import KINDS, IdentifierKind
 from fundtally.llm.sieves import SLOTS, sieve_of
 from fundtally.llm.words import Words, letters_and_digits
-from fundtally.llm.workers import map_texts
+from fundtally.llm.workers import map_texts, slices
 from fundtally.operators.joins import lookup
 from fundtally.session import materialize
 
@@ -31,6 +32,7 @@ MIN_TEXTS = 3
 CONTEXT_WORDS = 10
 STEM_LENGTH = 3
 TERM_KIND = "term"
+SLICES_PER_TOTAL = 256
 SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 
@@ -167,15 +169,23 @@ def _sieve(terms: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
 
 
 def _document_counts(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    def count(batch: pa.RecordBatch) -> dict:
+    """The number of documents ``with_term`` for each ``wanted`` one. Tasks add up their own counts first."""
+
+    def count(batch: pa.RecordBatch) -> pa.Table:
         words, *forms = _words_of(batch["text"])
         terms, rows = np.concatenate(forms), np.tile(words.rows, len(forms))
         kept = np.flatnonzero(wanted(terms))
         numbered = pa.array(terms[kept]).dictionary_encode()
         in_documents, _ = tally(numbered.indices.to_numpy().astype(np.int64) << 32 | rows[kept])
-        return {"term": numbered.dictionary, "documents": np.bincount(in_documents >> 32)}
+        return pa.table({"term": numbered.dictionary, "documents": np.bincount(in_documents >> 32)})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counted = map(count, slices(batches))
+        while tables := list(islice(counted, SLICES_PER_TOTAL)):
+            totals = pa.concat_tables(tables).group_by("term", use_threads=False).aggregate([("documents", "sum")])
+            yield from pa.table({"term": totals["term"], "documents": totals["documents_sum"]}).to_batches()
 
-    counts = map_texts(texts, count, "term long, documents long")
+    counts = texts.select("text").mapInArrow(add_up, "term long, documents long")
     return counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
