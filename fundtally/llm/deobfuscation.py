@@ -25,7 +25,7 @@ CHARACTER_BITS = 12
 TABLE_BITS = 21
 SMOOTHING = 4.0
 ALPHABET_SIZE = 64
-REMEMBERED = 100_000
+REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
 
 # The letters that a character can stand for. The marks do so only before a letter, being punctuation elsewhere.
 LOOKALIKES = {
@@ -114,7 +114,8 @@ class CharacterModel:
 
     @cached_property
     def _remembered_reading(self) -> Callable[[str], str]:
-        return lru_cache(REMEMBERED)(self.best_reading)
+        remembering = lru_cache(REMEMBERED)(self.best_reading)
+        return lambda stretch: (remembering if len(stretch) <= LONGEST_REMEMBERED else self.best_reading)(stretch)
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:

@@ -120,15 +120,15 @@ def find_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     result. Null and empty texts are copies of each other; for other odd rows see :mod:`fundtally.llm`.
     """
     spark, texts = docs.sparkSession, texts_of(docs)
-    cuts = texts.agg(F.percentile_approx("doc_id", [part / batches for part in range(batches)])).first()[0] or [0]
+    cuts = texts.agg(F.percentile_approx("doc_id", [part / batches for part in range(batches)])).first()[0] or []
     snapshots, matches = [], []
-    for lowest in sorted(set(cuts), reverse=True):
+    for lowest in sorted(set(cuts[1:]), reverse=True):
         batch, texts = texts.where(F.col("doc_id") >= lowest), texts.where(F.col("doc_id") < lowest)
         matches.append(match_batch(batch, snapshots))
-        if lowest > cuts[0]:
-            folder = fresh_folder(spark, "snapshot")
-            snapshots.append(Snapshot.freeze(batch, matches[-1], folder))
-            files.remove_on_exit(spark, folder)
+        folder = fresh_folder(spark, "snapshot")
+        snapshots.append(Snapshot.freeze(batch, matches[-1], folder))
+        files.remove_on_exit(spark, folder)
+    matches.append(match_batch(texts, snapshots))
     members = reduce(DataFrame.unionByName, matches)
     sizes = members.groupBy("keep_id").agg(F.count("*").alias("group_size"))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")
