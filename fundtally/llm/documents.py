@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally import files
+from fundtally.llm.memory import return_freed_memory
 
 
 def read_corpus_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
@@ -26,7 +27,11 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """A unique ``doc_id`` and a non-null ``text`` for each document."""
+    """A unique ``doc_id`` and a non-null ``text`` for each document.
+
+    Every operator starts here, so this is also where what earlier ones left behind is given back.
+    """
+    return_freed_memory(docs.sparkSession)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return one_row_per_document(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")))
 
