@@ -3,7 +3,8 @@
 Most hosts have too few labelled pages to be judged on their own. Their share of good pages is
 therefore shrunk towards that of their registered domain, the domain's towards that of its suffix,
 and the suffix's towards that of the whole crawl. Each step is a beta-binomial update, whose prior
-is as strong as the data show siblings at that level to be alike. Everything runs in the JVM.
+is as strong as the data show siblings at that level to be alike. However many pages a host has, it
+is only one example of its domain, and cannot decide for its siblings. Everything runs in the JVM.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from fundtally.operators.joins import lookup
 from fundtally.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
+ANCESTORS = ("domain", "suffix", "crawl")
 # Common public suffixes of two labels. Any other host has its last label as its suffix.
 TWO_LABEL_SUFFIXES = (
     "ac.jp", "ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn",
@@ -101,11 +103,13 @@ def host_reputation(
         F.count("good").alias("labelled"), F.count_if("good").alias("good")
     )
     hosts = materialize(counts.withColumns(_ancestors(suffixes)))
-    domains = materialize(_pool(hosts, "domain", "suffix", "crawl"))
-    endings = materialize(_pool(domains, "suffix", "crawl"))
-    posterior = _pool(endings, "crawl").withColumn("good_share", (F.col("good") + 1) / (F.col("labelled") + 2))
-    for level, parent in ((endings, "crawl"), (domains, "suffix"), (hosts, "domain")):
-        strength = prior_strength(level, parent)
+    levels, pooled = [], hosts
+    for depth, parent in enumerate(ANCESTORS):
+        strength = prior_strength(pooled, parent)
+        levels.append((pooled, parent, strength))
+        pooled = materialize(_pool(pooled, strength, ANCESTORS[depth:]))
+    posterior = pooled.withColumn("good_share", (F.col("good") + 1) / (F.col("labelled") + 2))
+    for level, parent, strength in reversed(levels):
         priors = posterior.select(parent, F.col("good_share").alias("prior"))
         weight = F.col("labelled") + strength
         share = (F.col("good") + strength * F.col("prior")) / weight
@@ -133,8 +137,15 @@ def _ancestors(suffixes: Sequence[str]) -> dict[str, Column]:
     }
 
 
-def _pool(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
+def _pool(counts: DataFrame, strength: float, keys: Sequence[str]) -> DataFrame:
+    """What siblings, under a prior of this ``strength``, tell about their parent, in independent pages.
+
+    A sibling's n pages correlate by 1 / (strength + 1), so they are worth n (strength + 1) / (n + strength).
+    """
+    worth = (strength + 1) / (F.col("labelled") + strength)
+    # Decimals add up to the same total in any order.
+    totals = (F.sum((F.col(c) * worth).cast("decimal(28, 14)")).cast("double").alias(c) for c in ("labelled", "good"))
+    return counts.groupBy(*keys).agg(*totals)
 
 
 def prior_strength(counts: DataFrame, parent: str) -> float:
@@ -142,6 +153,7 @@ def prior_strength(counts: DataFrame, parent: str) -> float:
 
     If outcomes within a sibling correlate by r, the chi-square of k siblings with n pages each and
     N in all is expected to be (k - 1) + r (N - sum(n^2) / N - (k - 1)). The weight is 1 / r - 1.
+    No family counts for more than r = 1, or one huge host could weaken the prior of the whole crawl.
     """
     labelled, good = F.col("labelled").cast("double"), F.col("good").cast("double")
     families = counts.where(labelled > 0).groupBy(parent).agg(
@@ -152,7 +164,8 @@ def prior_strength(counts: DataFrame, parent: str) -> float:
     )
     chi_square = F.try_divide("squares", F.col("share") * (1 - F.col("share")))
     mixed = families.where(chi_square.isNotNull() & (F.col("freedom") > 0))
-    excess, room = mixed.agg(F.sum(chi_square - F.col("freedom")), F.sum(F.col("spread") - F.col("freedom"))).first()
+    observed = F.least(chi_square, F.col("spread"))
+    excess, room = mixed.agg(F.sum(observed - F.col("freedom")), F.sum(F.col("spread") - F.col("freedom"))).first()
     if room is None or room < 1:
         return DEFAULT_PRIOR
     # Rounding keeps the order in which partitions were summed from showing in the result.
