@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("shared")),
             "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.shuffle.partitions": "8",
+            # How work is spread over tasks must not depend on the machine's number of cores.
+            "spark.default.parallelism": "8",
             "spark.driver.memory": "4g",
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
