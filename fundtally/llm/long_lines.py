@@ -1,0 +1,158 @@
+"""The edit join for lines whose allowed edits are a share of their length.
+
+A line has one more segment than the edits allowed, so a similar line that is no longer contains one
+of them unchanged. Keys by exact length and place would take a number of probes that is cubic in
+the edits. Here lines of like length form a tier with one width of segment, and nearby places a
+zone, so that a line is probed at most once per character. No similar pair is lost by this.
+"""
+
+import itertools
+import operator
+import string
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fundtally.llm.edit_distance import wide_edit_distance
+from fundtally.llm.sieves import sift, sift_hashes
+from fundtally.operators.joins import lookup, tiled_join
+from fundtally.session import materialize, release
+
+# Bytes to a character in UTF-32.
+WIDTH = 4
+# Tiers and zones span this many times the allowed edits, so that most segments lie in just one of each.
+SPAN = 4
+COUNTED = " " + string.ascii_lowercase
+# Segments take several times the space of their lines, so a large input is joined a few tiers at a time.
+SEGMENTS_PER_PASS, MOST_PASSES = 2_000_000, 8
+
+
+@dataclass(frozen=True)
+class Segmentation:
+    """How lines of ``shortest`` or more characters are cut if ``percent`` of these may be edited."""
+
+    percent: int
+    shortest: int
+
+    def edits(self, length: Column) -> Column:
+        """The edits allowed between a line of this ``length`` and one that is no longer."""
+        return (length.cast("long") * self.percent / 100).cast("int")
+
+    def passes(self, lines: DataFrame) -> list[dict[int, int]]:
+        """The tiers of ``lines``, each with its number of segments, in consecutive groups of similar size."""
+        length = F.col("length")
+        sizes = dict(sorted(lines.groupBy(self._tier(length)).agg(F.sum(self.edits(length) + 1)).collect()))
+        total, ends = sum(sizes.values()), dict(zip(sizes, itertools.accumulate(sizes.values())))
+        count = min(total // SEGMENTS_PER_PASS + 1, MOST_PASSES)
+        groups = itertools.groupby(sizes, lambda tier: (2 * ends[tier] - sizes[tier]) * count // (2 * total))
+        return [{tier: sizes[tier] for tier in tiers} for _, tiers in groups]
+
+    def reaches(self, first: int, last: int) -> Column:
+        """Whether a line, or a similar one that is no longer, can be in the tiers from ``first`` to ``last``."""
+        length = F.col("length")
+        return (self._tier(length) >= first) & (self._tier(length - self.edits(length)) <= last)
+
+    def segments(self, lines: DataFrame, first: int, last: int) -> DataFrame:
+        """Each ``segment`` and its ``start``, under every ``bucket`` in which a similar line may look for it."""
+        length, segment, start = F.col("length"), F.col("segment"), F.col("start")
+        edits = self.edits(length)
+        tiers = F.explode(F.sequence(self._tier(length - edits), self._tier(length)))
+        cut = self._in_tier(lines.where(length >= self.shortest), tiers).where(F.col("tier").between(first, last))
+        cut = cut.withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
+        cut = cut.withColumn("start", segment * F.col("width"))
+        zones = F.sequence(_zone(start - segment), _zone(start + F.least(segment, edits - segment)))
+        return cut.withColumn("zone", F.explode(zones)).select(_bucket(F.col("zone")), "line_id", "segment", "start")
+
+    def probes(self, lines: DataFrame, first: int, last: int) -> DataFrame:
+        """The ``bucket`` of every ``start`` to which a segment of a similar line can have moved."""
+        length, start, width = F.col("length"), F.col("start"), F.col("width")
+        most_edits = (length.cast("long") * self.percent / (100 - self.percent)).cast("int")
+        places = self._in_tier(lines, self._tier(length)).where(F.col("tier").between(first, last))
+        places = places.withColumn("edits", most_edits)
+        places = places.withColumn("start", F.explode(F.sequence(F.lit(0), length - width)))
+        segment, shift, edits = (start / width).cast("int"), start % width, F.col("edits")
+        moved_on = shift <= F.least(segment, edits - segment)
+        next_moved_back = (width - shift <= segment + 1) & (segment < edits)
+        return places.where(moved_on | next_moved_back).select(_bucket(_zone(start)), "line_id", "start")
+
+    @property
+    def _growth(self) -> float:
+        return 1 + SPAN * self.percent / 100
+
+    def _tier(self, length: Column) -> Column:
+        return F.log(self._growth, length).cast("int")
+
+    def _in_tier(self, lines: DataFrame, tier: Column) -> DataFrame:
+        least = F.greatest(F.floor(F.pow(self._growth, "tier")) - 1, F.lit(self.shortest))
+        width = (100 * least / (least * self.percent + 100)).cast("int")
+        lines = lines.select("line_id", "length", F.encode("line", "UTF-32").alias("wide")).withColumn("tier", tier)
+        return lines.withColumns({"width": width, "zone_width": SPAN * self.edits(least)})
+
+
+def _zone(start: Column) -> Column:
+    return (start / F.col("zone_width")).cast("int")
+
+
+def _bucket(zone: Column) -> Column:
+    content = F.substr("wide", F.col("start") * WIDTH + 1, F.col("width") * WIDTH)
+    return F.xxhash64("tier", zone, content).alias("bucket")
+
+
+def similar_long_lines(lines: DataFrame, percent: int, shortest: int) -> DataFrame:
+    """Every two ``lines`` that differ in at most ``percent`` of the longer, which has ``shortest`` characters or more.
+
+    ``lines`` has a unique ``line_id``, the ``line``, its ``length`` and its ``details``, which come
+    back as ``one`` and ``other`` beside the ``distance``. ``shortest`` must allow at least one edit.
+    """
+    cutting = Segmentation(percent, shortest)
+    lines = lines.where(F.col("length") >= shortest - shortest * percent // 100)
+    found = [_candidates_in_tiers(lines, tiers, cutting) for tiers in cutting.passes(lines)]
+    none = lines.select(F.col("line_id").alias("one_id"), F.col("line_id").alias("other_id")).limit(0)
+    pairs = candidates = reduce(DataFrame.union, found, none)
+    for end in ("one", "other"):
+        texts = lines.select("line_id", "line", "details").toDF(f"{end}_id", f"{end}_line", end)
+        pairs = lookup(pairs, sift(texts, candidates, f"{end}_id"), f"{end}_id", "inner")
+    distance = wide_edit_distance(F.col("one_line"), F.col("other_line"), cutting.edits(F.length("one_line")))
+    measured = materialize(pairs.select("one", "other", distance.alias("distance")))
+    release(*found)
+    return measured.where(F.col("distance").isNotNull())
+
+
+def _candidates_in_tiers(lines: DataFrame, tiers: dict[int, int], cutting: Segmentation) -> DataFrame:
+    """A scratch table of the pairs that may be similar and whose shorter line is in one of these ``tiers``."""
+    span = min(tiers), max(tiers)
+    lines = materialize(lines.where(cutting.reaches(*span)).drop("details"))
+    segments = cutting.segments(lines, *span)
+    probes = sift_hashes(cutting.probes(lines, *span), segments, "bucket", sum(tiers.values()))
+    index = segments.select(F.col("bucket").alias("key"), F.col("line_id").alias("resident"))
+    foreign = (F.col("bucket") == F.col("key")) & (F.col("line_id") != F.col("resident"))
+    hits = materialize(probes.join(index.hint("merge"), foreign, "left_semi"))
+    met = sift_hashes(segments, hits, "bucket", hits.count())
+    met = materialize(met.join(hits.select("bucket").hint("merge"), "bucket", "left_semi"))
+
+    counts = F.array(*(F.octet_length("line") - F.octet_length(F.replace("line", F.lit(c))) for c in COUNTED))
+    profiles = materialize(lines.select("line_id", "length", counts.alias("counts")))
+    candidates = materialize(_candidates(met, hits, profiles, cutting))
+    release(lines, hits, met, profiles)
+    return candidates
+
+
+def _candidates(segments: DataFrame, probes: DataFrame, profiles: DataFrame, cutting: Segmentation) -> DataFrame:
+    """The lines that share a segment, unless its places, their lengths or their counts of characters rule them out."""
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        rows = lookup(rows, profiles, "line_id", "inner").withColumnRenamed("line_id", "id")
+        return rows.withColumnsRenamed({name: f"{end}_{name}" for name in ("id", "start", "length", "counts")})
+
+    met = tiled_join(side(segments, "one"), side(probes, "other"), ["bucket"])
+    edits, segment = cutting.edits(F.col("one_length")), F.col("segment")
+    gap, shift = F.col("one_length") - F.col("other_length"), F.col("other_start") - F.col("one_start")
+    once = (gap > 0) | (gap == 0) & (F.col("one_id") < F.col("other_id"))
+    # Some unchanged segment i has at most i edits before it, and at most the rest of those allowed after it.
+    in_place = (F.abs(shift) <= segment) & (F.abs(shift + gap) <= edits - segment)
+    changes = (F.abs(F.col("one_counts")[i] - F.col("other_counts")[i]) for i in range(len(COUNTED)))
+    # A replacement changes the counts by two at most, and each of the deletions that make up the gap by one.
+    alike = reduce(operator.add, changes) <= 2 * edits - gap
+    return met.where(once & in_place & alike).select("one_id", "other_id").distinct()

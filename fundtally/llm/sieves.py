@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 SLOTS = 1 << 25
 # The number of bits in one of Spark's own bitmaps.
 BUCKET_SLOTS = 1 << 15
+SLOTS_PER_HASH, MOST_SLOTS = 16, 1 << 28
 
 
-def sieve_of(hashes: DataFrame) -> DataFrame:
-    """One row whose ``bits``, lowest first in each byte, are set at a column of hashes modulo ``SLOTS``."""
-    slot = F.pmod(hashes[0], F.lit(SLOTS))
+def sieve_of(hashes: DataFrame, slots: int = SLOTS) -> DataFrame:
+    """One row whose ``bits``, lowest first in each byte, are set at a column of hashes modulo ``slots``."""
+    slot = F.pmod(hashes[0], F.lit(slots))
     buckets = hashes.groupBy(F.floor(slot / BUCKET_SLOTS).alias("id"))
     filled = buckets.agg(F.bitmap_construct_agg(slot % BUCKET_SLOTS).alias("bits"))
-    every = hashes.sparkSession.range(SLOTS // BUCKET_SLOTS, numPartitions=1).join(F.broadcast(filled), "id", "left")
+    every = hashes.sparkSession.range(slots // BUCKET_SLOTS, numPartitions=1).join(F.broadcast(filled), "id", "left")
     every = every.withColumn("bits", F.rpad(F.coalesce("bits", F.lit(b"")), F.lit(BUCKET_SLOTS // 8), F.lit(b"\0")))
     return every.agg(F.expr("listagg(bits) WITHIN GROUP (ORDER BY id)").alias("bits"))
 
@@ -27,3 +28,14 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
     byte = F.substr(sieve_of(wanted.select(F.xxhash64(key))).scalar(), F.shiftright(slot, 3) + 1, F.lit(1))
     return rows.where(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), slot % 8) == 1)
+
+
+def sift_hashes(rows: DataFrame, wanted: DataFrame, key: str, size: int) -> DataFrame:
+    """Like :func:`sift`, for very many ``rows`` whose ``key`` is a hash already, and about ``size`` wanted ones.
+
+    The highest bit of each byte stays unused, so that a byte can be read as ASCII instead of being parsed.
+    """
+    slots = min(max(1 << (size * SLOTS_PER_HASH).bit_length(), BUCKET_SLOTS), MOST_SLOTS)
+    place, bit = F.col(key).bitwiseAND(slots // 8 - 1).cast("int"), F.pmod(key, F.lit(7)).cast("int")
+    byte = F.substr(sieve_of(wanted.select((place * 8 + bit).alias("slot")), slots).scalar(), place + 1, F.lit(1))
+    return rows.where(F.getbit(F.ascii(byte.cast("string")), bit) == 1)

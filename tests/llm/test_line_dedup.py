@@ -1,11 +1,13 @@
+import itertools
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from fundtally.llm import long_lines
 from fundtally.llm.edit_distance import banded_edit_distance
-from fundtally.llm.line_dedup import deduplicate_lines
-from tests.llm.support import ODD_TEXTS, documents, runs_python
+from fundtally.llm.line_dedup import deduplicate_lines, similar_lines
+from tests.llm.support import ODD_TEXTS, documents, in_memory, prose, runs_python
 from tests.support import assert_rows, physical_plan
 
 
@@ -68,6 +70,36 @@ def test_equals_comparing_every_two_lines(spark, written_plans, max_edits, min_l
     assert not runs_python(*written_plans, physical_plan(result))
 
 
+def test_a_long_line_with_replaced_words_goes(spark, written_plans):
+    line, longer = prose(5, 40), prose(6, 400)
+    texts = [f"{line} otherwise {line}", f"{line} quickly {line}", longer, longer.replace(" ka", " xy")]
+    assert 2 * longer.count(" ka") > 15
+    result = deduplicate_lines(documents(spark, texts))
+    assert_rows(result, [(n, "", 1, 0, 1, 1) if n % 2 else (n, text, 1, 0, 0, 0) for n, text in enumerate(texts)])
+    assert not runs_python(*written_plans, physical_plan(result))
+
+
+@pytest.mark.parametrize("percent", [5, 20])
+def test_edits_grow_with_length_as_in_comparing_every_two_lines(spark, monkeypatch, percent):
+    monkeypatch.setattr(long_lines, "SEGMENTS_PER_PASS", 1200)
+    # Made-up lines, and deliberately corrupted copies of them on either side of the limit.
+    draw, lines = random.Random(percent), set()
+    for length in (21, 40, 58, 60, 61, 67, 80, 100, 140, 200):
+        line, edits = "".join(draw.choices("aet é😀", k=length)), length * percent // 100
+        lines |= {line, line[edits:], line[edits + 1 :], line[:-edits], "x" * edits + line}
+        lines |= {"".join(c * (n % (100 // percent) != 3) for n, c in enumerate(line))}
+        lines |= {edited(line, draw.randint(1, 2 * edits), draw) for _ in range(6)}
+    lines, expected = sorted((line for line in lines if len(line) >= 20), key=lambda line: (len(line), line)), []
+    for (i, one), (j, other) in itertools.combinations(enumerate(lines), 2):
+        limit = max(2, len(other) * percent // 100)
+        if len(other) - len(one) <= limit and (found := distance(one, other)) <= limit:
+            expected.append((i, j, found))
+    table = in_memory(spark, [(n, n, line) for n, line in enumerate(lines)], "line_id long, n long, line string")
+    pairs = similar_lines(table, edit_percent=percent)
+    assert_rows(pairs.select(F.least("one.n", "other.n"), F.greatest("one.n", "other.n"), "distance"), expected)
+    assert sum(found > 2 for *_, found in expected) > 50
+
+
 def test_odd_rows(odd_docs):
     assert_rows(deduplicate_lines(odd_docs), brute_force(ODD_TEXTS, 2, 20))
 
