@@ -1,8 +1,8 @@
 """Finding personal data, and the words that give it away.
 
 Masking a phone number is of little use while its owner's rare name stands beside it. So every
-identifier is a protected entity, and the corpus shows how much each nearby word says about it. A
-word discloses an entity if their pointwise mutual information is nearly all of the entity's
+identifier is a protected entity, and the corpus shows how much each word of its documents says about
+it. A word discloses an entity if their pointwise mutual information is nearly all of the entity's
 information content (Sánchez and Batet, "C-sanitized"). Wherever such a word occurs, it is
 generalised to its first letters, or removed if those still disclose an entity.
 """
@@ -28,8 +28,8 @@ from fundtally.operators.joins import lookup
 from fundtally.session import materialize
 
 MAX_DISCLOSURE = 0.95
+# With less evidence, every rare word that happens to share a text with an identifier would seem to disclose it.
 MIN_TEXTS = 3
-CONTEXT_WORDS = 10
 STEM_LENGTH = 3
 TERM_KIND = "term"
 SLICES_PER_TOTAL = 256
@@ -45,9 +45,10 @@ def find_personal_data(
     """Each document's ``doc_id``, its ``identifiers`` by kind and then place, and its disclosing ``terms`` by place.
 
     Both are lists of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``replacement``.
-    A word is disclosing if it reveals ``max_disclosure`` or more of an entity near which it stands in
-    at least ``min_texts`` different texts; copies of one text are no further evidence. An empty or
-    null text has no spans; for other odd rows see :mod:`fundtally.llm`.
+    A word is disclosing if it reveals ``max_disclosure`` or more of an entity with which it shares, at
+    any distance, at least ``min_texts`` different texts; copies of one text are no further evidence.
+    An identifier is found however few texts have it. An empty or null text has no spans; for other
+    odd rows see :mod:`fundtally.llm`.
     """
     texts = texts_of(docs)
     scanned = materialize(_scan(texts, kinds))
@@ -60,7 +61,7 @@ def find_personal_data(
     replacement = F.when(has_safe_stem, F.concat("opening", F.lit("*"))).otherwise("").alias("replacement")
     span = F.struct(F.lit(TERM_KIND).alias("kind"), "start", "end", replacement)
     terms = uses.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("terms"))
-    found = scanned.join(terms, "doc_id", "left")
+    found = scanned.select("doc_id", "identifiers").join(terms, "doc_id", "left")
     return found.select("doc_id", "identifiers", F.coalesce("terms", F.array().cast(SPANS)).alias("terms"))
 
 
@@ -123,34 +124,34 @@ def _outside_identifiers(words: Words, found: dict[int, list]) -> np.ndarray:
 
 
 def _scan(texts: DataFrame, kinds: Sequence[IdentifierKind]) -> DataFrame:
-    """Each document's ``identifiers``, and its ``mentions``: each entity once, with the terms that stand near it."""
+    """Each document's ``identifiers`` and distinct ``entities`` and, if it has any, the ``terms`` outside them."""
 
     def scan(batch: pa.RecordBatch) -> dict:
         found = _identifiers_in(batch["text"], kinds)
-        words, terms, stems = _words_of(batch["text"].take(pa.array(list(found), pa.int64())))
+        words, *forms = _words_of(batch["text"].take(pa.array(list(found), pa.int64())))
         outside = _outside_identifiers(words, dict(enumerate(found.values())))
-        identifiers, mentions = ([[] for _ in range(len(batch))] for _ in range(2))
+        columns = {name: [[]] * len(batch) for name in ("identifiers", "entities", "terms")}
         for taken, (row, spans) in enumerate(found.items()):
-            contexts = defaultdict(set)
-            for kind, start, end, entity in spans:
-                own, (first, last) = _covered(words, taken, start, end), words.bounds[taken : taken + 2]
-                near = slice(max(own.start - CONTEXT_WORDS, first), min(own.stop + CONTEXT_WORDS, last))
-                contexts[entity].update(terms[near][outside[near]].tolist(), stems[near][outside[near]].tolist())
-                identifiers[row].append((kind, start, end, f"[{kind.upper()}]"))
-            mentions[row] = [(entity, list(near)) for entity, near in contexts.items()]
-        return {"doc_id": batch["doc_id"], "digest": batch["digest"], "identifiers": identifiers, "mentions": mentions}
-
-    schema = f"doc_id long, digest long, identifiers {SPANS}, mentions array<struct<entity: long, terms: array<long>>>"
+            own = slice(*words.bounds[taken : taken + 2])
+            columns["identifiers"][row] = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in spans]
+            columns["entities"][row] = list({entity for *_, entity in spans})
+            columns["terms"][row], _ = tally(np.concatenate([form[own][outside[own]] for form in forms]))
+        return {"doc_id": batch["doc_id"], "digest": batch["digest"], **columns}
+
+    schema = f"doc_id long, digest long, identifiers {SPANS}, entities array<long>, terms array<long>"
     return map_texts(texts.withColumn("digest", F.xxhash64("text")), scan, schema)
 
 
 def _disclosures(texts: DataFrame, scanned: DataFrame, min_texts: int) -> DataFrame:
     """Each ``term`` and ``entity`` seen together often enough, with their mutual information over the entity's own."""
-    mentions = scanned.select("digest", F.inline("mentions"))
-    together = mentions.select("digest", "entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    together = together.agg(F.count("*").alias("with_both"), F.count_distinct("digest").alias("texts"))
-    together = materialize(together.where(F.col("texts") >= min_texts))
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    mentions = scanned.select("doc_id", "digest", F.explode("entities").alias("entity"))
+    in_texts = F.count_distinct("digest").alias("texts")
+    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), in_texts)
+    # An entity of too few texts cannot share enough of them with any term, so it is paired with none.
+    entities = entities.where(F.col("texts") >= min_texts).drop("texts")
+    together = lookup(mentions, entities, "entity", "left_semi").join(scanned.select("doc_id", "terms"), "doc_id")
+    together = together.select("digest", "entity", F.explode("terms").alias("term")).groupBy("entity", "term")
+    together = materialize(together.agg(F.count("*").alias("with_both"), in_texts).where(F.col("texts") >= min_texts))
     counted = lookup(lookup(together, entities, "entity"), _document_counts(texts, _sieve(together)), "term")
     information = F.log(scanned.count() / F.col("with_entity"))
     mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))

@@ -69,6 +69,13 @@ def test_words_that_give_an_entity_away_are_generalised_or_removed_everywhere(sp
     assert_rows(sanitise(documents(spark, texts)), enumerate(expected))
 
 
+def test_a_name_gives_an_address_away_from_anywhere_in_their_documents(spark):
+    clean = [prose(n, 40) for n in range(4)] * 50
+    signed = [f"Qorvath {text} ann@mail.example" for text in clean[:4]]
+    masked = [f" {text} [EMAIL]" for text in clean[:4]]
+    assert_rows(sanitise(documents(spark, signed + clean)), enumerate(masked + clean))
+
+
 def test_odd_rows_pass_with_all_their_columns(odd_docs):
     masked = sanitise(odd_docs)
     assert masked.dtypes == odd_docs.dtypes
