@@ -22,7 +22,6 @@ from fundtally.llm.workers import map_texts, to_lists
 from fundtally.session import materialize, release
 
 MAX_TRAINING_DOCS = 20_000
-MAX_CUES = 2000
 OPENING_BYTES = (4, 5, 6, 8)
 # A cue must raise the odds of toxicity this many times, and significantly so: a G statistic for p < 0.01.
 MIN_ODDS_RATIO, MIN_G = 4, 6.6
@@ -130,8 +129,7 @@ def _learn_cues(examples: DataFrame, characters: Broadcast) -> CueModel:
     toxic, total = described.agg(F.count_if("toxic"), F.count("*")).first()
     uses = described.select("doc_id", "toxic", F.explode("cues").alias("cue"))
     counts = uses.groupBy("cue").agg(F.count_if("toxic").alias("toxic"), F.count("*").alias("total"))
-    telling = counts.withColumn("g", _evidence(toxic, total)).where(F.col("g") >= MIN_G)
-    telling = telling.orderBy(F.desc("g"), "cue").limit(MAX_CUES).select("cue", "total")
+    telling = counts.where(_evidence(toxic, total) >= MIN_G).select("cue", "total")
     held = uses.where("toxic").join(F.broadcast(telling), "cue").toArrow()
     held = held.sort_by([("cue", "ascending"), ("doc_id", "ascending")])
     release(described)

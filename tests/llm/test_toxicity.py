@@ -61,6 +61,15 @@ def test_insults_are_caught_in_disguise_and_at_the_end_of_a_long_text(spark):
     assert scores[1000].restored == "ka idiot"
 
 
+def test_a_rare_insult_is_learnt_beside_thousands_of_stronger_cues(spark):
+    common = " ".join(map("".join, itertools.permutations("bcdfghjklmnpqrs", 3)))
+    texts = [*[common] * 20, *["wazoq"] * 4, *(prose(n, 10) for n in range(100))]
+    labels = labelled(spark, [(n, int(n < 24)) for n in range(len(texts))])
+    scores = by_id(score_toxicity(documents(spark, [*texts, "you wazoq"]), labels))
+    assert {doc_id for doc_id, row in scores.items() if row.toxic} >= {*range(20, 24), len(texts)}
+    assert not any(scores[n].toxic for n in range(24, len(texts)))
+
+
 def test_held_out_accuracy_which_their_labels_do_not_influence(spark, medium, monkeypatch):
     truth = {row["doc_id"]: row["toxic"] for row in sample_rows(medium, "labels")}
     held_out = [doc_id for doc_id in truth if zlib.crc32(str(doc_id).encode()) % 5 == 0]
