@@ -9,7 +9,7 @@ import itertools
 import math
 import sys
 from collections.abc import Callable, Iterator
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property, lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from fundtally.llm.arrays import GOLDEN, bounds_of, ranges, runs, tally
-from fundtally.llm.workers import count_into_table
+from fundtally.llm.workers import count_by_key
 
 ORDER = 5
-# Code points are folded to this many bits, so that the longest n-gram fits one integer.
-CHARACTER_BITS = 12
-TABLE_BITS = 21
 SMOOTHING = 4.0
 ALPHABET_SIZE = 64
 REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
@@ -51,15 +48,22 @@ class Characters:
 
 
 class CharacterModel:
-    """Character n-gram counts in a hashed table of fixed size; the last counter is that of the empty n-gram."""
+    """The ``counts`` of all character n-grams of a corpus, under their sorted 64-bit ``keys``."""
 
-    def __init__(self, counts: np.ndarray):
-        self._counts = counts.astype(np.float32)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        # A last key that none exceeds gives every search a place to end.
+        self._keys = np.append(keys, np.uint64(2**64 - 1))
+        self._counts = np.append(counts, 0).astype(np.float32)
 
     @classmethod
     def train(cls, texts: DataFrame) -> "CharacterModel":
         """Count the n-grams of every ``text``, in lower case and with one space between words."""
-        return cls(count_into_table(texts, ngram_slots, (1 << TABLE_BITS) + 1))
+        return cls(*count_by_key(texts.select("text"), ngram_counts))
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """How often the n-gram of each of these ``keys`` was seen."""
+        places = self._keys.searchsorted(keys)
+        return self._counts.take(places) * (self._keys.take(places) == keys)
 
     def restore(self, texts: pa.Array) -> pa.Array:
         """``texts`` in lower case, with every suspicious stretch replaced by its likeliest reading."""
@@ -97,17 +101,20 @@ class CharacterModel:
 
     def step(self, history: str, reading: str) -> tuple[float, str]:
         """The negative log probability of ``reading`` after ``history``, and the history that it leaves."""
-        cost, count = 0.0, self._counts.item
+        cost = 0.0
         for character in "" if reading == history[-1] == " " else reading:
-            own, context = ord(character) % (1 << CHARACTER_BITS), 0
-            chance = (count(_slot(own)) + SMOOTHING / ALPHABET_SIZE) / (count(-1) + SMOOTHING)
-            for distance, earlier in enumerate(reversed(history)):
-                context |= ord(earlier) % (1 << CHARACTER_BITS) << distance * CHARACTER_BITS
-                seen, continued = count(_slot(context)), count(_slot(context << CHARACTER_BITS | own))
+            contexts = [history[start:] for start in range(len(history), -1, -1)]
+            chance = 1 / ALPHABET_SIZE
+            for context in contexts:
+                seen, continued = self._remembered_count(context), self._remembered_count(context + character)
                 chance = (min(continued, seen) + SMOOTHING * chance) / (seen + SMOOTHING)
             cost, history = cost - math.log(chance), (history + character)[1 - ORDER :]
         return cost, history
 
+    @cached_property
+    def _remembered_count(self) -> Callable[[str], float]:
+        return lru_cache(REMEMBERED)(lambda ngram: self.counts(np.array([key_of(ngram)], np.uint64)).item())
+
     @cached_property
     def _remembered_step(self) -> Callable[[str, str], tuple[float, str]]:
         return lru_cache(REMEMBERED)(self.step)
@@ -135,8 +142,8 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         yield options
 
 
-def ngram_slots(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
-    """The slots of all n-grams of a batch's texts. Suspicious stretches are left out, or disguise would be learnt."""
+def ngram_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys and counts of a batch's n-grams. Suspicious stretches are left out, or disguise would be learnt."""
     padding = ORDER - 1
     characters = Characters(batch["text"], "\n" * ORDER)
     classes = _classes().take(characters.points)
@@ -145,20 +152,17 @@ def ngram_slots(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
     trusted[ranges(starts, ends - starts)] = False
     counted = trusted | np.roll(trusted, 1)
     counted[characters.text_bounds[1:, None] - np.arange(1, ORDER)] = True
-    folded = characters.points.astype(np.uint16) & (1 << CHARACTER_BITS) - 1
-    stream = np.pad(((folded - ord(" ")) * trusted)[counted], (padding, 0)) + ord(" ")
-    codes = np.zeros(len(stream) - padding, np.uint64)
+    stream = np.pad(np.where(trusted, characters.points, ord(" "))[counted], (padding, 0), constant_values=ord(" "))
+    keys = np.zeros(len(stream) + 1, np.uint64)
+    yield keys[:1], np.array([len(stream) - padding])
     for skipped in range(ORDER):
-        codes <<= CHARACTER_BITS
-        codes |= stream[skipped : skipped + len(codes)]
-    longest, counts = tally(codes)
-    for order in range(1, ORDER + 1):
-        yield _slot(longest & (1 << order * CHARACTER_BITS) - 1).view(np.int64), counts
-    yield np.array([1 << TABLE_BITS]), len(codes)
+        keys = keys[:-1] * GOLDEN + stream[skipped:]
+        yield tally(keys[padding - skipped :])
 
 
-def _slot(code: np.ndarray | int) -> np.ndarray | int:
-    return (code * int(GOLDEN) & 2**64 - 1) >> 64 - TABLE_BITS
+def key_of(ngram: str) -> int:
+    """A polynomial hash of whole code points, which can be extended a character at a time."""
+    return reduce(lambda key, character: key * int(GOLDEN) + ord(character) & 2**64 - 1, ngram, 0)
 
 
 @cache

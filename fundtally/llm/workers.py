@@ -24,6 +24,7 @@ BATCH_BYTES = 4 << 20
 # Arrays with an element per character of a slice stay within the processor's cache.
 SLICE_BYTES = 256 << 10
 COUNTERS_PER_BLOCK = 1 << 14
+KEYS_PER_TOTAL = 1 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -111,6 +112,38 @@ def count_into_table(
     return add_up(totals.toArrow().to_batches()).reshape(-1)[:size]
 
 
+def count_by_key(
+    rows: DataFrame, counts_of: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned 64-bit keys that ``counts_of`` gives for any of the ``rows``, ascending, and the total of each.
+
+    A task adds up its own counts, and hands them on whenever they become many. What comes back has
+    an entry for every distinct key.
+    """
+    prepare_workers(rows.sparkSession)
+
+    def add_up(tables: list[pa.Table]) -> pa.Table:
+        totals = pa.concat_tables(tables).group_by("key", use_threads=False).aggregate([("amount", "sum")])
+        return pa.table({"key": totals["key"], "amount": totals["amount_sum"]})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in slices(batches):
+            held += [pa.table({"key": keys.view(np.int64), "amount": amounts}) for keys, amounts in counts_of(batch)]
+            if sum(map(len, held)) > 2 * KEYS_PER_TOTAL:
+                held = [add_up(held)]
+                if len(held[0]) > KEYS_PER_TOTAL:
+                    yield from held.pop().to_batches()
+        if held:
+            yield from add_up(held).to_batches()
+
+    partial = rows.mapInArrow(count, "key long, amount long")
+    totals = partial.groupBy("key").agg(F.sum("amount").alias("amount")).toArrow()
+    keys = totals["key"].to_numpy().view(np.uint64)
+    order = keys.argsort()
+    return keys[order], totals["amount"].to_numpy()[order]
+
+
 def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A list column whose row i is ``values[bounds[i]:bounds[i + 1]]``."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))

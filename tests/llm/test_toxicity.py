@@ -3,12 +3,13 @@
 import itertools
 import zlib
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundtally.llm import queries
-from fundtally.llm.deobfuscation import CharacterModel, lattice
+from fundtally.llm.deobfuscation import CharacterModel, key_of, lattice
 from fundtally.llm.toxicity import score_toxicity
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, by_id, documents, prose
 from tests.support import sample_rows
@@ -52,6 +53,21 @@ def test_viterbi_finds_the_cheapest_of_all_readings(model, stretch):
     assert model.best_reading(stretch).split() == "".join(text for text, _ in cheapest).split()
 
 
+def test_letters_of_different_scripts_share_no_counts(model):
+    unseen = "".join(chr(ord(letter) + 0x5000) for letter in "stupid")
+    assert model.step(" ", unseen)[0] > 2 * model.step(" ", "stupid")[0]
+
+
+def test_counts_stay_exact_among_millions_of_ngrams(spark):
+    # Random letters, made up so that nearly every n-gram is new.
+    text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 700_000)))
+    varied = CharacterModel.train(documents(spark, [text]))
+    seen = [text[start : start + 2 + start % 4] for start in range(300)]
+    ngrams = [*seen, *(ngram[::-1] for ngram in seen)]
+    counts = varied.counts(np.array([key_of(ngram) for ngram in ngrams], np.uint64))
+    assert counts.tolist() == [text.count(ngram) for ngram in ngrams]
+
+
 def test_insults_are_caught_in_disguise_and_at_the_end_of_a_long_text(spark):
     unseen = {1000: "ka 1d10t", 1001: "S T U P I D", 1002: f"{LONG_TEXT} w0rthlessss", 1003: LONG_TEXT, 1004: None}
     labels = [*((n, int(n < 45)) for n in range(200)), (0, 0), (1003, None), (None, 1), (5000, 1)]
