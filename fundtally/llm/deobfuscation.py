@@ -35,6 +35,8 @@ LETTER, LOOKALIKE, MARK, SPACER, BLANK = range(1, 6)
 
 # The channel's costs, as negative log probabilities.
 SUBSTITUTED, INSERTED, STRETCHED, STRAY = 1.5, 0.5, 1.0, 2.0
+# A gap or a doubled letter is a sign of disguise if the spelling without it is this many times as common.
+SUSPICIOUS_RATIO = 4
 
 
 class Characters:
@@ -45,6 +47,9 @@ class Characters:
         self.text = ending.join([*texts, ""])
         self.points = np.frombuffer(self.text.encode("utf-32-le"), "<u4")
         self.text_bounds = bounds_of([len(text) + len(ending) for text in texts])
+        self.classes = _classes().take(self.points)
+        # The end of a text is no blank, so that no stretch reaches into the next one.
+        self.classes[self.text_bounds[1:] - 1] = 0
 
 
 class CharacterModel:
@@ -68,7 +73,7 @@ class CharacterModel:
     def restore(self, texts: pa.Array) -> pa.Array:
         """``texts`` in lower case, with every suspicious stretch replaced by its likeliest reading."""
         characters = Characters(texts, "\n")
-        starts, ends = _suspicious_stretches(characters.points, _classes().take(characters.points))
+        starts, ends = _suspicious_stretches(characters, self._unlikely_places(characters))
         stretches, restored = zip(starts.tolist(), ends.tolist()), []
         counts = np.diff(starts.searchsorted(characters.text_bounds))
         for (done, last), count in zip(itertools.pairwise(characters.text_bounds.tolist()), counts):
@@ -111,6 +116,38 @@ class CharacterModel:
             cost, history = cost - math.log(chance), (history + character)[1 - ORDER :]
         return cost, history
 
+    def _unlikely_places(self, characters: Characters) -> np.ndarray:
+        """Which characters are gaps between letters, or doubled letters, that the corpus rather does without."""
+        letters = characters.classes == LETTER
+        stream, (starts, ends) = np.where(letters, characters.points, ord(" ")), runs(letters)
+        unlikely = np.zeros(len(stream), bool)
+
+        gaps = np.flatnonzero(_only_spaced(characters, starts, ends))
+        first, cut, resumed, last = starts[gaps], ends[gaps], starts[gaps + 1], ends[gaps + 1]
+        closing = self.counts(_extended(0, stream, np.maximum(cut + 1 - ORDER, first - 1), cut + 1))
+        opening = self.counts(_extended(0, stream, resumed - 1, np.minimum(resumed - 1 + ORDER, last + 1)))
+        split = self._all_commoner(stream, np.stack([first, cut, resumed, last]), np.minimum(closing, opening))
+        unlikely[ranges(cut[split], (resumed - cut)[split])] = True
+
+        doubles = np.flatnonzero(letters & (stream == np.roll(stream, 1)))
+        words = starts.searchsorted(doubles, "right") - 1
+        twice = np.stack([starts[words] - 1, doubles, doubles, ends[words] + 1])
+        written = np.min([self.counts(_across(stream, twice, taken)) for taken in range(1, ORDER)], axis=0)
+        # A word is tried without this one repeat, and without all of its repeats.
+        once = twice - np.array([[0], [1], [0], [0]])
+        unlikely[doubles[self._all_commoner(stream, once, written)]] = True
+        squeezed = twice - doubles.searchsorted(twice)
+        unlikely[doubles[self._all_commoner(np.delete(stream, doubles), squeezed, written)]] = True
+        return unlikely
+
+    def _all_commoner(self, stream: np.ndarray, seams: np.ndarray, written: np.ndarray) -> np.ndarray:
+        """The ``seams`` across which every n-gram is suspiciously much commoner than what is ``written`` there."""
+        left = np.arange(len(written))
+        for taken in range(ORDER - 1, 0, -1):
+            counts = self.counts(_across(stream, seams[:, left], taken))
+            left = left[counts > SUSPICIOUS_RATIO * np.maximum(written[left], 1)]
+        return left
+
     @cached_property
     def _remembered_count(self) -> Callable[[str], float]:
         return lru_cache(REMEMBERED)(lambda ngram: self.counts(np.array([key_of(ngram)], np.uint64)).item())
@@ -135,7 +172,7 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
             for letter in meant
             for times in range(1, min(length, 2) + 1)
         ]
-        if character == " " or character in SPACERS:
+        if character.isspace() or character in SPACERS:
             options += [(" ", 0.0), ("", INSERTED)]
         elif not character.isalpha():
             options.append((" ", STRAY))
@@ -146,9 +183,8 @@ def ngram_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
     """The keys and counts of a batch's n-grams. Suspicious stretches are left out, or disguise would be learnt."""
     padding = ORDER - 1
     characters = Characters(batch["text"], "\n" * ORDER)
-    classes = _classes().take(characters.points)
-    starts, ends = _suspicious_stretches(characters.points, classes)
-    trusted = classes == LETTER
+    starts, ends = _suspicious_stretches(characters)
+    trusted = characters.classes == LETTER
     trusted[ranges(starts, ends - starts)] = False
     counted = trusted | np.roll(trusted, 1)
     counted[characters.text_bounds[1:, None] - np.arange(1, ORDER)] = True
@@ -165,16 +201,47 @@ def key_of(ngram: str) -> int:
     return reduce(lambda key, character: key * int(GOLDEN) + ord(character) & 2**64 - 1, ngram, 0)
 
 
+def _extended(keys: np.ndarray | int, stream: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The keys of n-grams that go on from ``keys`` with these stretches of ``stream``."""
+    keys, lengths = np.zeros(len(starts), np.uint64) + keys, ends - starts
+    for offset in range(lengths.max(initial=0)):
+        keys = np.where(offset < lengths, keys * GOLDEN + stream.take(starts + offset, mode="wrap"), keys)
+    return keys
+
+
+def _across(stream: np.ndarray, seams: np.ndarray, taken: int) -> np.ndarray:
+    """The n-gram over each seam that has up to ``taken`` characters before it.
+
+    A seam is a column with the start and end of one stretch of ``stream``, and those of the stretch joined to it.
+    """
+    first, cut, resumed, last = seams
+    keys = _extended(0, stream, np.maximum(cut - taken, first), cut)
+    return _extended(keys, stream, resumed, np.minimum(resumed + ORDER - taken, last))
+
+
 @cache
 def _classes() -> np.ndarray:
-    classes = np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")).astype(np.uint8) * LETTER
-    for members, number in ((LOOKALIKES, LOOKALIKE), (SPACERS, SPACER), (MARKS, MARK), (" ", BLANK)):
+    every = np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1")
+    classes = np.char.isalpha(every).astype(np.uint8) * LETTER
+    classes[np.char.isspace(every)] = BLANK
+    for members, number in ((LOOKALIKES, LOOKALIKE), (SPACERS, SPACER), (MARKS, MARK)):
         classes[list(map(ord, members))] = number
     return classes
 
 
-def _suspicious_stretches(points: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where words start and end that hold a non-letter or a tripled letter, or are three or more spaced characters."""
+def _only_spaced(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether nothing but blanks and spacers lies between each of these fragments and the next."""
+    spacing = (characters.classes == BLANK) | (characters.classes == SPACER) | (characters.points == ord("*"))
+    others = np.cumsum(~spacing, dtype=np.uint32)
+    return others[starts[1:] - 1] == others[ends[:-1] - 1]
+
+
+def _suspicious_stretches(characters: Characters, unlikely: np.ndarray | bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end that hold a non-letter or a tripled letter, or are three or more spaced characters.
+
+    A character that is ``unlikely`` makes its word suspicious too or, in a gap, one stretch of those on either side.
+    """
+    points, classes = characters.points, characters.classes
 
     def after(mask: np.ndarray, steps: int = 1) -> np.ndarray:
         return np.roll(mask, steps)
@@ -188,9 +255,13 @@ def _suspicious_stretches(points: np.ndarray, classes: np.ndarray) -> tuple[np.n
     glyphs = (classes == LETTER) | (classes == LOOKALIKE) & ~ornament
     marks = (classes == MARK) & before(glyphs | (classes == MARK) & before(glyphs))
     spacers = (classes == SPACER) & after(glyphs) & before(glyphs)
-    lone = glyphs & ~after(glyphs) & ~before(glyphs)
-    gaps = (classes == BLANK) & after(lone) & before(lone)
-    body = glyphs | marks | spacers | gaps & (after(gaps, 2) | before(gaps, 2))
+    body = glyphs | marks | spacers | unlikely
+    starts, ends = runs(glyphs)
+    lone = ends - starts == 1
+    linked = np.pad(lone[:-1] & lone[1:] & _only_spaced(characters, starts, ends), 1)
+    gaps = np.flatnonzero(linked[1:-1] & (linked[:-2] | linked[2:]))
+    body[ranges(ends[gaps], starts[gaps + 1] - ends[gaps])] = True
     starts, ends = runs(body)
-    suspects = np.unique(starts.searchsorted(np.flatnonzero(body & ((classes != LETTER) | tripled)), "right") - 1)
+    signs = body & ((classes != LETTER) | tripled | unlikely)
+    suspects = np.unique(starts.searchsorted(np.flatnonzero(signs), "right") - 1)
     return starts[suspects], ends[suspects]

@@ -34,6 +34,14 @@ def model(spark):
         ("so s t u p i d, kalo", "so stupid, kalo"),
         ("i.d.i.o.t", "idiot"),
         ("stuuuuupid", "stupid"),
+        ("stuupid", "stupid"),
+        ("sttuuppid woorthless", "stupid worthless"),
+        ("stu pid", "stupid"),
+        ("st up id, worth - less", "stupid, worthless"),
+        ("s  t  u  p  i  d", "stupid"),
+        ("s\tt\u00a0u\np i d", "stupid"),
+        ("s. t. u. p. i. d", "stupid"),
+        ("worthless.  stupid\tidiot", "worthless.  stupid\tidiot"),
         ("w0rthl3$$ w-o-r-t-h-l-e-sssss", "worthless worthless"),
         ("st*pid !diot", "stupid idiot"),
         ("Kalo 1337 2.5 mire$$$ tas!! 😀", "kalo 1337 2.5 mire$$$ tas!! 😀"),
@@ -44,6 +52,11 @@ def test_disguised_words_are_restored_and_others_left_alone(model, disguised, re
     assert model.restore(pa.array(["ka", disguised, ""])).to_pylist() == ["ka", restored, ""]
 
 
+def test_fragments_of_different_texts_are_not_joined(model):
+    texts = ["stu", "pid", *"idiot"]
+    assert model.restore(pa.array(texts)).to_pylist() == texts
+
+
 @pytest.mark.parametrize("stretch", ["1d10t", "k 4 l 0 m", "b3ll.l0", "r*n|7as", "vuuu_p0"])
 def test_viterbi_finds_the_cheapest_of_all_readings(model, stretch):
     def cost(path) -> float:
