@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fundtally.llm.byte_bpe import decode_documents, encode_documents
 from fundtally.llm.chat_format import format_conversations
 from fundtally.llm.documents import read_corpus_table
+from fundtally.llm.embedding_dedup import find_similar_embeddings
 from fundtally.llm.exact_dedup import find_exact_copies
 from fundtally.llm.identifiers import KINDS
 from fundtally.llm.jaccard_join import find_near_duplicates
@@ -114,3 +115,8 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     outcomes = lookup(pages.select("url", shown.alias("doc_id")), labels, "doc_id", "inner")
     return filter_urls(pages, outcomes, URL_RULES)
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its group of near duplicates among those with its label, at a cosine of 0.93."""
+    return find_similar_embeddings(read_corpus_table(spark, folder, "embeddings"), threshold=0.93, within=["label"])
