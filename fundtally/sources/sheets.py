@@ -5,51 +5,48 @@ with line breaks in its fields to one task. So files are read as lines here, whi
 anywhere, and lines that end inside a quoted field are joined up afterwards.
 """
 
-from functools import reduce
 from urllib.parse import unquote as unquote_url
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally import files
+from fundtally.errors import EXAMPLES_SHOWN, InputError
 from fundtally.functions.csv_text import ends_in_quotes, null_if_missing, parse_value, split_fields, unquote
+from fundtally.operators.joins import lookup
 from fundtally.operators.windows import SlicedWindow, max_before, sum_before
 from fundtally.schemas import Table
 from fundtally.session import materialize, release
 
 # A column by which records sort as they lie in their files.
 READING_ORDER = "_reading_order"
+EXCERPT_LENGTH = 80
 
 
 def read_sheet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV file, or a folder of them, binding each file's columns by name, and add the :data:`READING_ORDER`.
 
-    Declared columns get their own name and type; any others stay text, and are null for files that
-    lack them. A required column is only there if all files have it. A value that does not fit its
-    type stops the job, and so does a record with surplus fields, whose values may have shifted.
+    Outside quotes, LF, CRLF and a bare CR each end a record. Declared columns get their own name and
+    type; any others stay text, and are null for files that lack them. A required column is only there
+    if all files have it.
+
+    Three faults stop the job and name their file: a quote that never closes, which would swallow all
+    later records; a record with surplus fields, whose values may have shifted; and a value that does
+    not fit its type.
     """
-    records = _lines(spark, [path])
-    headers = _files_per_header(records)
-    multi_line = any(header.multi_line for header in headers)
-    if multi_line:
-        records = _join_quoted_lines(records)
-        headers = _files_per_header(records)
-
-    def records_in(locations: list[str]) -> DataFrame:
-        if len(headers) == 1:
-            return records
-        if multi_line:
-            return records.where(F.col(READING_ORDER)["file"].isin(locations))
-        return _lines(spark, list(map(unquote_url, locations)))
-
-    sheets = [_bind(records_in(header.files), header.fields, header.names, table) for header in headers]
-    incomplete = [column for column in table.required if any(column not in sheet.columns for sheet in sheets)]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), sheets or [records.select(READING_ORDER)])
-    return stacked.drop(*incomplete)
-
-
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    lines = spark.read.text(list(map(files.escape_glob, paths)), lineSep="\n", recursiveFileLookup=True)
+    records = _lines(spark, path)
+    headers = _distinct_headers(records)
+    if any(header.multi_line for header in headers):
+        records = _join_quoted_lines(_lines_with_endings(spark, path))
+        headers = _distinct_headers(records)
+    if not headers:
+        return records.select(READING_ORDER)
+    return _bind(_with_header_numbers(records.where(_is_record()), headers), headers, table)
+
+
+def _lines(spark: SparkSession, path: str, separator: str | None = None) -> DataFrame:
+    """Each line's ``text``. Without a ``separator`` every kind of line break ends one."""
+    lines = spark.read.text(files.escape_glob(path), lineSep=separator, recursiveFileLookup=True)
     place = F.struct(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
@@ -58,23 +55,49 @@ def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return lines.select(place.alias(READING_ORDER), F.col("value").alias("text"))
 
 
+def _lines_with_endings(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``text`` and its ``ending``, which within quotes is part of a value.
+
+    Spark does not tell which break ended a line, so it splits at line feeds only, and the rest is done here.
+    """
+    parts = F.split(F.concat("text", F.lit("\n")), r"(?<=\r)(?!\n)")
+    lines = _lines(spark, path, "\n").select(READING_ORDER, F.posexplode(parts).alias("part", "ended"))
+    text = F.rtrim("ended", F.lit("\r\n"))
+    return lines.select(
+        F.col(READING_ORDER).withField("part", F.col("part")).alias(READING_ORDER),
+        text.alias("text"),
+        F.substr("ended", F.length(text) + 1).alias("ending"),
+    )
+
+
+def _file() -> Column:
+    return F.col(READING_ORDER)["file"].alias("file")
+
+
 def _is_record() -> Column:
-    return ~F.col("text").isin("", "\r")
+    return F.col("text") != ""
 
 
-def _fields() -> Column:
-    return split_fields(F.regexp_replace("text", r"\r\z", ""))
+def _header_per_file(records: DataFrame) -> DataFrame:
+    first_record = F.min_by("text", F.when(_is_record(), F.col(READING_ORDER).dropFields("file")))
+    multi_line = F.bool_or(ends_in_quotes(F.col("text"))).alias("multi_line")
+    return records.groupBy(_file()).agg(split_fields(first_record).alias("fields"), multi_line).dropna()
 
 
-def _files_per_header(records: DataFrame) -> list:
-    """Each distinct header with its ``files``, and whether any of those is ``multi_line``."""
-    per_file = records.groupBy(F.col(READING_ORDER)["file"].alias("file")).agg(
-        F.min_by("text", F.when(_is_record(), F.col(READING_ORDER).dropFields("file"))).alias("text"),
-        F.bool_or(ends_in_quotes(F.col("text"))).alias("multi_line"),
-    )
-    headers = per_file.dropna().groupBy(_fields().alias("fields"))
-    headers = headers.agg(F.sort_array(F.collect_list("file")).alias("files"), F.max("multi_line").alias("multi_line"))
-    return sorted(headers.withColumn("names", F.transform("fields", unquote)).collect(), key=lambda row: row.files)
+def _distinct_headers(records: DataFrame) -> list[Row]:
+    """Each header's ``fields`` and ``names``, and whether a file with it is ``multi_line``, in order of appearance."""
+    headers = _header_per_file(records).groupBy("fields")
+    headers = headers.agg(F.min("file").alias("file"), F.max("multi_line").alias("multi_line"))
+    return sorted(headers.withColumn("names", F.transform("fields", unquote)).collect(), key=lambda row: row.file)
+
+
+def _with_header_numbers(records: DataFrame, headers: list[Row]) -> DataFrame:
+    """Add ``header_no``, the place among ``headers`` of the one that a record's file has."""
+    if len(headers) == 1:
+        return records.withColumn("header_no", F.lit(0))
+    number = F.array_position(F.lit([header.fields for header in headers]), F.col("fields")) - 1
+    numbers = materialize(_header_per_file(records).select("file", number.cast("int").alias("header_no")))
+    return lookup(records.select("*", _file()), numbers, "file", "inner").drop("file")
 
 
 def _join_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -85,40 +108,73 @@ def _join_quoted_lines(lines: DataFrame) -> DataFrame:
     """
     from_outside, from_inside = (ends_in_quotes(F.concat(F.lit(opening), "text")) for opening in ("", '"'))
     window = SlicedWindow(["file"], [READING_ORDER])
-    sliced = window.slice(lines.withColumn("file", F.col(READING_ORDER)["file"]))
-    counted = window.add(sliced, flips=sum_before((from_outside & ~from_inside).cast("int")))
+    sliced = window.slice(lines.select("*", _file()))
+    flips = sum_before((from_outside & ~from_inside).cast("int"))
+    counted = window.add(sliced, flips=flips, lines_before=sum_before(F.lit(1)))
     settled = F.when(from_outside == from_inside, F.struct(READING_ORDER, (from_outside.cast("int") + F.col("flips"))))
     traced = materialize(window.add(counted, settled=max_before(settled)))
     opens_record = (F.zeroifnull("settled.col2") + F.col("flips")) % 2 == 0
-    own = F.when(opens_record, F.col(READING_ORDER))
-    grouped = window.add(traced, opened=max_before(own)).groupBy(F.coalesce(own, "opened").alias("record"))
-    text = F.expr(f"listagg(text, '\\n') WITHIN GROUP (ORDER BY {READING_ORDER}.block, {READING_ORDER}.line)")
-    records = materialize(grouped.agg(text.alias("text")).withColumnRenamed("record", READING_ORDER))
-    release(sliced, traced)
-    return records
+    try:
+        _stop_at_open_quotes(traced, opens_record, F.when(opens_record, from_outside).otherwise(from_inside))
+        own = F.when(opens_record, F.col(READING_ORDER))
+        grouped = window.add(traced, opened=max_before(own)).groupBy(F.coalesce(own, "opened").alias("record"))
+        order = ", ".join(f"{READING_ORDER}.{field}" for field in ("block", "line", "part"))
+        text = F.rtrim(F.expr(f"listagg(text || ending) WITHIN GROUP (ORDER BY {order})"), F.lit("\r\n"))
+        return materialize(grouped.agg(text.alias("text")).withColumnRenamed("record", READING_ORDER))
+    finally:
+        release(sliced, traced)
+
+
+def _stop_at_open_quotes(lines: DataFrame, opens_record: Column, ends_inside: Column) -> None:
+    """Raise :class:`InputError` if a file's last line ``ends_inside`` quotes, saying where its last record begins."""
+    opening = F.struct((F.col("lines_before") + 1).alias("line"), F.left("text", F.lit(EXCERPT_LENGTH)).alias("text"))
+    ends = lines.groupBy("file").agg(
+        F.max_by(ends_inside, "lines_before").alias("unclosed"), F.max(F.when(opens_record, opening)).alias("last")
+    )
+    broken = ends.where("unclosed").select("file", "last.*").orderBy("file").take(EXAMPLES_SHOWN)
+    if broken:
+        places = "; ".join(f"line {line} of {unquote_url(file)}: {text}" for file, line, text in broken)
+        raise InputError(f"A quote never closes in the record that begins on {places}")
 
 
-def _bind(records: DataFrame, header_fields: list[str], headers: list[str], table: Table) -> DataFrame:
-    # Exploding a one-element array keeps the optimizer from splitting a record anew for each use.
-    split = records.where(_is_record()).select(READING_ORDER, "text", F.explode(F.array(_fields())).alias("fields"))
-    complaint = F.concat(F.lit("A record has more fields than the header: "), "text")
-    is_data = F.when(F.array_size("fields") > len(headers), F.raise_error(complaint))
-    is_data = is_data.otherwise(F.col("fields") != F.lit(header_fields))
+def _bind(records: DataFrame, headers: list[Row], table: Table) -> DataFrame:
+    """Give ``records`` the columns of all ``headers``, in one projection however many of these there are."""
 
+    def by_header(values: list) -> Column:
+        return F.lit(values)[F.col("header_no")]
+
+    # Exploding a one-element array keeps the optimizer from splitting a record anew for each use.
+    split = records.withColumn("fields", F.explode(F.array(split_fields(F.col("text")))))
+    header_fields = by_header([header.fields for header in headers])
+    surplus = _complain("A record has more fields than the header", F.col("text"))
+    is_data = F.when(F.array_size("fields") > F.array_size(header_fields), surplus)
+    is_data = is_data.otherwise(F.col("fields") != header_fields)
+
+    layouts = [_column_names(header.names, table) for header in headers]
+    positions = [{name.lower(): position for position, name in enumerate(names)} for names in layouts]
+    declared = {column for column in table.types if any(table.header(column) in header.names for header in headers)}
+    columns = {}
+    for name in dict.fromkeys(name for names in layouts for name in names):
+        text = null_if_missing(unquote(F.get("fields", by_header([own.get(name.lower(), -1) for own in positions]))))
+        value = _typed(text, table.header(name), table.types[name]) if name in declared else text
+        columns.setdefault(name.lower(), value.alias(name))
+    incomplete = [column for column in table.required if any(column not in names for names in layouts)]
+    return split.where(is_data).select(*columns.values(), READING_ORDER).drop(*incomplete)
+
+
+def _column_names(headers: list[str], table: Table) -> list[str]:
+    """What the columns under these ``headers`` are called. No other takes the name of a declared one."""
     present = (column for column in table.types if table.header(column) in headers)
-    declared = {headers.index(table.header(column)): column for column in present}
-    taken, columns = set(declared.values()), []
+    names = {headers.index(table.header(column)): column for column in present}
+    taken = set(names.values())
     for position, header in enumerate(headers):
-        text = null_if_missing(unquote(F.get("fields", position)))
-        if position in declared:
-            columns.append(_typed(text, header, table.types[declared[position]]).alias(declared[position]))
-            continue
-        name = header or f"_c{position}"
-        while name.lower() in taken:
-            name += "_extra"
-        taken.add(name.lower())
-        columns.append(text.alias(name))
-    return split.where(is_data).select(*columns, READING_ORDER)
+        if position not in names:
+            name = header or f"_c{position}"
+            while name.lower() in taken:
+                name += "_extra"
+            taken.add(name.lower())
+            names[position] = name
+    return [names[position] for position in range(len(headers))]
 
 
 def _typed(text: Column, header: str, data_type: str) -> Column:
@@ -126,5 +182,9 @@ def _typed(text: Column, header: str, data_type: str) -> Column:
         return text
     # Tools that hold an id column with gaps as floating point save 12 as 12.0.
     spelled = F.regexp_replace(text, r"\.0+\z", "") if data_type == "bigint" else text
-    complaint = F.concat(F.lit(f"The column '{header}' holds a value that is no {data_type}: "), text)
-    return F.coalesce(parse_value(spelled, data_type), F.when(text.isNotNull(), F.raise_error(complaint)))
+    misfit = _complain(f"The column '{header}' holds a value that is no {data_type}", text)
+    return F.coalesce(parse_value(spelled, data_type), F.when(text.isNotNull(), misfit))
+
+
+def _complain(fault: str, evidence: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"{fault}: "), evidence, F.lit(" (in "), _file(), F.lit(")")))

@@ -12,7 +12,7 @@ from fundtally.functions.csv_text import MISSING_VALUES
 from fundtally.sources import http_fetch
 from fundtally.sources.tables import read_table
 from tests.example_fund import idea, write_files
-from tests.support import AS_IF_LARGE, assert_rows, parse_csv, settings
+from tests.support import AS_IF_LARGE, assert_rows, parse_csv, physical_plan, settings
 
 STRAY_QUOTE = '5" wide'
 
@@ -92,6 +92,56 @@ def test_quoted_line_breaks_survive_wherever_a_file_is_split(spark, tmp_path):
     assert_rows(notices, [(int(key), *fields) for key, *fields in expected])
 
 
+# Deliberately corrupted sheets, made up for the test.
+@pytest.mark.parametrize(
+    ("text", "line", "excerpt"),
+    [
+        ('proposal_id,note\n1,"a\n2,b\n3,c\n', 2, '1,"a'),
+        ('proposal_id,note\r\n1,"a\r\nb"\r\n\r\n2,"say ""no""', 5, '2,"say ""no""'),
+        ('proposal_id,note\r1,a\r2,"', 3, '2,"'),
+        ('"proposal_id,note\n1,a', 1, '"proposal_id,note'),
+    ],
+)
+def test_a_quote_that_never_closes_is_named_with_its_file_and_line(spark, tmp_path, text, line, excerpt):
+    write_files(tmp_path, {"withdrawals/sound.csv": 'proposal_id,note\n7,"x\ny"', "withdrawals/cut off.csv": text})
+    with pytest.raises(InputError, match=f"begins on line {line} of [^;]*/cut off.csv: {excerpt}$"):
+        read_table(spark, tmp_path, "withdrawals")
+
+
+def test_the_rest_of_a_file_is_not_gathered_after_a_stray_quote(spark, tmp_path, written_plans):
+    records = "".join(f'{n},{chr(34) * (n == 40)}note\n' for n in range(5_000))
+    write_files(tmp_path, {"withdrawals.csv": f"proposal_id,note\n{records}"})
+    small_splits = settings(spark, AS_IF_LARGE | {"spark.sql.files.maxPartitionBytes": "4k"})
+    with small_splits, pytest.raises(InputError, match="line 42 of"):
+        read_table(spark, tmp_path, "withdrawals")
+    assert "listagg" not in "".join(written_plans)
+
+
+@pytest.mark.parametrize("note", ["plain", "a\rb\r\r\nc\n\r"])
+def test_a_bare_carriage_return_ends_a_record_outside_quotes_only(spark, tmp_path, note):
+    text = f'\N{BOM}proposal_id,note\r1,a\r\r2,"{note}"\r3,c\r\n4,d\n5,e\r'
+    notices = read_table(spark, write_files(tmp_path, {"withdrawals.csv": text}), "withdrawals")
+    assert_rows(notices, [(1, "a"), (2, note), (3, "c"), (4, "d"), (5, "e")])
+
+
+def test_a_large_spreadsheet_with_bare_carriage_returns_is_read_by_many_tasks(spark, tmp_path):
+    write_files(tmp_path, {"withdrawals.csv": "proposal_id\r" + "".join(f"{n}\r" for n in range(5_000))})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        notices = read_table(spark, tmp_path, "withdrawals")
+        assert notices.selectExpr("spark_partition_id()").distinct().count() > 1
+        assert_rows(notices, [(n,) for n in range(5_000)])
+
+
+def test_files_with_many_headers_are_bound_in_one_scan_and_faults_name_their_file(spark, tmp_path):
+    write_files(tmp_path, {f"withdrawals/{n}.csv": f"own_{n},proposal_id\nx,{n}\n" for n in range(6)})
+    notices = read_table(spark, tmp_path, "withdrawals")
+    assert physical_plan(notices).count(") Scan text") == 1
+    assert_rows(notices.select("proposal_id", "own_2"), [(n, "x" if n == 2 else None) for n in range(6)])
+    write_files(tmp_path, {"withdrawals/odd.csv": "proposal_id\nsix\n"})
+    with pytest.raises(Exception, match=r"no bigint: six \(in .*/odd.csv\)"):
+        read_table(spark, tmp_path, "withdrawals").collect()
+
+
 def test_a_lookup_keeps_the_order_of_its_entries(spark, tmp_path):
     folder = write_files(tmp_path / "odd [1]", {"challenge_map.json": [{"id": 9, "title": "é"}, {"x": 1}, {"id": 2}]})
     entries = read_table(spark, folder, "challenge_map")
