@@ -24,10 +24,10 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """``location`` as a full URI that names its file system."""
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """``location`` as a full URI that names its file system as Arrow does, for tasks that open it from Python."""
     file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toUri().toString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(path).toUri().toASCIIString())
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:

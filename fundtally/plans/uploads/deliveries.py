@@ -10,7 +10,8 @@ from fundtally.plans.reports.criteria import CRITERIA_LABELS, average_criteria
 from fundtally.schemas import TABLES
 from fundtally.session import cached
 from fundtally.sinks.outputs import EXPORT, QUARANTINE, RESULT, Output, OutputFolder, Version, process_once
-from fundtally.sinks.sheets import name_files, one_task_per_file, write_sheets
+from fundtally.sinks.sheets import write_sheets
+from fundtally.sinks.text_files import one_task_per_file, write_text_files
 from fundtally.sources import uploads
 from fundtally.sources.tables import Source, read_table
 
@@ -90,6 +91,6 @@ def _export_lists(titled: DataFrame, path: str) -> None:
     # A list arrived as a single value, so the task that writes it holds no more than the one that read it.
     fields = F.when(uploads.is_header(), F.col("column_names")).otherwise(F.col("field_values"))
     lines = titled.select("file_id", "record_no", F.array_join(F.transform(fields, quote), ",").alias("line"))
-    in_order = one_task_per_file(lines, "file_id").sortWithinPartitions("file_id", "record_no")
-    in_order.drop("record_no").write.partitionBy("file_id").text(path, compression="none")
-    name_files(titled.sparkSession, path, ["file_id"], LIST_FILE)
+    text = F.expr("listagg(line, '\\n') WITHIN GROUP (ORDER BY record_no)").alias("text")
+    lists = one_task_per_file(lines, "file_id").groupBy("file_id").agg(text)
+    write_text_files(lists.withColumn("task", F.lit(0)), path, ["file_id"], LIST_FILE)

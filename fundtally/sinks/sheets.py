@@ -1,7 +1,6 @@
 """Exports for people: transposed spreadsheets, plain CSV tables and ``label: value`` lines."""
 
 from collections.abc import Mapping, Sequence
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.types import ArrayType, MapType, StructType, VariantType
 from fundtally import files
 from fundtally.functions.csv_text import quote, split_fields, split_records, unquote
 from fundtally.session import shuffle_partitions
+from fundtally.sinks.text_files import write_text_files
 
 SHEET_FILE = "report.csv"
 
@@ -23,7 +23,7 @@ def write_sheets(
     first header cell is empty and nulls are written as nothing. An empty report has just its labels.
     ``per`` is a table of keys that the report has too; each gets a file in a folder named after it.
 
-    The cells are sorted into reading order across the cluster, each task writes its stretch of
+    The cells are sorted into reading order across the cluster, each task renders its stretch of
     them, and the stretches of a file are then joined end to end.
     """
     spark, keys = report.sparkSession, per.columns if per else []
@@ -36,8 +36,7 @@ def write_sheets(
     sliced = cells.repartitionByRange(tasks, *keys, "line", "place").withColumn("task", F.spark_partition_id())
     stretches = sliced.repartitionById(tasks, "task").groupBy("task", *keys)
     stretches = stretches.agg(F.expr("listagg(text) WITHIN GROUP (ORDER BY line, place)").alias("text"))
-    stretches.drop("task").write.partitionBy(*keys).text(path, compression="none")
-    name_files(spark, path, keys, SHEET_FILE)
+    write_text_files(stretches, path, keys, SHEET_FILE)
 
 
 def _line_starts(report: DataFrame, per: DataFrame | None, labels: list[str]) -> DataFrame:
@@ -51,18 +50,6 @@ def _line_starts(report: DataFrame, per: DataFrame | None, labels: list[str]) ->
     return widths.agg(starts.alias("starts")).select(*keys, F.posexplode("starts").alias("line", "text"))
 
 
-def name_files(spark: SparkSession, path: str, keys: Sequence[str], name: str) -> None:
-    """Turn the text that was just written to ``path``, in folders by ``keys``, into one file ``name`` per folder."""
-    parts = sorted(files.glob_descending(spark, path, "*/" * len(keys) + "part-*"), key=_folder_and_task)
-    for _, in_folder in groupby(parts, key=lambda part: _folder_and_task(part)[0]):
-        files.join_parts(spark, list(in_folder), name)
-
-
-def _folder_and_task(part: str) -> tuple[str, int]:
-    folder, _, name = part.rpartition("/")
-    return folder, int(name.split("-")[1])
-
-
 def read_sheets(spark: SparkSession, path: str, per: Sequence[str] = ()) -> DataFrame:
     """Read what :func:`write_sheets` wrote as one row per cell, with lines and columns counted from 1."""
     text = spark.read.text(files.escape_glob(path), wholetext=True, recursiveFileLookup=True)
@@ -96,11 +83,6 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def one_task_per_file(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring each file's rows together, over all tasks: opening many small files costs time, not bytes."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
-
-
 def summary_lines(labels: Mapping[str, str]) -> Column:
     """A row's counters as ``label: value`` lines, in the order of ``labels``."""
     return F.concat_ws("\n", *(F.concat(F.lit(f"{label}: "), F.col(column)) for column, label in labels.items()))

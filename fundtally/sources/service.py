@@ -83,10 +83,15 @@ class RecordedService:
         return self.log.where(F.col("endpoint") == endpoint.name).select(endpoint.keys[0]).dropna().distinct()
 
     def respond(self, endpoint: Endpoint, requests: DataFrame, strict: bool = False) -> Iterator[DataFrame]:
-        """Answer all requests in a single wave."""
+        """Answer the requests in a single wave.
+
+        They count as made in the order of their keys, and with ``strict`` none follows the first that fails.
+        """
         answers = self._first_answers(endpoint)
         if endpoint.paged:
             requests = _follow_full_pages(requests, judge(answers, endpoint))
+        if strict:
+            requests = _until_first_failure(materialize(requests), judge(answers, endpoint), endpoint)
         yield judge(requests.join(answers, list(endpoint.keys), "left").fillna({"attempts": MAX_ATTEMPTS}), endpoint)
 
     def _first_answers(self, endpoint: Endpoint) -> DataFrame:
@@ -101,6 +106,16 @@ class RecordedService:
         )
 
 
+def _until_first_failure(requests: DataFrame, answers: DataFrame, endpoint: Endpoint) -> DataFrame:
+    """The ``requests`` up to and including the first for which there is no good answer."""
+    request = F.struct(*endpoint.keys)
+    failing = requests.join(answers.where(F.col("outcome") == OK), list(endpoint.keys), "left_anti")
+    first = failing.agg(F.min(request)).first()[0]
+    if first is None:
+        return requests
+    return requests.where(request <= F.struct(*(F.lit(first[key]).alias(key) for key in endpoint.keys)))
+
+
 def _follow_full_pages(starts: DataFrame, answers: DataFrame) -> DataFrame:
     """Every page that a crawl from ``starts`` asks for: its start, and the successor of each full page."""
     first_pages = starts.select("campaign_id", F.col("page").alias("first_page"))
@@ -160,7 +175,7 @@ class LiveService:
         if spark.conf.get("spark.speculation", "false").lower() == "true":
             raise JobError("Turn spark.speculation off: duplicate tasks would exceed the limit on requests in flight.")
         requests = materialize(requests)
-        brake = Brake(files.qualified(spark, fresh_folder(spark, "brake"))) if strict else None
+        brake = Brake(files.arrow_uri(spark, fresh_folder(spark, "brake"))) if strict else None
         for wave in split_by_hash(requests, endpoint.keys[0], math.ceil(requests.count() / self.keys_per_wave)):
             while True:
                 answers = self._fetch_wave(endpoint, wave, brake)

@@ -18,7 +18,7 @@ from fundtally.plans.service.ideas import crawl_resume_points, decode_idea_pages
 from fundtally.plans.service.refresh import refresh_tables_from_service
 from fundtally.sinks.outputs import QUARANTINE, RESULT, OutputFolder
 from fundtally.sources.documents import CAMPAIGN, GROUP, IDEAS
-from fundtally.sources.request_log import RECENCY
+from fundtally.sources.request_log import RECENCY, RESPONSES
 from fundtally.sources.service import LiveService, RecordedService
 from fundtally.sources.tables import read_table
 from tests.example_fund import DOCUMENTS
@@ -149,6 +149,35 @@ def test_a_strict_download_stops_asking_at_the_first_failure(spark, tmp_path, re
     assert sum(ended >= failed_at for *_, ended in script.calls()) <= (10 if len(refused) == 600 else 30)
 
 
+@pytest.mark.parametrize("failure", [(403, "{}"), (200, "{"), LOST], ids=["refused", "malformed", "unreachable"])
+def test_a_strict_replay_saves_nothing_beyond_its_first_failure(spark, tmp_path, failure):
+    def saved():
+        return OutputFolder(spark, tmp_path / "campaign_responses").read_appended(RESPONSES).select("campaign_id")
+
+    answers = {5: (200, "{}"), 4: (500, ""), 3: (200, "{}"), 2: failure, 1: (200, "{}")}
+    log = logged(spark, "campaign", [(key, None, 0, *answer) for key, answer in answers.items()])
+    with pytest.raises(StrictModeError, match="/v1/campaign/2"):
+        fetch_campaigns(spark, mapped(spark, answers) | log, tmp_path, strict=True)
+    assert_rows(saved(), [(1,), (2,)])
+
+    mended = logged(spark, "campaign", [(key, None, 0, 200, "{}") for key in answers])
+    assert fetch_campaigns(spark, mapped(spark, answers) | mended, tmp_path, strict=True).count() == 5
+    assert_rows(saved(), [(1,), (2,), (2,), (3,), (4,), (5,)])
+
+
+def test_a_strict_refresh_ends_within_the_crawl_that_fails_and_publishes_nothing(spark, tmp_path):
+    pages = [(1, 0, 0, *page(50)), (1, 1, 0, *page(2)), (1, 2, 0, 500, "never asked for")]
+    pages += [(2, 0, 0, *page(50)), (2, 1, 0, 503, ""), (2, 2, 0, *page(1)), (3, 0, 0, *page(1))]
+    documents = logged(spark, "campaign", [(key, None, 0, 200, "{}") for key in (1, 2, 3)])["api_responses"]
+    source = mapped(spark, [1, 2, 3]) | {name: table(spark, name) for name in ("campaigns", "ideas")}
+    source["crawl_responses"] = documents.union(logged(spark, "ideas", pages)["api_responses"])
+    with pytest.raises(StrictModeError, match=f"{page_path(2, 1)}.*503"):
+        refresh_tables_from_service(spark, source, tmp_path, strict=True)
+    saved = OutputFolder(spark, tmp_path / "ideas_responses").read_appended(RESPONSES)
+    assert_rows(saved.select(*IDEAS.keys), [(1, 0), (1, 1), (2, 0), (2, 1)])
+    assert published(spark, tmp_path) is None
+
+
 def test_a_live_download_can_be_merged_into_the_saved_documents(spark, tmp_path):
     for answers in ({1: (200, '{"commentCount":4}'), 2: (200, "{")}, {2: (200, '{"commentCount":5}')}):
         script = Script(tmp_path, {f"/v1/campaign/{n}": [answer] for n, answer in answers.items()})

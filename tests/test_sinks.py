@@ -6,9 +6,10 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from fundtally import files
 from fundtally.errors import JobError
 from fundtally.session import CHECKPOINT_SETTING, materialize, release, shared_folder, supersede
-from fundtally.sinks import upserts
+from fundtally.sinks import text_files, upserts
 from fundtally.sinks.outputs import RESULT, OutputFolder, publish_table
 from fundtally.sinks.sheets import read_sheets, write_sheets
 from fundtally.sinks.upserts import KeyedTable
@@ -117,3 +118,37 @@ def test_a_report_of_any_width_is_exactly_one_complete_file(spark, tmp_path, wid
     write_sheets(report, str(tmp_path / "each"), labels, per=spark.range(4, 6).toDF("fund"))
     only_labels = [[""], ["Up"], ["Down"]]
     assert sheets_below(tmp_path / "each") == {"fund=4/report.csv": only_labels, "fund=5/report.csv": sheet}
+
+
+def many_funds(spark):
+    """A report of 300 funds, of which the first has most of the challenges, and the sheets that it makes."""
+    columns = ("if(id < 300, id, 0) AS fund", "format_string('%04d', id) AS challenge", "id AS a")
+    numbers = {fund: [fund] for fund in range(300)} | {0: [0, *range(300, 2_000)]}
+    sheets = {fund: [["", *(f"{n:04}" for n in own)], ["Up", *map(str, own)]] for fund, own in numbers.items()}
+    return spark.range(2_000).selectExpr(*columns), {f"fund={n}/report.csv": sheet for n, sheet in sheets.items()}
+
+
+def test_the_files_of_many_funds_are_finished_by_tasks(spark, tmp_path, monkeypatch):
+    resolve = MagicMock(wraps=files._resolve)
+    monkeypatch.setattr(files, "_resolve", resolve)
+    report, sheets = many_funds(spark)
+    write_sheets(report, str(tmp_path / "odd [é] 100%"), {"a": "Up"}, per=report.select("fund"))
+    assert sheets_below(tmp_path / "odd [é] 100%") == sheets
+    assert resolve.call_count < 10
+
+
+def test_a_file_system_that_only_the_jvm_can_open_gets_the_same_files(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./out", tmp_path.as_uri())
+    report, sheets = many_funds(spark)
+    few = report.where("fund < 3")
+    write_sheets(few, "viewfs://exports/out/sheets", {"a": "Up"}, per=few.select("fund"))
+    assert sheets_below(tmp_path / "sheets") == dict(list(sheets.items())[:3])
+
+
+def test_a_repeated_task_replaces_its_files_but_a_used_folder_is_refused(spark, tmp_path):
+    stretches = spark.range(2).selectExpr("nullif('a/b c', repeat('a/b c', id)) AS name", "0 AS task", "'x' AS text")
+    for _ in range(2):
+        text_files._write_from_tasks(stretches, tmp_path.as_uri(), ["name"], "list.txt")
+    assert_rows(spark.read.text(str(tmp_path)), [("x", "a/b c"), ("x", None)])
+    with pytest.raises(JobError, match="already"):
+        text_files.write_text_files(stretches, str(tmp_path), ["name"], "list.txt")
