@@ -33,16 +33,21 @@ MISSING_VALUES = (
 
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_FIELD_UP_TO_CR = rf"(?:{_QUOTED})?+[^,\r\n]*+"
 _UNCLOSED = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 _INTEGER = r"^ *+[+-]?+\d++ *+\z"
 _DECIMAL = r"^ *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 
-def split_records(content: Column) -> Column:
-    """The records of a file, header first. A byte order mark and empty lines are left out."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+def split_records(content: Column, bare_cr: bool = False) -> Column:
+    """The records of a file, header first. A byte order mark and empty lines are left out.
+
+    Outside quotes a record ends at LF or CRLF, and with ``bare_cr`` also at a CR on its own.
+    """
+    field, line_break = (_FIELD_UP_TO_CR, r"[\r\n]") if bare_cr else (_FIELD, r"\r?\n")
+    record = rf"\G(?:\A\x{{FEFF}})?+(?:{line_break})*+(?!\z)({field}(?:,{field})*+)"
+    return F.regexp_extract_all(content, F.lit(record), 1)
 
 
 def split_fields(record: Column) -> Column:

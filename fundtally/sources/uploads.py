@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.functions.csv_text import null_if_missing, parse_value, split_fields, split_records, unquote
+from fundtally.functions.csv_text import (
+    ends_in_quotes,
+    null_if_missing,
+    parse_value,
+    split_fields,
+    split_records,
+    unquote,
+)
 from fundtally.functions.json_text import json_elements
 from fundtally.schemas import LOOKUP_TABLES, SHEET_TABLES, TABLES
 
@@ -26,12 +33,39 @@ def required_headers() -> Column:
     return F.map_from_arrays(F.lit(list(SHEET_TABLES)), headers)[F.col("kind")]
 
 
-def sheet_records(uploads: DataFrame, locate: Sequence[str] = ()) -> DataFrame:
+def with_faults(uploads: DataFrame) -> DataFrame:
+    """Add the ``fault`` that makes a whole file unusable, or null if it has none. A bare CR counts as a line break.
+
+    It is the first that applies of ``unclosed_quote`` and ``missing_column`` for a spreadsheet,
+    ``not_an_array`` for a lookup, and ``unknown_kind`` for any other file.
+    """
+
+    def sheet_fault(records: Column) -> Column:
+        # A quote that never closes makes one record of the rest of the file.
+        unclosed = ends_in_quotes(F.try_element_at(records, F.lit(-1)))
+        missing = F.array_except(required_headers(), _header_of(records))
+        return F.when(unclosed, "unclosed_quote").when(F.array_size(missing) > 0, "missing_column")
+
+    content, kind = F.col("content"), F.col("kind")
+    fault = (
+        F.when(kind.isin(*SHEET_TABLES), F.transform(F.array(split_records(content, bare_cr=True)), sheet_fault)[0])
+        .when(kind.isin(*LOOKUP_TABLES), F.when(json_elements(content).isNull(), "not_an_array"))
+        .otherwise("unknown_kind")
+    )
+    return uploads.withColumn("fault", fault)
+
+
+def _header_of(records: Column) -> Column:
+    return F.coalesce(F.transform(split_fields(F.get(records, 0)), unquote), F.array())
+
+
+def sheet_records(uploads: DataFrame, locate: Sequence[str] = (), bare_cr: bool = False) -> DataFrame:
     """Replace the ``content`` of CSV uploads by one row per ``record``, cut into still quoted ``fields``.
 
     ``record_no`` 0 is the header, and even an empty file has such a row. All rows carry the file's
     ``header``, its ``missing_columns``, and the ``positions`` at which the headers to ``locate``
     stand. The records are dealt out in chunks, so that many tasks share the parsing of a huge file.
+    With ``bare_cr``, a CR on its own ends a record too.
     """
     kept = [column for column in uploads.columns if column != "content"]
     layout = {
@@ -39,8 +73,8 @@ def sheet_records(uploads: DataFrame, locate: Sequence[str] = ()) -> DataFrame:
         "positions": F.array(*(F.array_position("header", name) - 1 for name in locate)).cast("array<int>"),
     }
     sheets = (
-        uploads.select(*kept, split_records(F.col("content")).alias("records"))
-        .withColumn("header", F.coalesce(F.transform(split_fields(F.get("records", 0)), unquote), F.array()))
+        uploads.select(*kept, split_records(F.col("content"), bare_cr).alias("records"))
+        .withColumn("header", _header_of(F.col("records")))
         .withColumns(layout)
     )
     starts = F.sequence(F.lit(0), F.greatest(F.array_size("records") - 1, F.lit(0)), F.lit(RECORDS_PER_CHUNK))
