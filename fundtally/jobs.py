@@ -32,7 +32,7 @@ from fundtally.plans.models.notes import predict_rating_from_note
 from fundtally.plans.models.segments import assessor_segments
 from fundtally.plans.models.suggestions import suggest_challenge
 from fundtally.plans.network.collaboration import collaboration_clusters, participant_influence
-from fundtally.plans.network.conflicts import assessor_author_distance, review_ring_detection
+from fundtally.plans.network.conflicts import assessor_author_distance, bias_adjusted_rings, review_ring_detection
 from fundtally.plans.reports.assignment import assign_challenges, unmatched_entities
 from fundtally.plans.reports.baseline import innovation_baseline, participant_roles
 from fundtally.plans.reports.criteria import criteria_score, proposal_mean_ratings, valid_assessments
@@ -68,6 +68,7 @@ from fundtally.plans.uploads.deliveries import assign_challenges_to_files, crite
 from fundtally.plans.uploads.headers import check_upload_headers
 from fundtally.plans.uploads.loads import load_assessment_files, load_lookup_files, load_voting_files
 from fundtally.plans.uploads.merges import merge_proposal_scores, merge_withdrawals
+from fundtally.plans.uploads.whole_deliveries import load_whole_deliveries
 from fundtally.streaming.campaigns import stream_campaign_health, stream_participant_counts
 from fundtally.streaming.proposals import stream_assign_challenges, stream_funded_by_challenge
 from fundtally.streaming.reviews import stream_criteria_score, stream_daily_reviews, stream_latest_reviews
@@ -116,6 +117,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         load_assessment_files,
         load_voting_files,
         load_lookup_files,
+        load_whole_deliveries,
         check_upload_headers,
         merge_proposal_scores,
         merge_withdrawals,
@@ -162,6 +164,7 @@ JOBS_BY_TOPIC: dict[str, tuple[Job, ...]] = {
         participant_influence,
         assessor_author_distance,
         review_ring_detection,
+        bias_adjusted_rings,
     ),
     "Models": (
         bias_adjusted_ratings,

@@ -8,12 +8,14 @@ from fundtally.operators.graphs import ENDS, circles, distances, ordered_ends
 from fundtally.operators.joins import lookup
 from fundtally.operators.reviews import PAIR, pair_scores, proposal_authors, with_peer_scores
 from fundtally.plans.network.collaboration import partnerships
-from fundtally.session import materialize
+from fundtally.session import materialize, supersede
 from fundtally.sources.tables import Source, has_table, read_table
 
 MAX_HOPS = 3
 MIN_LIFT = 0.5
 MIN_FAVOURS = 2
+# A mean gap may fall short of the limit by this much floating-point error.
+ROUNDING = 1e-9
 
 
 def assessor_author_distance(spark: SparkSession, source: Source, max_hops: int = MAX_HOPS) -> DataFrame:
@@ -31,16 +33,52 @@ def find_close_assessors(assessments: DataFrame, ideas: DataFrame, max_hops: int
 
 
 def review_ring_detection(
-    spark: SparkSession, source: Source, min_lift: float = MIN_LIFT, min_favours: int = MIN_FAVOURS
+    spark: SparkSession, source: Source, min_gap: float = MIN_LIFT, min_favours: int = MIN_FAVOURS
 ) -> DataFrame:
     """Look for circles of people who keep passing good scores around among themselves.
 
     Reviews come from ``assessments`` and, if the source has it, from ``peer_reviews``.
     """
+    return find_favour_rings(_all_reviews(spark, source), read_table(spark, source, "ideas"), min_gap, min_favours)
+
+
+def find_favour_rings(
+    reviews: DataFrame, ideas: DataFrame, min_gap: float = MIN_LIFT, min_favours: int = MIN_FAVOURS
+) -> DataFrame:
+    """Each ring's members, with how many of the others they have ``favoured``, and by what ``mean_gap``.
+
+    A gap is how far someone's mean score of a proposal exceeds that of its other assessors, its author
+    aside. They favour an author on whose proposals they have ``min_favours`` gaps or more that average
+    at least ``min_gap``. A ring is a largest group in which chains of favours, however long, lead from
+    everyone to everyone. Its ``ring_id`` is its lowest ``person_id``.
+    """
+    authored = lookup(pair_scores(reviews).dropna(), proposal_authors(ideas), "proposal_id", "inner")
+    marks = materialize(authored.where(F.col("assessor_id") != F.col("author_id")))
+    gap = F.col("score") - F.col("peer_score")
+    people = (F.col("assessor_id").alias("source"), F.col("author_id").alias("target"))
+    relations = with_peer_scores(marks).groupBy(*people).agg(F.count(gap).alias("gaps"), F.sum(gap).alias("total"))
+    is_favour = (F.col("gaps") >= min_favours) & (F.try_divide("total", "gaps") >= min_gap - ROUNDING)
+    favours = supersede(marks, relations.where(is_favour))
+    members = materialize(circles(favours).toDF("source", "ring_id", "ring_size"))
+    given = lookup(favours, members, "source", "inner")
+    inside = lookup(given, members.withColumnRenamed("source", "target"), ["target", "ring_id"], "left_semi")
+    return inside.groupBy(F.col("source").alias("person_id"), "ring_id", "ring_size").agg(
+        F.count("*").alias("favoured"), (F.sum("total") / F.sum("gaps")).alias("mean_gap")
+    )
+
+
+def bias_adjusted_rings(
+    spark: SparkSession, source: Source, min_lift: float = MIN_LIFT, min_favours: int = MIN_FAVOURS
+) -> DataFrame:
+    """Find the rings that mere generosity does not explain, and weigh the evidence against each."""
+    return find_rings(_all_reviews(spark, source), read_table(spark, source, "ideas"), min_lift, min_favours)
+
+
+def _all_reviews(spark: SparkSession, source: Source) -> DataFrame:
     reviews = read_table(spark, source, "assessments", "assessor_id").select(*PAIR, *CRITERIA)
     if has_table(spark, source, "peer_reviews"):
         reviews = reviews.union(read_table(spark, source, "peer_reviews").select(*PAIR, *CRITERIA))
-    return find_rings(reviews, read_table(spark, source, "ideas"), min_lift, min_favours)
+    return reviews
 
 
 def find_rings(

@@ -10,9 +10,14 @@ from fundtally.operators import propagation
 from fundtally.operators.graphs import circles, connected_components, distances, to_links
 from fundtally.plans.analyses import funds
 from fundtally.plans.network.collaboration import collaboration_clusters, participant_influence
-from fundtally.plans.network.conflicts import find_rings, review_ring_detection
+from fundtally.plans.network.conflicts import (
+    assessor_author_distance,
+    bias_adjusted_rings,
+    find_rings,
+    review_ring_detection,
+)
 from fundtally.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, query_tables, sample_rows, table
+from tests.support import NAN, assert_matches_sql, assert_rows, query_tables, sample_rows, table
 
 
 def neighbours_of(pairs) -> dict[int, set[int]]:
@@ -91,6 +96,32 @@ def test_overlap_with_campaigns_dealt_into_tiles(spark, dirty, monkeypatch):
     assert_matches_sql(funds.campaign_overlap(spark, dirty), funds.campaign_overlap, dirty)
 
 
+def test_assessors_up_to_three_partnerships_from_the_author(spark):
+    chain = [(10 * author, author, [(author + 1,)]) for author in (1, 2, 3, 4)]
+    source = {
+        "ideas": table(spark, "ideas", "idea_id author_id contributors", chain),
+        "assessments": table(spark, "assessments", "proposal_id assessor_id", [(10, n) for n in (1, 2, 2, 4, 5, 9)]),
+    }
+    close = assessor_author_distance(spark, source).select("proposal_id", "assessor_id", "author_id", "hops")
+    assert_rows(close, [(10, 1, 1, 0), (10, 2, 1, 1), (10, 4, 1, 3)])
+
+
+def test_rings_worked_by_hand(spark):
+    proposals = {10 * author + n: author for author in range(1, 7) for n in range(2)}
+    outsiders = [(proposal, 1000 + proposal, 3.0) for proposal in proposals]
+    # 1 favours 2 by just enough, 2 favours 3, and 2 and 3 both favour 1, each against the other's mark.
+    ring = [(20, 1, 4.0), (21, 1, 3.0), (30, 2, 5.0), (30, 2, 4.0), (31, 2, 5.0), (31, 2, NAN)]
+    ring += [(10, 3, 5.0), (11, 3, 5.0), (10, 2, 5.0), (11, 2, 5.0)]
+    # 4 never returns a favour, 6 returns one only once, and reviews of one's own proposal do not count.
+    others = [(40, 3, 5.0), (41, 3, 5.0), (60, 5, 5.0), (61, 5, 5.0), (50, 6, 5.0), (20, 2, 5.0), (20, None, 5.0)]
+    source = {
+        "assessments": table(spark, "assessments", "proposal_id assessor_id impact", outsiders),
+        "peer_reviews": table(spark, "peer_reviews", "proposal_id assessor_id impact", ring + others),
+        "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
+    }
+    assert_rows(review_ring_detection(spark, source), [(1, 1, 3, 1, 0.5), (2, 1, 3, 2, 1.375), (3, 1, 3, 1, 1.0)])
+
+
 def test_a_planted_ring_is_found_but_not_generous_or_one_sided_assessors(spark):
     chance = random.Random(11)
     ring, generous, admirer, outsiders = [1, 2, 3], [4, 5], 6, range(100, 130)
@@ -105,7 +136,7 @@ def test_a_planted_ring_is_found_but_not_generous_or_one_sided_assessors(spark):
         "assessments": table(spark, "assessments", "proposal_id assessor_id impact", [*reviews, (None, None, None)]),
         "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
     }
-    found = review_ring_detection(spark, source).collect()
+    found = bias_adjusted_rings(spark, source).collect()
     members = [(row.ring_id, row.person_id, row.ring_size, row.inside_reviews) for row in found]
     assert_rows(members, [(1, person, 3, 18) for person in ring])
     assert found[0].inside_mean > found[0].outside_mean + 1 and found[0].lift > 1 and found[0].z_score > 5
@@ -124,7 +155,7 @@ def test_a_repeated_one_way_circle_is_a_ring_but_a_one_off_exchange_is_not(spark
         "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
     }
     # All six reviews lift by 3, but two are by someone whose favours to an outsider show a generosity of 2.
-    rings = review_ring_detection(spark, source).drop("z_score")
+    rings = bias_adjusted_rings(spark, source).drop("z_score")
     assert_rows(rings, [(n, 1, 3, 6, 5.0, 2.0, 7 / 3) for n in (1, 2, 3)])
 
 
