@@ -164,3 +164,30 @@ def test_a_huge_rating_does_not_swallow_those_beside_it(spark, tiny):
     source = tiny | {"assessments": reviews}
     assert_rows(JOBS["self_reviews"](spark, source).select("others_score"), [(4.0,)])
     assert_rows(JOBS["assessor_profiles"](spark, source).select("assessor_id", "peer_mean"), [(70, 4.0), (80, 1e18)])
+
+
+def test_the_top_fractions_with_ties_halves_and_empty_tops(spark):
+    sheets = {
+        "tied": [5.0, *[4.0] * 6, *[2.0] * 18],
+        "small": [3.0, 2.0, 1.0, 1.0, 1.0],
+        "unrated": [4.5, 3.5, NAN, *[None] * 7],
+        "lone": [5.0],
+    }
+    rows = [(1, challenge, value) for challenge, values in sheets.items() for value in values]
+    rows += [(2, "tied", 9.0), (2, "withdrawn", 5.0), (1, None, 5.0)]
+    source = {
+        "proposals": table(spark, "proposals", "proposal_id challenge rating", rows),
+        "withdrawals": table(spark, "withdrawals", "proposal_id", [(2,)]),
+    }
+    nothing = (0, 0, None, None)
+    # At 5, 10, 20 and 50 percent: k, how many of these are rated, their mean and the lowest. Halves go to the even k.
+    expected = {
+        "tied": [(1, 1, 5.0, 5.0), (2, 2, 4.5, 4.0), (5, 5, 4.2, 4.0), (12, 12, 3.25, 2.0)],
+        "small": [nothing, nothing, (1, 1, 3.0, 3.0), (2, 2, 2.5, 2.0)],
+        "unrated": [nothing, (1, 1, 4.5, 4.5), (2, 2, 4.0, 3.5), (5, 2, 4.0, 3.5)],
+        "lone": [nothing] * 4,
+    }
+    assert_rows(
+        JOBS["top_fraction_curve"](spark, source),
+        [(name, percent, *top) for name, tops in expected.items() for percent, top in zip((5, 10, 20, 50), tops)],
+    )
