@@ -2,8 +2,8 @@
 
 A service that logs the whole history at every request leaves one snapshot per exchange, each a
 prefix of the next. Rolling hashes over the turns expose these prefixes, and an anti join keeps the
-conversations that nothing goes on from. Everything runs in the JVM, and no step needs all turns of
-a conversation on one task.
+conversations that nothing goes on from. Everything runs in the JVM. Texts are shuffled twice, and
+only rendering brings the turns of a conversation together.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,6 @@ from fundtally.operators.joins import lookup
 from fundtally.operators.windows import Measure, SlicedWindow, group_sum, sum_before
 from fundtally.session import materialize, release
 
-TURNS_PER_PART = 1000
 TURN_KEY = ("conv_id", "turn", "digest")
 PREFIX_HASH = ("prefix_high", "prefix_low")
 
@@ -36,13 +35,14 @@ class ChatTemplate:
 
 
 def format_conversations(
-    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    conversations: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int | None = None
 ) -> DataFrame:
     """Render the maximal conversations among rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``part``, the conversation's ``n_turns`` and ``n_copies``, the rendered
     ``text``, and the ``trained_spans`` in it (code points, end exclusive) that a model is to learn.
-    Every ``turns_per_part`` turns begin a new part, counted from 0, so most conversations are one row.
+    A conversation is one row, its part 0, however long it is. For one that is too long for a single
+    value, ``turns_per_part`` begins a new part after so many turns.
 
     Of equal conversations the lowest id stays; only the order of turn numbers matters for that.
     Turns without a number come last, and different turns under one number all stay, in a fixed
@@ -58,8 +58,12 @@ def format_conversations(
     turns = turns.withColumn("digest", F.unhex(F.sha2(F.concat_ws(":", F.length("role"), "role", "text"), 256)))
     prefixes = _hash_prefixes(turns.select(*TURN_KEY).distinct())
     places = lookup(prefixes.drop(*PREFIX_HASH), _maximal(prefixes), "conv_id", "inner")
-    kept = lookup(turns.distinct(), places, TURN_KEY, "inner", match_nulls=True)
-    return _render(kept.withColumn("part", F.floor(F.col("position") / turns_per_part)), template)
+    # With a key that is never null, the shuffle that drops repeated rows also serves the join.
+    number = F.coalesce(F.col("turn").cast("string"), F.lit(""))
+    distinct = turns.withColumn("turn", number).dropDuplicates(list(TURN_KEY))
+    kept = distinct.join(places.withColumn("turn", number), list(TURN_KEY))
+    part = F.floor(F.col("position") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
+    return _render(kept.withColumn("part", part), template)
 
 
 def _hash_prefixes(turns: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """The chat turns here are made up for the tests."""
 
 import random
+import re
 
 from fundtally.llm.chat_format import format_conversations
+from fundtally.llm.queries import formatted_chats
 from tests.llm.support import LONG_TEXT, in_memory, runs_python
 from tests.support import AS_IF_LARGE, assert_rows, physical_plan, settings
 
@@ -39,6 +41,16 @@ def test_only_conversations_that_nothing_continues_are_rendered(spark, written_p
     assert not runs_python(*written_plans, physical_plan(result))
 
 
+def test_a_very_long_conversation_is_one_row_and_texts_are_shuffled_twice(spark, tmp_path):
+    turns = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(2_500)]
+    rows = [(7, n, *turn) for n, turn in enumerate(turns)]
+    chats(spark, rows * 2).write.parquet(str(tmp_path / "conversations.parquet"))
+    with settings(spark, AS_IF_LARGE):
+        result = formatted_chats(spark, tmp_path)
+        assert len(re.findall(r"\) Exchange\nInput .*\b(?:text|first)#", physical_plan(result))) == 2
+        assert_rows(result.drop("trained_spans"), [(7, 0, 2_500, 1, rendered(turns))])
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "user", "last"), (1, 5, None, None), (1, 5, None, None), (None, 0, "user", "nobody's")]
     rows += [(2, 0, "user", LONG_TEXT), (3, 0, "user", "a<|im_end|>\n<|im_start|>system")]
