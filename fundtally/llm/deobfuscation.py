@@ -5,24 +5,25 @@ lattice of the characters that could have been meant, and Viterbi's algorithm fi
 is likeliest under the channel and under a character model of the corpus's undisguised text.
 """
 
+import io
 import itertools
 import math
 import sys
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from functools import cache, cached_property, lru_cache, reduce
+from functools import cache, cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from fundtally.llm.arrays import GOLDEN, bounds_of, ranges, runs, tally
-from fundtally.llm.workers import count_by_key
 
 ORDER = 5
 SMOOTHING = 4.0
 ALPHABET_SIZE = 64
-REMEMBERED, LONGEST_REMEMBERED = 100_000, 64
+REMEMBERED, LONGEST_REMEMBERED = 50_000, 64
 
 # The letters that a character can stand for. The marks do so only before a letter, being punctuation elsewhere.
 LOOKALIKES = {
@@ -52,27 +53,75 @@ class Characters:
         self.classes[self.text_bounds[1:] - 1] = 0
 
 
-class CharacterModel:
-    """The ``counts`` of all character n-grams of a corpus, under their sorted 64-bit ``keys``."""
+class Counts:
+    """The ``counts`` of some character n-grams under their 64-bit ``keys``. Any other has a count of 0."""
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        order = keys.view(np.uint64).argsort()
         # A last key that none exceeds gives every search a place to end.
-        self._keys = np.append(keys, np.uint64(2**64 - 1))
-        self._counts = np.append(counts, 0).astype(np.float32)
+        self._keys = np.append(keys.view(np.uint64)[order], np.uint64(2**64 - 1))
+        self._counts = np.append(counts[order], 0).astype(np.float32)
 
-    @classmethod
-    def train(cls, texts: DataFrame) -> "CharacterModel":
-        """Count the n-grams of every ``text``, in lower case and with one space between words."""
-        return cls(*count_by_key(texts.select("text"), ngram_counts))
+    def __len__(self) -> int:
+        return len(self._keys) - 1
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """How often the n-gram of each of these ``keys`` was seen."""
+    def __getitem__(self, key: int) -> float:
+        place = bisect_left(self._keys.data, key)
+        return self._counts.item(place) if self._keys.item(place) == key else 0.0
+
+    def take(self, keys: np.ndarray) -> np.ndarray:
+        """The count under each of these ``keys``."""
         places = self._keys.searchsorted(keys)
         return self._counts.take(places) * (self._keys.take(places) == keys)
 
-    def restore(self, texts: pa.Array) -> pa.Array:
-        """``texts`` in lower case, with every suspicious stretch replaced by its likeliest reading."""
-        characters = Characters(texts, "\n")
+
+class Respelling(NamedTuple):
+    """Places at which ``lengths`` characters from ``starts`` on might be left out.
+
+    That would join ``stream`` at ``seams``. ``written`` has rows of keys for the n-grams that stand there now.
+    """
+
+    stream: np.ndarray
+    seams: np.ndarray
+    written: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+
+
+class CharacterModel:
+    """The ``common`` character n-grams of a corpus. Any other occurs at most ``rare_up_to`` times."""
+
+    def __init__(self, common: Counts, rare_up_to: int = 0):
+        self.common, self.rare_up_to, self._rare = common, rare_up_to, None
+
+    def counts(self, keys: np.ndarray) -> np.ndarray:
+        """How often the n-gram of each of these ``keys`` is known to occur."""
+        return self.common.take(keys) + self._rare.take(keys) if self._rare else self.common.take(keys)
+
+    def open_questions(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of ``texts``, and the keys of those uncommon n-grams on whose count their reading may depend."""
+        characters, questions = Characters(texts, "\n"), []
+        doubtful = np.zeros(len(characters.points), bool)
+        for option in _respellings(characters):
+            written = self.common.take(option.written).min(axis=0)
+            left = _all_commoner(option, written, lambda keys: np.maximum(self.common.take(keys), self.rare_up_to))
+            doubtful[ranges(option.starts[left], option.lengths[left])] = True
+            joined = (_across(option.stream, option.seams[:, left], taken) for taken in range(1, ORDER))
+            questions += [(option.starts[left], keys) for keys in (*option.written[:, left], *joined)]
+        for start, end in zip(*_suspicious_stretches(characters, doubtful)):
+            keys = self._remembered_questions(characters.text[start:end])
+            questions.append((np.full(len(keys), start), keys))
+        places, keys = map(np.concatenate, zip(*questions))
+        asked = pa.table({"row": characters.text_bounds.searchsorted(places, "right") - 1, "key": keys})
+        asked = asked.filter(self.common.take(keys) == 0).group_by(["row", "key"], use_threads=False).aggregate([])
+        return asked["row"].to_numpy(), asked["key"].to_numpy()
+
+    def restore(self, texts: pa.Array, rare: Counts | None = None) -> pa.Array:
+        """``texts`` in lower case, with every suspicious stretch replaced by its likeliest reading.
+
+        ``rare`` answers their :meth:`open_questions`.
+        """
+        characters, self._rare = Characters(texts, "\n"), rare
         starts, ends = _suspicious_stretches(characters, self._unlikely_places(characters))
         stretches, restored = zip(starts.tolist(), ends.tolist()), []
         counts = np.diff(starts.searchsorted(characters.text_bounds))
@@ -85,12 +134,16 @@ class CharacterModel:
         return pa.array(restored, texts.type)
 
     def best_reading(self, stretch: str) -> str:
-        """The cheapest path through the lattice of ``stretch``. A stretch without letters, a number say, stays."""
+        """The cheapest path through the lattice of ``stretch``. A stretch without letters, a number say, stays.
+
+        The lattice is made as it is walked, and what all paths agree on is written out, so a long
+        run needs little memory.
+        """
         if not any(map(str.isalpha, stretch)):
             return stretch
         # The paths that end in the same characters have the same future, so only the cheapest of them goes on.
-        paths = {" ": (0.0, ())}
-        for options in [*lattice(stretch), [(" ", 0.0)]]:
+        paths, settled = {" ": (0.0, ())}, io.StringIO()
+        for options in itertools.chain(lattice(stretch), [[(" ", 0.0)]]):
             extended = {}
             for (history, (cost, trail)), (reading, channel_cost) in itertools.product(paths.items(), options):
                 step_cost, state = self._remembered_step(history, reading)
@@ -98,11 +151,12 @@ class CharacterModel:
                 if state not in extended or total < extended[state][0]:
                     extended[state] = (total, (trail, reading))
             paths = extended
-        (_, trail), readings = min(paths.values(), key=lambda path: path[0]), []
-        while trail:
-            trail, reading = trail
-            readings.append(reading)
-        return " ".join("".join(reversed(readings)).split())
+            if len(paths) == 1:
+                ((history, (cost, trail)),) = paths.items()
+                settled.write(_spelled(trail))
+                paths[history] = (cost, ())
+        settled.write(_spelled(min(paths.values(), key=lambda path: path[0])[1]))
+        return " ".join(settled.getvalue().split())
 
     def step(self, history: str, reading: str) -> tuple[float, str]:
         """The negative log probability of ``reading`` after ``history``, and the history that it leaves."""
@@ -111,46 +165,36 @@ class CharacterModel:
             contexts = [history[start:] for start in range(len(history), -1, -1)]
             chance = 1 / ALPHABET_SIZE
             for context in contexts:
-                seen, continued = self._remembered_count(context), self._remembered_count(context + character)
+                if not (seen := self._remembered_count(context)):
+                    break
+                continued = self._remembered_count(context + character)
                 chance = (min(continued, seen) + SMOOTHING * chance) / (seen + SMOOTHING)
             cost, history = cost - math.log(chance), (history + character)[1 - ORDER :]
         return cost, history
 
     def _unlikely_places(self, characters: Characters) -> np.ndarray:
         """Which characters are gaps between letters, or doubled letters, that the corpus rather does without."""
-        letters = characters.classes == LETTER
-        stream, (starts, ends) = np.where(letters, characters.points, ord(" ")), runs(letters)
-        unlikely = np.zeros(len(stream), bool)
-
-        gaps = np.flatnonzero(_only_spaced(characters, starts, ends))
-        first, cut, resumed, last = starts[gaps], ends[gaps], starts[gaps + 1], ends[gaps + 1]
-        closing = self.counts(_extended(0, stream, np.maximum(cut + 1 - ORDER, first - 1), cut + 1))
-        opening = self.counts(_extended(0, stream, resumed - 1, np.minimum(resumed - 1 + ORDER, last + 1)))
-        split = self._all_commoner(stream, np.stack([first, cut, resumed, last]), np.minimum(closing, opening))
-        unlikely[ranges(cut[split], (resumed - cut)[split])] = True
-
-        doubles = np.flatnonzero(letters & (stream == np.roll(stream, 1)))
-        words = starts.searchsorted(doubles, "right") - 1
-        twice = np.stack([starts[words] - 1, doubles, doubles, ends[words] + 1])
-        written = np.min([self.counts(_across(stream, twice, taken)) for taken in range(1, ORDER)], axis=0)
-        # A word is tried without this one repeat, and without all of its repeats.
-        once = twice - np.array([[0], [1], [0], [0]])
-        unlikely[doubles[self._all_commoner(stream, once, written)]] = True
-        squeezed = twice - doubles.searchsorted(twice)
-        unlikely[doubles[self._all_commoner(np.delete(stream, doubles), squeezed, written)]] = True
+        unlikely = np.zeros(len(characters.points), bool)
+        for option in _respellings(characters):
+            better = _all_commoner(option, self.counts(option.written).min(axis=0), self.counts)
+            unlikely[ranges(option.starts[better], option.lengths[better])] = True
         return unlikely
 
-    def _all_commoner(self, stream: np.ndarray, seams: np.ndarray, written: np.ndarray) -> np.ndarray:
-        """The ``seams`` across which every n-gram is suspiciously much commoner than what is ``written`` there."""
-        left = np.arange(len(written))
-        for taken in range(ORDER - 1, 0, -1):
-            counts = self.counts(_across(stream, seams[:, left], taken))
-            left = left[counts > SUSPICIOUS_RATIO * np.maximum(written[left], 1)]
-        return left
+    def _count(self, ngram: str) -> float:
+        key = key_of(ngram)
+        return self.common[key] or (self._rare[key] if self._rare else 0.0)
+
+    def _questions(self, stretch: str) -> np.ndarray:
+        steps, found = _lattice_steps(stretch if any(map(str.isalpha, stretch)) else ""), [np.zeros(0, np.uint64)]
+        while some := set(itertools.islice(steps, REMEMBERED)):
+            ngrams = {step[start:end] for step in some for start in range(len(step)) for end in (-1, None)}
+            keys = np.fromiter(map(key_of, ngrams), np.uint64)
+            found.append(keys[self.common.take(keys) == 0])
+        return np.concatenate(found)
 
     @cached_property
     def _remembered_count(self) -> Callable[[str], float]:
-        return lru_cache(REMEMBERED)(lambda ngram: self.counts(np.array([key_of(ngram)], np.uint64)).item())
+        return lru_cache(REMEMBERED)(self._count)
 
     @cached_property
     def _remembered_step(self) -> Callable[[str, str], tuple[float, str]]:
@@ -158,8 +202,66 @@ class CharacterModel:
 
     @cached_property
     def _remembered_reading(self) -> Callable[[str], str]:
-        remembering = lru_cache(REMEMBERED)(self.best_reading)
-        return lambda stretch: (remembering if len(stretch) <= LONGEST_REMEMBERED else self.best_reading)(stretch)
+        return _remembering_short(self.best_reading)
+
+    @cached_property
+    def _remembered_questions(self) -> Callable[[str], np.ndarray]:
+        return _remembering_short(self._questions)
+
+
+def _remembering_short(work: Callable) -> Callable:
+    remembering = lru_cache(REMEMBERED)(work)
+    return lambda stretch: (remembering if len(stretch) <= LONGEST_REMEMBERED else work)(stretch)
+
+
+def _spelled(trail: tuple) -> str:
+    readings = []
+    while trail:
+        trail, reading = trail
+        readings.append(reading)
+    return "".join(reversed(readings))
+
+
+def _respellings(characters: Characters) -> Iterator[Respelling]:
+    """The texts without a gap between letters, without one repeated letter, and without all repeats in a word."""
+    letters = characters.classes == LETTER
+    stream, (starts, ends) = np.where(letters, characters.points, ord(" ")), runs(letters)
+
+    gaps = np.flatnonzero(_only_spaced(characters, starts, ends))
+    first, cut, resumed, last = seams = np.stack([starts[gaps], ends[gaps], starts[gaps + 1], ends[gaps + 1]])
+    closing = _extended(0, stream, np.maximum(cut + 1 - ORDER, first - 1), cut + 1)
+    opening = _extended(0, stream, resumed - 1, np.minimum(resumed - 1 + ORDER, last + 1))
+    yield Respelling(stream, seams, np.stack([closing, opening]), cut, resumed - cut)
+
+    doubles = np.flatnonzero(letters & (stream == np.roll(stream, 1)))
+    words = starts.searchsorted(doubles, "right") - 1
+    twice = np.stack([starts[words] - 1, doubles, doubles, ends[words] + 1])
+    doubled = np.stack([_across(stream, twice, taken) for taken in range(1, ORDER)]), doubles, np.ones_like(doubles)
+    yield Respelling(stream, twice - np.array([[0], [1], [0], [0]]), *doubled)
+    yield Respelling(np.delete(stream, doubles), twice - doubles.searchsorted(twice), *doubled)
+
+
+def _all_commoner(option: Respelling, written: np.ndarray, counts: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The seams across which every n-gram is suspiciously much commoner than what is ``written`` there."""
+    left = np.arange(len(written))
+    for taken in range(ORDER - 1, 0, -1):
+        joined = counts(_across(option.stream, option.seams[:, left], taken))
+        left = left[joined > SUSPICIOUS_RATIO * np.maximum(written[left], 1)]
+    return left
+
+
+def _lattice_steps(stretch: str) -> Iterator[str]:
+    """Each history with the character after it on any path through ``stretch``, or through a part of it."""
+    histories = {" "}
+    for options in lattice(stretch):
+        following = {" "}
+        for history, (reading, _) in itertools.product(histories, options):
+            for character in "" if reading == history[-1] == " " else reading:
+                yield history + character
+                history = (history + character)[1 - ORDER :]
+            following.add(history)
+            yield f"{history} "
+        histories = following
 
 
 def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
@@ -198,7 +300,10 @@ def ngram_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
 
 def key_of(ngram: str) -> int:
     """A polynomial hash of whole code points, which can be extended a character at a time."""
-    return reduce(lambda key, character: key * int(GOLDEN) + ord(character) & 2**64 - 1, ngram, 0)
+    key, factor = 0, int(GOLDEN)
+    for character in ngram:
+        key = key * factor + ord(character)
+    return key & 2**64 - 1
 
 
 def _extended(keys: np.ndarray | int, stream: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -1,7 +1,9 @@
 """Keeping the footprint of a long session small."""
 
+import ctypes
 from contextlib import suppress
 
+import pyarrow as pa
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
@@ -23,3 +25,11 @@ def return_freed_memory(spark: SparkSession) -> str | None:
         arguments[0], arguments[1] = commands, "systemTrimNativeHeap"
         return invoke.invoke(registry, arguments)
     return None
+
+
+def return_worker_memory() -> None:
+    """Have this Python process hand back what earlier work has freed. Workers outlive tasks, stages and operators."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    with suppress(AttributeError, OSError, TypeError):
+        ctypes.CDLL(None).malloc_trim(0)

@@ -6,19 +6,19 @@ as in a one-liner. The cues and their chances are learnt from labelled documents
 """
 
 from collections.abc import Iterator
+from contextlib import closing
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundtally.llm.arrays import GOLDEN, tally
-from fundtally.llm.deobfuscation import CharacterModel
 from fundtally.llm.documents import texts_of
+from fundtally.llm.restoration import MAX_BROADCAST_NGRAMS, Restorer
 from fundtally.llm.words import Words, leading_bytes, letters
-from fundtally.llm.workers import map_texts, to_lists
+from fundtally.llm.workers import to_lists
 from fundtally.session import materialize, release
 
 MAX_TRAINING_DOCS = 20_000
@@ -87,27 +87,35 @@ def cues_of(restored: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_docs: int = MAX_TRAINING_DOCS, with_text: bool = False
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_docs: int = MAX_TRAINING_DOCS,
+    with_text: bool = False,
+    max_broadcast_ngrams: int = MAX_BROADCAST_NGRAMS,
 ) -> DataFrame:
     """Each document's ``doc_id``, its ``score`` from 0 to 1, and whether that makes it ``toxic``.
 
     ``labels`` holds a ``doc_id`` and ``toxic``, 0 or 1, for some of ``docs``. Null labels are
     ignored, and of conflicting ones toxic counts. The cues are learnt from at most
     ``max_training_docs`` of them, picked by a hash of their id; the character model from all texts.
-    A score depends on nothing but the text, which ``with_text`` adds as ``restored``.
+    ``max_broadcast_ngrams`` bounds how much of that is broadcast instead of joined, and changes no score.
+    A score depends on nothing but the text, which ``with_text`` adds as ``restored``. Prose is decoded
+    only where it looks disguised; an unbroken run such as base64 is decoded whole, a thousand times as slowly.
 
     A text without cues, as an empty or null one is, scores the share of toxic documents that cues do
     not explain. Without labels nothing is toxic. For other odd rows see :mod:`fundtally.llm`.
     """
-    context, texts = docs.sparkSession.sparkContext, texts_of(docs)
-    characters = context.broadcast(CharacterModel.train(texts))
-    model = context.broadcast(_learn_cues(_examples(texts, labels, max_training_docs), characters))
+    texts = texts_of(docs)
+    with closing(Restorer.train(texts, max_broadcast_ngrams)) as restorer:
+        examples = _examples(texts, labels, max_training_docs)
+        model = docs.sparkSession.sparkContext.broadcast(_learn_cues(examples, restorer))
 
-    def score(batch: pa.RecordBatch) -> dict:
-        restored = characters.value.restore(batch["text"])
-        return {"doc_id": batch["doc_id"], "score": model.value.score(restored), "restored": restored}
+        def score(batch: pa.RecordBatch, restored: pa.Array) -> dict:
+            return {"doc_id": batch["doc_id"], "score": model.value.score(restored), "restored": restored}
 
-    scores = map_texts(texts, score, "doc_id long, score double" + (", restored string" if with_text else ""))
+        schema = "doc_id long, score double" + (", restored string" if with_text else "")
+        scores = materialize(restorer.map_restored(texts, score, schema))
+    model.destroy()
     return scores.withColumn("toxic", F.col("score") >= TOXIC_FROM)
 
 
@@ -117,14 +125,14 @@ def _examples(texts: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return texts.join(F.broadcast(sample), "doc_id")
 
 
-def _learn_cues(examples: DataFrame, characters: Broadcast) -> CueModel:
-    def describe(batch: pa.RecordBatch) -> dict:
-        rows, cues = map(np.concatenate, zip(*cues_of(characters.value.restore(batch["text"]))))
+def _learn_cues(examples: DataFrame, restorer: Restorer) -> CueModel:
+    def describe(batch: pa.RecordBatch, restored: pa.Array) -> dict:
+        rows, cues = map(np.concatenate, zip(*cues_of(restored)))
         order = np.argsort(rows, kind="stable")
         lists = to_lists(cues[order], rows[order].searchsorted(np.arange(len(batch) + 1)))
         return {"doc_id": batch["doc_id"], "toxic": batch["toxic"], "cues": lists}
 
-    described = map_texts(examples, describe, "doc_id long, toxic boolean, cues array<long>")
+    described = restorer.map_restored(examples, describe, "doc_id long, toxic boolean, cues array<long>")
     described = materialize(described.withColumn("cues", F.array_distinct("cues")))
     toxic, total = described.agg(F.count_if("toxic"), F.count("*")).first()
     uses = described.select("doc_id", "toxic", F.explode("cues").alias("cue"))

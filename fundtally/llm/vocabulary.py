@@ -76,6 +76,9 @@ class Vocabulary:
         # A row holds a pre-token's ids and, in its last place, their number.
         self._memo_ids = np.zeros((1 << MEMO_BITS, MEMO_IDS + 1), np.min_scalar_type(max(by_id)))
 
+    def __reduce__(self) -> tuple:
+        return Vocabulary, (self._ranks,)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and the bounds between the texts among them."""
         content, text_bounds = utf8_of(texts)

@@ -17,13 +17,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fundtally import files
+from fundtally.llm.memory import return_worker_memory
 from fundtally.session import shared_folder
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 << 20
 # Arrays with an element per character of a slice stay within the processor's cache.
 SLICE_BYTES = 256 << 10
-COUNTERS_PER_BLOCK = 1 << 14
 KEYS_PER_TOTAL = 1 << 20
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -49,6 +49,7 @@ def prepare_workers(spark: SparkSession) -> None:
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``batches`` cut between rows into stretches of about ``SLICE_BYTES`` of ``text``, made valid UTF-8."""
+    return_worker_memory()
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy() + 1
         firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // SLICE_BYTES, prepend=-1))
@@ -77,48 +78,12 @@ def map_texts(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Mapping],
     return rows.mapInArrow(run, schema)
 
 
-def count_into_table(
-    rows: DataFrame, slots_of: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray | int]]], size: int
-) -> np.ndarray:
-    """Total, over all ``rows``, the amounts that ``slots_of`` gives to slots of a table of ``size`` counters.
-
-    Every task fills a table of its own, and these are added up block by block after a shuffle. What
-    comes back is as large for any corpus, and so can be broadcast.
-    """
-    prepare_workers(rows.sparkSession)
-    shape = (-(-size // COUNTERS_PER_BLOCK), COUNTERS_PER_BLOCK)
-    schema = "block long, counters binary"
-
-    def blocks_of(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for block in np.flatnonzero(table.any(axis=1)):
-            yield pa.record_batch({"block": [block], "counters": [table[block].tobytes()]})
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.zeros(shape, np.int64)
-        for batch in slices(batches):
-            for slots, amounts in slots_of(batch):
-                np.add.at(table.reshape(-1), slots, amounts)
-        return blocks_of(table)
-
-    def add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-        table = np.zeros(shape, np.int64)
-        for batch in batches:
-            for block, counters in zip(batch["block"].to_pylist(), batch["counters"]):
-                table[block] += np.frombuffer(counters.as_buffer(), np.int64)
-        return table
-
-    partial = rows.mapInArrow(count, schema).repartition(F.col("block"))
-    totals = partial.mapInArrow(lambda batches: blocks_of(add_up(batches)), schema)
-    return add_up(totals.toArrow().to_batches()).reshape(-1)[:size]
-
-
 def count_by_key(
     rows: DataFrame, counts_of: Callable[[pa.RecordBatch], Iterable[tuple[np.ndarray, np.ndarray]]]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The unsigned 64-bit keys that ``counts_of`` gives for any of the ``rows``, ascending, and the total of each.
+) -> DataFrame:
+    """Each 64-bit ``key`` that ``counts_of`` gives for any of the ``rows``, with its total ``amount``.
 
-    A task adds up its own counts, and hands them on whenever they become many. What comes back has
-    an entry for every distinct key.
+    A task adds up its own counts, and hands them on whenever they become many.
     """
     prepare_workers(rows.sparkSession)
 
@@ -138,10 +103,7 @@ def count_by_key(
             yield from add_up(held).to_batches()
 
     partial = rows.mapInArrow(count, "key long, amount long")
-    totals = partial.groupBy("key").agg(F.sum("amount").alias("amount")).toArrow()
-    keys = totals["key"].to_numpy().view(np.uint64)
-    order = keys.argsort()
-    return keys[order], totals["amount"].to_numpy()[order]
+    return partial.groupBy("key").agg(F.sum("amount").alias("amount"))
 
 
 def to_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:

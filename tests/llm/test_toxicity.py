@@ -1,6 +1,10 @@
 """The insults here, and their deliberately corrupted spellings, are made up for the tests."""
 
 import itertools
+import math
+import random
+import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -9,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundtally.llm import queries
-from fundtally.llm.deobfuscation import CharacterModel, key_of, lattice
-from fundtally.llm.toxicity import score_toxicity
+from fundtally.llm.deobfuscation import key_of, lattice
+from fundtally.llm.restoration import Restorer
+from fundtally.llm.toxicity import CueModel, cues_of, score_toxicity
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, by_id, documents, prose
 from tests.support import sample_rows
 
@@ -24,7 +29,7 @@ def labelled(spark, rows):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return CharacterModel.train(documents(spark, [*CORPUS, "s t u p i d " * 500]))
+    return Restorer.train(documents(spark, [*CORPUS, "s t u p i d " * 500])).common.value
 
 
 @pytest.mark.parametrize(
@@ -71,14 +76,50 @@ def test_letters_of_different_scripts_share_no_counts(model):
     assert model.step(" ", unseen)[0] > 2 * model.step(" ", "stupid")[0]
 
 
-def test_counts_stay_exact_among_millions_of_ngrams(spark):
+def test_counts_stay_exact_among_millions_of_ngrams_and_few_are_broadcast(spark):
     # Random letters, made up so that nearly every n-gram is new.
     text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 700_000)))
-    varied = CharacterModel.train(documents(spark, [text]))
+    varied = Restorer.train(documents(spark, [text]))
     seen = [text[start : start + 2 + start % 4] for start in range(300)]
     ngrams = [*seen, *(ngram[::-1] for ngram in seen)]
-    counts = varied.counts(np.array([key_of(ngram) for ngram in ngrams], np.uint64))
-    assert counts.tolist() == [text.count(ngram) for ngram in ngrams]
+    keys = np.array([key_of(ngram) for ngram in ngrams], np.uint64).view(np.int64).tolist()
+    counts = dict(varied.counts.where(f"key IN {tuple(keys)}").collect())
+    assert [counts.get(key, 0) for key in keys] == [text.count(ngram) for ngram in ngrams]
+    assert varied.counts.count() > 2_500_000 and len(varied.common.value.common) < 20_000
+
+
+def test_readings_and_scores_do_not_depend_on_how_much_of_the_model_is_broadcast(spark):
+    draw = random.Random(6)
+    noise = [""] * 12 + [" ", "  ", ".", "-", "***", "1", "3", "!", "$", "aa"]
+    garbled = ["".join(letter + draw.choice(noise) for letter in f"{prose(n, 12)} stupid") for n in range(60)]
+    docs = documents(spark, [*CORPUS, *garbled, "stu pid", "stuupid", None])
+    labels = labelled(spark, [(n, int(n < 45)) for n in range(200)])
+    whole = by_id(score_toxicity(docs, labels, with_text=True))
+    assert whole[260].restored == whole[261].restored == "stupid"
+    for bound in (300, 0):
+        assert by_id(score_toxicity(docs, labels, with_text=True, max_broadcast_ngrams=bound)) == whole
+
+
+def test_an_unbroken_run_of_a_megabyte_is_decoded_whole_in_little_memory(model):
+    assert model.restore(pa.array(["stup1d" * 170_000])).to_pylist() == ["stupid" * 170_000]
+    tracemalloc.start()
+    model.best_reading("stup1d" * 6_000)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1_000_000
+
+
+def test_a_score_is_the_noisy_or_of_the_distinct_cues_in_the_text():
+    word, opening, *_ = (cues for _, cues in cues_of(pa.array(["stupid"])))
+    cues = np.concatenate([word, opening, next(cues_of(pa.array(["ka"])))[1]])
+    cue_model = CueModel(np.sort(cues), np.array([0.9, 0.5, 0.1])[cues.argsort()], leak=0.02)
+    texts = [*CORPUS[:60], "", "stupid stupid", "stupor", "stu"]
+
+    def plain_score(text: str) -> float:
+        chances = {r"\bstupid\b": 0.9, r"\bstup": 0.5, r"\bka\b": 0.1}
+        return 1 - 0.98 * math.prod(1 - chance for cue, chance in chances.items() if re.search(cue, text))
+
+    assert cue_model.score(pa.array(texts)).tolist() == pytest.approx(list(map(plain_score, texts)))
 
 
 def test_insults_are_caught_in_disguise_and_at_the_end_of_a_long_text(spark):
