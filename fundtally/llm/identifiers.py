@@ -1,4 +1,4 @@
-"""Finding e-mail addresses, IP addresses, card numbers and phone numbers, in time linear in the text."""
+"""Finding e-mail addresses, IP addresses, card numbers, phone numbers and secrets, in time linear in the text."""
 
 import re
 from collections.abc import Callable, Iterator
@@ -10,7 +10,7 @@ class IdentifierKind:
     """A kind of personal data: the matches of the group ``found`` in ``pattern`` that it ``accepts``.
 
     Only texts in which the RE2 pattern ``hint`` occurs are searched. Matches that ``normalise`` to
-    the same string are the same entity.
+    the same string are the same entity. The group ``masked`` is the span, by default the whole match.
     """
 
     name: str
@@ -18,10 +18,12 @@ class IdentifierKind:
     pattern: re.Pattern
     accepts: Callable[[str], bool] = bool
     normalise: Callable[[str], str] = str.lower
+    masked: int | str = 0
 
     def spans(self, text: str) -> Iterator[tuple[int, int]]:
         """The start and end of the leftmost matches that do not overlap. One that is not accepted is not retried."""
-        return (match.span() for match in self.pattern.finditer(text) if match["found"] and self.accepts(match[0]))
+        matches = (match for match in self.pattern.finditer(text) if match["found"])
+        return (match.span(self.masked) for match in matches if self.accepts(match[self.masked]))
 
 
 def _digits(text: str) -> str:
@@ -42,6 +44,10 @@ def _is_phone(text: str) -> bool:
     return 8 <= len(_digits(text)) <= 15
 
 
+def _is_no_word(text: str) -> bool:
+    return not (text.isalpha() and text[1:].islower())
+
+
 # A match that fails at the start of a run would fail all along it, so the first two then consume the run.
 EMAIL = re.compile(r"(?P<found>[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+")
 IP = re.compile(r"[0-9]++(?P<found>\.[0-9]++\.[0-9]++\.[0-9]+)?")
@@ -54,3 +60,9 @@ KINDS = (
     IdentifierKind("card", "[0-9][ -]?[0-9]", CARD, _is_card, _digits),
     IdentifierKind("phone", r"\+[0-9]", PHONE, _is_phone, _digits),
 )
+
+# A secret is a long value that is assigned to a telling name, or that begins as the keys of well-known services do.
+ASSIGNMENT = r"""(?i:key|secret|token|password|passwd)["']?[ \t]*[:=][ \t]*["']?"""
+KEY_PREFIXES = r"AKIA|gh[opsur]_|xox[abps]-"
+SECRET = re.compile(rf"(?:{ASSIGNMENT}|\b(?={KEY_PREFIXES}))(?P<found>[\w+/=-]{{16,}}+(?:\.[\w+/=-]++)*+)", re.ASCII)
+ALL_KINDS = (*KINDS, IdentifierKind("secret", f"{ASSIGNMENT}|{KEY_PREFIXES}", SECRET, _is_no_word, str, "found"))

@@ -9,6 +9,7 @@ generalised to its first letters, or removed if those still disclose an entity.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import islice
 
 import numpy as np
@@ -20,16 +21,18 @@ from pyspark.sql import functions as F
 
 from fundtally.llm.arrays import tally
 from fundtally.llm.documents import one_row_per_document, texts_of
-from fundtally.llm.identifiers import KINDS, IdentifierKind
-from fundtally.llm.sieves import SLOTS, sieve_of
+from fundtally.llm.identifiers import ALL_KINDS, IdentifierKind
+from fundtally.llm.sieves import SLOTS, sieve_of, sort_out
 from fundtally.llm.words import Words, letters_and_digits
 from fundtally.llm.workers import map_texts, slices
-from fundtally.operators.joins import lookup
-from fundtally.session import materialize
+from fundtally.operators.joins import lookup, tiled_join
+from fundtally.session import materialize, release, supersede
 
 MAX_DISCLOSURE = 0.95
 # With less evidence, every rare word that happens to share a text with an identifier would seem to disclose it.
 MIN_TEXTS = 3
+# Bounds are loosened by this share, so that floating-point error rules out no term.
+ROUNDING = 1e-9
 STEM_LENGTH = 3
 TERM_KIND = "term"
 SLICES_PER_TOTAL = 256
@@ -38,7 +41,7 @@ SPANS = "array<struct<kind: string, start: int, end: int, replacement: string>>"
 
 def find_personal_data(
     docs: DataFrame,
-    kinds: Sequence[IdentifierKind] = KINDS,
+    kinds: Sequence[IdentifierKind] = ALL_KINDS,
     max_disclosure: float = MAX_DISCLOSURE,
     min_texts: int = MIN_TEXTS,
 ) -> DataFrame:
@@ -47,22 +50,26 @@ def find_personal_data(
     Both are lists of ``kind``, ``start``, ``end`` (code points, end exclusive) and ``replacement``.
     A word is disclosing if it reveals ``max_disclosure`` or more of an entity with which it shares, at
     any distance, at least ``min_texts`` different texts; copies of one text are no further evidence.
-    An identifier is found however few texts have it. An empty or null text has no spans; for other
-    odd rows see :mod:`fundtally.llm`.
+    An identifier is found however few texts have it, and by default secrets are identifiers too. An empty
+    or null text has no spans; for other odd rows see :mod:`fundtally.llm`.
     """
     texts = texts_of(docs)
     scanned = materialize(_scan(texts, kinds))
-    disclosures = _disclosures(texts, scanned, min_texts)
-    risky = materialize(disclosures.where(F.col("disclosure") >= max_disclosure).select("term").distinct())
+    risky = _disclosing_terms(texts, scanned, max_disclosure, min_texts)
+    with _sieve(risky) as may_be_risky:
+        uses = lookup(_uses(texts, kinds, may_be_risky), risky, "term", "left_semi")
+        found = scanned.select("doc_id", "identifiers").join(_term_spans(uses, risky), "doc_id", "left")
+        found = materialize(found.withColumn("terms", F.coalesce("terms", F.array().cast(SPANS))))
+    release(scanned, risky)
+    return found
+
 
-    uses = lookup(_uses(texts, kinds, _sieve(risky)), risky, "term", "left_semi")
+def _term_spans(uses: DataFrame, risky: DataFrame) -> DataFrame:
     uses = lookup(uses, risky.select(F.col("term").alias("stem"), F.lit(True).alias("stem_is_risky")), "stem")
     has_safe_stem = F.col("stem_is_risky").isNull() & (F.col("end") - F.col("start") > STEM_LENGTH)
     replacement = F.when(has_safe_stem, F.concat("opening", F.lit("*"))).otherwise("").alias("replacement")
     span = F.struct(F.lit(TERM_KIND).alias("kind"), "start", "end", replacement)
-    terms = uses.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("terms"))
-    found = scanned.select("doc_id", "identifiers").join(terms, "doc_id", "left")
-    return found.select("doc_id", "identifiers", F.coalesce("terms", F.array().cast(SPANS)).alias("terms"))
+    return uses.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("terms"))
 
 
 def sanitise(docs: DataFrame, **settings) -> DataFrame:
@@ -71,14 +78,17 @@ def sanitise(docs: DataFrame, **settings) -> DataFrame:
     A text without any stays exactly as it is, also a null one. Spans that overlap become one replacement.
     """
     docs = one_row_per_document(docs)
-    spans = find_personal_data(docs, **settings).select("doc_id", F.concat("identifiers", "terms").alias("spans"))
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id")
+    doc_id = F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    spans = find_personal_data(docs, **settings).select(doc_id, F.concat("identifiers", "terms").alias("spans"))
+    spans = spans.where(F.array_size("spans") > 0)
+    suspects, clean = sort_out(docs, spans, "doc_id")
+    rows = suspects.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id", "left")
     rewritten = F.arrow_udf(_replace_spans, "string")("row.text", "spans")
-    return rows.select(F.col("row").withField("text", rewritten).alias("row")).select("row.*")
+    return clean.union(rows.select(F.col("row").withField("text", rewritten).alias("row")).select("row.*"))
 
 
 def _replace_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    touched = pc.greater(pc.list_value_length(spans), 0)
+    touched = spans.is_valid()
     rewritten = []
     for raw, own in zip(texts.filter(touched).cast(pa.large_binary()).to_pylist(), spans.filter(touched).to_pylist()):
         text, parts, done = raw.decode(errors="replace"), [], 0
@@ -142,31 +152,68 @@ def _scan(texts: DataFrame, kinds: Sequence[IdentifierKind]) -> DataFrame:
     return map_texts(texts.withColumn("digest", F.xxhash64("text")), scan, schema)
 
 
-def _disclosures(texts: DataFrame, scanned: DataFrame, min_texts: int) -> DataFrame:
-    """Each ``term`` and ``entity`` seen together often enough, with their mutual information over the entity's own."""
-    mentions = scanned.select("doc_id", "digest", F.explode("entities").alias("entity"))
-    in_texts = F.count_distinct("digest").alias("texts")
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), in_texts)
-    # An entity of too few texts cannot share enough of them with any term, so it is paired with none.
-    entities = entities.where(F.col("texts") >= min_texts).drop("texts")
-    together = lookup(mentions, entities, "entity", "left_semi").join(scanned.select("doc_id", "terms"), "doc_id")
-    together = together.select("digest", "entity", F.explode("terms").alias("term")).groupBy("entity", "term")
-    together = materialize(together.agg(F.count("*").alias("with_both"), in_texts).where(F.col("texts") >= min_texts))
-    counted = lookup(lookup(together, entities, "entity"), _document_counts(texts, _sieve(together)), "term")
-    information = F.log(scanned.count() / F.col("with_entity"))
-    mutual_information = information + F.log(F.col("with_both") / F.col("with_term"))
-    return counted.select("term", "entity", F.try_divide(mutual_information, information).alias("disclosure"))
-
-
-def _sieve(terms: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
-    """A test for tasks that lets all these ``terms`` through, and few others."""
+def _disclosing_terms(texts: DataFrame, scanned: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
+    """A scratch table of each ``term`` whose mutual information with an entity is enough of the entity's own.
+
+    Of N documents, let e have the entity, t the term and b both. The term discloses the entity just if
+    t <= b (N / e) ^ (1 - max_disclosure), and b is at most e. So terms are counted first, and only those
+    that this leaves any hope are paired with entities, in tiles.
+    """
+    total = scanned.count()
+    slack = F.pow(total / F.col("with_entity"), 1 - max_disclosure) * (1 + ROUNDING)
+    mentions = materialize(_mentions(scanned, min_texts))
+    limits = mentions.groupBy("doc_id", "copies").agg(
+        F.max(slack).alias("slack"), F.max(F.col("with_entity") * slack).alias("reach")
+    )
+    mentioning = scanned.where(F.array_size("entities") > 0).select("doc_id", "terms").join(limits, "doc_id")
+    uses = materialize(mentioning.withColumn("term", F.explode("terms")).drop("terms"))
+    most_documents = F.least(F.sum("copies") * F.max("slack"), F.max("reach"))
+    possible = F.when((F.count("*") >= min_texts) & (F.sum("copies") <= most_documents), most_documents)
+    hopeful = materialize(uses.groupBy("term").agg(possible.alias("most")).dropna())
+    with _sieve(hopeful) as may_be_hopeful:
+        rare = hopeful.join(_document_counts(texts, may_be_hopeful), "term").where("with_term <= most")
+        uses = supersede(uses, lookup(uses, rare, "term", "inner").select("doc_id", "term", "with_term"))
+
+    pairs = tiled_join(mentions, uses, ["doc_id"]).where(F.col("with_term") <= F.col("with_entity") * slack)
+    together = pairs.groupBy("entity", "term", "with_entity", "with_term")
+    together = together.agg(F.sum("copies").alias("with_both"), F.count("*").alias("texts"))
+    information = F.log(total / F.col("with_entity"))
+    disclosure = F.try_divide(information + F.log(F.col("with_both") / F.col("with_term")), information)
+    disclosing = together.where((F.col("texts") >= min_texts) & (disclosure >= max_disclosure))
+    risky = materialize(disclosing.select("term").distinct())
+    release(mentions, uses, hopeful)
+    return risky
+
+
+def _mentions(scanned: DataFrame, min_texts: int) -> DataFrame:
+    """The entities of each distinct text, under its lowest ``doc_id``, with its ``copies`` and theirs ``with_entity``.
+
+    An entity of too few texts cannot share enough of them with any term, and is left out. Entities
+    that are in the very same texts are disclosed by the same terms, so one of them stands for all.
+    """
+    texts = scanned.where(F.array_size("entities") > 0).groupBy("digest", "entities")
+    texts = texts.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    mentions = texts.select("doc_id", "copies", F.explode("entities").alias("entity"))
+    company = {name: F.bit_xor(F.xxhash64(F.lit(name), "doc_id")).alias(name) for name in ("high", "low")}
+    counts = F.sum("copies").alias("with_entity"), F.count("*").alias("texts")
+    entities = mentions.groupBy("entity").agg(*counts, *company.values()).where(F.col("texts") >= min_texts)
+    standing = entities.groupBy("with_entity", *company).agg(F.min("entity").alias("entity"))
+    return lookup(mentions, standing.drop(*company), "entity", "inner")
+
+
+@contextmanager
+def _sieve(terms: DataFrame) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
+    """A test for tasks that lets all these ``terms`` through, and few others, for the length of a block."""
     bits = terms.sparkSession.sparkContext.broadcast(sieve_of(terms.select("term")).first().bits)
 
     def passes(hashes: np.ndarray) -> np.ndarray:
         byte = np.frombuffer(bits.value, np.uint8).take((hashes & SLOTS - 1) >> 3)
         return (byte >> (hashes.astype(np.uint8) & 7) & 1).view(bool)
 
-    return passes
+    try:
+        yield passes
+    finally:
+        bits.destroy()
 
 
 def _document_counts(texts: DataFrame, wanted: Callable[[np.ndarray], np.ndarray]) -> DataFrame:

@@ -11,6 +11,7 @@ from fundtally.llm.exact_dedup import find_exact_copies
 from fundtally.llm.identifiers import KINDS
 from fundtally.llm.jaccard_join import find_near_duplicates
 from fundtally.llm.line_dedup import deduplicate_lines
+from fundtally.llm.memory import return_freed_memory
 from fundtally.llm.packing import pack_documents
 from fundtally.llm.pii import find_personal_data
 from fundtally.llm.quality_rules import MAX_REPEAT_PERCENT, MIN_WORDS, apply_quality_rules
@@ -32,27 +33,33 @@ URL_RULES = (
 )
 
 
+def _read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A job's input. A session may run many jobs, so each begins by giving back what earlier ones have freed."""
+    return_freed_memory(spark)
+    return read_corpus_table(spark, folder, name)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity. The labels of a fifth of them are held out, so that accuracy can be measured."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
-    labels = read_corpus_table(spark, folder, "labels").where(~held_out)
-    scores = score_toxicity(read_corpus_table(spark, folder, "documents"), labels)
+    labels = _read(spark, folder, "labels").where(~held_out)
+    scores = score_toxicity(_read(spark, folder, "documents"), labels)
     return scores.select("doc_id", held_out.alias("held_out"), "score", F.col("toxic").cast("int").alias("predicted"))
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat or nearly repeat an earlier line of the corpus."""
-    return deduplicate_lines(read_corpus_table(spark, folder, "documents"))
+    return deduplicate_lines(_read(spark, folder, "documents"))
 
 
 def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The conversations that no other one continues, rendered for training."""
-    return format_conversations(read_corpus_table(spark, folder, "conversations"))
+    return format_conversations(_read(spark, folder, "conversations"))
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's basic counts, whether it is too short or repetitive, and whether it passes all rules."""
-    judged = apply_quality_rules(read_corpus_table(spark, folder, "documents"), report=QUALITY_COUNTS)
+    judged = apply_quality_rules(_read(spark, folder, "documents"), report=QUALITY_COUNTS)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     base_failed = (F.col("n_words") < MIN_WORDS) | repetitive
     return judged.select("doc_id", *QUALITY_COUNTS, base_failed.alias("base_failed"), "kept")
@@ -60,25 +67,25 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = pack_documents(read_corpus_table(spark, folder, "documents"), vocabulary_path(PACKING_VOCABULARY))
+    pieces = pack_documents(_read(spark, folder, "documents"), vocabulary_path(PACKING_VOCABULARY))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates, at 85% similarity of four-word shingles."""
-    return find_near_duplicates(read_corpus_table(spark, folder, "documents"), words=4, threshold=0.85)
+    return find_near_duplicates(_read(spark, folder, "documents"), words=4, threshold=0.85)
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the one that is kept of all that have its text."""
-    return find_exact_copies(read_corpus_table(spark, folder, "documents"))
+    return find_exact_copies(_read(spark, folder, "documents"))
 
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the bytes that they decode to."""
     vocabulary = vocabulary_path(MULTILINGUAL_VOCABULARY)
-    encoded = encode_documents(read_corpus_table(spark, folder, "documents"), vocabulary)
+    encoded = encode_documents(_read(spark, folder, "documents"), vocabulary)
     return decode_documents(encoded, vocabulary).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
@@ -88,7 +95,11 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's number of identifiers of each kind, a digest of their places, and all its sensitive spans."""
+    """Every document's number of identifiers of each kind, a digest of their places, and all its sensitive spans.
+
+    Secrets are among the spans and are counted, but are no part of the digest.
+    """
+    personal = F.filter("identifiers", lambda span: span.kind.isin([kind.name for kind in KINDS]))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
@@ -96,11 +107,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("identifiers", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_personal_data(read_corpus_table(spark, folder, "documents")).select(
+    return find_personal_data(_read(spark, folder, "documents")).select(
         "doc_id",
         *(count(kind.name) for kind in KINDS),
-        F.sha2(listed(F.col("identifiers")), 256).alias("base_sha256"),
+        F.sha2(listed(personal), 256).alias("base_sha256"),
         listed(F.concat("identifiers", "terms")).alias("spans"),
+        count("secret"),
+        (F.size("identifiers") + F.size("terms")).cast("long").alias("n_spans"),
     )
 
 
@@ -110,13 +123,13 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     A page whose path ends in a number shows the document with that id, and its outcome is that
     document's quality label. Other pages count as unlabelled.
     """
-    pages = read_corpus_table(spark, folder, "pages")
+    pages = _read(spark, folder, "pages")
     shown = F.regexp_extract(path_of("url"), r"/([0-9]+)(/|\.html?)?\z", 1).try_cast("long")
-    labels = read_corpus_table(spark, folder, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    labels = _read(spark, folder, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     outcomes = lookup(pages.select("url", shown.alias("doc_id")), labels, "doc_id", "inner")
     return filter_urls(pages, outcomes, URL_RULES)
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding with its group of near duplicates among those with its label, at a cosine of 0.93."""
-    return find_similar_embeddings(read_corpus_table(spark, folder, "embeddings"), threshold=0.93, within=["label"])
+    return find_similar_embeddings(_read(spark, folder, "embeddings"), threshold=0.93, within=["label"])

@@ -4,7 +4,7 @@ A sieve never holds back a row whose key is in the set, so an exact join after i
 result. The more keys there are, the more other rows pass, but the sieve itself does not grow.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS = 1 << 25
@@ -25,9 +25,19 @@ def sieve_of(hashes: DataFrame, slots: int = SLOTS) -> DataFrame:
 
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is among the ``wanted``, and some others, without shuffling any of them."""
+    return rows.where(_passes(wanted, key))
+
+
+def sort_out(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """What :func:`sift` lets through, and all other ``rows``. The ``key`` must be of one type on both sides."""
+    passes = _passes(wanted, key)
+    return rows.where(passes), rows.where(~passes)
+
+
+def _passes(wanted: DataFrame, key: str) -> Column:
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
     byte = F.substr(sieve_of(wanted.select(F.xxhash64(key))).scalar(), F.shiftright(slot, 3) + 1, F.lit(1))
-    return rows.where(F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), slot % 8) == 1)
+    return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), slot % 8) == 1
 
 
 def sift_hashes(rows: DataFrame, wanted: DataFrame, key: str, size: int) -> DataFrame:

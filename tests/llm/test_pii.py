@@ -1,15 +1,18 @@
 """The names, addresses and numbers here are made up for the tests."""
 
 import hashlib
+import math
+import random
 import re
 import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundtally.llm.identifiers import KINDS
-from fundtally.llm.pii import sanitise
+from fundtally.llm.identifiers import ALL_KINDS, KINDS
+from fundtally.llm.pii import find_personal_data, sanitise
 from fundtally.llm.queries import personal_data
+from tests.event_log import logged_work
 from tests.llm.support import CLASHING, ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_rows
 
@@ -76,6 +79,46 @@ def test_a_name_gives_an_address_away_from_anywhere_in_their_documents(spark):
     assert_rows(sanitise(documents(spark, signed + clean)), enumerate(masked + clean))
 
 
+def test_term_spans_equal_those_from_pairing_every_word_with_every_address(spark):
+    draw, texts = random.Random(3), []
+    for _ in range(300):
+        people = draw.sample(range(25), draw.choice([0, 0, 1, 2]))
+        words = [f"w{person}x{n}" for person in people for n in range(4) if draw.random() < 0.7]
+        words += [f"w{draw.randrange(25)}x{draw.randrange(6)}" for _ in range(draw.randint(0, 2))]
+        texts += [" ".join([*words, *(f"p{person}@mail.example" for person in people)])] * draw.choice([1, 1, 3])
+    rows_of = {token: {n for n, text in enumerate(texts) if token in text.split()} for token in " ".join(texts).split()}
+
+    def discloses(word: str, address: str) -> bool:
+        both, information = rows_of[word] & rows_of[address], math.log(len(texts) / len(rows_of[address]))
+        enough = len({texts[n] for n in both}) >= 3
+        return enough and information + math.log(len(both) / len(rows_of[word])) >= 0.95 * information
+
+    words = {token for token in rows_of if "@" not in token}
+    risky = {word for word in words if any(discloses(word, address) for address in rows_of.keys() - words)}
+    assert 20 < len(risky) < len(words) - 60
+    found = by_id(find_personal_data(documents(spark, texts)))
+    for n, text in enumerate(texts):
+        expected = [match.span() for match in re.finditer(r"\S+", text) if match[0] in risky]
+        assert [(span.start, span.end) for span in found[n].terms] == expected
+
+
+def test_long_lists_of_addresses_are_not_paired_with_all_their_words(spark, tmp_path):
+    directory = " ".join(f"name{n} p{n}@mail.example" for n in range(5_000))
+    texts = [*(f"{directory} {n}" for n in range(3)), *(prose(n, 5) for n in range(50))]
+    with logged_work(spark, tmp_path) as work:
+        found = by_id(find_personal_data(documents(spark, texts)))
+    assert [(len(found[n].identifiers), len(found[n].terms)) for n in range(4)] == [(5_000, 5_000)] * 3 + [(0, 0)]
+    assert max(map(sum, work.made.values())) < 50_000
+
+
+def test_the_values_of_secrets_are_found_but_not_ordinary_words():
+    # These credentials are made up for the test.
+    secrets = {'token = "': "a1B2c3D4e5F6g7H8i9", "API_KEY: ": "0123456789abcdef.x_y-z", "use ": "ghp_" + "madeUp0" * 5}
+    for before, secret in secrets.items():
+        assert list(ALL_KINDS[-1].spans(f'{before}{secret}." End')) == [(len(before), len(before + secret))]
+    assert not list(ALL_KINDS[-1].spans("The key: internationalisation. A token = 5, the secret is 0123456789abcdef"))
+
+
 def test_odd_rows_pass_with_all_their_columns(odd_docs):
     masked = sanitise(odd_docs)
     assert masked.dtypes == odd_docs.dtypes
