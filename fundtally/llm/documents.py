@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally import files
-from fundtally.llm.memory import return_freed_memory
+from fundtally.llm.sieves import sort_out
 
 
 def read_corpus_table(spark: SparkSession, folder: str | os.PathLike, name: str) -> DataFrame:
@@ -27,16 +27,17 @@ def one_row_per_document(docs: DataFrame) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """A unique ``doc_id`` and a non-null ``text`` for each document.
-
-    Every operator starts here, so this is also where what earlier ones left behind is given back.
-    """
-    return_freed_memory(docs.sparkSession)
+    """A unique ``doc_id`` and a non-null ``text`` for each document."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     return one_row_per_document(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")))
 
 
-def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is among the ``chosen``, each once and with all its columns."""
-    docs, ids = one_row_per_document(docs), chosen.select(F.col("doc_id").alias("chosen_id"))
-    return docs.join(ids, F.col("doc_id") == ids["chosen_id"], "left_semi")
+def drop_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not among the ``rejected``, each once and with all its columns.
+
+    A sieve of those ids clears most documents where they are read, and only the others are shuffled.
+    """
+    ids = rejected.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"))
+    suspects, cleared = sort_out(one_row_per_document(docs), ids, "doc_id")
+    ids = ids.toDF("rejected_id")
+    return cleared.union(suspects.join(ids, F.col("doc_id") == ids["rejected_id"], "left_anti"))

@@ -20,7 +20,7 @@ from fundtally.llm.fuse_filter import FuseFilter
 from fundtally.llm.sieves import sift
 from fundtally.llm.workers import prepare_workers
 from fundtally.operators.joins import lookup
-from fundtally.session import fresh_folder, materialize, shuffle_partitions
+from fundtally.session import fresh_folder, materialize, release, shuffle_partitions
 
 KEY_DIGITS = 15
 KEYS_PER_TASK = 1_000_000
@@ -88,20 +88,24 @@ def match_batch(batch: DataFrame, snapshots: Sequence[Snapshot] = ()) -> DataFra
     texts = texts_of(batch)
     digests = materialize(texts.select("doc_id", F.sha2("text", 256).alias("text_sha256")))
     groups = digests.groupBy("text_sha256").agg(F.max("doc_id").alias("doc_id"))
+    spent = [digests]
     if snapshots:
-        groups = materialize(groups.withColumn("key", _key_of("text_sha256")))
-        groups = groups.join(_find_stored(texts, groups, snapshots), "doc_id", "left")
+        keyed = materialize(groups.withColumn("key", _key_of("text_sha256")))
+        passing = reduce(DataFrame.union, (snapshot.screen(keyed) for snapshot in snapshots))
+        positives = materialize(keyed.select("doc_id", "key").join(passing, "doc_id", "left_semi"))
+        groups = keyed.join(_find_stored(texts, positives, snapshots), "doc_id", "left")
+        spent += [keyed, positives]
     else:
         groups = groups.withColumn("stored_id", F.lit(None).cast("long"))
     verdicts = groups.select(
         "text_sha256", F.coalesce("stored_id", "doc_id").alias("keep_id"), F.col("stored_id").isNotNull().alias("known")
     )
-    return materialize(lookup(digests, verdicts, "text_sha256", "inner"))
+    matches = materialize(lookup(digests, verdicts, "text_sha256", "inner"))
+    release(*spent)
+    return matches
 
 
-def _find_stored(texts: DataFrame, groups: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    positives = reduce(DataFrame.union, (snapshot.screen(groups) for snapshot in snapshots))
-    positives = materialize(groups.select("doc_id", "key").join(positives, "doc_id", "left_semi"))
+def _find_stored(texts: DataFrame, positives: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     suspects = sift(texts, positives, "doc_id").join(positives, "doc_id")
     buckets = sift(reduce(DataFrame.unionByName, (snapshot.texts for snapshot in snapshots)), positives, "key")
     equal = suspects.join(buckets.withColumnRenamed("doc_id", "stored_id"), ["key", "text"])
@@ -121,14 +125,16 @@ def find_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """
     spark, texts = docs.sparkSession, texts_of(docs)
     cuts = texts.agg(F.percentile_approx("doc_id", [part / batches for part in range(batches)])).first()[0] or []
-    snapshots, matches = [], []
+    snapshots, folders, matches = [], [], []
     for lowest in sorted(set(cuts[1:]), reverse=True):
         batch, texts = texts.where(F.col("doc_id") >= lowest), texts.where(F.col("doc_id") < lowest)
         matches.append(match_batch(batch, snapshots))
-        folder = fresh_folder(spark, "snapshot")
-        snapshots.append(Snapshot.freeze(batch, matches[-1], folder))
-        files.remove_on_exit(spark, folder)
+        folders.append(fresh_folder(spark, "snapshot"))
+        snapshots.append(Snapshot.freeze(batch, matches[-1], folders[-1]))
+        files.remove_on_exit(spark, folders[-1])
     matches.append(match_batch(texts, snapshots))
+    for folder in folders:
+        files.remove(spark, folder)
     members = reduce(DataFrame.unionByName, matches)
     sizes = members.groupBy("keep_id").agg(F.count("*").alias("group_size"))
     kept = (F.col("doc_id") == F.col("keep_id")).alias("kept")

@@ -19,7 +19,7 @@ SYLLABLES = ("ka", "lo", "mi", "ren", "tas", "vu", "zé", "po", "shi", "nar", "b
 # Names that the operators use for columns of their own.
 CLASHING = (
     "count", "row", "key", "digest", "size", "line", "spans", "score", "toxic", "kept", "keep_id", "ids", "piece",
-    "shard", "chosen_id", "component_id", "odd.name",
+    "shard", "rejected_id", "component_id", "odd.name",
 )
 
 

@@ -1,4 +1,4 @@
-"""The insults and addresses here are made up for the tests."""
+"""The insults, addresses and credentials here are made up for the tests."""
 
 from pyspark.sql import functions as F
 
@@ -32,6 +32,15 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, odd_docs, tmp_p
     checked_sequences(pack(spark, docs, folder).collect(), {doc_id: row.text for doc_id, row in kept.items()}, 2048)
 
 
+def test_a_run_packs_what_all_stages_leave(spark, tmp_path):
+    texts = {n: prose(n, 60) + " idiot" * (n < 20) for n in range(80)}
+    planted = {80: texts[40], 81: texts[41] + " more", 82: 'token = "a1B2c3D4e5F6g7H8i9" for ann@mail.example'}
+    documents(spark, texts | planted).write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, write_labels(spark, tmp_path, [(n, int(n < 20)) for n in texts])).collect()
+    left = {n: texts[n] for n in range(20, 80) if n != 40} | {80: texts[40], 82: 'token = "[SECRET]" for [EMAIL]'}
+    checked_sequences(pieces, left, 2048)
+
+
 def test_a_run_over_no_documents(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, write_labels(spark, tmp_path, [])).collect() == []
