@@ -1,23 +1,30 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally.llm import long_lines
+from fundtally.llm import segments, witnesses
 from fundtally.llm.edit_distance import banded_edit_distance
-from fundtally.llm.line_dedup import deduplicate_lines, similar_lines
+from fundtally.llm.line_dedup import deduplicate_lines
+from fundtally.llm.queries import deduplicated_lines
 from tests.llm.support import ODD_TEXTS, documents, in_memory, prose, runs_python
 from tests.support import assert_rows, physical_plan
 
 
 def distance(one: str, other: str) -> int:
-    row = list(range(len(other) + 1))
-    for i, a in enumerate(one, 1):
-        before, row[0] = row[0], i
-        for j, b in enumerate(other, 1):
-            before, row[j] = row[j], min(before + (a != b), row[j] + 1, row[j - 1] + 1)
-    return row[-1]
+    characters, steps = np.array(list(map(ord, other)), int), np.arange(len(other) + 1)
+    row = steps
+    for i, character in enumerate(map(ord, one), 1):
+        row = np.append(i, np.minimum(row[:-1] + (characters != character), row[1:] + 1))
+        row = np.minimum.accumulate(row - steps) + steps
+    return int(row[-1])
+
+
+def is_similar(one: str, other: str, max_edits: int, percent: int = 5) -> bool:
+    limit = max(max_edits, max(len(one), len(other)) * percent // 100)
+    return abs(len(one) - len(other)) <= limit and distance(one, other) <= limit
 
 
 def edited(text: str, edits: int, draw: random.Random) -> str:
@@ -27,22 +34,25 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return text
 
 
+def numbered(spark, lines: list[str]):
+    return in_memory(spark, [(n, n, line) for n, line in enumerate(lines)], "line_id long, place long, line string")
+
+
 def brute_force(texts: dict[int, str], max_edits: int, min_length: int) -> list[tuple]:
     seen, results = set(), []
     for doc_id, text in sorted(texts.items()):
-        kept, lines, repeated, links = [], 0, 0, []
+        kept, lines, repeated, similar = [], 0, 0, 0
         for line in text.split("\n"):
-            blank = not line.strip(" \t\v\f\r")
-            lines += not blank
-            repeated += not blank and line in seen
-            if not blank and line not in seen:
+            stays = not line.strip(" \t\v\f\r")
+            lines += not stays
+            repeated += not stays and line in seen
+            if not stays and line not in seen:
                 long_enough = (earlier for earlier in seen if min(len(earlier), len(line)) >= min_length)
-                close = (earlier for earlier in long_enough if abs(len(earlier) - len(line)) <= max_edits)
-                links.append(sum(distance(line, earlier) <= max_edits for earlier in close))
+                stays = not any(is_similar(line, earlier, max_edits) for earlier in long_enough)
+                similar += not stays
                 seen.add(line)
-                blank = not links[-1]
-            kept += [line] * blank
-        results.append((doc_id, "\n".join(kept), lines, repeated, sum(map(bool, links)), sum(links)))
+            kept += [line] * stays
+        results.append((doc_id, "\n".join(kept), lines, repeated, similar))
     return results
 
 
@@ -57,6 +67,17 @@ def test_banded_distance_equals_the_full_table_within_its_limit(spark):
     assert_rows(measured, [(*p, *(d if (d := distance(*p)) <= limit else None for limit in limits)) for p in pairs])
 
 
+def test_the_band_widens_over_many_words_and_is_exact_at_its_limit(spark):
+    draw, rows = random.Random(2), []
+    for length, edits in itertools.product((61, 62, 63, 124, 400), (30, 70, 140, 400)):
+        text = "".join(draw.choices("abcdefg😀", k=length))
+        for other in (edited(text, edits, draw), text[edits:] + "z" * edits, "z" * edits + text + "z", text[edits:-1]):
+            exact = distance(text, other)
+            rows += [(text, other, exact - 1, None), (other, text, exact, exact), (text, other, 5_000, exact)]
+    pairs = in_memory(spark, rows, "one string, other string, most int, expected int")
+    assert_rows(pairs.withColumn("expected", banded_edit_distance(*map(F.col, ("one", "other", "most")))), rows)
+
+
 @pytest.mark.parametrize(("max_edits", "min_length"), [(2, 20), (3, 4)])
 def test_equals_comparing_every_two_lines(spark, written_plans, max_edits, min_length):
     draw = random.Random(max_edits)
@@ -70,18 +91,21 @@ def test_equals_comparing_every_two_lines(spark, written_plans, max_edits, min_l
     assert not runs_python(*written_plans, physical_plan(result))
 
 
-def test_a_long_line_with_replaced_words_goes(spark, written_plans):
+def test_long_lines_with_a_few_changes_go(spark, written_plans, tmp_path):
     line, longer = prose(5, 40), prose(6, 400)
     texts = [f"{line} otherwise {line}", f"{line} quickly {line}", longer, longer.replace(" ka", " xy")]
     assert 2 * longer.count(" ka") > 15
-    result = deduplicate_lines(documents(spark, texts))
-    assert_rows(result, [(n, "", 1, 0, 1, 1) if n % 2 else (n, text, 1, 0, 0, 0) for n, text in enumerate(texts)])
+    texts += [f"a{prose(7, 15_000)}a", f"b{prose(7, 15_000)}b"]
+    assert len(texts[-1]) > 100_000
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = deduplicated_lines(spark, tmp_path)
+    assert_rows(result, [(n, "", 1, 0, 1) if n % 2 else (n, text, 1, 0, 0) for n, text in enumerate(texts)])
     assert not runs_python(*written_plans, physical_plan(result))
 
 
 @pytest.mark.parametrize("percent", [5, 20])
 def test_edits_grow_with_length_as_in_comparing_every_two_lines(spark, monkeypatch, percent):
-    monkeypatch.setattr(long_lines, "SEGMENTS_PER_PASS", 1200)
+    monkeypatch.setattr(segments, "SEGMENTS_PER_PASS", 1200)
     # Made-up lines, and deliberately corrupted copies of them on either side of the limit.
     draw, lines = random.Random(percent), set()
     for length in (21, 40, 58, 60, 61, 67, 80, 100, 140, 200):
@@ -89,15 +113,33 @@ def test_edits_grow_with_length_as_in_comparing_every_two_lines(spark, monkeypat
         lines |= {line, line[edits:], line[edits + 1 :], line[:-edits], "x" * edits + line}
         lines |= {"".join(c * (n % (100 // percent) != 3) for n, c in enumerate(line))}
         lines |= {edited(line, draw.randint(1, 2 * edits), draw) for _ in range(6)}
-    lines, expected = sorted((line for line in lines if len(line) >= 20), key=lambda line: (len(line), line)), []
-    for (i, one), (j, other) in itertools.combinations(enumerate(lines), 2):
-        limit = max(2, len(other) * percent // 100)
-        if len(other) - len(one) <= limit and (found := distance(one, other)) <= limit:
-            expected.append((i, j, found))
-    table = in_memory(spark, [(n, n, line) for n, line in enumerate(lines)], "line_id long, n long, line string")
-    pairs = similar_lines(table, edit_percent=percent)
-    assert_rows(pairs.select(F.least("one.n", "other.n"), F.greatest("one.n", "other.n"), "distance"), expected)
-    assert sum(found > 2 for *_, found in expected) > 50
+    lines = draw.sample(sorted(lines), len(lines))
+    pairs = ((i, j) for i, j in itertools.combinations(range(len(lines)), 2) if min(len(lines[i]), len(lines[j])) >= 20)
+    similar = {(j, i, distance(lines[i], lines[j])) for i, j in pairs if is_similar(lines[i], lines[j], 2, percent)}
+    assert sum(found > 2 for *_, found in similar) > 50
+
+    def with_every_candidate(entries, involved, cutting, measure):
+        candidates = witnesses._candidates(entries, entries, cutting, crowded=True).select(*witnesses.PAIR).collect()
+        assert set(map(tuple, candidates)) >= {pair[:2] for pair in similar}
+        return verify_in_rounds(entries, involved, cutting, measure)
+
+    verify_in_rounds = witnesses._verify_in_rounds
+    monkeypatch.setattr(witnesses, "_verify_in_rounds", with_every_candidate)
+    found = witnesses.find_witnesses(numbered(spark, lines), 2, 20, percent).collect()
+    assert sorted(row.place for row in found) == sorted({later for later, *_ in similar})
+    assert set(map(tuple, found)) <= similar
+
+
+def test_a_family_of_lines_takes_about_one_verification_each(spark, monkeypatch):
+    def counting(pairs, *rest):
+        verifications.append(pairs.count())
+        return verify(pairs, *rest)
+
+    verify, verifications = witnesses._verify, []
+    monkeypatch.setattr(witnesses, "_verify", counting)
+    lines = [f"{prose(8, 7)} record {n:05} {prose(9, 7)}" for n in range(20_000)]
+    assert witnesses.find_witnesses(numbered(spark, lines), 2, 20, 5).count() == 19_999
+    assert sum(verifications) < 21_000
 
 
 def test_odd_rows(odd_docs):
