@@ -1,11 +1,12 @@
 """Operators that prepare a text corpus for training language models.
 
-Those that work on documents take a DataFrame with ``doc_id`` and ``text`` and agree on its odd rows:
+Those that work on texts take a DataFrame with ``doc_id`` and ``text`` and agree on its odd rows:
 
 - A null text is an empty text. Texts of any length are read whole.
 - A row without a ``doc_id`` is no document and is left out.
 - Rows that share a ``doc_id`` are one document. If their texts differ, the greatest counts.
 - Other columns are ignored, whatever they are called, and an empty table gives an empty result.
 
+The manifest, which vouches for every row, and the operators on embeddings state rules of their own.
 The rest of the library does not depend on this package.
 """

@@ -97,7 +97,10 @@ def host_reputation(
     """Each ``host`` in ``outcomes`` with its ``domain``, ``labelled`` and ``good`` pages, and posterior.
 
     ``good_share`` is the posterior's mean, and ``upper_bound`` its quantile at ``confidence`` by the
-    normal approximation.
+    normal approximation. That is a little too low, and so too strict, for a bad host with few pages.
+
+    Only the two-label ``suffixes`` are known as such. Under any other, as ``com.sg`` is by default, all
+    hosts count as one registered domain, so give the public suffix list's for a crawl of the whole web.
     """
     counts = outcomes.groupBy(host_of("url").alias("host")).agg(
         F.count("good").alias("labelled"), F.count_if("good").alias("good")

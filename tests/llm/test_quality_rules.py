@@ -15,6 +15,16 @@ def counts_of(text: str) -> tuple[int, ...]:
     return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), duplicates, len(repeated)
 
 
+def passes_every_rule(text: str) -> bool:
+    words, characters, symbols, duplicates, repeated = counts_of(text)
+    lines = sum(bool(words_of(line)) for line in text.split("\n"))
+    if words < 10:
+        return False
+    capitals, digits = (len(re.findall(kind, text)) / characters for kind in ("[A-Z]", "[0-9]"))
+    halves = max(duplicates / lines, capitals, digits, text.count("!") / words)
+    return repeated / words <= 0.2 and symbols / words <= 0.1 and 2 <= characters / words <= 20 and halves <= 0.5
+
+
 def test_counts_and_verdicts_on_the_sample(spark, medium, sample_texts):
     judged = by_id(quality_verdicts(spark, medium))
     for doc_id, text in sample_texts.items():
@@ -22,6 +32,7 @@ def test_counts_and_verdicts_on_the_sample(spark, medium, sample_texts):
         assert tuple(row[name] for name in QUALITY_COUNTS) == counts
         assert row.base_failed == (counts[0] < 10 or 100 * counts[4] > 20 * counts[0])
         assert not (row.base_failed and row.kept)
+        assert row.kept == passes_every_rule(text)
     labels = sample_rows(medium, "labels")
     assert sum(judged[label["doc_id"]].kept == label["quality"] for label in labels) > 0.95 * len(labels)
 
