@@ -5,13 +5,16 @@ All but the last return documents with the columns that they were given, whateve
 rows are treated as :mod:`fundtally.llm` says, except that a null text stays null until it is packed.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundtally.llm.documents import drop_documents, read_corpus_table
 from fundtally.llm.exact_dedup import find_exact_copies
 from fundtally.llm.jaccard_join import find_near_duplicates
-from fundtally.llm.memory import return_freed_memory
+from fundtally.llm.memory import return_freed_memory, shrink_executor_heaps
 from fundtally.llm.packing import pack_documents
 from fundtally.llm.pii import sanitise
 from fundtally.llm.queries import PACKING_VOCABULARY
@@ -19,36 +22,55 @@ from fundtally.llm.toxicity import score_toxicity
 from fundtally.llm.vocabulary import vocabulary_path
 from fundtally.session import materialize, release
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(apply: Stage) -> Stage:
+    """Give spent memory back before a stage's operator runs, and again before its result is written."""
+
+    def tidy(spark: SparkSession) -> None:
+        shrink_executor_heaps(spark)
+        return_freed_memory(spark)
+
+    @wraps(apply)
+    def tidily(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        tidy(spark)
+        result = apply(spark, docs, sf_dir)
+        tidy(spark)
+        return result
+
+    return tidily
+
 
+@_stage
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are not toxic by a model learnt from the folder's ``labels``."""
-    return_freed_memory(spark)
     scores = score_toxicity(docs, read_corpus_table(spark, sf_dir, "labels"))
     return drop_documents(docs, scores.where("toxic"))
 
 
+@_stage
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents with one text, that with the largest id. Null and empty texts are one text."""
-    return_freed_memory(spark)
     return drop_documents(docs, find_exact_copies(docs).where(~F.col("kept")))
 
 
+@_stage
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by 80% similarity of five-word shingles, the document with the lowest id."""
-    return_freed_memory(spark)
     return drop_documents(docs, find_near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")))
 
 
+@_stage
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, with identifiers, secrets and the words that disclose them replaced, and ``n_chars`` updated."""
-    return_freed_memory(spark)
     masked = sanitise(docs)
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
+@_stage
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of the training sequences, each with its token ids and their checksum."""
-    return_freed_memory(spark)
     return pack_documents(docs, vocabulary_path(PACKING_VOCABULARY)).withColumn("ids_crc32", F.crc32("ids"))
 
 

@@ -6,6 +6,7 @@ from contextlib import suppress
 import pyarrow as pa
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def return_freed_memory(spark: SparkSession) -> str | None:
@@ -27,6 +28,16 @@ def return_freed_memory(spark: SparkSession) -> str | None:
     return None
 
 
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Have the executors collect all their garbage, which is when a JVM hands unused heap back to the system.
+
+    A heap that one shuffle has grown to its limit would else stay there, and leave the Python workers
+    of later steps too little of the container's memory. This takes one short task for each core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(cores, numPartitions=cores).select(F.reflect(F.lit("java.lang.System"), F.lit("gc"))).collect()
+
+
 def return_worker_memory() -> None:
     """Have this Python process hand back what earlier work has freed. Workers outlive tasks, stages and operators."""
     pa.default_memory_pool().release_unused()

@@ -1,7 +1,7 @@
-"""Bitmaps of fixed size that keep most rows without a partner out of a join's shuffle.
+"""Bitmaps of bounded size that keep most rows without a partner out of a join's shuffle.
 
 A sieve never holds back a row whose key is in the set, so an exact join after it gives the same
-result. The more keys there are, the more other rows pass, but the sieve itself does not grow.
+result. The more keys there are, the more other rows pass, as the sieve never outgrows its bound.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,18 +25,22 @@ def sieve_of(hashes: DataFrame, slots: int = SLOTS) -> DataFrame:
 
 def sift(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The ``rows`` whose ``key`` is among the ``wanted``, and some others, without shuffling any of them."""
-    return rows.where(_passes(wanted, key))
+    return rows.where(_passes(wanted, key, SLOTS))
 
 
 def sort_out(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """What :func:`sift` lets through, and all other ``rows``. The ``key`` must be of one type on both sides."""
-    passes = _passes(wanted, key)
+    """The ``rows`` that may be ``wanted``, and those that are not. The ``key`` must be of one type on both sides."""
+    passes = _passes(wanted, key, _slots_for(4 * wanted.count()))
     return rows.where(passes), rows.where(~passes)
 
 
-def _passes(wanted: DataFrame, key: str) -> Column:
-    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
-    byte = F.substr(sieve_of(wanted.select(F.xxhash64(key))).scalar(), F.shiftright(slot, 3) + 1, F.lit(1))
+def _slots_for(size: int) -> int:
+    return min(max(1 << (size * SLOTS_PER_HASH).bit_length(), BUCKET_SLOTS), MOST_SLOTS)
+
+
+def _passes(wanted: DataFrame, key: str, slots: int) -> Column:
+    slot = F.pmod(F.xxhash64(key), F.lit(slots))
+    byte = F.substr(sieve_of(wanted.select(F.xxhash64(key)), slots).scalar(), F.shiftright(slot, 3) + 1, F.lit(1))
     return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), slot % 8) == 1
 
 
@@ -45,7 +49,7 @@ def sift_hashes(rows: DataFrame, wanted: DataFrame, key: str, size: int) -> Data
 
     The highest bit of each byte stays unused, so that a byte can be read as ASCII instead of being parsed.
     """
-    slots = min(max(1 << (size * SLOTS_PER_HASH).bit_length(), BUCKET_SLOTS), MOST_SLOTS)
+    slots = _slots_for(size)
     place, bit = F.col(key).bitwiseAND(slots // 8 - 1).cast("int"), F.pmod(key, F.lit(7)).cast("int")
     byte = F.substr(sieve_of(wanted.select((place * 8 + bit).alias("slot")), slots).scalar(), place + 1, F.lit(1))
     return rows.where(F.getbit(F.ascii(byte.cast("string")), bit) == 1)

@@ -95,7 +95,7 @@ def count_by_key(
         held = []
         for batch in slices(batches):
             held += [pa.table({"key": keys.view(np.int64), "amount": amounts}) for keys, amounts in counts_of(batch)]
-            if sum(map(len, held)) > 2 * KEYS_PER_TOTAL:
+            if sum(map(len, held[1:])) > KEYS_PER_TOTAL // 2:
                 held = [add_up(held)]
                 if len(held[0]) > KEYS_PER_TOTAL:
                     yield from held.pop().to_batches()

@@ -1,7 +1,8 @@
 from pyspark.sql import functions as F
 
+from fundtally.llm.documents import drop_documents
 from fundtally.llm.memory import return_freed_memory
-from fundtally.llm.sieves import sift
+from fundtally.llm.sieves import sift, sort_out
 from tests.support import assert_rows
 
 
@@ -15,3 +16,10 @@ def test_a_sieve_passes_every_wanted_row_and_few_others(spark):
 def test_freed_memory_is_returned_where_the_jvm_can(spark):
     report = return_freed_memory(spark)
     assert report is None or "trim native heap" in report.lower()
+
+
+def test_dropping_a_few_documents_leaves_nearly_all_others_out_of_the_join(spark):
+    docs, rejected = spark.range(50_000).toDF("doc_id"), spark.range(0, 50_000, 50).toDF("doc_id")
+    assert 1_000 <= sort_out(docs, rejected, "doc_id")[0].count() < 2_500
+    kept = drop_documents(docs.selectExpr("int(doc_id)", "'' AS text"), rejected)
+    assert_rows(kept.groupBy(F.col("doc_id") % 50 == 0).count(), [(False, 49_000)])
