@@ -82,7 +82,7 @@ def test_the_band_widens_over_many_words_and_is_exact_at_its_limit(spark):
 def test_equals_comparing_every_two_lines(spark, written_plans, max_edits, min_length):
     draw = random.Random(max_edits)
     originals = ["".join(draw.choices("aet é", k=draw.choice([4, 7, 19, 20, 21, 33]))) for _ in range(25)]
-    lines = [edited(draw.choice([*originals, "", " \r"]), draw.randint(0, 4), draw) for _ in range(400)]
+    lines = [edited(draw.choice([*originals, "", " \r"]), draw.randint(0, 4), draw) for _ in range(800)]
     texts = {-n: "\n".join(lines[n::40]) for n in range(40)}
     result = deduplicate_lines(documents(spark, texts), max_edits, min_length)
     expected = brute_force(texts, max_edits, min_length)
