@@ -17,13 +17,15 @@ from fundtally.llm.edit_distance import banded_edit_distance
 from fundtally.llm.segments import Segmentation
 from fundtally.llm.sieves import sift
 from fundtally.operators.joins import ROWS_PER_TILE, lookup, tiled_join
-from fundtally.session import materialize, release, shuffle_partitions
+from fundtally.session import materialize, overridden, release, shuffle_partitions
 
 # An edit changes the counts of these characters by two at most, which rules out most candidates cheaply.
 COUNTED = " " + string.ascii_lowercase
 # From round to round, a line meets this many times as many of a bucket's lines.
 WIDENING = 32
 PAIR = ["line_id", "witness_id"]
+# Fused with a join, the filter on counts makes a method too long for the JVM to compile. This has Spark split it.
+COMPILABLE_CODE = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
 
 def find_witnesses(lines: DataFrame, max_edits: int, min_length: int, edit_percent: int) -> DataFrame:
@@ -49,7 +51,8 @@ def find_witnesses(lines: DataFrame, max_edits: int, min_length: int, edit_perce
 
     limit = cutting.edits(F.greatest(F.length("line_text"), F.length("witness_text")))
     distance = banded_edit_distance(F.col("line_text"), F.col("witness_text"), limit)
-    verified = _verify_in_rounds(entries, involved, cutting, distance)
+    with overridden(lines.sparkSession, COMPILABLE_CODE):
+        verified = _verify_in_rounds(entries, involved, cutting, distance)
     closest = F.min(F.struct("distance", "witness")).alias("closest")
     found = reduce(DataFrame.union, verified).dropna(subset="distance").groupBy("place").agg(closest)
     found = materialize(found.select("place", "closest.witness", "closest.distance"))
