@@ -28,7 +28,7 @@ from fundtally.llm.words import Words, non_blanks
 from fundtally.llm.workers import map_texts, to_lists
 from fundtally.operators.graphs import connected_components, to_links
 from fundtally.operators.joins import lookup, tiled_join
-from fundtally.session import materialize, release
+from fundtally.session import materialize, release, supersede
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -216,13 +216,17 @@ def _links_between_stars(members: DataFrame, profiles: DataFrame, least: Fractio
     )
     once = (one["star"] != other["star"]) & (F.struct("one.size", "one.star") < F.struct("other.size", "other.star"))
     pairs = met.where(once & _may_link(one, other, least)).select("one.group", "one.star", "other.group", "other.star")
-    pairs = pairs.toDF("one_group", "one_star", "other_group", "other_star").distinct()
-    for end in ("one", "other"):
-        sets = members.select("group", "star", "set_id").toDF(f"{end}_group", f"{end}_star", f"{end}_id")
-        pairs = lookup(pairs, sets, [f"{end}_group", f"{end}_star"], "inner").drop(f"{end}_group")
-    links = materialize(_verify(pairs, profiles, least).select("one_star", "other_star").distinct())
-    release(postings)
-    return links
+    pairs = supersede(postings, pairs.toDF("one_group", "one_star", "other_group", "other_star").distinct())
+    links = _verify(_member_pairs(pairs, members), profiles, least)
+    return supersede(pairs, links.select("one_star", "other_star").distinct())
+
+
+def _member_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of sets that ``pairs`` of groups stand for. Two large groups meet in tiles, over many tasks."""
+    sets = members.select("group", "star", "set_id")
+    one, other = ([f"{end}_group", f"{end}_star"] for end in ("one", "other"))
+    halves = lookup(pairs, sets.toDF(*one, "one_id"), one, "inner")
+    return tiled_join(halves, sets.toDF(*other, "other_id"), other).drop("one_group", "other_group")
 
 
 def _components(members: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,10 +4,11 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from fundtally.llm.jaccard_join import find_near_duplicates
+from fundtally.llm.jaccard_join import _member_pairs, find_near_duplicates
 from fundtally.llm.queries import near_duplicates
-from tests.llm.support import ODD_TEXTS, documents, prose, words_of
-from tests.support import assert_matches_sql, assert_rows
+from tests.event_log import logged_work
+from tests.llm.support import ODD_TEXTS, documents, in_memory, prose, words_of
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, settings
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -57,6 +58,15 @@ def test_drifting_copies_and_pairs_right_at_the_threshold_equal_brute_force(spar
     assert_rows(find_near_duplicates(documents(spark, texts), width, percent / 100), expected)
 
 
+def test_the_members_of_two_large_groups_meet_in_many_tasks(spark, tmp_path):
+    members = spark.range(4_000).selectExpr("id % 2 AS group", "id % 2 AS star", "id AS set_id")
+    groups = in_memory(spark, [(0, 0, 1, 1)], "one_group long, one_star long, other_group long, other_star long")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"}), logged_work(spark, tmp_path) as work:
+        totals = _member_pairs(groups, members).selectExpr("count(*)", "sum(one_id * other_id)").collect()
+    assert totals == [(2_000**2, sum(range(0, 4_000, 2)) * sum(range(1, 4_000, 2)))]
+    assert work.largest_share(2_000**2) < 0.3
+
+
 def test_odd_rows(odd_docs):
     assert_rows(find_near_duplicates(odd_docs), brute_force(ODD_TEXTS, 5, 80))
 
