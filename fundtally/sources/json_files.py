@@ -18,7 +18,7 @@ def read_lookup(spark: SparkSession, path: str, table: Table) -> DataFrame:
     as a table that has a ``pos`` column.
     """
     text = spark.read.text(files.escape_glob(path), wholetext=True)
-    elements = text.select(F.posexplode(_elements_or_stop(F.col("value"))).alias("pos", "element")).repartition("pos")
+    elements = text.select(F.posexplode(_elements_or_stop(_content())).alias("pos", "element")).repartition("pos")
     fields = ", ".join(f"{name} {data_type}" for name, data_type in table.types.items() if name != "pos")
     entries = elements.select(F.col("pos").cast("bigint"), F.from_json("element", fields).alias("entry"))
     return entries.select("pos", "entry.*")
@@ -61,7 +61,13 @@ DOCUMENT_READERS = {
 def _read_bodies(spark: SparkSession, path: str, endpoint: Endpoint) -> DataFrame:
     key_types = TABLES["api_responses"].types
     text = spark.read.text(files.escape_glob(path), wholetext=True)
-    return text.select(*(F.col(key).cast(key_types[key]) for key in endpoint.keys), F.col("value").alias("body"))
+    return text.select(*(F.col(key).cast(key_types[key]) for key in endpoint.keys), _content().alias("body"))
+
+
+def _content() -> Column:
+    """A file's text. Bytes that are not UTF-8 stop the job, as different titles would read the same."""
+    foreign = F.raise_error(F.concat(F.col("_metadata.file_path"), F.lit(" is not saved as UTF-8.")))
+    return F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(foreign)
 
 
 def _elements_or_stop(text: Column) -> Column:

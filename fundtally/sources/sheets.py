@@ -26,16 +26,17 @@ EXCERPT_LENGTH = 80
 def read_sheet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a CSV file, or a folder of them, binding each file's columns by name, and add the :data:`READING_ORDER`.
 
-    Outside quotes, LF, CRLF and a bare CR each end a record. Declared columns get their own name and
-    type; any others stay text, and are null for files that lack them. A required column is only there
-    if all files have it.
+    Outside quotes, LF, CRLF and a bare CR each end a record, and a line of nothing but spaces and tabs is
+    none. Declared columns get their own name and type; any others stay text, and are null for files
+    that lack them. A required column is only there if all files have it.
 
-    Three faults stop the job and name their file: a quote that never closes, which would swallow all
-    later records; a record with surplus fields, whose values may have shifted; and a value that does
-    not fit its type.
+    Four faults stop the job and name their file: bytes that are not UTF-8, by which different titles
+    would read the same; a quote that never closes, which would swallow all later records; a record with
+    surplus fields, whose values may have shifted; and a value that does not fit its type.
     """
     records = _lines(spark, path)
     headers = _distinct_headers(records)
+    _stop_at_foreign_bytes(headers)
     if any(header.multi_line for header in headers):
         records = _join_quoted_lines(_lines_with_endings(spark, path))
         headers = _distinct_headers(records)
@@ -75,22 +76,34 @@ def _file() -> Column:
 
 
 def _is_record() -> Column:
-    return F.col("text") != ""
+    return F.ltrim("text", F.lit(" \t")) != ""
 
 
 def _header_per_file(records: DataFrame) -> DataFrame:
     first_record = F.min_by("text", F.when(_is_record(), F.col(READING_ORDER).dropFields("file")))
-    multi_line = F.bool_or(ends_in_quotes(F.col("text"))).alias("multi_line")
-    return records.groupBy(_file()).agg(split_fields(first_record).alias("fields"), multi_line).dropna()
+    multi_line, readable = F.bool_or(ends_in_quotes(F.col("text"))).alias("multi_line"), F.make_valid_utf8("text")
+    foreign = F.min(F.when(~F.is_valid_utf8("text"), F.struct(_file(), F.left(readable, F.lit(EXCERPT_LENGTH)))))
+    described = split_fields(F.make_valid_utf8(first_record)).alias("fields"), multi_line, foreign.alias("foreign")
+    return records.groupBy(_file()).agg(*described).dropna(subset="fields")
 
 
 def _distinct_headers(records: DataFrame) -> list[Row]:
-    """Each header's ``fields`` and ``names``, and whether a file with it is ``multi_line``, in order of appearance."""
-    headers = _header_per_file(records).groupBy("fields")
-    headers = headers.agg(F.min("file").alias("file"), F.max("multi_line").alias("multi_line"))
+    """Each header's ``fields`` and ``names``, in order of appearance.
+
+    Beside them stands whether a file with it is ``multi_line``, and any file and line with ``foreign`` bytes.
+    """
+    headers = _header_per_file(records).groupBy("fields").agg(
+        F.min("file").alias("file"), F.max("multi_line").alias("multi_line"), F.min("foreign").alias("foreign")
+    )
     return sorted(headers.withColumn("names", F.transform("fields", unquote)).collect(), key=lambda row: row.file)
 
 
+def _stop_at_foreign_bytes(headers: list[Row]) -> None:
+    if foreign := sorted(header.foreign for header in headers if header.foreign)[:EXAMPLES_SHOWN]:
+        places = "; ".join(f"{unquote_url(file)}: {text}" for file, text in foreign)
+        raise InputError(f"A spreadsheet is not saved as UTF-8: {places}")
+
+
 def _with_header_numbers(records: DataFrame, headers: list[Row]) -> DataFrame:
     """Add ``header_no``, the place among ``headers`` of the one that a record's file has."""
     if len(headers) == 1:

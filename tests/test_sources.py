@@ -5,6 +5,7 @@ from http.client import IncompleteRead
 from unittest.mock import MagicMock
 from urllib.error import HTTPError
 
+import pandas as pd
 import pytest
 
 from fundtally.errors import InputError
@@ -142,6 +143,35 @@ def test_files_with_many_headers_are_bound_in_one_scan_and_faults_name_their_fil
         read_table(spark, tmp_path, "withdrawals").collect()
 
 
+@pytest.mark.parametrize("encoding", ["cp1252", "utf-16"])
+def test_a_spreadsheet_in_another_encoding_is_named(spark, tmp_path, encoding):
+    write_files(tmp_path, {"withdrawals/sound.csv": "proposal_id,note\n1,é \N{REPLACEMENT CHARACTER}\n"})
+    assert_rows(read_table(spark, tmp_path, "withdrawals"), [(1, "é \N{REPLACEMENT CHARACTER}")])
+    (tmp_path / "withdrawals/old export.csv").write_text("proposal_id,note\n2,Café\n3,Cafè\n", encoding)
+    with pytest.raises(InputError, match="not saved as UTF-8: [^;]*/old export.csv: [^;]*$"):
+        read_table(spark, tmp_path, "withdrawals")
+
+
+def test_a_lookup_in_another_encoding_is_named(spark, tmp_path):
+    (tmp_path / "challenge_map.json").write_text('[{"id": 1, "title": "Café"}]', "cp1252")
+    with pytest.raises(Exception, match="challenge_map.json is not saved as UTF-8"):
+        read_table(spark, tmp_path, "challenge_map").collect()
+
+
+@pytest.mark.parametrize("quoted", ['"a,""b"""', '"a\n \t\n\r\nb"'])
+def test_hand_kept_sheets_read_as_pandas_reads_them(spark, tmp_path, quoted):
+    chance, lines = random.Random(3), [" ", "proposal_id,size,note"]
+    values = ["", " ", "NA", '"NA"', " a ", "é\\", STRAY_QUOTE, '"a"b', quoted]
+    for n in range(400):
+        lines.append(",".join([str(n), *chance.choices(values, k=chance.randint(0, 2))]))
+        lines += chance.choices(["", "  ", "\t "], k=chance.randint(0, 1))
+    write_files(tmp_path, {"withdrawals.csv": "".join(line + chance.choice(["\n", "\r\n"]) for line in lines)})
+    expected = pd.read_csv(tmp_path / "withdrawals.csv").itertuples(index=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        notices = read_table(spark, tmp_path, "withdrawals")
+        assert_rows(notices, [tuple(None if pd.isna(value) else value for value in row) for row in expected])
+
+
 def test_a_lookup_keeps_the_order_of_its_entries(spark, tmp_path):
     folder = write_files(tmp_path / "odd [1]", {"challenge_map.json": [{"id": 9, "title": "é"}, {"x": 1}, {"id": 2}]})
     entries = read_table(spark, folder, "challenge_map")
