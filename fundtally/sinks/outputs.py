@@ -73,6 +73,7 @@ class OutputFolder:
     def __init__(self, spark: SparkSession, location: Output):
         self.spark = spark
         self.path = fresh_folder(spark, "output") if location is None else os.fspath(location).rstrip("/")
+        self._written = range(0)
 
     def subfolder(self, name: str) -> "OutputFolder":
         """An output folder inside this one, with versions of its own."""
@@ -96,10 +97,17 @@ class OutputFolder:
         version = Version(self.spark, self.path, next((begun.number for begun in self._begun()), 0) + 1)
         yield version
         version.mark(FINISHED_MARKER)
+        first = self._written.start if self._written.stop == version.number else version.number
+        self._written = range(first, version.number + 1)
 
     def _begun(self) -> Iterator[Version]:
+        """All versions, newest first. A writer knows its own, so a stream does not list its history for each batch."""
+        overtaken = self._written and Version(self.spark, self.path, self._written.stop).has("")
+        known = range(0) if overtaken else self._written
+        yield from (Version(self.spark, self.path, number) for number in reversed(known))
         folders = files.glob_descending(self.spark, self.path, "v" + "[0-9]" * VERSION_DIGITS)
-        return (Version(self.spark, self.path, int(folder[-VERSION_DIGITS:])) for folder in folders)
+        numbers = (int(folder[-VERSION_DIGITS:]) for folder in folders)
+        yield from (Version(self.spark, self.path, number) for number in numbers if number not in known)
 
 
 def publish_table(rows: DataFrame, output: Output) -> DataFrame:

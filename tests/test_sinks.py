@@ -37,6 +37,22 @@ def test_an_unfinished_version_is_never_read_and_nothing_is_deleted(spark, tmp_p
     assert sorted(path.name for path in Path(folder.path).iterdir()) == ["v000000001", "v000000002", "v000000003"]
 
 
+def test_a_writer_stops_listing_its_history_but_sees_what_another_has_added(spark, tmp_path, monkeypatch):
+    keyed = KeyedTable(OutputFolder(spark, tmp_path), "scores", "key string, value int", ["key"])
+    upsert(spark, keyed, [("a", 1)])
+    listing = MagicMock(wraps=files.glob_descending)
+    monkeypatch.setattr(files, "glob_descending", listing)
+    upsert(spark, keyed, [("b", 2)])
+    assert_rows(keyed.read(), [("a", 1), ("b", 2)])
+    assert not [call for call in listing.call_args_list if call.args[1] == keyed.folder.path]
+
+    publish_table(spark.range(1), tmp_path)
+    assert keyed.folder.latest().number == 3
+    with keyed.folder.new_version():
+        pass
+    assert [version.number for version in keyed.folder.versions()] == [4, 3, 2, 1]
+
+
 def test_scratch_tables_and_default_outputs_lie_in_the_configured_shared_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING)
     for rows in (materialize(spark.range(3)), publish_table(spark.range(3), None)):
