@@ -3,7 +3,8 @@
 Equal vectors are collapsed first. Every distinct one then lies in one cell of the index and visits
 the cells nearest to it, whose residents it is compared with exactly. That happens in tiles of bounded
 size, so a crowded cell spreads over many tasks, and a tile hands on one row for each linked vector
-instead of one for each link.
+instead of one for each link. Near copies that are sure to link (:mod:`fundtally.llm.crowds`) are
+counted without being compared with each other.
 """
 
 import itertools
@@ -15,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundtally.llm.crowds import NO_CROWD, Crowds
 from fundtally.llm.multi_index import MultiIndex
 from fundtally.llm.vectors import is_finite, to_matrix, unit_rows
 from fundtally.llm.workers import prepare_workers, to_lists
@@ -32,6 +34,7 @@ TILE_ROWS = 2_048
 SHARDS_PER_TILE = 4
 FINGERPRINT = ["fingerprint_high", "fingerprint_low"]
 SHARD = ["block", "shard"]
+CROWD = ["block", "crowd"]
 SIDES = ("resident", "visitor")
 
 
@@ -65,9 +68,11 @@ def find_similar_embeddings(
     blocks = materialize(distinct.groupBy("block").agg(F.count("*").alias("block_size")).where("block_size > 1"))
     searching = lookup(distinct.drop(*FINGERPRINT), blocks, "block", "inner")
     cells = blocks.agg(F.zeroifnull(F.max("block_size"))).first()[0] // CELL_ROWS
-    index = MultiIndex.fit(_sample(distinct, max_sample), cells, threshold, target_recall)
-    routed = materialize(_route(searching, index, max(tile_rows // SHARDS_PER_TILE, 1)))
-    linked = materialize(_compare(_tiles(routed, tile_rows), threshold))
+    sample = _sample(distinct, max_sample)
+    crowds = Crowds.find(sample, threshold)
+    index = MultiIndex.fit(crowds.thin(sample), cells, threshold, target_recall)
+    routed = materialize(_route(searching, index, crowds, max(tile_rows // SHARDS_PER_TILE, 1)))
+    linked = materialize(_compare(_tiles(routed, tile_rows), threshold).unionByName(_count_within_crowds(routed)))
 
     components = connected_components(to_links(linked, "node", "root")).select("node", "component")
     totals = linked.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node", "left")
@@ -113,8 +118,8 @@ def _sample(distinct: DataFrame, limit: int) -> np.ndarray:
     return unit_rows(to_matrix(vectors, pc.mode(pc.list_value_length(vectors))[0]["mode"].as_py()))
 
 
-def _route(vectors: DataFrame, index: MultiIndex, shard_rows: int) -> DataFrame:
-    """Add each vector's ``home`` cell and its ``stops``: the ``cells`` that it visits, by ``shard``.
+def _route(vectors: DataFrame, index: MultiIndex, crowds: Crowds, shard_rows: int) -> DataFrame:
+    """Add each vector's ``crowd``, its ``home`` cell and its ``stops``: the ``cells`` that it visits, by ``shard``.
 
     Of two vectors, only the one in the lower cell looks for the other, so no pair is compared twice.
     """
@@ -135,8 +140,13 @@ def _route(vectors: DataFrame, index: MultiIndex, shard_rows: int) -> DataFrame:
         parts = (slice(start, start + TILE_ROWS) for start in range(0, len(embeddings), TILE_ROWS))
         return pa.concat_arrays([stops_of(embeddings[part], block_sizes[part].to_numpy()) for part in parts])
 
+    def crowd_of(embeddings: pa.Array) -> pa.Array:
+        fitting = pc.list_value_length(embeddings).to_numpy() == index.width
+        return pa.array(np.where(fitting, crowds.of(unit_rows(to_matrix(embeddings, index.width))), NO_CROWD))
+
     search = F.arrow_udf(stops, "array<struct<shard: long, cells: array<long>>>")
-    routed = vectors.withColumn("stops", search("vector", "block_size"))
+    crowd = F.arrow_udf(crowd_of, "long")
+    routed = vectors.withColumns({"stops": search("vector", "block_size"), "crowd": crowd("vector")})
     return routed.withColumn("home", F.col("stops")[0]["cells"][0]).drop("block_size")
 
 
@@ -144,16 +154,41 @@ def _tiles(routed: DataFrame, tile_rows: int) -> DataFrame:
     """A row for each vector in each tile in which it is a ``resident``, a ``visitor`` or both.
 
     A shard's vectors are dealt into bands, and the residents of each band meet the visitors of each in one tile.
+    Its largest crowd has the last bands to itself, and these meet only the others.
     """
     stops = routed.select("*", F.posexplode("stops").alias("place", "stop")).select("*", "stop.*")
-    bands = stops.groupBy(*SHARD).agg(F.ceil(F.count("*") / tile_rows).alias("bands")).where("bands > 1")
-    stops = lookup(stops.drop("stops", "stop"), bands, SHARD).fillna({"bands": 1})
-    own, at_home, every = F.pmod(F.xxhash64("node"), "bands"), F.col("place") == 0, F.expr("sequence(0, bands - 1)")
+    stops = lookup(stops.drop("stops", "stop"), _bands(stops, tile_rows), SHARD).fillna({"bands": 1, "open_bands": 1})
+    inside, draw, open_bands = F.col("crowd") == F.col("largest"), F.xxhash64("node"), F.col("open_bands")
+    band = F.when(inside, open_bands + F.pmod(draw, F.col("bands") - open_bands)).otherwise(F.pmod(draw, open_bands))
+    met = F.when(inside, open_bands).otherwise(F.col("bands"))
+    stops = stops.withColumns({"band": band, "met": met}).where("met > 0").drop("largest", "open_bands")
+    own, at_home, every = F.col("band"), F.col("place") == 0, F.expr("sequence(0, met - 1)")
     visited = F.transform(every, lambda residents: residents * F.col("bands") + own)
     hosted = F.transform(every, lambda visitors: own * F.col("bands") + visitors)
     tiles = stops.withColumn("tile", F.explode(F.when(at_home, F.array_union(visited, hosted)).otherwise(visited)))
     roles = (at_home & (F.expr("tile DIV bands") == own), F.col("tile") % F.col("bands") == own)
-    return tiles.withColumns(dict(zip(SIDES, roles))).drop("place", "bands")
+    return tiles.withColumns(dict(zip(SIDES, roles))).drop("place", "bands", "band", "met")
+
+
+def _bands(stops: DataFrame, tile_rows: int) -> DataFrame:
+    """Each shard that overfills a tile with its ``bands``, ``largest`` crowd, and the ``open_bands`` for the rest."""
+    largest = F.max(F.when(F.col("crowd") != NO_CROWD, F.struct("count", "crowd"))).alias("largest")
+    shards = stops.groupBy(*SHARD, "crowd").count().groupBy(*SHARD).agg(F.sum("count").alias("stops"), largest)
+    inside = F.zeroifnull("largest.count")
+    open_bands = F.ceil((F.col("stops") - inside) / tile_rows)
+    return shards.where(F.col("stops") > tile_rows).select(
+        *SHARD,
+        (open_bands + F.ceil(inside / tile_rows)).alias("bands"),
+        F.col("largest.crowd").alias("largest"),
+        open_bands.alias("open_bands"),
+    )
+
+
+def _count_within_crowds(routed: DataFrame) -> DataFrame:
+    """For each ``node`` in a crowd: its ``links`` to the other members of its block, and the lowest as ``root``."""
+    members = routed.where(F.col("crowd") != NO_CROWD).select(*CROWD, "node", "copies")
+    totals = members.groupBy(*CROWD).agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    return lookup(members, totals, CROWD, "inner").selectExpr("node", "total - copies AS links", "root")
 
 
 def _compare(tiles: DataFrame, threshold: float) -> DataFrame:
@@ -175,7 +210,7 @@ def _links_by_cell(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
     """For each cell, a row of visitors above a row of the residents that they link with, as places in the ``tile``."""
     vectors, homes = unit_rows(to_matrix(tile["vector"], len(tile["vector"][0]))), tile["home"].to_numpy()
     residents, visitors = (np.flatnonzero(tile[side].to_numpy()) for side in SIDES)
-    residents = residents[homes[residents].argsort()]
+    residents, crowds = residents[homes[residents].argsort()], tile["crowd"].to_numpy()
     visits = tile["cells"].combine_chunks().take(visitors)
     order = visits.flatten().to_numpy().argsort()
     visitors = visitors[visits.value_parent_indices().to_numpy()[order]]
@@ -185,7 +220,8 @@ def _links_by_cell(tile: pa.Table, threshold: float) -> Iterator[np.ndarray]:
     for cell, guests, start, end in itertools.compress(meetings, starts < ends):
         hosts = residents[start:end]
         once = (homes[guests, None] != cell) | (guests[:, None] < hosts)
-        one, other = np.nonzero(once & (vectors[guests] @ vectors[hosts].T >= threshold))
+        uncounted = (crowds[guests, None] != crowds[hosts]) | (crowds[hosts] == NO_CROWD)
+        one, other = np.nonzero(once & uncounted & (vectors[guests] @ vectors[hosts].T >= threshold))
         yield np.stack([guests[one], hosts[other]])
 
 

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fundtally.llm.crowds import NO_CROWD, Crowds
 from fundtally.llm.embedding_dedup import find_similar_embeddings
 from fundtally.llm.multi_index import MultiIndex
 from fundtally.llm.queries import similar_embeddings
@@ -77,6 +78,39 @@ def test_a_crowd_of_copies_and_near_copies_is_counted_in_tiles_without_its_pairs
     assert max(map(sum, work.made.values())) < 900 * 900 / 10
 
 
+def neighbouring_crowds() -> np.ndarray:
+    """Two crowds that partly link with each other, a fringe at all distances from the first, and unrelated vectors."""
+    centre = random_vectors(1, seed=9)
+    nearby = at_cosine(centre, 0.94, seed=2)
+    crowds = [at_cosine(centre.repeat(700, axis=0), 0.99), at_cosine(nearby.repeat(300, axis=0), 0.995, seed=3)]
+    fringe = [at_cosine(centre.repeat(10, axis=0), 0.99 - step / 300, seed=20 + step) for step in range(30)]
+    return np.random.default_rng(0).permutation(np.vstack([*crowds, *fringe, random_vectors(300)]))
+
+
+def test_any_two_members_of_a_crowd_link():
+    vectors = neighbouring_crowds()
+    numbers = Crowds.find(vectors, 0.93).of(vectors)
+    together = (numbers[:, None] == numbers) & (numbers != NO_CROWD)
+    assert (numbers != NO_CROWD).sum() > 900 and (vectors @ vectors.T)[together].min() >= 0.93
+    assert not len(Crowds.find(random_vectors(500), 0.93).centres)
+
+
+def test_links_between_crowds_and_their_fringe_are_each_counted_once(spark):
+    vectors = neighbouring_crowds()
+    labels = (np.arange(len(vectors)) % 10 == 9).astype(int)
+    found = find_similar_embeddings(table_of(spark, vectors, labels), within=["label"], target_recall=1, tile_rows=200)
+    assert_rows(found, brute_force(vectors, labels))
+
+
+def test_the_work_for_a_crowd_grows_only_with_its_size(spark, tmp_path):
+    size = 10_000
+    vectors = np.vstack([at_cosine(random_vectors(1, seed=9).repeat(size, axis=0), 0.99), random_vectors(500)])
+    with logged_work(spark, tmp_path) as work:
+        found = find_similar_embeddings(table_of(spark, vectors, np.zeros(len(vectors), int)), tile_rows=200)
+    assert_rows(found.where("n_links > 0").groupBy("n_links", "component_id").count(), [(size - 1, 0, size)])
+    assert work.shuffled < 30 * size
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(vec_id, vector, 1) for vec_id, vector in enumerate(alone, 100)]
