@@ -9,7 +9,6 @@ import io
 import itertools
 import math
 import sys
-from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import cache, cached_property, lru_cache
 from typing import NamedTuple
@@ -18,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from fundtally.llm.arrays import GOLDEN, bounds_of, ranges, runs, tally
+from fundtally.llm.arrays import GOLDEN, bounds_of, ranges, runs
 
 ORDER = 5
 SMOOTHING = 4.0
@@ -54,25 +53,42 @@ class Characters:
 
 
 class Counts:
-    """The ``counts`` of some character n-grams under their 64-bit ``keys``. Any other has a count of 0."""
+    """The ``counts`` of some character n-grams under their 64-bit ``keys``. Any other has a count of 0.
+
+    The keys are spread evenly and sorted, so their highest bits tell to within a place or two where one lies.
+    """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray):
-        order = keys.view(np.uint64).argsort()
+        spread, bits = keys.view(np.uint64) * GOLDEN, len(keys).bit_length() + 1
+        order = spread.argsort()
         # A last key that none exceeds gives every search a place to end.
-        self._keys = np.append(keys.view(np.uint64)[order], np.uint64(2**64 - 1))
+        self._keys = np.append(spread[order], np.uint64(2**64 - 1))
         self._counts = np.append(counts[order], 0).astype(np.float32)
+        self._shift = 64 - bits
+        self._firsts = bounds_of(np.bincount(self._slots(spread), minlength=1 << bits)).astype(np.int32)
 
     def __len__(self) -> int:
         return len(self._keys) - 1
 
     def __getitem__(self, key: int) -> float:
-        place = bisect_left(self._keys.data, key)
-        return self._counts.item(place) if self._keys.item(place) == key else 0.0
+        spread = key * int(GOLDEN) & 2**64 - 1
+        place = self._firsts.item(spread >> self._shift)
+        while self._keys.item(place) < spread:
+            place += 1
+        return self._counts.item(place) if self._keys.item(place) == spread else 0.0
 
     def take(self, keys: np.ndarray) -> np.ndarray:
         """The count under each of these ``keys``."""
-        places = self._keys.searchsorted(keys)
-        return self._counts.take(places) * (self._keys.take(places) == keys)
+        spread = keys.ravel() * GOLDEN
+        places = self._firsts.take(self._slots(spread)).astype(np.intp)
+        behind = np.flatnonzero(self._keys.take(places) < spread)
+        while len(behind):
+            places[behind] += 1
+            behind = behind[self._keys.take(places[behind]) < spread[behind]]
+        return (self._counts.take(places) * (self._keys.take(places) == spread)).reshape(keys.shape)
+
+    def _slots(self, spread: np.ndarray) -> np.ndarray:
+        return (spread >> self._shift).view(np.int64)
 
 
 class Respelling(NamedTuple):
@@ -291,11 +307,17 @@ def ngram_counts(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray
     counted = trusted | np.roll(trusted, 1)
     counted[characters.text_bounds[1:, None] - np.arange(1, ORDER)] = True
     stream = np.pad(np.where(trusted, characters.points, ord(" "))[counted], (padding, 0), constant_values=ord(" "))
-    keys = np.zeros(len(stream) + 1, np.uint64)
-    yield keys[:1], np.array([len(stream) - padding])
+    keys = [np.zeros(len(stream) + 1, np.uint64)]
     for skipped in range(ORDER):
-        keys = keys[:-1] * GOLDEN + stream[skipped:]
-        yield tally(keys[padding - skipped :])
+        keys.append(keys[-1][:-1] * GOLDEN + stream[skipped:])
+    # Equal n-grams end alike, so the shorter ones are counted from one place of each distinct longer one.
+    places, counts = np.arange(len(stream) - padding), None
+    for length in range(ORDER, -1, -1):
+        numbered = pa.array(keys[length][ORDER - length :].take(places)).dictionary_encode()
+        numbers, examples = numbered.indices.to_numpy().astype(np.intp), np.empty(len(numbered.dictionary), np.intp)
+        examples[numbers] = places
+        places, counts = examples, np.bincount(numbers, counts).astype(np.int64)
+        yield numbered.dictionary.to_numpy(), counts
 
 
 def key_of(ngram: str) -> int:

@@ -19,7 +19,7 @@ from fundtally.llm.workers import count_by_key, map_texts
 from fundtally.operators.joins import lookup
 from fundtally.session import materialize, release, shuffle_partitions
 
-# Each takes 12 bytes in every Python process.
+# Each takes 20 to 28 bytes in every Python process.
 MAX_BROADCAST_NGRAMS = 1 << 20
 
 

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundtally.llm import queries
-from fundtally.llm.deobfuscation import key_of, lattice
+from fundtally.llm.deobfuscation import Counts, key_of, lattice
 from fundtally.llm.restoration import Restorer
 from fundtally.llm.toxicity import CueModel, cues_of, score_toxicity
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, by_id, documents, prose
@@ -76,6 +76,17 @@ def test_letters_of_different_scripts_share_no_counts(model):
     assert model.step(" ", unseen)[0] > 2 * model.step(" ", "stupid")[0]
 
 
+@pytest.mark.parametrize("size", [0, 1, 5_000])
+def test_counts_are_looked_up_as_in_a_dictionary(size):
+    draw = random.Random(size)
+    keys = [0, 2**64 - 1, *range(1, 300), *(draw.getrandbits(64) for _ in range(9_699))]
+    known = {key: draw.randint(1, 99) for key in keys[:size]}
+    counts = Counts(np.array(list(known), np.uint64), np.array(list(known.values())))
+    expected = [known.get(key, 0) for key in keys]
+    assert [counts[key] for key in keys] == expected
+    assert counts.take(np.array(keys, np.uint64).reshape(2, -1)).ravel().tolist() == expected
+
+
 def test_counts_stay_exact_among_millions_of_ngrams_and_few_are_broadcast(spark):
     # Random letters, made up so that nearly every n-gram is new.
     text = "".join(map(chr, np.random.default_rng(0).integers(0x4E00, 0x9000, 700_000)))
