@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundtally.operators.joins import lookup, tiled_join
+from fundtally.operators.joins import lookup, shuffled_lookup, tiled_join
 from fundtally.session import materialize, release, supersede
 
 ENDS = ("low", "high")
@@ -82,12 +82,13 @@ def circles(arcs: DataFrame) -> DataFrame:
         marks = _lowest_within_reach(arcs, seed=len(found))
         found.append(marks.where("ahead = behind").select("node", "ahead"))
         sources, targets = (marks.where("ahead != behind").withColumnRenamed("node", end) for end in arcs.columns)
-        agreeing = lookup(lookup(arcs, sources, "source", "inner"), targets, targets.columns, "left_semi")
+        marked = shuffled_lookup(arcs, sources, "source", "inner")
+        agreeing = shuffled_lookup(marked, targets, targets.columns, "left_semi")
         arcs = supersede(arcs, agreeing.select(*arcs.columns))
     release(arcs)
     members = reduce(DataFrame.union, found)
     components = members.groupBy("ahead").agg(F.min("node").alias("component"), F.count("*").alias("size"))
-    return lookup(members, components.where("size > 1"), "ahead", "inner").drop("ahead")
+    return shuffled_lookup(members, components.where("size > 1"), "ahead", "inner").drop("ahead")
 
 
 def _lowest_within_reach(arcs: DataFrame, seed: int) -> DataFrame:
@@ -104,7 +105,8 @@ def _lowest_within_reach(arcs: DataFrame, seed: int) -> DataFrame:
     while not state.where("fell").isEmpty():
         own = state.select("forward", "node", F.posexplode(F.array("node", "far")).alias("is_far", "asked"))
         replies = state.select("forward", F.col("node").alias("asked"), "far", "lowest")
-        heard = lookup(steps.unionByName(own, allowMissingColumns=True), replies, ["forward", "asked"], "inner")
+        questions = steps.unionByName(own, allowMissingColumns=True)
+        heard = shuffled_lookup(questions, replies, ["forward", "asked"], "inner")
         updated = heard.groupBy("forward", "node").agg(
             F.max(F.when(F.col("is_far") == 1, F.col("far"))).alias("far"),
             F.min("lowest").alias("lowest"),

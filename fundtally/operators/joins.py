@@ -34,6 +34,14 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` that broadcasts neither side, however small.
+
+    Every broadcast passes through the driver. Spark bounds each of them, but not their sum over a job's many joins.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_TILE) -> DataFrame:
     """Inner-join two tables that may both hold a key very many times.
 

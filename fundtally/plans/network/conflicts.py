@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.ratings import CRITERIA, on_scale
 from fundtally.operators.graphs import ENDS, circles, distances, ordered_ends
-from fundtally.operators.joins import lookup
+from fundtally.operators.joins import lookup, shuffled_lookup
 from fundtally.operators.reviews import PAIR, pair_scores, proposal_authors, with_peer_scores
 from fundtally.plans.network.collaboration import partnerships
 from fundtally.session import materialize, supersede
@@ -52,16 +52,17 @@ def find_favour_rings(
     at least ``min_gap``. A ring is a largest group in which chains of favours, however long, lead from
     everyone to everyone. Its ``ring_id`` is its lowest ``person_id``.
     """
-    authored = lookup(pair_scores(reviews).dropna(), proposal_authors(ideas), "proposal_id", "inner")
+    authored = shuffled_lookup(pair_scores(reviews).dropna(), proposal_authors(ideas), "proposal_id", "inner")
     marks = materialize(authored.where(F.col("assessor_id") != F.col("author_id")))
     gap = F.col("score") - F.col("peer_score")
     people = (F.col("assessor_id").alias("source"), F.col("author_id").alias("target"))
-    relations = with_peer_scores(marks).groupBy(*people).agg(F.count(gap).alias("gaps"), F.sum(gap).alias("total"))
+    compared = with_peer_scores(marks.hint("merge"))
+    relations = compared.groupBy(*people).agg(F.count(gap).alias("gaps"), F.sum(gap).alias("total"))
     is_favour = (F.col("gaps") >= min_favours) & (F.try_divide("total", "gaps") >= min_gap - ROUNDING)
     favours = supersede(marks, relations.where(is_favour))
     members = materialize(circles(favours).toDF("source", "ring_id", "ring_size"))
-    given = lookup(favours, members, "source", "inner")
-    inside = lookup(given, members.withColumnRenamed("source", "target"), ["target", "ring_id"], "left_semi")
+    given = shuffled_lookup(favours, members, "source", "inner")
+    inside = shuffled_lookup(given, members.withColumnRenamed("source", "target"), ["target", "ring_id"], "left_semi")
     return inside.groupBy(F.col("source").alias("person_id"), "ring_id", "ring_size").agg(
         F.count("*").alias("favoured"), (F.sum("total") / F.sum("gaps")).alias("mean_gap")
     )

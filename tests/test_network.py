@@ -17,7 +17,7 @@ from fundtally.plans.network.conflicts import (
     review_ring_detection,
 )
 from fundtally.sources.tables import read_table
-from tests.support import NAN, assert_matches_sql, assert_rows, query_tables, sample_rows, table
+from tests.support import NAN, assert_matches_sql, assert_rows, physical_plan, query_tables, sample_rows, table
 
 
 def neighbours_of(pairs) -> dict[int, set[int]]:
@@ -173,6 +173,22 @@ def test_only_a_ring_planted_among_the_honest_sample_reviews_is_found(spark, med
     assert_rows(rings.select("person_id", "ring_size"), [(member, 4) for member in ring])
 
 
+def circle_of_three(spark) -> dict:
+    proposals = {10 * author + n: author for author in (1, 2, 3) for n in range(2)}
+    outsiders = [(proposal, 1000 * proposal + n, 2.0) for proposal in proposals for n in range(2)]
+    favours = [(proposal, author % 3 + 1, 5.0) for proposal, author in proposals.items()]
+    return {
+        "assessments": table(spark, "assessments", "proposal_id assessor_id impact", outsiders + favours),
+        "ideas": table(spark, "ideas", "idea_id author_id", proposals.items()),
+    }
+
+
+def test_favour_rings_send_no_table_through_the_driver(spark, written_plans):
+    rings = review_ring_detection(spark, circle_of_three(spark))
+    assert_rows(rings, [(person, 1, 3, 1, 3.0) for person in (1, 2, 3)])
+    assert not any("Broadcast" in plan for plan in [*written_plans, physical_plan(rings)])
+
+
 def test_circles_are_the_nodes_that_reach_each_other(spark):
     chance, ahead = random.Random(8), defaultdict(set)
     arcs = [(chance.randrange(40), chance.randrange(40)) for _ in range(55)] + [(5, 100), (130, 200)]
