@@ -97,7 +97,7 @@ def find_rings(
     errors of an ordinary disagreement, and says which to look into first.
     """
     scores = materialize(_mark_repeated(reviews, ideas, max(min_favours, 2)))
-    impartial = with_peer_scores(scores.where(~F.col("repeated")))
+    impartial = with_peer_scores(scores.where(~F.col("repeated")).hint("merge"))
     impartial = materialize(impartial.withColumn("gap", F.col("score") - F.col("peer_score")))
     usual_score, usual_gap = impartial.agg(F.avg("score"), F.stddev_pop("gap")).first()
     lifted = _with_lift(scores.where("repeated") if min_favours > 1 else scores, impartial, usual_score)
@@ -113,19 +113,20 @@ def find_rings(
     members = materialize(circles(favours).toDF("person_id", "ring_id", "ring_size"))
     rings = _weigh_evidence(relations, members.drop("ring_size")).where(F.col("lift") >= min_lift)
     standard_error = F.lit(usual_gap) / F.sqrt("inside_reviews")
-    return lookup(members, rings, "ring_id", "inner").withColumn("z_score", F.try_divide("lift", standard_error))
+    suspects = shuffled_lookup(members, rings, "ring_id", "inner")
+    return suspects.withColumn("z_score", F.try_divide("lift", standard_error))
 
 
 def _weigh_evidence(relations: DataFrame, ring_of: DataFrame) -> DataFrame:
     """Each ring's figures. What its members lift outsiders by as well is generosity, and does not count as ``lift``."""
-    by_members = lookup(relations, ring_of.toDF("source", "ring_id"), "source", "inner")
-    placed = lookup(by_members, ring_of.toDF("target", "target_ring"), "target")
+    by_members = shuffled_lookup(relations, ring_of.toDF("source", "ring_id"), "source", "inner")
+    placed = shuffled_lookup(by_members, ring_of.toDF("target", "target_ring"), "target")
     inside = F.col("ring_id").eqNullSafe(F.col("target_ring"))
     usual_lift = F.sum("lift") / (F.sum("reviews") + F.max("compared") + 1)
     generosity = placed.where(~inside).groupBy("source").agg(usual_lift.alias("generosity"))
     means = {"inside_mean": "score", "outside_mean": "outside_score", "lift": "lift"}
     return (
-        lookup(placed.where(inside), generosity, "source")
+        shuffled_lookup(placed.where(inside), generosity, "source")
         .withColumn("lift", F.col("lift") - F.col("reviews") * F.zeroifnull("generosity"))
         .groupBy("ring_id")
         .agg(
@@ -138,11 +139,11 @@ def _weigh_evidence(relations: DataFrame, ring_of: DataFrame) -> DataFrame:
 def _mark_repeated(reviews: DataFrame, ideas: DataFrame, least: int) -> DataFrame:
     """Each score of another's proposal, and whether its assessor has scored at ``least`` so many by that author."""
     plausible = reviews.withColumns({name: F.when(on_scale(F.col(name)), F.col(name)) for name in CRITERIA})
-    authored = lookup(pair_scores(plausible).dropna(), proposal_authors(ideas), "proposal_id", "inner")
+    authored = shuffled_lookup(pair_scores(plausible).dropna(), proposal_authors(ideas), "proposal_id", "inner")
     of_others = authored.where(F.col("assessor_id") != F.col("author_id"))
     people = ["assessor_id", "author_id"]
     repeated = of_others.groupBy(*people).agg((F.count("*") >= least).alias("repeated")).where("repeated")
-    return lookup(of_others, repeated, people).fillna({"repeated": False})
+    return shuffled_lookup(of_others, repeated, people).fillna({"repeated": False})
 
 
 def _with_lift(scores: DataFrame, impartial: DataFrame, usual_score: float | None) -> DataFrame:
@@ -153,10 +154,10 @@ def _with_lift(scores: DataFrame, impartial: DataFrame, usual_score: float | Non
     )
     corrected = F.col("score") - F.zeroifnull("leniency")
     outside = (
-        lookup(impartial, leniency, "assessor_id")
+        shuffled_lookup(impartial, leniency, "assessor_id")
         .groupBy("proposal_id")
         .agg(F.avg("score").alias("outside_score"), F.avg(corrected).alias("merit"))
     )
-    compared = lookup(lookup(scores, outside, "proposal_id"), leniency, "assessor_id")
+    compared = shuffled_lookup(shuffled_lookup(scores, outside, "proposal_id"), leniency, "assessor_id")
     filled = compared.withColumns({name: F.coalesce(name, F.lit(usual_score)) for name in ("outside_score", "merit")})
     return filled.withColumn("lift", corrected - F.col("merit"))

@@ -189,6 +189,12 @@ def test_favour_rings_send_no_table_through_the_driver(spark, written_plans):
     assert not any("Broadcast" in plan for plan in [*written_plans, physical_plan(rings)])
 
 
+def test_bias_adjusted_rings_send_no_table_through_the_driver(spark, written_plans):
+    rings = bias_adjusted_rings(spark, circle_of_three(spark)).drop("z_score")
+    assert_rows(rings, [(person, 1, 3, 6, 5.0, 2.0, 3.0) for person in (1, 2, 3)])
+    assert not any("Broadcast" in plan for plan in [*written_plans, physical_plan(rings)])
+
+
 def test_circles_are_the_nodes_that_reach_each_other(spark):
     chance, ahead = random.Random(8), defaultdict(set)
     arcs = [(chance.randrange(40), chance.randrange(40)) for _ in range(55)] + [(5, 100), (130, 200)]
