@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from fundtally.llm import segments, witnesses
 from fundtally.llm.edit_distance import banded_edit_distance
 from fundtally.llm.line_dedup import deduplicate_lines
 from fundtally.llm.queries import deduplicated_lines
+from fundtally.llm.sieves import sift_hashes
 from tests.llm.support import ODD_TEXTS, documents, in_memory, prose, runs_python
 from tests.support import assert_rows, physical_plan
 
@@ -142,6 +144,33 @@ def test_a_family_of_lines_takes_about_one_verification_each(spark, monkeypatch)
     assert sum(verifications) < 21_000
 
 
+def test_lines_that_repeat_themselves_are_in_each_bucket_once(spark, monkeypatch):
+    def counting(entries, *rest):
+        sizes.append(entries.count())
+        return verify_in_rounds(entries, *rest)
+
+    verify_in_rounds, sizes = witnesses._verify_in_rounds, []
+    monkeypatch.setattr(witnesses, "_verify_in_rounds", counting)
+    lines = ["Be " * 1_000, "Be " * 990, "Be " * 1_100, "Be " * 1_120]
+    assert_rows(witnesses.find_witnesses(numbered(spark, lines), 2, 20, 5), [(1, 0, 30), (3, 2, 60)])
+    assert sizes[0] < 300
+
+
+def test_a_plan_holds_one_sieve_however_many_passes_there_are(spark, monkeypatch, written_plans):
+    monkeypatch.setattr(segments, "SEGMENTS_PER_PASS", 10)
+    lines = [prose(words, words) + end for words in (10, 30, 90) for end in "ab"]
+    assert_rows(witnesses.find_witnesses(numbered(spark, lines), 2, 20, 5), [(1, 0, 1), (3, 2, 1), (5, 4, 1)])
+    assert max(len(re.findall(r"(?i)\nCondition : .*subquery#", plan)) for plan in written_plans) == 1
+
+
+def test_the_sieve_passes_every_wanted_hash_and_few_others(spark):
+    hashes = spark.range(60_000).withColumn("hash", F.xxhash64("id"))
+    wanted = hashes.where("id < 20000").union(hashes.where("id < 1000"))
+    passed = {row.id for row in sift_hashes(hashes, wanted, "hash", 21_000, F.col("id") < 10_000).collect()}
+    assert passed >= {*range(1_000), *range(10_000, 20_000)}
+    assert len(passed & {*range(1_000, 10_000)}) < 4_500 and len(passed & {*range(20_000, 60_000)}) < 800
+
+
 def test_odd_rows(odd_docs):
     assert_rows(deduplicate_lines(odd_docs), brute_force(ODD_TEXTS, 2, 20))
 
