@@ -1,16 +1,19 @@
 import itertools
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fundtally.llm import segments, witnesses
+from fundtally.llm import line_dedup, segments, witnesses
 from fundtally.llm.edit_distance import banded_edit_distance
 from fundtally.llm.line_dedup import deduplicate_lines
 from fundtally.llm.queries import deduplicated_lines
 from fundtally.llm.sieves import sift_hashes
+from fundtally.session import materialize
 from tests.llm.support import ODD_TEXTS, documents, in_memory, prose, runs_python
 from tests.support import assert_rows, physical_plan
 
@@ -80,6 +83,17 @@ def test_the_band_widens_over_many_words_and_is_exact_at_its_limit(spark):
     assert_rows(pairs.withColumn("expected", banded_edit_distance(*map(F.col, ("one", "other", "most")))), rows)
 
 
+def test_skipping_the_stretches_between_edits_changes_no_distance(spark):
+    # Made-up texts, some of them periodic, and deliberately corrupted copies.
+    draw, rows = random.Random(3), []
+    for alphabet, period, edits in itertools.product(("^a", "abcdefg ^\r😀"), (1, 3, 50, 700), (2, 9, 25, 60, 300)):
+        text = "".join(draw.choices(alphabet, k=period)) * (700 // period)
+        exact = distance(text, other := edited(text, edits, draw) + "z")
+        rows += [(text, other, exact - 1, None), (other, text, exact, exact), (text, other, exact + 30, exact)]
+    pairs = in_memory(spark, rows, "one string, other string, most int, expected int")
+    assert_rows(pairs.withColumn("expected", banded_edit_distance(*map(F.col, ("one", "other", "most")))), rows)
+
+
 @pytest.mark.parametrize(("max_edits", "min_length"), [(2, 20), (3, 4)])
 def test_equals_comparing_every_two_lines(spark, written_plans, max_edits, min_length):
     draw = random.Random(max_edits)
@@ -156,6 +170,34 @@ def test_lines_that_repeat_themselves_are_in_each_bucket_once(spark, monkeypatch
     assert sizes[0] < 300
 
 
+def test_unrelated_lines_leave_few_segments_on_disk_and_are_gone_before_verification(spark, monkeypatch):
+    def storing(rows):
+        stored.append((table := materialize(rows)).count())
+        return table
+
+    def storing_lines(rows):
+        table = materialize(rows)
+        line_files.extend(Path(urlparse(name).path) for name in table.inputFiles() if "line" in rows.columns)
+        return table
+
+    def verifying(*arguments):
+        assert line_files and not any(path.exists() for path in line_files)
+        return verify_in_rounds(*arguments)
+
+    verify_in_rounds, stored, line_files = witnesses._verify_in_rounds, [], []
+    monkeypatch.setattr(segments, "materialize", storing)
+    monkeypatch.setattr(line_dedup, "materialize", storing_lines)
+    monkeypatch.setattr(witnesses, "_verify_in_rounds", verifying)
+    texts = [*(prose(n, 15) for n in range(2_000)), f"{prose(0, 15)}!"]
+    assert_rows(deduplicate_lines(documents(spark, texts)).where("text = ''"), [(2_000, "", 1, 0, 1)])
+    assert max(stored) < sum(len(text) // 20 + 1 for text in texts) / 2
+
+
+def test_lines_that_are_all_too_short_to_be_similar(spark):
+    texts = {0: "one\ntwo", 1: "two\nonce"}
+    assert_rows(deduplicate_lines(documents(spark, texts)), brute_force(texts, 2, 20))
+
+
 def test_a_plan_holds_one_sieve_however_many_passes_there_are(spark, monkeypatch, written_plans):
     monkeypatch.setattr(segments, "SEGMENTS_PER_PASS", 10)
     lines = [prose(words, words) + end for words in (10, 30, 90) for end in "ab"]
