@@ -193,6 +193,59 @@ def test_unrelated_lines_leave_few_segments_on_disk_and_are_gone_before_verifica
     assert max(stored) < sum(len(text) // 20 + 1 for text in texts) / 2
 
 
+@pytest.fixture
+def entry_counts(monkeypatch) -> list[int]:
+    """Collects the number of bucket entries with which each search for witnesses begins."""
+
+    def counting(entries, *rest):
+        sizes.append(entries.count())
+        return verify_in_rounds(entries, *rest)
+
+    verify_in_rounds, sizes = witnesses._verify_in_rounds, []
+    monkeypatch.setattr(witnesses, "_verify_in_rounds", counting)
+    return sizes
+
+
+def test_similar_lines_meet_once_however_many_segments_they_share(spark, entry_counts, written_plans):
+    lines = [prose(n, 300) + end for n in range(20) for end in "ab"]
+    found = witnesses.find_witnesses(numbered(spark, lines), 2, 20, 5)
+    assert_rows(found, [(n + 1, n, 1) for n in range(0, len(lines), 2)])
+    assert entry_counts[0] <= 3 * len(lines)
+    assert not any("lambdafunction" in plan for plan in written_plans)
+
+
+TINY_PACKS = {"witnesses.FEW": 3, "witnesses.WIDENING": 8, "witnesses.CHARACTERS_PER_PACK": 1_000}
+
+
+@pytest.mark.parametrize("sizes", [{}, TINY_PACKS | {"segments.CROWD": 1, "segments.SAMPLE_STEP": 1}])
+def test_searching_a_crowd_in_packs_loses_no_similar_line(spark, monkeypatch, sizes):
+    def counting(pairs, *rest):
+        paired.append(pairs.count())
+        return verify(pairs, *rest)
+
+    verify, paired = witnesses._verify, []
+    monkeypatch.setattr(witnesses, "_verify", counting)
+    for name, value in sizes.items():
+        monkeypatch.setattr(f"fundtally.llm.{name}", value)
+    # Deliberately corrupted copies of a made-up line, of which only some are similar to each other.
+    draw, line = random.Random(4), prose(10, 40)[:130]
+    lines = list(dict.fromkeys(edited(line, draw.randint(3, 8), draw) for _ in range(120)))
+    expected = [n for n, own in enumerate(lines) if any(is_similar(own, earlier, 2) for earlier in lines[:n])]
+    assert 20 < len(expected) < len(lines) - 20
+    found = witnesses.find_witnesses(numbered(spark, lines), 2, 20, 5).collect()
+    assert sorted(row.place for row in found) == expected
+    assert all(row.distance == distance(lines[row.place], lines[row.witness]) for row in found)
+    assert len(paired) == 1 and paired[0] < witnesses.FEW * len(lines)
+
+
+def test_documents_of_a_session_that_is_not_the_active_one(spark):
+    texts = {0: f"{prose(1, 10)}\nend", 1: f"end\n{prose(1, 10)}!"}
+    docs = spark.newSession().createDataFrame(list(texts.items()), "doc_id long, text string")
+    # Creating a table makes its session the active one.
+    spark.createDataFrame([], "id long")
+    assert_rows(deduplicate_lines(docs), brute_force(texts, 2, 20))
+
+
 def test_lines_that_are_all_too_short_to_be_similar(spark):
     texts = {0: "one\ntwo", 1: "two\nonce"}
     assert_rows(deduplicate_lines(documents(spark, texts)), brute_force(texts, 2, 20))
