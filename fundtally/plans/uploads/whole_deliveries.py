@@ -5,8 +5,6 @@ a table for each kind of file, which is the union of all versions in the output
 holds a delivery's records in all of these, so it appears in them at the same moment.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,9 +40,11 @@ def load_whole_deliveries(
     finished = loaded.select("delivery_id").distinct()
     late = lookup(upload_files.select(*ORIGIN), finished, "delivery_id", "left_semi").exceptAll(loaded)
     pending = lookup(upload_files, finished, "delivery_id", "left_anti") if folder.latest() else upload_files
-    inspected = materialize(uploads.with_faults(pending).select(*ORIGIN, "kind", "fault"))
+    # The lookups are kept from this pass, so that fetching them later does not read all spreadsheets again.
+    lookup_text = F.when(F.col("kind").isin(*LOOKUP_TABLES), F.col("content")).alias("content")
+    inspected = materialize(uploads.with_faults(pending).select(*ORIGIN, "kind", "fault", lookup_text))
     if strict:
-        stop_if_any(inspected.dropna(subset="fault").orderBy("file_id"), "broken files")
+        stop_if_any(_broken(inspected).orderBy("file_id"), "broken files")
     versions = []
     for batch in zip(*(split_by_hash(rows, "delivery_id", batches) for rows in (pending, inspected, late))):
         with folder.new_version() as version:
@@ -55,21 +55,36 @@ def load_whole_deliveries(
     return folder.read_appended(RESULT).where("accepted").union(refused)
 
 
+def _broken(inspected: DataFrame) -> DataFrame:
+    return inspected.dropna(subset="fault").drop("content")
+
+
 def _load(version: Version, upload_files: DataFrame, inspected: DataFrame, late: DataFrame) -> None:
     version.write(LATE_FILES, late)
-    refused = version.write(BROKEN_FILES, inspected.dropna(subset="fault")).select("delivery_id").distinct()
-    version.write(LOADED_FILES, lookup(inspected.select(*ORIGIN), refused, "delivery_id", "left_anti"))
-    sound = lookup(upload_files.select(*ORIGIN, "kind", "content"), refused, "delivery_id", "left_anti")
-    sheets = uploads.sheet_records(uploads.of_kind(sound, *SHEET_TABLES), bare_cr=True).where(~uploads.is_header())
-    surplus = F.array_size("fields") > F.array_size("header")
-    with cached(sheets) as records, cached(uploads.lookup_entries(uploads.lookup_lists(sound))) as entries:
-        reason, detail = F.lit("surplus_fields").alias("reason"), F.col("record").alias("detail")
-        rejected = version.write(QUARANTINE, records.where(surplus).select(*ORIGIN, "record_no", reason, detail))
-        tables = {kind: _sheet_table(records.where(~surplus), kind) for kind in SHEET_TABLES}
+    refused = version.write(BROKEN_FILES, _broken(inspected)).select("delivery_id")
+
+    def sound(files: DataFrame) -> DataFrame:
+        return lookup(files.select(*ORIGIN, "kind", "content"), refused, "delivery_id", "left_anti")
+
+    version.write(LOADED_FILES, sound(inspected).select(*ORIGIN))
+    sheets = _data_records(uploads.of_kind(sound(upload_files), *SHEET_TABLES))
+    with cached(sheets) as records, cached(uploads.lookup_entries(uploads.lookup_lists(sound(inspected)))) as entries:
+        reason = F.lit("surplus_fields").alias("reason")
+        version.write(QUARANTINE, records.where("rejected").select(*ORIGIN, "record_no", reason, "detail"))
+        for kind in SHEET_TABLES:
+            version.write(kind, _sheet_table(records.where(~F.col("rejected")), kind))
         for kind in LOOKUP_TABLES:
-            tables[kind] = uploads.of_kind(entries, kind).select(*ORIGIN, *TABLES[kind].required)
-        written = [version.write(kind, rows).select("delivery_id") for kind, rows in tables.items()]
-    version.write(RESULT, _summarize(inspected, reduce(DataFrame.union, written), rejected))
+            version.write(kind, uploads.of_kind(entries, kind).select(*ORIGIN, *TABLES[kind].required))
+        outcomes = records.select("delivery_id", "rejected").union(entries.select("delivery_id", F.lit(False)))
+        version.write(RESULT, _summarize(inspected, outcomes))
+
+
+def _data_records(sheets: DataFrame) -> DataFrame:
+    """What the tables need of each data record. Only a ``rejected`` one keeps its whole text, as ``detail``."""
+    records = uploads.sheet_records(sheets, bare_cr=True).where(~uploads.is_header())
+    surplus = F.array_size("fields") > F.array_size("header")
+    rejected, detail = surplus.alias("rejected"), F.when(surplus, F.col("record")).alias("detail")
+    return records.select(*ORIGIN, "kind", "record_no", "header", "fields", rejected, detail)
 
 
 def _sheet_table(records: DataFrame, kind: str) -> DataFrame:
@@ -80,18 +95,18 @@ def _sheet_table(records: DataFrame, kind: str) -> DataFrame:
     table = TABLES[kind]
     places = {column: (F.array_position("header", table.header(column)) - 1).cast("int") for column in table.types}
     values = {column: parse_value(uploads.field_value(place), table.types[column]) for column, place in places.items()}
-    bound = F.array_compact(F.array(*(F.when(F.col("row")[c].isNotNull(), place) for c, place in places.items())))
+    bound = F.array(*(F.when(F.col("row")[c].isNotNull(), place) for c, place in places.items()))
+    unbound = F.array_except(F.transform("header", lambda _, place: place), bound)
 
-    def unbound(name: Column, place: Column) -> Column:
-        field = F.struct(name.alias("name"), uploads.field_value(place).alias("value"))
-        return F.when(~F.array_contains("bound", place) & field["value"].isNotNull(), field)
+    def field_at(place: Column) -> Column:
+        return F.struct(F.get("header", place).alias("name"), uploads.field_value(place).alias("value"))
 
     typed = uploads.of_kind(records, kind).withColumn("row", F.struct(*(v.alias(c) for c, v in values.items())))
-    others = F.array_compact(F.transform("header", unbound)).alias("other_fields")
-    return typed.withColumn("bound", bound).select(*ORIGIN, "record_no", "row.*", others)
+    others = F.filter(F.transform(unbound, field_at), lambda field: field["value"].isNotNull())
+    return typed.select(*ORIGIN, "record_no", "row.*", others.alias("other_fields"))
 
 
-def _summarize(inspected: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+def _summarize(inspected: DataFrame, outcomes: DataFrame) -> DataFrame:
     broken_id = F.when(F.col("fault").isNotNull(), F.col("file_id"))
     deliveries = inspected.groupBy("delivery_id").agg(
         F.count("*").alias("file_count"),
@@ -100,7 +115,7 @@ def _summarize(inspected: DataFrame, loaded: DataFrame, rejected: DataFrame) ->
         F.min(broken_id).alias("broken_file_id"),
         F.min_by("fault", broken_id).alias("fault"),
     )
-    for name, records in {"loaded_records": loaded, "rejected_records": rejected}.items():
-        counts = records.groupBy("delivery_id").agg(F.count("*").alias(name))
-        deliveries = deliveries.join(counts, "delivery_id", "left").fillna({name: 0})
-    return deliveries
+    counts = outcomes.groupBy("delivery_id").agg(
+        F.count_if(~F.col("rejected")).alias("loaded_records"), F.count_if("rejected").alias("rejected_records")
+    )
+    return deliveries.join(counts, "delivery_id", "left").fillna(0, ["loaded_records", "rejected_records"])

@@ -11,8 +11,9 @@ from uuid import uuid4
 
 @dataclass
 class Work:
-    """The rows that were ``shuffled`` in all, and those that each operator ``made`` in each of its tasks."""
+    """The rows that were ``read`` and ``shuffled`` in all, and those that each operator ``made`` in each task."""
 
+    read: int = 0
     shuffled: int = 0
     made: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
@@ -40,6 +41,7 @@ def logged_work(spark, folder: Path) -> Iterator[Work]:
         listener.stop()
     for event in map(json.loads, (folder / name).read_bytes().splitlines()):
         if event["Event"] == "SparkListenerTaskEnd" and "Task Metrics" in event:
+            work.read += event["Task Metrics"]["Input Metrics"]["Records Read"]
             work.shuffled += event["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Records Written"]
             for metric in event["Task Info"]["Accumulables"]:
                 if metric["Name"] in ("number of output rows", "records read"):

@@ -10,6 +10,7 @@ from fundtally.plans.uploads.whole_deliveries import BROKEN_FILES, LATE_FILES, l
 from fundtally.schemas import LOOKUP_TABLES, SHEET_TABLES, TABLES
 from fundtally.sinks.outputs import QUARANTINE, OutputFolder, Version
 from fundtally.sources.uploads import with_faults
+from tests.event_log import logged_work
 from tests.support import AS_IF_LARGE, assert_rows, parse_csv, published, sample_rows, settings, table
 
 KINDS = (*SHEET_TABLES, *LOOKUP_TABLES)
@@ -119,5 +120,35 @@ def test_a_stop_between_two_tables_shows_a_delivery_in_neither(spark, tmp_path,
     assert sum(folder.read_appended(kind).count() for kind in KINDS) == 7
 
 
+def test_no_table_is_read_back_and_lookups_need_no_further_pass_over_the_uploads(spark, tmp_path, written_plans):
+    files = [(1, 1, "withdrawals", "proposal_id" + "\n8" * 3000), (2, 1, "challenge_map", json.dumps([7] * 2000))]
+    uploaded(spark, files)["upload_files"].write.parquet(str(tmp_path / "upload_files"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), logged_work(spark, tmp_path) as work:
+        outcome = load_whole_deliveries(spark, tmp_path, tmp_path / "output")
+    assert_rows(outcome, [(1, 2, 0, True, None, None, 5000, 0)])
+    assert work.read < 100
+    lookups = [plan for plan in written_plans if "from_json" in plan and "regexp_extract_all" not in plan]
+    assert len(lookups) == len(LOOKUP_TABLES) and "upload_files" not in "".join(lookups)
+
+
+def test_nulls_repeated_files_and_repeated_headers(spark, tmp_path):
+    sheet = (1, 1, "withdrawals", "note,proposal_id,proposal_id,note\na,8,9,NA\n,x,,b\n1,2,3,4,5")
+    odd = [(2, 2, None, "[]"), (3, 2, "challenge_map", None), (4, 2, "proposals", None)]
+    files = [sheet, sheet, *odd, *odd, (5, 2, "challenge_map", "[1]"), (6, None, "challenge_map", "[1]")]
+    with settings(spark, AS_IF_LARGE):
+        outcome = load_whole_deliveries(spark, uploaded(spark, files), tmp_path)
+    accepted = [(1, 2, 0, True, None, None, 4, 2), (None, 1, 0, True, None, None, 0, 0)]
+    assert_rows(outcome, [*accepted, (2, 7, 6, False, 2, "unknown_kind", 0, 0)])
+    faults = ("unknown_kind", "not_an_array", "missing_column")
+    others = [[("note", "a"), ("proposal_id", "9")], [("proposal_id", "x"), ("note", "b")]]
+    tables = {
+        "withdrawals": [(1, 1, 1, 8, None, others[0]), (1, 1, 2, None, None, others[1])] * 2,
+        "challenge_map": [(None, 6, 0, None, None)],
+        BROKEN_FILES: [(2, file_id, kind, fault) for (file_id, _, kind, _), fault in zip(odd, faults)] * 2,
+    }
+    for name, rows in tables.items():
+        assert_rows(published(spark, tmp_path).read(name), rows)
+
+
 def test_no_files(spark):
     assert_rows(load_whole_deliveries(spark, uploaded(spark, [])), [])
