assessor_agreement: compare an ordinary proposal's reviews in one shuffle

Symptom: 53 MB of input caused 164 MB of shuffle writes and 190 MB of shuffle reads.
Evidence: Every proposal took the route built for huge ones. Its rating counts were shuffled to group, slice and window them (81 MB), and all reviews were shuffled again to find repeated ones (44 MB).
Fix: Count each proposal's reviews first. Those with at most 100 are paired after one shuffle that both sides of the join share. Larger ones, and any with an infinite rating, are tallied in slices as before, so a hot proposal is never paired. measure_agreement now takes the withdrawals and applies them after this split.
Effect: at 1 GB of input CPU 488 -> 256 s, shuffle 1.39 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.27 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 226 -> 302 MB; at 6 GB of input CPU 1598 -> 715 s, shuffle 10.70 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 1.61 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 772 -> 304 MB; with hot keys, at 1 GB of input CPU 568 -> 478 s, shuffle 1.88 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.33 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 256 -> 302 MB.

@@ -1,4 +1,4 @@
-"""How assessors compare with each other. Sums per proposal stand in for pairing their reviews."""
+"""How assessors compare with each other. Where reviews are many, sums per proposal stand in for pairing them."""
 
 from collections.abc import Sequence
 
@@ -13,6 +13,9 @@ from fundtally.operators.withdrawals import drop_withdrawn
 from fundtally.session import materialize
 from fundtally.sources.tables import Source, read_table
 
+# Pairing costs the square of a proposal's reviews, so it is kept to those that have at most this many.
+MOST_REVIEWS_TO_PAIR = 100
+
 
 def assessor_profiles(spark: SparkSession, source: Source) -> DataFrame:
     """Profile each assessor by workload and by distance from their peers, to spot harsh and erratic ones."""
@@ -39,15 +42,56 @@ def profile_assessors(assessments: DataFrame) -> DataFrame:
 def assessor_agreement(spark: SparkSession, source: Source) -> DataFrame:
     """Show on which criteria, and in which challenges, a second opinion tends to differ from the first."""
     assessments = read_table(spark, source, "assessments", "assessor_id")
-    return measure_agreement(drop_withdrawn(assessments, read_table(spark, source, "withdrawals")))
+    return measure_agreement(assessments, read_table(spark, source, "withdrawals"))
+
+
+def measure_agreement(assessments: DataFrame, withdrawals: DataFrame) -> DataFrame:
+    """Over all pairs of ratings of a standing proposal by two assessors: the share that are equal, and their mean gap.
+
+    The few reviews of an ordinary proposal meet in one shuffle and are paired there. Proposals with
+    too many for that are tallied by rating instead, as are those with infinite ratings, which have no difference.
+    """
+    reviews = assessments.dropna(subset=["challenge", *PAIR]).select("challenge", *PAIR, *CRITERIA)
+    infinite = F.greatest(*(F.abs(rating(name)) for name in CRITERIA)) == float("inf")
+    proposals = reviews.groupBy("proposal_id").agg(F.count("*").alias("size"), F.bool_or(infinite).alias("infinite"))
+    unusual = materialize(
+        proposals.where((F.col("size") > MOST_REVIEWS_TO_PAIR) | F.col("infinite")).select("proposal_id")
+    )
+    to_pair = drop_withdrawn(lookup(reviews, unusual, "proposal_id", "left_anti"), withdrawals)
+    to_tally = materialize(drop_withdrawn(lookup(reviews, unusual, "proposal_id", "left_semi"), withdrawals))
+    return (
+        _compare_by_pairing(to_pair)
+        .unionByName(_compare_by_tallying(to_tally))
+        .groupBy("challenge", "criterion")
+        .agg(
+            F.sum("comparisons").alias("comparisons"),
+            F.try_divide(F.sum("agreements"), F.sum("comparisons")).alias("agreement"),
+            F.try_divide(F.sum("gap_sum"), F.sum("comparisons")).alias("mean_gap"),
+        )
+        .where(F.col("comparisons") > 0)
+    )
+
+
+def _compare_by_pairing(reviews: DataFrame) -> DataFrame:
+    """Per challenge and criterion: the ``comparisons``, the ``agreements`` among them, and their ``gap_sum``."""
+    # No column is renamed before the join, so that its two sides are alike and share one shuffle.
+    pairs = reviews.alias("one").join(reviews.alias("other"), ["proposal_id", "challenge"])
+    pairs = pairs.where(F.col("one.assessor_id") < F.col("other.assessor_id"))
+
+    def compare(name: str) -> Column:
+        gap = F.abs(rating(f"one.{name}") - rating(f"other.{name}"))
+        sums = F.count(gap).alias("comparisons"), F.count_if(gap == 0).alias("agreements"), F.sum(gap).alias("gap_sum")
+        return F.struct(F.lit(name).alias("criterion"), *sums)
 
+    per_challenge = pairs.groupBy("challenge").agg(F.array(*map(compare, CRITERIA)).alias("criteria"))
+    return per_challenge.select("challenge", F.inline("criteria"))
 
-def measure_agreement(assessments: DataFrame) -> DataFrame:
-    """Over all pairs of ratings of one proposal by two assessors: the share that are equal, and their mean gap.
 
-    Those are the pairs within a proposal, less the pairs among one assessor's repeated reviews of it.
+def _compare_by_tallying(reviews: DataFrame) -> DataFrame:
+    """The figures of :func:`_compare_by_pairing` without forming a pair, so that a proposal may span many tasks.
+
+    They are those of the pairs within a proposal, less the pairs among one assessor's repeated reviews of it.
     """
-    reviews = assessments.dropna(subset=["challenge", *PAIR])
     repeats = reviews.groupBy(*PAIR).count().where(F.col("count") > 1)
     repeated_reviews = lookup(reviews, materialize(repeats), PAIR, "left_semi")
     tallies = _tally_pairs(reviews, ["proposal_id"], sign=1).union(_tally_pairs(repeated_reviews, PAIR, sign=-1))
@@ -57,14 +101,10 @@ def measure_agreement(assessments: DataFrame) -> DataFrame:
         *(F.sum(tally).cast("double").alias(tally) for tally in ("equal_pairs", "net_wins")),
         F.sum("pairs").alias("pairs"),
     )
-    return (
-        per_value.groupBy("challenge", "criterion")
-        .agg(
-            (F.sum("pairs") / 2).cast("bigint").alias("comparisons"),
-            F.try_divide(F.sum("equal_pairs"), F.sum("pairs")).alias("agreement"),
-            F.try_divide(2 * F.sum(F.col("net_wins") * F.col("value")), F.sum("pairs")).alias("mean_gap"),
-        )
-        .where(F.col("comparisons") > 0)
+    return per_value.groupBy("challenge", "criterion").agg(
+        (F.sum("pairs") / 2).cast("bigint").alias("comparisons"),
+        (F.sum("equal_pairs") / 2).alias("agreements"),
+        F.sum(F.col("net_wins") * F.col("value")).alias("gap_sum"),
     )
 
 
