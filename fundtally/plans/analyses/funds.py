fund_criteria_rollup: count a challenge's members without reshuffling them

Symptom: 53 MB of input caused 90 MB of shuffle writes and as much in reads.
Evidence: 59 MB and 2,078,509 rows came from expanding the grains. Every proposal and assessor was sent again for its challenge, with the title and score totals, although it was already distinct there.
Fix: Group the challenge grain without the member, so that it is counted on the map side. Only the fund and overall grains shuffle members again, and assessors' rows no longer carry scores that were never used.
Effect: at 1 GB of input CPU 243 -> 196 s, shuffle 0.99 -> 0.60 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 440 -> 373 MB; at 6 GB of input CPU 1121 -> 706 s, shuffle 6.48 -> 4.03 GB, spill 3.27 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 1007 -> 1040 MB; with hot keys, at 1 GB of input CPU 226 -> 201 s, shuffle 0.92 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 407 -> 373 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundtally.functions.amounts import ask
 from fundtally.functions.people import team
+from fundtally.functions.ratings import CRITERIA
 from fundtally.functions.stages import ASSESS_QA
 from fundtally.operators.challenges import first_entry_per_title, in_funds
 from fundtally.operators.joins import lookup
@@ -30,33 +31,37 @@ def roll_up_reviews(assessments: DataFrame, withdrawals: DataFrame, challenge_ma
     """The standing reviews at three grains. Challenges that belong to no fund form one with a null id.
 
     Proposals and assessors are stacked in one ``member`` column and reduced to one row per
-    challenge before the grains multiply them, which keeps both distinct counts exact and cheap.
+    challenge, which keeps both distinct counts exact. Being distinct already, a challenge's members
+    are counted where they lie. Only the wider grains shuffle them again, without the challenge's title.
     """
     standing = drop_withdrawn(assessments.dropna(subset="challenge"), withdrawals)
     roles = F.array(
         F.struct(F.lit(True).alias("is_proposal"), F.col("proposal_id").alias("member")),
         F.struct(F.lit(False).alias("is_proposal"), F.col("assessor_id").alias("member")),
     )
-    member = ["is_proposal", "member"]
-    per_challenge = score_totals(standing.select("*", F.inline(roles)), "challenge", *member)
+    member, is_proposal = ["is_proposal", "member"], F.col("is_proposal")
+    # A review is totalled with its proposal, so its assessor's row need not carry any scores.
+    ratings = {name: F.when(is_proposal, F.col(name)) for name in CRITERIA}
+    per_challenge = score_totals(standing.select("*", F.inline(roles)).withColumns(ratings), "challenge", *member)
 
-    grains = [[*member, "group_id", "challenge"], [*member, "group_id"], member]
+    grains = [["is_proposal", "group_id", "challenge"], [*member, "group_id"], member]
     grain = F.when(F.grouping("challenge") == 0, "challenge").when(F.grouping("group_id") == 0, "fund").otherwise("all")
+    members = F.when(F.grouping("challenge") == 0, F.count("member")).otherwise(F.least(F.count("member"), F.lit(1)))
+    totals = (F.sum(F.when(is_proposal, F.col(name))).alias(name) for name in TOTALS)
     per_grain = (
         lookup(per_challenge, first_entry_per_title(challenge_map, "group_id"), "challenge")
-        .groupingSets(grains, *grains[0])
-        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in TOTALS))
+        .groupingSets(grains, *member, "group_id", "challenge")
+        .agg(grain.alias("grain"), members.alias("members"), *totals)
     )
     overall_even_if_empty = assessments.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("grain"))
-    total = {name: F.sum(F.when(F.col("is_proposal"), F.col(name))) for name in TOTALS}
     return (
         per_grain.unionByName(overall_even_if_empty, allowMissingColumns=True)
         .groupBy("grain", "group_id", "challenge")
         .agg(
-            F.zeroifnull(total["reviews"]).alias("reviews"),
-            F.count(F.when(F.col("is_proposal"), F.col("member"))).alias("proposal_count"),
-            F.count(F.when(~F.col("is_proposal"), F.col("member"))).alias("assessor_count"),
-            F.try_divide(total["score_sum"], total["scored"]).alias("mean_score"),
+            F.zeroifnull(F.sum("reviews")).alias("reviews"),
+            F.zeroifnull(F.sum(F.when(is_proposal, F.col("members")))).alias("proposal_count"),
+            F.zeroifnull(F.sum(F.when(~is_proposal, F.col("members")))).alias("assessor_count"),
+            F.try_divide(F.sum("score_sum"), F.sum("scored")).alias("mean_score"),
         )
     )
 
